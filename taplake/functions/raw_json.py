@@ -9,6 +9,10 @@ from collections.abc import Callable
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+# The type of an object's top-level members. A variant that is not an object casts to null.
+MEMBERS = "map<string, variant>"
+_ANY_OBJECT = "struct<>"
+
 # The JSON name of each variant type that is not a number.
 _JSON_TYPES = {"VOID": "null", "STRING": "string", "BOOLEAN": "boolean", "ARRAY": "array", "OBJECT": "object"}
 
@@ -40,9 +44,14 @@ def parse_document(text: Column | str, data_type: str = "variant") -> Column:
     )
 
 
-def array_elements(text: Column | str) -> Column:
-    """The elements of a JSON array as variants; null if the text is anything else."""
-    return parse_document(text, "array<variant>")
+def array_elements(text: Column | str, element_type: str = "variant") -> Column:
+    """The elements of a JSON array, null where one is not of ``element_type``; null if the text is no array."""
+    return parse_document(text, f"array<{element_type}>")
+
+
+def array_length(text: Column | str) -> Column:
+    """The length of a JSON array, without copying its elements; null if the text is no array."""
+    return F.array_size(array_elements(text, _ANY_OBJECT))
 
 
 def served_elements(text: Column | str) -> Column:
@@ -59,9 +68,25 @@ def served_elements(text: Column | str) -> Column:
     )
 
 
+def element_texts(array_text: str) -> Column:
+    """The ``json`` of ``served_elements``, for a column that is known to hold valid arrays.
+
+    Reading elements as strings drops the quotes of those that are strings. If all then look like objects
+    and no string in the text could, there are none, and the variant parse is spared.
+    """
+    text = F.col(array_text)
+    may_mislead = text.contains('"{') | text.contains('"\\u007')
+    return evaluate_once(
+        F.from_json(text, "array<string>"),
+        lambda texts: F.when(F.forall(texts, lambda one: one.startswith("{")) & ~may_mislead, texts).otherwise(
+            served_elements(text)["json"]
+        ),
+    )
+
+
 def is_object(value: Column) -> Column:
     """Whether a variant is a JSON object."""
-    return value.try_cast("struct<any_key: variant>").isNotNull()
+    return value.try_cast(_ANY_OBJECT).isNotNull()
 
 
 def is_string(value: Column) -> Column:
@@ -76,11 +101,6 @@ def json_type(value: Column) -> Column:
     return F.when(value.isNotNull(), F.coalesce(name, F.lit("number")))
 
 
-def members(value: Column) -> Column:
-    """An object's top-level members as a map of variants; empty for any other value."""
-    return F.coalesce(value.try_cast("map<string, variant>"), F.create_map().cast("map<string, variant>"))
-
-
 def member(value: Column, key: str) -> Column:
     """One top-level member as a variant. It is SQL null only when the key is absent."""
     return F.try_variant_get(value, f"$['{key}']", "variant")

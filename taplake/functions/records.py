@@ -31,12 +31,15 @@ def record_json() -> Column:
 def record_digest() -> Column:
     """A SHA-256 digest of the record's values, for jobs that only ask whether two records are equal.
 
-    Shuffling it instead of the record moves a fraction of the bytes. Each value is preceded by its
-    length, so nulls, empty text and text that moved to the next field all give different digests.
+    Shuffling it instead of the record moves a fraction of the bytes. With ``|`` as the escape character,
+    nulls, empty text and text that moved to the next field all give different digests; -0.0 and 0.0 do not.
     """
-    texts = [f"cast({name} + 0D as string)" if name in COORDINATES else name for name in VALUE_FIELDS]
-    framed = ", ".join(f"cast(coalesce(octet_length({text}), -1) as string), {text}" for text in texts)
-    return F.unhex(F.sha2(F.expr(f"concat_ws(':', {framed})"), 256))
+    texts = (
+        f"if({name} = 0, '0', string({name}))" if name in COORDINATES else f"replace({name}, '|', '||')"
+        for name in VALUE_FIELDS
+    )
+    values = ", ".join(f"coalesce({text}, '|null')" for text in texts)
+    return F.unhex(F.sha2(F.expr(f"concat_ws('|,', {values})"), 256))
 
 
 def clean_country() -> Column:

@@ -49,7 +49,7 @@ def fit_centres(points: DataFrame, count: int, cell: float = 0.02, tolerance: fl
 
 def assign(points: DataFrame, centres: Sequence[Point]) -> DataFrame:
     """Add the number of each point's nearest centre, as ``cluster``, and its squared distance, as ``cost``."""
-    costs = (" + ".join(f"pow({axis} - ({at!r}D), 2)" for axis, at in zip(AXES, centre)) for centre in centres)
+    costs = (" + ".join(f"({axis} - {at!r}D) * ({axis} - {at!r}D)" for axis, at in zip(AXES, centre)) for centre in centres)
     return (
         points.withColumn("_costs", F.expr(f"cast(array({', '.join(costs)}) as array<double>)"))
         .withColumn("cost", F.array_min("_costs"))

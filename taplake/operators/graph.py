@@ -55,7 +55,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for seed in count():
         if edges.isEmpty():
             break
-        renamings.append(materialize(_renaming(edges, seed, may_keep_name=seed % 2 == 0), "renaming"))
+        renamings.append(materialize(_renaming(edges, seed, may_keep_name=seed % 2 == 1), "renaming"))
         for end in ("a", "b"):
             renamed = lookup_join(edges, renamings[-1].toDF(end, "_label"), [end])
             edges = renamed.withColumn(end, F.col("_label")).drop("_label")

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from taplake.operators.skew import spread_before_growth
 from taplake.sources.scratch import materialize
 
 MIN_CROWD = 32
@@ -69,8 +70,7 @@ def _probes(max_edits: int) -> Column:
 
 def _deletion_variants(texts: DataFrame, max_edits: int) -> DataFrame:
     """A signature for each way of deleting up to ``max_edits`` characters, from left to right."""
-    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    variants = texts.repartition(partitions, "text").withColumns({"_rest": F.col("text"), "_at": F.lit(1)})
+    variants = spread_before_growth(texts, "text").withColumns({"_rest": F.col("text"), "_at": F.lit(1)})
     for _ in range(max_edits):
         # Deleting at the place after the last character deletes nothing.
         variants = variants.withColumn("_at", F.explode(F.sequence("_at", F.length("_rest") + 1)))

@@ -9,6 +9,8 @@ from taplake.functions.geo import finite_or_null
 from taplake.operators.ordering import top_per_group, with_position
 from taplake.operators.skew import lookup_join
 
+MAX_TOP_ROWS = 10_000
+
 
 def filter_project(rows: DataFrame, conditions: Iterable[Column | str | None], columns: Sequence[str]) -> DataFrame:
     """The chosen columns of the rows that meet all conditions, and their number as ``match_count``.
@@ -31,6 +33,18 @@ def sort_by_column(rows: DataFrame, column: str, key: str, ascending: bool = Tru
     return with_position(rows, sort_order(column, key, ascending), name)
 
 
+def sorted_page(rows: DataFrame, order: Sequence[Column | str], start: int, size: int) -> DataFrame:
+    """``size`` rows from position ``start`` of an order.
+
+    Near the top each task keeps just its best rows. Further down that would bring too many together, so
+    the table is numbered in ranges instead.
+    """
+    if start + size <= MAX_TOP_ROWS:
+        return rows.orderBy(*order).offset(start).limit(size)
+    numbered = with_position(rows, order, "_position")
+    return numbered.where(F.col("_position").between(start, start + size - 1)).orderBy("_position").drop("_position")
+
+
 def long_form(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row per cell of ``columns``, as ``field`` and ``field_value``, so one scan serves them all."""
     return rows.unpivot(list(keep), list(columns), "field", "field_value")

@@ -9,11 +9,38 @@ from pyspark.sql import functions as F
 
 from taplake.sources.scratch import materialize
 
+HOT_KEY_ROWS = 20_000
+MAX_HOT_KEYS = 5_000
 TILE_ROWS = 2_000
 MAX_TILES_PER_SIDE = 1_024
 NUMBERS_PER_BLOCK = 10_000
 
 
+def hot_values(rows: DataFrame, column: str, min_rows: int = HOT_KEY_ROWS) -> list:
+    """The commonest non-null values that are on about ``min_rows`` rows or more, judged from a sample.
+
+    The answer is for choosing a plan; no result may depend on it.
+    """
+    fraction = min(1.0, 20 / min_rows)
+    counts = rows.select(column).sample(fraction, seed=0).where(F.col(column).isNotNull()).groupBy(column).count()
+    hottest = counts.where(F.col("count") >= fraction * min_rows).orderBy(F.desc("count")).take(MAX_HOT_KEYS)
+    return [value for value, _ in hottest]
+
+
+def use_all_cores(scan: DataFrame, *keys: str) -> DataFrame:
+    """Spread a scan that has fewer splits than there are cores, ahead of costly work on each row.
+
+    A large table has splits enough and is not shuffled.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, *keys) if scan.rdd.getNumPartitions() < cores else scan
+
+
+def spread_before_growth(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition rows that are about to multiply. The count is explicit, or adaptive execution would merge them."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows to a table with one row per key, where null is a key like any other.
 
@@ -36,8 +63,7 @@ def number_rows(rows: DataFrame, count: str, name: str) -> DataFrame:
     starts = F.sequence(F.lit(1).cast("bigint"), last, F.lit(NUMBERS_PER_BLOCK).cast("bigint"))
     blocks = rows.where(last > 0).withColumn("_start", F.explode(starts))
     numbers = F.sequence("_start", F.least(last, F.col("_start") + (NUMBERS_PER_BLOCK - 1)))
-    spread = blocks.repartition(_shuffle_partitions(rows), *blocks.columns)
-    return spread.withColumn(name, F.explode(numbers)).drop("_start")
+    return spread_before_growth(blocks, *blocks.columns).withColumn(name, F.explode(numbers)).drop("_start")
 
 
 def many_to_many_join(
@@ -96,7 +122,7 @@ def _join_in_tiles(left: DataFrame, right: DataFrame, heavy: DataFrame, keys: li
             .withColumn(f"{own}_tile", F.pmod(F.xxhash64(*rows.columns), F.col(f"{own}_tiles")))
             .withColumn(f"{other}_tile", F.explode(F.sequence(F.lit(0), F.col(f"{other}_tiles") - 1)))
             .drop("_left_tiles", "_right_tiles")
-            .repartition(_shuffle_partitions(rows), *keys, "_left_tile", "_right_tile")
+            .transform(spread_before_growth, *keys, "_left_tile", "_right_tile")
         )
 
     pairs = (
@@ -107,8 +133,3 @@ def _join_in_tiles(left: DataFrame, right: DataFrame, heavy: DataFrame, keys: li
     )
     repeated = number_rows(pairs.where("_copies > 1"), "_copies", "_copy").drop("_copy")
     return pairs.where("_copies = 1").unionByName(repeated).drop("_copies")
-
-
-def _shuffle_partitions(rows: DataFrame) -> int:
-    """A partition count to state outright where small input grows, lest adaptive execution merge it."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from taplake.functions.dates import date_literal
+from taplake.operators.skew import HOT_KEY_ROWS, hot_values
 
 MAX_CALENDAR_DAYS = 50_000
 
@@ -22,6 +23,19 @@ def latest_rows(rows: DataFrame, keys: Sequence[str], order: Column | str = "row
     return latest.select(*keys, "_latest.*")
 
 
+def latest_series(rows: DataFrame, key: str, per: Sequence[str], order: str, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """``latest_rows`` by a non-null ``key`` and ``per``, but partitioned by ``key`` alone and sorted.
+
+    A window over the key then needs no second shuffle of the rows. Only the rows of hot keys, if there
+    are any, are shuffled twice: they are reduced first, so that no task receives all of them.
+    """
+    keys = [key, *per]
+    if hot := hot_values(rows, key, hot_rows):
+        is_hot = F.col(key).isin(hot)
+        rows = rows.where(~is_hot).unionByName(latest_rows(rows.where(is_hot), keys, order))
+    return latest_rows(rows.repartition(key), keys, order)
+
+
 def on_date(rows: DataFrame, day: date | None, column: str = "snapshot_date") -> DataFrame:
     """The rows of one date, by a constant filter that reaches the scan; none if ``day`` is None."""
     return rows.where(F.col(column) == date_literal(day))
@@ -39,10 +53,10 @@ class Calendar:
     @classmethod
     def of(cls, rows: DataFrame, column: str = "snapshot_date") -> "Calendar":
         """The calendar of a date column."""
-        days = rows.agg(F.slice(F.sort_array(F.collect_set(column)), 1, MAX_CALENDAR_DAYS + 1)).first()[0]
+        days = rows.select(column).distinct().take(MAX_CALENDAR_DAYS + 1)
         if len(days) > MAX_CALENDAR_DAYS:
             raise ValueError(f"{column} holds more than {MAX_CALENDAR_DAYS} different dates")
-        return cls(tuple(days))
+        return cls(tuple(sorted(day for (day,) in days if day)))
 
     @property
     def earliest(self) -> date | None:

@@ -46,17 +46,17 @@ def count_by(rows: DataFrame, groups: Sequence[str], key: str, name: str) -> Dat
 
 
 def count_over_star(
-    fact: DataFrame, dimension: DataFrame, key: str, fact_group: str, dimension_group: str, name: str
+    fact: DataFrame, dimension: DataFrame, keys: Sequence[str], fact_group: str, dimension_group: str, name: str
 ) -> DataFrame:
-    """``count_by`` over ``star_join``, without making the joined rows.
+    """``count_by`` the first of ``keys`` over a left join on them all, without making the joined rows.
 
     Each side is counted per key and group before the join, and the counts are multiplied. A key that
     repeats a million times on both sides costs a few rows instead of a million million.
     """
-    facts = count_by(fact, [key, fact_group], key, "_facts")
-    members = count_by(dimension, [key, dimension_group], key, "_members")
+    facts = count_by(fact, [*keys, fact_group], keys[0], "_facts")
+    members = count_by(dimension, [*keys, dimension_group], keys[0], "_members")
     return (
-        facts.join(members, key, "left")
+        facts.join(members, list(keys), "left")
         .groupBy(dimension_group, fact_group)
         .agg(F.sum(F.col("_facts") * F.coalesce("_members", F.lit(1))).alias(name))
     )

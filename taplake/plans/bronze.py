@@ -16,7 +16,7 @@ from taplake.operators.history import track
 from taplake.operators.skew import lookup_join
 from taplake.operators.snapshots import Calendar, on_date
 from taplake.plans.lake import Lake
-from taplake.plans.listings import daily_snapshots, mark_superseded, snapshot
+from taplake.plans.listings import mark_superseded, snapshot, stepped_snapshots
 from taplake.schema import BASELINE_DATE, RECORD_FIELDS, VALUE_FIELDS
 from taplake.session import concurrently
 from taplake.sources.scratch import materialize
@@ -73,7 +73,7 @@ def landing_to_bronze_previous_day(spark: SparkSession, data_dir: str, lake_dir:
         wanted = feeds.select("feed_id", F.col(day).alias("snapshot_date"))
         return snapshot(lookup_join(landing, wanted, wanted.columns, "left_semi"), ["feed_id"])
 
-    merged = merge_snapshot(side("previous_date"), side("run_date"), ["feed_id", "id"])
+    merged = merge_snapshot(side("previous_date"), side("run_date"), ["id", "feed_id"])
     dated = lookup_join(merged.withColumn("country", clean_country()), feeds, ["feed_id"])
     bronze = replace_table(dated, lake.path("bronze/by_feed"))
     replace_table(bronze.groupBy(*feeds.columns).agg(*change_counts()), lake.path("reports/changes_by_feed"))
@@ -134,8 +134,13 @@ def _with_clean_country(rows: DataFrame) -> DataFrame:
 def _apply_days(stored: DataFrame, landing: DataFrame, calendar: Calendar) -> DataFrame:
     """Fold snapshots into stored rows, which enter as step 0 if they are live and as step -1 if not."""
     step, last_step = F.col("step"), len(calendar.dates)
-    earlier = stored.withColumns({"country": F.col("served_country"), "step": F.when(is_listed(), 0).otherwise(-1)})
-    appearances = daily_snapshots(landing, calendar, VALUE_FIELDS).unionByName(earlier, allowMissingColumns=True)
+    earlier = stored.withColumns(
+        {"country": F.col("served_country"), "step": F.when(is_listed(), 0).otherwise(-1), "row_id": F.lit(0)}
+    )
+    later = landing.withColumn("step", calendar.step_of(F.col("snapshot_date")))
+    appearances = stepped_snapshots(
+        later.unionByName(earlier, allowMissingColumns=True), [*VALUE_FIELDS, "last_change_date", "change_count"]
+    )
     arrives_changed = (step > 0) & (F.col("change_type") != "unchanged")
     vanishes_next = step.between(0, last_step - 1) & F.col("then_absent")
     last_change = F.max(F.when(vanishes_next, step + 1).when(arrives_changed, step))

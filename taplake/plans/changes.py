@@ -1,5 +1,6 @@
 """What changed between two snapshots: whole records, single cells and counts."""
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from taplake.schema import BASELINE_DATE
 from taplake.sources.tables import read_table
 
 
-def baseline_and_latest(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, date | None]:
+def _baseline_and_latest(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, date | None]:
     """The baseline's rows, the rows that landed on the latest date, and that date."""
     landing = read_table(spark, data_dir, "landing_records")
     latest = Calendar.of(landing).latest
@@ -29,15 +30,39 @@ def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return diff.snapshot_diff(old, new, ["id"])
 
 
+def _against_baseline(spark: SparkSession, data_dir: str, compare: Callable[..., DataFrame]) -> DataFrame:
+    baseline, latest, _ = _baseline_and_latest(spark, data_dir)
+    return compare(snapshot(baseline), snapshot(latest), ["id"])
+
+
+def diff_inserted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The breweries of the newest snapshot that the baseline lacks."""
+    return _against_baseline(spark, data_dir, diff.inserted_rows)
+
+
+def diff_deleted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The breweries of the baseline that the newest snapshot lacks, with their old values."""
+    return _against_baseline(spark, data_dir, diff.deleted_rows)
+
+
+def diff_survivors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The breweries of the baseline that are still listed, with their newest values."""
+    return _against_baseline(spark, data_dir, diff.surviving_rows)
+
+
+def diff_updated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The breweries whose newest record differs from the baseline's, with their newest values."""
+    return _against_baseline(spark, data_dir, diff.updated_rows)
+
+
 def diff_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every field value that differs between the baseline and the newest snapshot, old beside new."""
-    baseline, latest, _ = baseline_and_latest(spark, data_dir)
-    return diff.changed_cells(snapshot(baseline), snapshot(latest), ["id"])
+    return _against_baseline(spark, data_dir, diff.changed_cells)
 
 
 def change_notice(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Store and return how many breweries the newest snapshot inserts, updates and deletes against the baseline."""
-    baseline, latest, run_date = baseline_and_latest(spark, data_dir)
+    baseline, latest, run_date = _baseline_and_latest(spark, data_dir)
     old, new = (snapshot(rows, values=[record_digest().alias("digest")]) for rows in (baseline, latest))
     notices, filed_under = Lake.at(spark, lake_dir)["change_notices"], run_date or BASELINE_DATE
     notices.write(diff.change_summary(diff.snapshot_diff(old, new, ["id"])), filed_under)

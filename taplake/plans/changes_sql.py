@@ -10,6 +10,13 @@ SNAPSHOT_DIFF = f"""
     select change_type, {RECORD} from {merged()} where change_type <> 'unchanged'
 """
 
+_AGAINST_BASELINE = f"with {BASELINE_AND_LATEST} select {RECORD} from {merged()} where change_type"
+
+DIFF_INSERTED = f"{_AGAINST_BASELINE} = 'inserted'"
+DIFF_DELETED = f"{_AGAINST_BASELINE} = 'deleted'"
+DIFF_SURVIVORS = f"{_AGAINST_BASELINE} in ('updated', 'unchanged')"
+DIFF_UPDATED = f"{_AGAINST_BASELINE} = 'updated'"
+
 _CELLS = " union all by name ".join(
     f"""select id, '{field}' as field, old.{field} as old_{kind}, new.{field} as new_{kind}
         from old join new using (id) where old.{field} is distinct from new.{field}"""

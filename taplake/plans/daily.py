@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from taplake.functions.records import clean_country, is_listed, typed_fields
 from taplake.operators.diff import CHANGE_TYPES, change_counts, merge_snapshot
 from taplake.operators.skew import lookup_join
-from taplake.operators.snapshots import Calendar, on_date
+from taplake.operators.snapshots import Calendar
 from taplake.plans.bronze import merge_with_baseline
 from taplake.plans.gate import check_landed
-from taplake.plans.gold import write_gold
+from taplake.plans.gold import publish_gold
 from taplake.plans.lake import Lake
 from taplake.plans.landing import land_extracts
 from taplake.plans.listings import snapshot
@@ -27,6 +27,10 @@ from taplake.schema import BASELINE_DATE
 from taplake.sources.tables import read_pages, read_table
 
 
+class NothingToLoad(RuntimeError):
+    """No feed both landed and passed the gate."""
+
+
 @dataclass(frozen=True)
 class RunOptions:
     """How a daily run behaves.
@@ -35,6 +39,7 @@ class RunOptions:
         rolling: Compare with the lake's previous bronze, in which a feed that fails keeps its last good
             rows. Otherwise every day is compared with the baseline and a failing feed has no rows.
         every_type_required: Block a feed that lacks a known type, and not only one with an unknown type.
+        stop_if_nothing_passed: Fail when no feed gets through, rather than publish a day without any.
         publish: Go on from bronze to silver and gold.
         include_deleted: Count deleted breweries in gold.
         redo: Run the stages that are already finished for the date again.
@@ -42,6 +47,7 @@ class RunOptions:
 
     rolling: bool = False
     every_type_required: bool = True
+    stop_if_nothing_passed: bool = False
     publish: bool = True
     include_deleted: bool = True
     redo: bool = False
@@ -50,25 +56,20 @@ class RunOptions:
 def run_day(
     lake: Lake,
     run_date: date,
-    extracts: DataFrame,
-    pages: DataFrame,
+    pull: Callable[[], tuple[DataFrame, DataFrame]],
     baseline: DataFrame,
     options: RunOptions = RunOptions(),
 ) -> DataFrame:
-    """Take one date of the request logs through the lake, and return its ``run_log``.
+    """Take one date through the lake, and return its ``run_log``.
 
-    That has each feed's outcome (not_landed, blocked or loaded), the cause of a failure and its change
+    ``pull`` gives the extract log and the page log, and is called only if the date has yet to land. The
+    run log has each feed's outcome (not_landed, blocked or loaded), the cause of a failure and its change
     counts. Calling this again, after a stop or after success, ends with the same tables.
     """
-
-    def land() -> None:
-        attempts = on_date(extracts, run_date, "run_date")
-        land_extracts(lake, attempts, lookup_join(pages, attempts, ["extract_id"], "left_semi"), [run_date])
-
     stages = [
-        Stage("landing", ["pulls", "landing"], land),
+        Stage("landing", ["pulls", "landing"], lambda: land_extracts(lake, *pull(), [run_date])),
         Stage("validation", ["verdicts"], partial(check_landed, lake, run_date, options.every_type_required)),
-        Stage("bronze", ["bronze"], partial(_load_passing_feeds, lake, run_date, baseline, options.rolling)),
+        Stage("bronze", ["bronze"], partial(_load_passing_feeds, lake, run_date, baseline, options)),
         Stage("report", ["run_log"], partial(_write_run_log, lake, run_date)),
     ]
     if options.publish:
@@ -93,40 +94,42 @@ def run_landed_day(
     return run_stages(lake, run_date, [bronze, *_publishing_stages(lake, run_date, True, before_write)])
 
 
-def _load_passing_feeds(lake: Lake, run_date: date, baseline: DataFrame, rolling: bool) -> None:
+def _load_passing_feeds(lake: Lake, run_date: date, baseline: DataFrame, options: RunOptions) -> None:
     passing = lake["verdicts"].read(run_date).where(F.col("cause").isNull()).select("feed_id")
+    if options.stop_if_nothing_passed and passing.isEmpty():
+        feeds_per_cause = _feed_outcomes(lake, run_date).groupBy("cause").count().collect()
+        raise NothingToLoad(f"no feed got through; feeds per cause: {dict(feeds_per_cause)}")
     landed = lake["landing"].read(run_date)
     new = lookup_join(landed, passing, ["feed_id"], "left_semi").select("feed_id", *typed_fields("record"))
-    previous_date = lake["bronze"].latest(before=run_date) if rolling else None
+    previous_date = lake["bronze"].latest(before=run_date) if options.rolling else None
     if previous_date:
         old, new = lake["bronze"].read(previous_date), new.withColumn("country", clean_country())
     else:
         old = snapshot(baseline, ["feed_id"]).withColumn("status", F.lit("ok"))
-    bronze = merge_snapshot(lookup_join(old, passing, ["feed_id"], "left_semi"), new, ["feed_id", "id"])
-    if rolling:
+    bronze = merge_snapshot(lookup_join(old, passing, ["feed_id"], "left_semi"), new, ["id", "feed_id"])
+    if options.rolling:
         untouched = lookup_join(old, passing, ["feed_id"], "left_anti")
         bronze = bronze.unionByName(untouched.withColumn("change_type", F.lit("unchanged")))
     lake["bronze"].write(bronze.withColumn("country", clean_country()), run_date)
 
 
+def _feed_outcomes(lake: Lake, run_date: date) -> DataFrame:
+    """Each pulled feed's ``outcome`` and, unless it was loaded, the ``cause``."""
+    last_fault = F.max_by(F.when(F.col("declared_total").isNull(), "no_metadata").otherwise("bad_page"), "extract_id")
+    feeds = lake["pulls"].read(run_date).groupBy("feed_id").agg(F.when(~F.some("landed"), last_fault).alias("fault"))
+    outcome = (
+        F.when(F.col("fault").isNotNull(), "not_landed").when(F.col("cause").isNotNull(), "blocked").otherwise("loaded")
+    )
+    return feeds.join(lake["verdicts"].read(run_date), "feed_id", "left").select(
+        "feed_id", outcome.alias("outcome"), F.coalesce("fault", "cause").alias("cause")
+    )
+
+
 def _write_run_log(lake: Lake, run_date: date) -> None:
-    why_not_landed = F.when(F.max_by(F.col("declared_total").isNull(), "extract_id"), "no_metadata").otherwise("bad_page")
-    feeds = lake["pulls"].read(run_date).groupBy("feed_id").agg(F.when(~F.some("landed"), why_not_landed).alias("not_landed"))
     counts = lake["bronze"].read(run_date).groupBy("feed_id").agg(
         *change_counts(), F.count_if(is_listed()).alias("live_rows"), F.count("*").alias("bronze_rows")
     )
-    outcome = (
-        F.when(F.col("not_landed").isNotNull(), "not_landed").when(F.col("cause").isNotNull(), "blocked").otherwise("loaded")
-    )
-    run_log = (
-        feeds.join(lake["verdicts"].read(run_date), "feed_id", "left")
-        .join(counts, "feed_id", "left")
-        .select(
-            "feed_id", outcome.alias("outcome"), F.coalesce("not_landed", "cause").alias("cause"),
-            *CHANGE_TYPES, "live_rows", "bronze_rows",
-        )
-    )
-    lake["run_log"].write(run_log.fillna(0), run_date)
+    lake["run_log"].write(_feed_outcomes(lake, run_date).join(counts, "feed_id", "left").fillna(0), run_date)
 
 
 def _publishing_stages(
@@ -135,9 +138,7 @@ def _publishing_stages(
     def silver() -> None:
         write_silver(lake, lake["bronze"].read(run_date), run_date, before_write)
 
-    def gold() -> None:
-        write_gold(lake, lake["fact"].read(run_date), lake["address_dim"].read(run_date), run_date, include_deleted)
-
+    gold = partial(publish_gold, lake, run_date, include_deleted)
     return [Stage("silver", SILVER_TABLES, silver), Stage("gold", ["gold"], gold)]
 
 
@@ -151,16 +152,22 @@ def daily_run(spark: SparkSession, data_dir: str, lake_dir: str | None = None, r
     lake = Lake.at(spark, lake_dir)
     extracts, pages, baseline = _request_logs_and_baseline(spark, data_dir)
     run_date = run_date or Calendar.of(extracts, "run_date").latest or BASELINE_DATE
-    run_day(lake, run_date, extracts, pages, baseline)
+    run_day(lake, run_date, lambda: (extracts, pages), baseline)
     return lake["gold"].read(run_date)
 
 
 def daily_run_series(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Load every logged day into bronze, each going on from the one before, and return the stored run log."""
+    """Load every logged day into bronze, each going on from the one before, and return the stored run log.
+
+    Landing does not depend on earlier days, so the days that lack it share one pass over the logs.
+    """
     lake = Lake.at(spark, lake_dir)
     extracts, pages, baseline = _request_logs_and_baseline(spark, data_dir)
-    for run_date in Calendar.of(extracts, "run_date").dates:
-        run_day(lake, run_date, extracts, pages, baseline, RunOptions(rolling=True, publish=False))
+    run_dates = Calendar.of(extracts, "run_date").dates
+    if not_landed := sorted(set(run_dates) - set(lake["landing"].versions())):
+        land_extracts(lake, extracts, pages, not_landed)
+    for run_date in run_dates:
+        run_day(lake, run_date, lambda: (extracts, pages), baseline, RunOptions(rolling=True, publish=False))
     run_log = lake["run_log"].read_all()
     return run_log.select("feed_id", "run_date", "outcome", "inserted", "deleted", "live_rows", "bronze_rows")
 

@@ -25,9 +25,9 @@ CHARTED_FIELDS = ("brewery_type", "country", "state", "city", "name")
 CELL_DEGREES = (16, 4, 1)
 
 
-def mapped_breweries(spark: SparkSession, data_dir: str) -> DataFrame:
+def mapped(bronze: DataFrame) -> DataFrame:
     """The listed bronze rows whose position can be drawn on a map."""
-    return read_table(spark, data_dir, "bronze_breweries").where(is_listed() & on_the_map())
+    return bronze.where(is_listed() & on_the_map())
 
 
 def filter_project(
@@ -67,7 +67,7 @@ def scatter_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     cell = ["cell_degrees", "cell_x", "cell_y"]
     cell_x, cell_y = (F.floor(F.col(axis) / F.col("cell_degrees")).cast("int") for axis in COORDINATES)
     return (
-        mapped_breweries(spark, data_dir)
+        mapped(read_table(spark, data_dir, "bronze_breweries"))
         .withColumn("cell_degrees", F.explode(F.lit(list(CELL_DEGREES))))
         .withColumns({"cell_x": cell_x, "cell_y": cell_y})
         .groupBy(*cell, "brewery_type")
@@ -79,5 +79,5 @@ def scatter_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scatter_sample(spark: SparkSession, data_dir: str, per_country: int = 25) -> DataFrame:
     """A repeatable sample of positions from every country, weighted so that it stands for all of them."""
-    positions = mapped_breweries(spark, data_dir).select("id", "country", *COORDINATES)
+    positions = mapped(read_table(spark, data_dir, "bronze_breweries")).select("id", "country", *COORDINATES)
     return profile.stratified_sample(positions, ["country"], "id", per_country)

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taplake.functions.raw_json import accept_repeated_keys, evaluate_once, is_string, members, string_value
+from taplake.functions.raw_json import MEMBERS, accept_repeated_keys, is_string, string_value
 from taplake.operators.rules import Rule, as_report, count_violations, forbid, in_domain, row_count, unique
 from taplake.plans.lake import Lake
 from taplake.schema import BREWERY_TYPES, MANDATORY_FIELDS, RECORD_FIELDS
@@ -28,17 +28,15 @@ RULE_CAUSES = {
 }
 
 
-def _record_facts(element: Column) -> Column:
-    """The little that the rules need to know about one served element."""
-    return evaluate_once(
-        members(element),
-        lambda found: F.struct(
-            string_value(found["id"]).alias("id"),
-            string_value(found["brewery_type"]).alias("brewery_type"),
-            (F.array_size(F.array_except(F.lit(list(RECORD_FIELDS)), F.map_keys(found))) > 0).alias("lacks_key"),
-            F.exists(F.lit(list(MANDATORY_FIELDS)), lambda key: ~is_string(found[key])).alias("lacks_string"),
-            (found["name"].isNull() | F.is_variant_null(found["name"])).alias("lacks_name"),
-        ),
+def _record_facts(members: Column) -> Column:
+    """The little that the rules need to know about one served element; ``members`` is null for a non-object."""
+    absent_keys = F.array_except(F.lit(list(RECORD_FIELDS)), F.map_keys(members))
+    return F.struct(
+        string_value(members["id"]).alias("id"),
+        string_value(members["brewery_type"]).alias("brewery_type"),
+        (~F.array_size(absent_keys).eqNullSafe(0)).alias("lacks_key"),
+        F.exists(F.lit(list(MANDATORY_FIELDS)), lambda key: ~is_string(members[key])).alias("lacks_string"),
+        (members["name"].isNull() | F.is_variant_null(members["name"])).alias("lacks_name"),
     )
 
 
@@ -64,7 +62,7 @@ def check_extracts(planned: DataFrame, pages: DataFrame) -> DataFrame:
     """One row per planned extract, with its violations of each rule and its ``first_bad_page``."""
     is_good = F.col("content").isNotNull()
     records = (
-        needed_pages(planned, pages, F.transform(page_elements(), _record_facts))
+        needed_pages(planned, pages, F.transform(page_elements(MEMBERS), _record_facts))
         .select("extract_id", "declared_total", "page_count", "page", is_good.alias("good"), F.posexplode_outer("content"))
         .select("*", "col.*")
     )
@@ -79,7 +77,8 @@ def check_landed(lake: Lake, run_date: date, every_type_required: bool = True) -
     accept_repeated_keys(lake.spark)
     keys = ["feed_id", "extract_id"]
     totals = lake["pulls"].read(run_date).where("landed")
-    records = lake["landing_raw"].read(run_date).select(*keys, F.inline(F.array(_record_facts(F.col("record")))))
+    facts = F.transform(F.array(F.col("record").try_cast(MEMBERS)), _record_facts)
+    records = lake["landing_raw"].read(run_date).select(*keys, F.inline(facts))
     rules = _rules(F.count("first_bad_page"), every_type_required)
     violations = count_violations(records.unionByName(totals, allowMissingColumns=True), rules, keys)
     failed_rules = F.map_filter(

@@ -7,7 +7,7 @@ from taplake.functions.geo import on_the_map, unit_vector
 from taplake.functions.records import train_or_test
 from taplake.operators.clustering import assign, fit_centres
 from taplake.operators.profile import most_frequent
-from taplake.plans.explore import mapped_breweries
+from taplake.plans.explore import mapped
 from taplake.plans.lake import Lake
 from taplake.sources.storage import read_stored, replace_table
 from taplake.sources.tables import read_table
@@ -38,7 +38,8 @@ def assign_regions(positions: DataFrame, path: str) -> DataFrame:
 
 def virtual_regions(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Divide the listed breweries into eight regions, a way to split silver that needs no atlas."""
-    positions, path = mapped_breweries(spark, data_dir), Lake.at(spark, lake_dir).path("models/region_centres")
+    positions = mapped(read_table(spark, data_dir, "bronze_breweries"))
+    path = Lake.at(spark, lake_dir).path("models/region_centres")
     learn_regions(positions, path)
     return assign_regions(positions, path)
 

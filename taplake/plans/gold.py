@@ -3,6 +3,7 @@
 Plain gold counts deleted breweries too, and groups unknown types under null.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -28,10 +29,16 @@ def gold_group() -> Column:
     return F.struct(clean_country(), known_type())
 
 
-def write_gold(lake: Lake, fact: DataFrame, addresses: DataFrame, run_date: date, include_deleted: bool = True) -> None:
+def write_gold(lake: Lake, fact: DataFrame, addresses: DataFrame, run_date: date, keys: Sequence[str] = ("id",)) -> None:
     """Count the fact's rows per address country and type label, and store that as the date's gold."""
-    labelled = star.decode(fact if include_deleted else fact.where(is_listed()), "brewery_type", BREWERY_TYPES)
-    lake["gold"].write(star.count_over_star(labelled, addresses, "id", "brewery_type", "country", COUNT), run_date)
+    labelled = star.decode(fact, "brewery_type", BREWERY_TYPES)
+    lake["gold"].write(star.count_over_star(labelled, addresses, keys, "brewery_type", "country", COUNT), run_date)
+
+
+def publish_gold(lake: Lake, run_date: date, include_deleted: bool = True) -> None:
+    """Write a date's gold from the lake's own silver, in which two feeds may list the same id."""
+    fact, addresses = (lake[name].read(run_date).fillna({"feed_id": 0}) for name in ("fact", "address_dim"))
+    write_gold(lake, fact if include_deleted else fact.where(is_listed()), addresses, run_date, ["id", "feed_id"])
 
 
 def silver_to_gold(

@@ -81,9 +81,9 @@ def directory_as_of(spark: SparkSession, data_dir: str, days_back: int = 2) -> D
 def type_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often breweries go from one type to another, such as from planning to micro."""
     landing = read_table(spark, data_dir, "landing_records")
-    by_date = Window.partitionBy("id").orderBy("snapshot_date")
+    by_date = Window.partitionBy("id").orderBy("step")
     return (
-        snapshot(landing, ["snapshot_date"], [F.col("brewery_type").alias("to_type")])
+        daily_snapshots(landing, Calendar.of(landing), [F.col("brewery_type").alias("to_type")])
         .withColumns({"from_type": F.lag("to_type").over(by_date), "appearance": F.row_number().over(by_date)})
         .where("appearance > 1 and from_type is distinct from to_type")
         .groupBy("from_type", "to_type")

@@ -1,6 +1,7 @@
 """Where the tables of a lake are and what they hold."""
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
@@ -9,45 +10,45 @@ from taplake.schema import ADDITIONAL_COLUMNS, ADDRESS_COLUMNS, FACT, GOLD, RECO
 from taplake.sources.scratch import scratch_dir
 from taplake.sources.storage import VersionedTable
 
-_LANDED = "feed_id bigint, extract_id bigint, page int, ordinal int"
+
+class Layout(NamedTuple):
+    """Where a table lies within a lake, and how to read it."""
+
+    folder: str
+    schema: str
+    file_format: str = "parquet"
+
+
+_EXTRACT = "feed_id bigint, extract_id bigint"
+_LANDED = f"{_EXTRACT}, page int, ordinal int"
 _COUNTS = "inserted bigint, updated bigint, deleted bigint"
 
-# Each table's folder, schema and file format. The three landing tables are readings of the same files.
 TABLES = {
-    "landing_lines": ("landing/records", "value string", "text"),
-    "landing_raw": ("landing/records", f"{_LANDED}, record variant", "json"),
-    "landing": ("landing/records", f"{_LANDED}, record {SERVED_RECORD}", "json"),
-    "pulls": (
-        "landing/pulls",
-        "feed_id bigint, extract_id bigint, declared_total bigint, first_bad_page int, landed boolean",
-        "parquet",
-    ),
-    "verdicts": (
-        "reports/verdicts",
-        "feed_id bigint, extract_id bigint, cause string, failed_rules map<string, bigint>",
-        "parquet",
+    # Three readings of the same files: as written, as raw JSON for the gate, and typed.
+    "landing_lines": Layout("landing/records", "value string", "text"),
+    "landing_raw": Layout("landing/records", f"{_LANDED}, record variant", "json"),
+    "landing": Layout("landing/records", f"{_LANDED}, record {SERVED_RECORD}", "json"),
+    "pulls": Layout("landing/pulls", f"{_EXTRACT}, declared_total bigint, first_bad_page int, landed boolean"),
+    # In bronze and silver, feed_id is null if the lake merges all feeds into one directory.
+    "bronze": Layout("bronze/breweries", f"feed_id bigint, {RECORD}, status string, change_type string"),
+    "tracked_bronze": Layout(
+        "bronze/tracked", f"{RECORD}, status string, last_change_date date, change_count bigint, served_country string"
     ),
-    "run_log": (
+    "fact": Layout("silver/fact", f"{FACT}, feed_id bigint"),
+    "type_dim": Layout("silver/type_dim", "type_id int, brewery_type string"),
+    "address_dim": Layout("silver/address_dim", f"{record_ddl(ADDRESS_COLUMNS)}, feed_id bigint"),
+    "additional_dim": Layout("silver/additional_dim", f"{record_ddl(ADDITIONAL_COLUMNS)}, feed_id bigint"),
+    "gold": Layout("gold/counts", GOLD),
+    "gold_moves": Layout("gold/moves", "country string, brewery_type string, entered bigint, departed bigint"),
+    "verdicts": Layout("reports/verdicts", f"{_EXTRACT}, cause string, failed_rules map<string, bigint>"),
+    "run_log": Layout(
         "reports/run_log",
         f"feed_id bigint, outcome string, cause string, {_COUNTS}, live_rows bigint, bronze_rows bigint",
-        "parquet",
-    ),
-    "change_notices": ("reports/change_notices", _COUNTS, "parquet"),
-    "dropped_rows": ("reports/dropped_rows", "side string, row_id bigint, id string, reason string", "parquet"),
-    "stopped_runs": ("reports/stopped_runs", "stage string, message string", "parquet"),
-    "id_sketches": ("reports/id_sketches", "country string, records bigint, ids binary", "parquet"),
-    "bronze": ("bronze/breweries", f"feed_id bigint, {RECORD}, status string, change_type string", "parquet"),
-    "tracked_bronze": (
-        "bronze/tracked",
-        f"{RECORD}, status string, last_change_date date, change_count bigint, served_country string",
-        "parquet",
     ),
-    "fact": ("silver/fact", FACT, "parquet"),
-    "type_dim": ("silver/type_dim", "type_id int, brewery_type string", "parquet"),
-    "address_dim": ("silver/address_dim", record_ddl(ADDRESS_COLUMNS), "parquet"),
-    "additional_dim": ("silver/additional_dim", record_ddl(ADDITIONAL_COLUMNS), "parquet"),
-    "gold": ("gold/counts", GOLD, "parquet"),
-    "gold_moves": ("gold/moves", "country string, brewery_type string, entered bigint, departed bigint", "parquet"),
+    "change_notices": Layout("reports/change_notices", _COUNTS),
+    "dropped_rows": Layout("reports/dropped_rows", "side string, row_id bigint, id string, reason string"),
+    "stopped_runs": Layout("reports/stopped_runs", "stage string, message string"),
+    "id_sketches": Layout("reports/id_sketches", "country string, records bigint, ids binary"),
 }
 
 

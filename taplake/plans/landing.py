@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from taplake.functions.dates import date_literal
-from taplake.functions.raw_json import served_elements
+from taplake.functions.raw_json import element_texts
 from taplake.functions.records import landed_late, typed_fields
-from taplake.operators.skew import lookup_join
+from taplake.operators.skew import lookup_join, use_all_cores
 from taplake.operators.snapshots import Calendar, on_date
 from taplake.plans.lake import Lake
 from taplake.schema import BASELINE_DATE, PAGE_SIZE, RECORD_FIELDS
@@ -25,7 +25,10 @@ def land_extracts(lake: Lake, extracts: DataFrame, pages: DataFrame, run_dates:
     Every element becomes a JSON line with its null, absent and extra keys as served. The ``pulls``
     table reports on every attempt: its declared total, its first bad page and whether it landed.
     """
-    progress = extract_progress(plan_extracts(extracts), pages, page_receipt())
+    on_these_dates = F.col("run_date").isin(list(run_dates))
+    attempts = extracts.where(on_these_dates)
+    their_pages = lookup_join(pages, attempts, ["extract_id"], "left_semi")
+    progress = extract_progress(plan_extracts(attempts), their_pages, page_receipt())
     last_complete = progress.groupBy("feed_id", "run_date").agg(
         F.max(F.when(F.col("complete"), F.col("extract_id"))).alias("_chosen")
     )
@@ -34,7 +37,7 @@ def land_extracts(lake: Lake, extracts: DataFrame, pages: DataFrame, run_dates:
         F.col("extract_id").eqNullSafe(F.col("_chosen")).alias("landed"),
     )
     lake["pulls"].write_many(pulls, run_dates)
-    landed = lake["pulls"].read_all().where(F.col("landed") & F.col("run_date").isin(list(run_dates)))
+    landed = lake["pulls"].read_all().where(F.col("landed") & on_these_dates)
     lake["landing_lines"].write_many(_landing_lines(landed, pages), run_dates)
 
 
@@ -45,7 +48,7 @@ def _landing_lines(landed: DataFrame, pages: DataFrame) -> DataFrame:
         lookup_join(pages.select("extract_id", "page", "body"), landed, ["extract_id"])
         .where(F.col("page").between(1, F.ceil(F.col("declared_total") / PAGE_SIZE)))
         .dropDuplicates(["extract_id", "page"])
-        .select("run_date", "feed_id", "extract_id", "page", F.posexplode(served_elements("body")["json"]))
+        .select("run_date", "feed_id", "extract_id", "page", F.posexplode(element_texts("body")))
         .select("run_date", line.alias("value"))
     )
 
@@ -66,12 +69,12 @@ def json_snapshot_scan(spark: SparkSession, data_dir: str, lake_dir: str | None
     baseline = read_table(spark, data_dir, "baseline_records").withColumn("snapshot_date", date_literal(BASELINE_DATE))
     landing = read_table(spark, data_dir, "landing_records")
     write_snapshot_files(landing.select(*columns).union(baseline.select(*columns)), folder)
-    return read_snapshot_files(spark, folder)
+    return read_snapshot_files(spark, folder).drop("row_id")
 
 
 def reload_day(landing: DataFrame, folder: str, day: date | None) -> None:
     """Store all rows of one date, however late they came, in place of that date's folder alone."""
-    replace_partitions(on_date(landing, day), folder, "snapshot_date", "json")
+    replace_partitions(on_date(landing, day), folder, "snapshot_date", "json", rebalance=False)
 
 
 def landing_day_replace(spark: SparkSession, data_dir: str, lake_dir: str | None = None, reruns: int = 2) -> DataFrame:
@@ -81,7 +84,8 @@ def landing_day_replace(spark: SparkSession, data_dir: str, lake_dir: str | None
     """
     folder = Lake.at(spark, lake_dir).path("landing/typed_records")
     landing = read_table(spark, data_dir, "landing_records")
-    replace_table(landing.where(~landed_late()), folder, "snapshot_date", "json")
+    on_time = use_all_cores(landing.where(~landed_late()), "snapshot_date")
+    replace_table(on_time, folder, "snapshot_date", "json", rebalance=False)
     latest = Calendar.of(landing).latest
     for _ in range(reruns):
         reload_day(landing, folder, latest)

@@ -6,20 +6,32 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from taplake.operators.skew import lookup_join
-from taplake.operators.snapshots import Calendar, latest_rows
+from taplake.operators.snapshots import Calendar, latest_rows, latest_series
 from taplake.schema import VALUE_FIELDS
 from taplake.sources.scratch import materialize
 
 
 def snapshot(rows: DataFrame, per: Sequence[str] = (), values: Sequence[Column | str] = VALUE_FIELDS) -> DataFrame:
     """The ``values`` of each non-null id's greatest ``row_id``, within each group of ``per``."""
-    listed = rows.where(F.col("id").isNotNull()).select(*per, "id", *values, F.col("row_id").alias("_order"))
-    return latest_rows(listed, [*per, "id"], "_order").drop("_order")
+    return latest_rows(_listed(rows, per, values), ["id", *per], "_order").drop("_order")
 
 
 def daily_snapshots(landing: DataFrame, calendar: Calendar, values: Sequence[Column | str]) -> DataFrame:
-    """The snapshot of every landed date, over all feeds, with the date as its ``step`` in the calendar."""
-    return snapshot(landing.withColumn("step", calendar.step_of(F.col("snapshot_date"))), ["step"], values)
+    """The snapshot of every landed date, over all feeds, with the date as its ``step`` in the calendar.
+
+    Each id's rows come out together and in order, ready for ``history.track``.
+    """
+    stepped = landing.withColumn("step", calendar.step_of(F.col("snapshot_date")))
+    return stepped_snapshots(stepped, values)
+
+
+def stepped_snapshots(rows: DataFrame, values: Sequence[Column | str]) -> DataFrame:
+    """``daily_snapshots`` for rows that already have their ``step``."""
+    return latest_series(_listed(rows, ["step"], values), "id", ["step"], "_order").drop("_order")
+
+
+def _listed(rows: DataFrame, per: Sequence[str], values: Sequence[Column | str]) -> DataFrame:
+    return rows.where(F.col("id").isNotNull()).select("id", *per, *values, F.col("row_id").alias("_order"))
 
 
 def mark_superseded(rows: DataFrame, per: Sequence[str]) -> DataFrame:

@@ -8,7 +8,7 @@ from taplake.functions.records import known_type, record_digest
 from taplake.functions.text import fold, is_blank, strip_leading
 from taplake.operators.ordering import exact_percentiles
 from taplake.operators.profile import long_form, most_frequent
-from taplake.operators.skew import lookup_join
+from taplake.operators.skew import lookup_join, use_all_cores
 from taplake.plans.lake import Lake
 from taplake.plans.listings import mark_superseded
 from taplake.schema import BREWERY_TYPES, COORDINATES, MANDATORY_FIELDS, RECORD_FIELDS, TEXT_FIELDS
@@ -91,8 +91,8 @@ def record_quarantine(spark: SparkSession, data_dir: str, lake_dir: str | None =
     reasons = F.concat_ws(",", *(F.when(applies, reason) for reason, applies in faults.items()))
     judged = mark_superseded(landing, ["snapshot_date"]).select(*landing.columns, reasons.alias("reasons"))
     quarantined = replace_table(judged.where("reasons != ''"), lake.path("landing/quarantined"))
-    accepted = landing.join(quarantined.select("row_id"), "row_id", "left_anti")
-    replace_table(accepted, lake.path("landing/accepted"), "snapshot_date")
+    accepted = use_all_cores(landing, "snapshot_date").join(quarantined.select("row_id"), "row_id", "left_anti")
+    replace_table(accepted, lake.path("landing/accepted"), "snapshot_date", rebalance=False)
     return quarantined.select("row_id", "feed_id", "snapshot_date", "id", "reasons")
 
 

@@ -30,9 +30,12 @@ def write_silver(
 ) -> None:
     """Store bronze as the four tables of the star, side by side, in place of what the date held.
 
-    ``before_write`` is told the name of each table that is about to be written, and may raise to stop it.
+    A bronze that is kept by feed hands its ``feed_id`` on as part of the key. ``before_write`` is told the
+    name of each table that is about to be written, and may raise to stop it.
     """
-    tables = star.split_star(star.encode(bronze, "brewery_type", BREWERY_TYPES), PROJECTIONS)
+    feed = ["feed_id"] if "feed_id" in bronze.columns else []
+    projections = {name: [*columns, *feed] for name, columns in PROJECTIONS.items()}
+    tables = star.split_star(star.encode(bronze, "brewery_type", BREWERY_TYPES), projections)
     tables["type_dim"] = star.label_dimension(lake.spark, BREWERY_TYPES, "type_id", "brewery_type")
 
     def write(name: str) -> None:
@@ -43,12 +46,13 @@ def write_silver(
 
 
 def read_silver(lake: Lake, run_date: date) -> DataFrame:
-    """A date's four tables joined into whole records again, for a bronze whose ids are unique."""
-    fact = lake["fact"].read(run_date).withColumnsRenamed({"brewery_type": "type_id", "country": "fact_country"})
+    """A date's four tables joined into whole records again."""
+    fact, addresses, additional = (lake[name].read(run_date).fillna({"feed_id": 0}) for name in PROJECTIONS)
     return (
-        fact.join(lake["type_dim"].read(run_date), "type_id", "left")
-        .join(lake["address_dim"].read(run_date), "id", "left")
-        .join(lake["additional_dim"].read(run_date), "id", "left")
+        fact.withColumnsRenamed({"brewery_type": "type_id", "country": "fact_country"})
+        .join(lake["type_dim"].read(run_date), "type_id", "left")
+        .join(addresses, ["id", "feed_id"], "left")
+        .join(additional, ["id", "feed_id"], "left")
         .select(*RECORD_FIELDS, "status", "type_id", "fact_country")
     )
 

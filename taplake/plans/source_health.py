@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from taplake.functions.raw_json import accept_repeated_keys, json_type, member, members, string_value
+from taplake.functions.raw_json import MEMBERS, accept_repeated_keys, json_type, string_value
 from taplake.operators.ordering import exact_percentiles
 from taplake.operators.skew import lookup_join, number_rows
 from taplake.schema import MANDATORY_FIELDS, PAGE_SIZE, RECORD_FIELDS
-from taplake.sources.api_logs import page_elements, plan_extracts
+from taplake.sources.api_logs import page_elements, page_length, plan_extracts
 from taplake.sources.scratch import materialize
 from taplake.sources.tables import read_pages, read_table
 
@@ -25,7 +25,7 @@ def page_fetch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         .select(
             "extract_id", "page",
             F.col("http_status").eqNullSafe(200).alias("succeeded"),
-            F.array_size(page_elements()).alias("elements"),
+            page_length().alias("elements"),
         )
         .dropDuplicates(["extract_id", "page"])
     )
@@ -53,8 +53,8 @@ def count_members(pages: DataFrame) -> DataFrame:
     page = ["extract_id", "page"]
     the_element = F.array(F.lit(None).cast("struct<key: string, value: variant>"))
     with_copies = (
-        pages.select(*page, F.explode(page_elements()).alias("element"))
-        .select(*page, F.explode(F.concat(the_element, F.map_entries(members(F.col("element"))))).alias("member"))
+        pages.select(*page, F.explode(page_elements(MEMBERS)).alias("members"))
+        .select(*page, F.explode(F.coalesce(F.concat(the_element, F.map_entries("members")), the_element)).alias("member"))
         .groupBy(*page, F.col("member.key").alias("json_key"), json_type(F.col("member.value")).alias("json_type"))
         .count()
     )
@@ -106,7 +106,7 @@ def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids served on several pages of one pull: the sign that the directory shifted between requests."""
     accept_repeated_keys(spark)
-    ids = F.transform(page_elements(), lambda element: string_value(member(element, "id")))
+    ids = F.transform(page_elements("struct<id: variant>"), lambda element: string_value(element["id"]))
     return (
         read_pages(spark, data_dir)
         .select("extract_id", "page", F.array_compact(ids).alias("ids"))

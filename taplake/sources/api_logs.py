@@ -9,7 +9,9 @@ Bodies are large, so each is parsed where it is read and only what a job needs o
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from taplake.functions.raw_json import accept_repeated_keys, array_elements, count_value, member, parse_document
+from taplake.functions.raw_json import (
+    accept_repeated_keys, array_elements, array_length, count_value, evaluate_once, member, parse_document,
+)
 from taplake.operators.skew import lookup_join
 from taplake.schema import PAGE_SIZE
 
@@ -21,9 +23,14 @@ def declared_total() -> Column:
     return F.when(F.col("http_status") == 200, count_value(member(parse_document("body"), "total")))
 
 
-def page_elements() -> Column:
-    """The elements of a good page as variants; null for any other page."""
-    return F.when(F.col("http_status") == 200, array_elements("body"))
+def page_elements(element_type: str) -> Column:
+    """The elements of a good page, as in ``array_elements``; null for any other page."""
+    return F.when(F.col("http_status") == 200, array_elements("body", element_type))
+
+
+def page_length() -> Column:
+    """The number of elements of a good page; null for any other page."""
+    return F.when(F.col("http_status") == 200, array_length("body"))
 
 
 def plan_extracts(extracts: DataFrame) -> DataFrame:
@@ -64,8 +71,9 @@ def needed_pages(planned: DataFrame, pages: DataFrame, content: Column) -> DataF
 
 def page_receipt() -> Column:
     """The number of ``elements`` of a good page and when it was ``fetched_at``; null for any other page."""
-    sizes = F.array_compact(F.array(F.array_size(page_elements())))
-    return F.get(F.transform(sizes, lambda size: F.struct(size.alias("elements"), "fetched_at")), 0)
+    return evaluate_once(
+        page_length(), lambda length: F.when(length.isNotNull(), F.struct(length.alias("elements"), "fetched_at"))
+    )
 
 
 def extract_progress(planned: DataFrame, pages: DataFrame, receipt: Column) -> DataFrame:

@@ -28,6 +28,10 @@ class FileSystem:
             return []
         return sorted(entry.getPath().getName() for entry in self._hadoop.listStatus(self._path(folder)))
 
+    def sizes(self, pattern: str) -> dict[str, int]:
+        """The paths that match a glob pattern, each with its size in bytes."""
+        return {entry.getPath().toString(): entry.getLen() for entry in self._hadoop.globStatus(self._path(pattern))}
+
     def touch(self, path: str) -> None:
         """Create an empty file, and its folders, unless it exists."""
         self._hadoop.createNewFile(self._path(path))

@@ -15,22 +15,24 @@ FILE_SUFFIX = "_data.json"
 RECORDS_PER_FILE = 50_000
 
 _DATE_FORMAT = "yyyyMMdd"
+_FILE_PATTERN = f"{'[0-9]' * len(_DATE_FORMAT)}*{FILE_SUFFIX}"
+_NOT_AN_ARRAY = "%s is not a JSON array of records"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def read_snapshot_files(spark: SparkSession, folder: str) -> DataFrame:
     """The records of a folder's dated files, with each file's date as ``snapshot_date``.
 
-    A filter on the date skips the other files unread. A file that is not one JSON array of records
-    fails the read with an error that names it.
+    ``row_id``, a file name and a position, orders the records of a date. A filter on the date skips the
+    other files unread. A file that is not one JSON array of records fails the read and is named.
     """
     accept_repeated_keys(spark)
-    files = spark.read.text(folder, wholetext=True, pathGlobFilter=f"{'[0-9]' * len(_DATE_FORMAT)}*{FILE_SUFFIX}")
+    files = _dated_files(spark, folder)
     day = F.to_date(F.substring("_metadata.file_name", 1, len(_DATE_FORMAT)), _DATE_FORMAT)
-    refusal = F.raise_error(F.format_string("%s is not a JSON array of records", "_metadata.file_path"))
-    records = F.explode(F.coalesce(_parse_records("value"), refusal))
-    return files.select(day.alias("snapshot_date"), records.alias("record")).select(
-        "snapshot_date", *typed_fields("record")
+    refusal = F.raise_error(F.format_string(_NOT_AN_ARRAY, "_metadata.file_path"))
+    records = F.posexplode(F.coalesce(_parse_records("value"), refusal)).alias("position", "record")
+    return files.select(day.alias("snapshot_date"), "_metadata.file_name", records).select(
+        "snapshot_date", F.struct("file_name", "position").alias("row_id"), *typed_fields("record")
     )
 
 
@@ -57,6 +59,14 @@ def write_snapshot_files(
         _publish(files, staging, folder)
 
 
+def _dated_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole text of each dated file. Spark would pass over an empty one in silence, so that is looked for."""
+    sizes = FileSystem(spark, folder).sizes(f"{folder}/{_FILE_PATTERN}")
+    if empty := [path for path, size in sizes.items() if size == 0]:
+        raise ValueError(_NOT_AN_ARRAY % empty[0])
+    return spark.read.text(f"{folder}/{_FILE_PATTERN}" if sizes else folder, wholetext=True, pathGlobFilter=_FILE_PATTERN)
+
+
 def _publish(files: FileSystem, staging: str, folder: str) -> None:
     """Give the files that Spark wrote their dated names."""
     days = {name.removeprefix("day=") for name in files.names_in(staging) if name.startswith("day=")}

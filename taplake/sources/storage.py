@@ -37,28 +37,33 @@ def empty_table(spark: SparkSession, schema: str) -> DataFrame:
 
 
 def replace_table(
-    rows: DataFrame, path: str, partition_by: str | None = None, file_format: str = "parquet"
+    rows: DataFrame, path: str, partition_by: str | None = None, file_format: str = "parquet", rebalance: bool = True
 ) -> DataFrame:
     """Replace a whole table, partitions that are now empty included, and return it as read back.
 
-    Folder names cannot tell empty text from null, so both read back as null in ``partition_by``.
+    Rebalancing spreads a large partition over many tasks and gives a small one a single file. Its shuffle
+    can be spared where the partitions are few and alike, such as dates. Folder names cannot tell empty
+    text from null, so both read back as null in ``partition_by``.
     """
-    _overwrite(rows, path, partition_by, file_format, "static")
+    _overwrite(rows, path, partition_by, file_format, rebalance, "static")
     return read_stored(rows.sparkSession, path, rows.schema, file_format)
 
 
-def replace_partitions(rows: DataFrame, path: str, partition_by: str, file_format: str = "parquet") -> None:
+def replace_partitions(
+    rows: DataFrame, path: str, partition_by: str, file_format: str = "parquet", rebalance: bool = True
+) -> None:
     """Replace the partitions that occur in ``rows`` and leave the files of all others untouched."""
-    _overwrite(rows, path, partition_by, file_format, "dynamic")
+    _overwrite(rows, path, partition_by, file_format, rebalance, "dynamic")
 
 
-def _overwrite(rows: DataFrame, path: str, partition_by: str | None, file_format: str, scope: str) -> None:
+def _overwrite(
+    rows: DataFrame, path: str, partition_by: str | None, file_format: str, rebalance: bool, scope: str
+) -> None:
     options = {**_WRITE_OPTIONS, "partitionOverwriteMode": scope}
-    if partition_by is None:
-        rows.write.save(path, file_format, "overwrite", **options)
+    if partition_by is None or not rebalance:
+        rows.write.save(path, file_format, "overwrite", partition_by, **options)
         return
-    # Rebalancing splits a large partition over many tasks and gives a small one a single file. Every
-    # file has a fixed cost, so small partitions must not all be merged into the same task.
+    # Every file has a fixed cost, so small partitions must not all be merged into the same task.
     with session_setting(rows.sparkSession, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k"):
         rows.hint("rebalance", partition_by).write.save(path, file_format, "overwrite", partition_by, **options)
 
@@ -125,11 +130,11 @@ class VersionedTable:
 
     def write(self, rows: DataFrame, version: Version, partition_by: str | None = None) -> None:
         """Store ``rows`` as one version, in place of whatever that version held."""
-        _overwrite(rows, self.folder(version), partition_by, self.file_format, "static")
+        _overwrite(rows, self.folder(version), partition_by, self.file_format, rebalance=True, scope="static")
 
     def write_many(self, rows: DataFrame, versions: Iterable[Version]) -> None:
         """Store several versions in one pass over ``rows``, whose column ``label`` says which is which."""
-        replace_partitions(rows, self.path, self.label, self.file_format)
+        replace_partitions(rows, self.path, self.label, self.file_format, rebalance=False)
         for version in versions:
             got_rows = self._files.exists(self.folder(version)) and not self._files.exists(self._marker(version))
             if got_rows:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from taplake.operators.skew import use_all_cores
 from taplake.schema import INPUT_TABLES
 
 
@@ -11,11 +12,5 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The page log, in at least as many partitions as there are cores.
-
-    Page bodies compress well and parse slowly, so a log too small to be split would keep one core
-    busy and the others idle. A large log has enough splits and is not shuffled.
-    """
-    pages = read_table(spark, data_dir, "api_pages")
-    cores = spark.sparkContext.defaultParallelism
-    return pages.repartition(cores, "extract_id", "page") if pages.rdd.getNumPartitions() < cores else pages
+    """The page log, on all cores: bodies compress well and parse slowly, so even a small log is much work."""
+    return use_all_cores(read_table(spark, data_dir, "api_pages"), "extract_id", "page")
