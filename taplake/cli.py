@@ -23,7 +23,7 @@ from taplake.schema import BASELINE_DATE, INPUT_TABLES
 from taplake.session import build_session
 from taplake.sources.paged import pull_feeds
 from taplake.sources.snapshot_files import read_snapshot_files
-from taplake.sources.storage import empty_table, read_stored
+from taplake.sources.storage import constant_table, empty_table, read_stored
 
 # The feed id of a lake that is filled from a single URL.
 ONLY_FEED = 1
@@ -44,7 +44,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     if options.url:
-        feeds = spark.range(1).select(F.lit(ONLY_FEED).alias("feed_id"), F.lit(options.url).alias("url"))
+        feeds = constant_table(spark, F.lit(ONLY_FEED).alias("feed_id"), F.lit(options.url).alias("url"))
     else:
         feeds = spark.read.parquet(options.feeds)
     run_options = RunOptions(
@@ -115,8 +115,16 @@ def _chart(spark: SparkSession, options: argparse.Namespace) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="taplake", description=__doc__)
     commands = parser.add_subparsers(required=True)
+    _describe_run(commands.add_parser("run", help="pull the feeds and take one day through to gold"))
+    _describe_job(commands.add_parser("job", help="run one job on a folder of input tables"))
+    _describe_browsing(
+        commands.add_parser("show", help="print a sorted stretch of a table"),
+        commands.add_parser("chart", help="print a column's histogram or value counts"),
+    )
+    return parser
+
 
-    run = commands.add_parser("run", help="pull the feeds and take one day through to gold")
+def _describe_run(run: argparse.ArgumentParser) -> None:
     run.set_defaults(command=_run)
     run.add_argument("--lake", required=True, help="the lake folder")
     run.add_argument("--date", required=True, type=date.fromisoformat, help="the run date, as YYYY-MM-DD")
@@ -132,19 +140,21 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--live-only", action="store_true", help="leave deleted breweries out of gold")
     run.add_argument("--redo", action="store_true", help="pull and build the date again even if it has landed")
 
-    job = commands.add_parser("job", help="run one job on a folder of input tables")
+
+def _describe_job(job: argparse.ArgumentParser) -> None:
     job.set_defaults(command=_job)
     job.add_argument("job", type=_find_job, help="a module and function of taplake.plans, such as gold.top_cities")
     job.add_argument("--data", required=True, help="the folder of input tables")
     job.add_argument("--lake", help="the folder for the tables that the job stores")
     job.add_argument("--out", help="a new folder for the result; without it the first rows are printed")
 
-    browsing = argparse.ArgumentParser(add_help=False)
-    browsing.add_argument("table", help="a Parquet file or folder")
-    browsing.add_argument("--where", action="append", default=[], help="a Spark SQL condition; may be repeated")
-    browsing.add_argument("--rows", type=int, default=100, help="how many rows to print")
 
-    show = commands.add_parser("show", parents=[browsing], help="print a sorted stretch of a table")
+def _describe_browsing(show: argparse.ArgumentParser, chart: argparse.ArgumentParser) -> None:
+    for command in (show, chart):
+        command.add_argument("table", help="a Parquet file or folder")
+        command.add_argument("--where", action="append", default=[], help="a Spark SQL condition; may be repeated")
+        command.add_argument("--rows", type=int, default=100, help="how many rows to print")
+
     show.set_defaults(command=_show)
     show.add_argument("--columns", nargs="+", help="the columns to print, in this order")
     show.add_argument("--sort", help="the column to sort by")
@@ -152,7 +162,5 @@ def _parser() -> argparse.ArgumentParser:
     show.add_argument("--key", help="the unique column that settles ties; by default the first")
     show.add_argument("--start", type=int, default=0, help="the position of the first row, from 0")
 
-    chart = commands.add_parser("chart", parents=[browsing], help="print a column's histogram or value counts")
     chart.set_defaults(command=_chart)
-    chart.add_argument("column")
-    return parser
+    chart.add_argument("column", help="a text column to count or a numeric one to bin")

@@ -7,7 +7,7 @@ from taplake.functions.codes import known_or_null
 from taplake.functions.dates import utc_instant
 from taplake.functions.geo import finite_or_null
 from taplake.functions.raw_json import number_value
-from taplake.functions.text import strip_leading
+from taplake.functions.text import digest, strip_leading
 from taplake.schema import BREWERY_TYPES, COORDINATES, RECORD_FIELDS, VALUE_FIELDS, record_ddl
 
 # The schema by which JSON records are parsed. Coordinates come as numbers or as strings.
@@ -29,17 +29,10 @@ def record_json() -> Column:
 
 
 def record_digest() -> Column:
-    """A SHA-256 digest of the record's values, for jobs that only ask whether two records are equal.
-
-    Shuffling it instead of the record moves a fraction of the bytes. With ``|`` as the escape character,
-    nulls, empty text and text that moved to the next field all give different digests; -0.0 and 0.0 do not.
-    """
-    texts = (
-        f"if({name} = 0, '0', string({name}))" if name in COORDINATES else f"replace({name}, '|', '||')"
-        for name in VALUE_FIELDS
-    )
-    values = ", ".join(f"coalesce({text}, '|null')" for text in texts)
-    return F.unhex(F.sha2(F.expr(f"concat_ws('|,', {values})"), 256))
+    """A digest of the record's values, for jobs that only ask whether records are equal. -0.0 counts as 0.0."""
+    return digest([
+        F.expr(f"if({name} = 0, '0', string({name}))") if name in COORDINATES else name for name in VALUE_FIELDS
+    ])
 
 
 def clean_country() -> Column:

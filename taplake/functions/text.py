@@ -1,6 +1,7 @@
 """Cleaning and comparing text."""
 
 import string
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -31,7 +32,19 @@ def empty_to_null(text: Column | str) -> Column:
 
 def fold(text: Column | str) -> Column:
     """The text trimmed at both ends and with A to Z in lower case, whatever the locale."""
-    return F.translate(F.btrim(text, F.lit(WHITE_SPACE)), string.ascii_uppercase, string.ascii_lowercase)
+    is_ascii = F.length(text) == F.octet_length(text)
+    letter_by_letter = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return F.btrim(F.when(is_ascii, F.lower(text)).otherwise(letter_by_letter), F.lit(WHITE_SPACE))
+
+
+def digest(texts: Sequence[Column | str]) -> Column:
+    """The SHA-256 of several texts: 32 bytes to shuffle where only their equality matters.
+
+    With ``|`` as the escape character, nulls, empty text and text that moved to the next value all differ.
+    """
+    bar, escaped_bar, null = F.lit("|"), F.lit("||"), F.lit("|null")
+    escaped = (F.ifnull(F.replace(text, bar, escaped_bar), null) for text in texts)
+    return F.unhex(F.sha2(F.concat_ws("|,", *escaped), 256))
 
 
 def phone_digits(phone: Column | str) -> Column:

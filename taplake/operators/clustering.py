@@ -5,41 +5,34 @@ from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from taplake.sources.scratch import materialize
+
 AXES = ("x", "y", "z")
 
 Point = tuple[float, float, float]
 
 
-def fit_centres(points: DataFrame, count: int, cell: float = 0.02, tolerance: float = 0.001, seed: int = 0) -> list[Point]:
+def fit_centres(
+    points: DataFrame, count: int, cell: float = 0.02, tolerance: float = 0.001, seed: int = 0
+) -> list[Point]:
     """``count`` centres for the columns ``x``, ``y`` and ``z``, or one per point if there are fewer.
 
     Most iterations are spent on a summary of the points, in cubes with sides of ``cell``, whose size
     does not grow with the data. Passes over all points then go on until every centre has points and
     moving the centres to their means would lower the cost by no more than the share ``tolerance``.
-    Each pass brings back one row per centre.
     """
     centres = _centres_of_summary(points, count, cell, seed)
     while centres:
-        clusters = (
-            assign(points, centres)
-            .groupBy("cluster")
-            .agg(
-                F.count("*").alias("points"),
-                F.struct(*(F.avg(axis) for axis in AXES)).alias("mean"),
-                F.sum("cost").alias("cost"),
-                F.max(F.struct("cost", *AXES)).alias("farthest"),
-            )
-            .collect()
-        )
-        clusters.sort()
-        cost = sum(cluster.cost for cluster in clusters)
-        gain = sum(cluster.points * math.dist(cluster.mean, centres[cluster.cluster]) ** 2 for cluster in clusters)
+        clusters = _describe_clusters(points, centres)
         used = [centres[cluster.cluster] for cluster in clusters]
+        cost = sum(cluster.cost for cluster in clusters)
+        gain = sum(cluster.points * math.dist(cluster.mean, centre) ** 2 for cluster, centre in zip(clusters, used))
         if len(used) < count and cost > 0:
-            centres = [*used, tuple(max(cluster.farthest for cluster in clusters))[1:]]
+            _, *farthest_point = max(cluster.farthest for cluster in clusters)
+            centres = [*used, tuple(farthest_point)]
         elif gain <= tolerance * cost or _is_noise(gain, sum(cluster.points for cluster in clusters)):
             return used
         else:
@@ -49,30 +42,38 @@ def fit_centres(points: DataFrame, count: int, cell: float = 0.02, tolerance: fl
 
 def assign(points: DataFrame, centres: Sequence[Point]) -> DataFrame:
     """Add the number of each point's nearest centre, as ``cluster``, and its squared distance, as ``cost``."""
-    costs = (" + ".join(f"({axis} - {at!r}D) * ({axis} - {at!r}D)" for axis, at in zip(AXES, centre)) for centre in centres)
+    costs = ", ".join(
+        " + ".join(f"({axis} - {at!r}D) * ({axis} - {at!r}D)" for axis, at in zip(AXES, centre)) for centre in centres
+    )
     return (
-        points.withColumn("_costs", F.expr(f"cast(array({', '.join(costs)}) as array<double>)"))
+        points.withColumn("_costs", F.expr(f"cast(array({costs}) as array<double>)"))
         .withColumn("cost", F.array_min("_costs"))
         .withColumn("cluster", (F.array_position("_costs", F.col("cost")) - 1).cast("int"))
         .drop("_costs")
     )
 
 
+def _describe_clusters(points: DataFrame, centres: Sequence[Point]) -> list[Row]:
+    """One pass over the points, which brings back a row for each centre that has any."""
+    clusters = assign(points, centres).groupBy("cluster").agg(
+        F.count("*").alias("points"),
+        F.struct(*(F.avg(axis) for axis in AXES)).alias("mean"),
+        F.sum("cost").alias("cost"),
+        F.max(F.struct("cost", *AXES)).alias("farthest"),
+    )
+    return sorted(clusters.collect())
+
+
 def _centres_of_summary(points: DataFrame, count: int, cell: float, seed: int) -> list[Point]:
-    cubes = (
-        points.groupBy(*(F.floor(F.col(axis) / cell).alias(f"cube_{axis}") for axis in AXES))
-        .agg(array_to_vector(F.array(*(F.avg(axis) for axis in AXES))).alias("features"), F.count("*").alias("weight"))
-        .sortWithinPartitions(*(f"cube_{axis}" for axis in AXES))
-        .persist()
+    cubes = points.groupBy(*(F.floor(F.col(axis) / cell).alias(f"cube_{axis}") for axis in AXES)).agg(
+        F.array(*(F.avg(axis) for axis in AXES)).alias("mean"), F.count("*").alias("weight")
     )
-    try:
-        few = cubes.take(count + 1)
-        if len(few) <= count or count == 1:
-            return [tuple(cube.features.toArray().tolist()) for cube in few[:count]]
-        model = KMeans(k=count, weightCol="weight", seed=seed).fit(cubes)
-        return [tuple(centre.tolist()) for centre in model.clusterCenters()]
-    finally:
-        cubes.unpersist()
+    cubes = materialize(cubes.sortWithinPartitions(*(f"cube_{axis}" for axis in AXES)), "cubes")
+    few = cubes.take(count + 1)
+    if len(few) <= count or count == 1:
+        return [tuple(cube.mean) for cube in few[:count]]
+    model = KMeans(k=count, weightCol="weight", seed=seed).fit(cubes.withColumn("features", array_to_vector("mean")))
+    return [tuple(centre.tolist()) for centre in model.clusterCenters()]
 
 
 def _is_noise(gain: float, points: int) -> bool:

@@ -53,23 +53,28 @@ def merge_snapshot(stored: DataFrame, new: DataFrame, keys: Sequence[str]) -> Da
 
 
 def changed_cells(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per key on both sides and ``field`` that differs.
+    """One row per key on both sides and field that differs, with the columns of ``cell_changes``."""
+    cells = cell_changes("old", "new", new.drop(*keys).dtypes)
+    return _differing_pairs(old, new, keys).select(*keys, F.inline(cells))
 
-    Floating-point values are shown in ``old_number`` and ``new_number``, all others in ``old_text``
-    and ``new_text``.
+
+def cell_changes(old: str, new: str, fields: Sequence[tuple[str, str]]) -> Column:
+    """An array with an entry for each ``field``, given as name and type, in which two struct columns differ.
+
+    Floating-point values are shown in ``old_number`` and ``new_number``, all others in ``old_text`` and
+    ``new_text``.
     """
 
-    def cell(field: str, data_type: str) -> Column:
-        values, nulls = (f"old.`{field}`", f"new.`{field}`"), ("null", "null")
+    def entry(field: str, data_type: str) -> Column:
+        values, nulls = (f"{old}.`{field}`", f"{new}.`{field}`"), ("null", "null")
         texts, numbers = (nulls, values) if data_type in ("float", "double") else (values, nulls)
         shown = F.expr(
-            f"struct(string({texts[0]}) as old_text, string({texts[1]}) as new_text, "
+            f"struct('{field}' as field, string({texts[0]}) as old_text, string({texts[1]}) as new_text, "
             f"double({numbers[0]}) as old_number, double({numbers[1]}) as new_number)"
         )
-        return F.when(_differs("old", "new", field), F.struct(F.lit(field).alias("field"), shown.alias("shown")))
+        return F.when(_differs(old, new, field), shown)
 
-    cells = F.array_compact(F.array(*(cell(*column) for column in new.dtypes if column[0] not in keys)))
-    return _differing_pairs(old, new, keys).select(*keys, F.inline(cells)).select(*keys, "field", "shown.*")
+    return F.array_compact(F.array(*(entry(*field) for field in fields)))
 
 
 def changed_fields(old: str, new: str, fields: Sequence[str]) -> Column:

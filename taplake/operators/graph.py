@@ -1,7 +1,6 @@
 """Grouping rows that are linked directly or through others."""
 
 from collections.abc import Sequence
-from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,11 +30,11 @@ def group_by_shared_keys(rows: DataFrame, id_column: str, link_keys: Sequence[Co
         "linked-rows",
     )
     components = connected_components(members.select("node", F.explode("_leaders")))
-    grouped = lookup_join(members, components, ["node"], "left").select(
-        id_column, F.coalesce("component", "node").alias("group_id")
-    )
-    sizes = grouped.groupBy("group_id").agg(F.count("*").alias("group_size"))
-    return ids.join(lookup_join(grouped, sizes, ["group_id"]), id_column, "left").select(
+    nodes = members.groupBy("node").count().join(components, "node", "left")
+    nodes = materialize(nodes.select("node", "count", F.coalesce("component", "node").alias("group_id")), "leaders")
+    sizes = nodes.groupBy("group_id").agg(F.sum("count").alias("group_size"))
+    grouped = lookup_join(members, lookup_join(nodes, sizes, ["group_id"]), ["node"])
+    return ids.join(grouped, id_column, "left").select(
         id_column,
         F.coalesce("group_id", id_column).alias("group_id"),
         F.coalesce("group_size", F.lit(1)).alias("group_size"),
@@ -45,31 +44,28 @@ def group_by_shared_keys(rows: DataFrame, id_column: str, link_keys: Sequence[Co
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` with an edge to another, and the least node of its ``component``.
 
-    ``edges`` has two columns. The method is randomised contraction (Bögeholz, Brand and Todor, 2020):
-    every node is renamed to the nearby node with the least hash, which shrinks the graph by a constant
-    factor, until no edge is left. Every other pass a node may not keep its own name, which folds all
-    leaves of a hub into one node at once.
+    ``edges`` has two columns. The graph is contracted until no edge is left: in every pass each node takes
+    the name of the least among itself and its neighbours. That is quick on hubs but slow on a sorted path,
+    so every third pass compares hashes instead, which shrinks any graph by a constant factor (Bögeholz,
+    Brand and Todor, "In-database connected component analysis", 2020).
     """
-    edges = _simple_edges(edges.toDF("a", "b"))
     renamings = []
-    for seed in count():
-        if edges.isEmpty():
-            break
-        renamings.append(materialize(_renaming(edges, seed, may_keep_name=seed % 2 == 1), "renaming"))
+    while not (edges := materialize(_simple_edges(edges), "edges")).isEmpty():
+        hash_seed = len(renamings) if len(renamings) % 3 == 2 else None
+        renamings.append(materialize(_least_neighbours(edges, hash_seed), "renaming"))
         for end in ("a", "b"):
-            renamed = lookup_join(edges, renamings[-1].toDF(end, "_label"), [end])
-            edges = renamed.withColumn(end, F.col("_label")).drop("_label")
-        edges = materialize(_simple_edges(edges), "contracted")
+            edges = lookup_join(edges, renamings[-1].toDF(end, f"new_{end}"), [end]).drop(end)
     if not renamings:
         return edges.toDF("node", "component")
 
     labels = renamings.pop()
     for renaming in reversed(renamings):
         followed = lookup_join(renaming, labels.toDF("label", "_final"), ["label"], "left")
-        # A component that was finished early keeps a name that a later pass never uses for another.
+        # A component that was finished early keeps a name that no later pass uses for another.
         labels = followed.select("node", F.coalesce("_final", "label").alias("label"))
+    labels = materialize(labels, "components")
     least = labels.groupBy("label").agg(F.min("node").alias("component"))
-    return materialize(lookup_join(labels, least, ["label"]).select("node", "component"), "components")
+    return lookup_join(labels, least, ["label"]).select("node", "component")
 
 
 def chain_origins(links: DataFrame) -> DataFrame:
@@ -93,12 +89,15 @@ def chain_origins(links: DataFrame) -> DataFrame:
 
 
 def _simple_edges(edges: DataFrame) -> DataFrame:
-    """The edges without loops, direction or repeats."""
-    return edges.where("a != b").selectExpr("least(a, b) as a", "greatest(a, b) as b").distinct()
-
-
-def _renaming(edges: DataFrame, seed: int, may_keep_name: bool) -> DataFrame:
-    choices = [("a", "b"), ("b", "a")] + ([("a", "a"), ("b", "b")] if may_keep_name else [])
-    options = F.array(*(F.struct(F.col(node).alias("node"), F.col(label).alias("label")) for node, label in choices))
-    best = F.min(F.struct(F.xxhash64(F.lit(seed), "label"), "label"))["label"]
-    return edges.select(F.inline(options)).groupBy("node").agg(best.alias("label"))
+    """The edges as ``a`` < ``b``, without repeats."""
+    return edges.toDF("a", "b").where("a != b").selectExpr("least(a, b) as a", "greatest(a, b) as b").distinct()
+
+
+def _least_neighbours(edges: DataFrame, hash_seed: int | None) -> DataFrame:
+    """Each ``node`` with, as ``label``, the least among itself and its neighbours, or the one with the least hash."""
+    ends = [
+        F.struct(F.lit(0) if hash_seed is None else F.xxhash64(F.lit(hash_seed), end), F.col(end).alias("label"))
+        for end in ("a", "b")
+    ]
+    choices = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("choice"))
+    return choices.groupBy("node").agg(F.min("choice")["label"].alias("label"))

@@ -3,12 +3,29 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from taplake.operators.skew import spread_before_growth
+from taplake.operators.skew import lookup_join, many_to_many_join, spread_before_growth
 from taplake.sources.scratch import materialize
 
 MIN_CROWD = 32
 
 
+def near_row_pairs(rows: DataFrame, max_edits: int) -> DataFrame:
+    """Every pair ``id_a`` < ``id_b`` of one block whose texts are at most ``max_edits`` apart, and its ``distance``.
+
+    ``rows`` has a unique ``id``, a ``block`` and a ``text``. Blocks of a single row, which is most of them,
+    drop out first. Texts are matched once however many rows bear them, and only the matches become pairs.
+    """
+    shared_blocks = rows.groupBy("block").count().where("count > 1")
+    rows = materialize(lookup_join(rows.select("id", "block", "text"), shared_blocks, ["block"], "left_semi"), "blocks")
+    texts = rows.groupBy("block", "text").count()
+    equal_texts = texts.where("count > 1").select("block", "text", "text", F.lit(0))
+    matches = near_text_pairs(texts.drop("count"), max_edits).union(equal_texts)
+
+    halves = materialize(matches.join(rows.toDF("a", "block", "text_a"), ["block", "text_a"]).drop("text_a"), "matches")
+    pairs = many_to_many_join(halves, rows.toDF("b", "block", "text_b"), ["block", "text_b"])
+    return pairs.where("distance > 0 or a < b").selectExpr("least(a, b) as id_a", "greatest(a, b) as id_b", "distance")
+
+
 def near_text_pairs(texts: DataFrame, max_edits: int, min_crowd: int = MIN_CROWD) -> DataFrame:
     """All pairs of texts in the same block that are 1 to ``max_edits`` edits apart.
 
@@ -21,8 +38,9 @@ def near_text_pairs(texts: DataFrame, max_edits: int, min_crowd: int = MIN_CROWD
     Those texts are matched instead on what is left after deleting up to ``max_edits`` characters
     (Bocek, Hunt and Stiller, "FastSS", 2007), which only nearly equal texts share. Both ways are exact.
     """
+    texts = materialize(texts.withColumn("parities", _letter_parities()), "texts")
     segments = texts.withColumn("signature", F.explode(_segments(max_edits)))
-    probes = texts.withColumn("signature", F.explode(_probes(max_edits)))
+    probes = spread_before_growth(texts, "block", "text").withColumn("signature", F.explode(_probes(max_edits)))
     # A bucket is crowded once comparing with all of it costs more than listing a text's deletions.
     deletions = F.pow(F.max(F.length("text")), max_edits) / F.factorial(F.lit(max_edits))
     crowded = materialize(
@@ -36,11 +54,20 @@ def near_text_pairs(texts: DataFrame, max_edits: int, min_crowd: int = MIN_CROWD
     sparse_pairs = _verified(
         segments.join(crowded, "signature", "left_anti"), probes.join(crowded, "signature", "left_anti"), max_edits
     )
-    in_crowds = probes.join(crowded, "signature", "left_semi").select("block", "text").distinct()
+    in_crowds = probes.join(crowded, "signature", "left_semi").select(*texts.columns).distinct()
     variants = _deletion_variants(in_crowds, max_edits)
     return sparse_pairs.union(_verified(variants, variants, max_edits)).distinct()
 
 
+def _letter_parities() -> Column:
+    """One bit per class of letters, set if the text has an odd number of them.
+
+    An edit flips two bits at most, so most false candidates are dismissed without working out a distance.
+    """
+    letters = "array_remove(split(text, ''), '')"
+    return F.expr(f"aggregate({letters}, 0L, (bits, letter) -> bits ^ shiftleft(1L, ascii(letter) % 64))")
+
+
 def _segment(length: Column, number: int, parts: int, shift: int = 0) -> Column:
     """The signature of one segment of a text of ``length``, read from this row's text at a ``shift``."""
     start, end = ((length * edge / parts).cast("int") for edge in (number, number + 1))
@@ -70,21 +97,24 @@ def _probes(max_edits: int) -> Column:
 
 def _deletion_variants(texts: DataFrame, max_edits: int) -> DataFrame:
     """A signature for each way of deleting up to ``max_edits`` characters, from left to right."""
-    variants = spread_before_growth(texts, "text").withColumns({"_rest": F.col("text"), "_at": F.lit(1)})
+    variants = spread_before_growth(texts, "block", "text").withColumns({"_rest": F.col("text"), "_at": F.lit(1)})
     for _ in range(max_edits):
         # Deleting at the place after the last character deletes nothing.
         variants = variants.withColumn("_at", F.explode(F.sequence("_at", F.length("_rest") + 1)))
         variants = variants.withColumn("_rest", F.overlay("_rest", F.lit(""), "_at", 1))
-    return variants.select("block", "text", F.xxhash64("block", "_rest").alias("signature"))
+    return variants.select(*texts.columns, F.xxhash64("block", "_rest").alias("signature"))
 
 
 def _verified(filed: DataFrame, probing: DataFrame, max_edits: int) -> DataFrame:
-    others = probing.selectExpr("signature", "block as _block", "text as _text")
-    distance = F.levenshtein("text", "_text", max_edits)
+    others = probing.selectExpr("signature", "block as _block", "text as _text", "parities as _parities")
+    may_be_near = F.expr(
+        f"bit_count(parities ^ _parities) <= {2 * max_edits} and (length(text), text) < (length(_text), _text)"
+    )
+    # As a condition of its own, the cheap test might be placed after the costly one.
+    distance = F.when(may_be_near, F.levenshtein("text", "_text", max_edits))
     return (
         filed.join(others, "signature")
-        .where("block = _block and (length(text), text) < (length(_text), _text)")
-        .where(distance > 0)
+        .where((F.col("block") == F.col("_block")) & (distance > 0))
         .select(
             "block",
             F.least("text", "_text").alias("text_a"),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from taplake.functions.geo import finite_or_null
 from taplake.operators.ordering import top_per_group, with_position
 from taplake.operators.skew import lookup_join
+from taplake.sources.storage import constant_table
 
 MAX_TOP_ROWS = 10_000
 
@@ -67,8 +68,8 @@ def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     counts = cells.groupBy("field", "field_value").agg(F.count("*").alias("row_count"))
     placed = with_position(counts, ["field", "field_value"], "_position")
     one_row_per_column = placed.groupBy("field").agg(F.min("_position").alias("_first"))
-    value_order = F.col("_position") - F.col("_first") + 1
-    return placed.join(F.broadcast(one_row_per_column), "field").select(*counts.columns, value_order.alias("value_order"))
+    value_order = (F.col("_position") - F.col("_first") + 1).alias("value_order")
+    return placed.join(F.broadcast(one_row_per_column), "field").select(*counts.columns, value_order)
 
 
 def histogram(rows: DataFrame, columns: Sequence[str], bins: int = 100) -> DataFrame:
@@ -114,8 +115,8 @@ def column_profile(rows: DataFrame, text_columns: Sequence[str], number_columns:
         .groupBy("field", "text", "number")
         .count()
     )
-    every_column = rows.sparkSession.range(0, 1, 1, 1).select(
-        F.explode(F.lit([*text_columns, *number_columns])).alias("field"), F.lit(0).alias("count")
+    every_column = constant_table(
+        rows.sparkSession, F.explode(F.lit([*text_columns, *number_columns])).alias("field"), F.lit(0).alias("count")
     )
     is_null = F.col("text").isNull() & F.col("number").isNull()
     return counts.unionByName(every_column, allowMissingColumns=True).groupBy("field").agg(

@@ -83,11 +83,11 @@ def many_to_many_join(
     if heavy.isEmpty():
         return left.join(right, keys, how)
     heavy = materialize(heavy, "heavy-keys")
-    light = left.join(heavy, keys, "left_anti").join(right.join(heavy, keys, "left_anti"), keys, how)
+    light = lookup_join(left, heavy, keys, "left_anti").join(lookup_join(right, heavy, keys, "left_anti"), keys, how)
     joined = light.unionByName(_join_in_tiles(left, right, heavy, keys))
     if how == "inner":
         return joined
-    unmatched = left.join(heavy.where("_right_tiles = 0"), keys, "left_semi")
+    unmatched = lookup_join(left, heavy.where("_right_tiles = 0"), keys, "left_semi")
     return joined.unionByName(unmatched, allowMissingColumns=True)
 
 
@@ -116,7 +116,7 @@ def _join_in_tiles(left: DataFrame, right: DataFrame, heavy: DataFrame, keys: li
 
     def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
         return (
-            rows.join(matched, keys)
+            lookup_join(rows, matched, keys)
             .groupBy(*rows.columns, "_left_tiles", "_right_tiles")
             .agg(F.count("*").alias(f"{own}_copies"))
             .withColumn(f"{own}_tile", F.pmod(F.xxhash64(*rows.columns), F.col(f"{own}_tiles")))

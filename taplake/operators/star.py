@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from taplake.functions.codes import code_of, label_of
 from taplake.operators.skew import many_to_many_join
+from taplake.sources.storage import constant_table
 
 
 def encode(rows: DataFrame, column: str, labels: Sequence[str]) -> DataFrame:
@@ -21,7 +22,7 @@ def decode(rows: DataFrame, column: str, labels: Sequence[str]) -> DataFrame:
 
 def label_dimension(spark: SparkSession, labels: Sequence[str], code: str, label: str) -> DataFrame:
     """The dictionary as a dimension table with one row per label, used or not."""
-    return spark.range(0, 1, 1, 1).select(F.posexplode(F.lit(list(labels))).alias(code, label))
+    return constant_table(spark, F.posexplode(F.lit(list(labels))).alias(code, label))
 
 
 def split_star(rows: DataFrame, tables: Mapping[str, Sequence[str]]) -> dict[str, DataFrame]:

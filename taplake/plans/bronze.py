@@ -67,15 +67,11 @@ def landing_to_bronze_previous_day(spark: SparkSession, data_dir: str, lake_dir:
     feeds = landing.groupBy("feed_id").agg(
         F.get(newest_first, 0).alias("run_date"), F.get(newest_first, 1).alias("previous_date")
     )
-    feeds = materialize(feeds, "feed-dates")
-
-    def side(day: str) -> DataFrame:
-        wanted = feeds.select("feed_id", F.col(day).alias("snapshot_date"))
-        return snapshot(lookup_join(landing, wanted, wanted.columns, "left_semi"), ["feed_id"])
-
-    merged = merge_snapshot(side("previous_date"), side("run_date"), ["id", "feed_id"])
-    dated = lookup_join(merged.withColumn("country", clean_country()), feeds, ["feed_id"])
-    bronze = replace_table(dated, lake.path("bronze/by_feed"))
+    dated = lookup_join(landing, materialize(feeds, "feed-dates"), ["feed_id"])
+    days = ("previous_date", "run_date")
+    old, new = (snapshot(dated.where(f"snapshot_date = {day}"), ["feed_id"], [*VALUE_FIELDS, *days]) for day in days)
+    merged = merge_snapshot(old, new, ["id", "feed_id"])
+    bronze = replace_table(merged.withColumn("country", clean_country()), lake.path("bronze/by_feed"))
     replace_table(bronze.groupBy(*feeds.columns).agg(*change_counts()), lake.path("reports/changes_by_feed"))
     return bronze.select(*feeds.columns, *BRONZE_COLUMNS)
 
@@ -163,7 +159,9 @@ def _apply_days(stored: DataFrame, landing: DataFrame, calendar: Calendar) -> Da
     )
 
 
-def bronze_backfill(spark: SparkSession, data_dir: str, lake_dir: str | None = None, days_per_run: int = 7) -> DataFrame:
+def bronze_backfill(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, days_per_run: int = 7
+) -> DataFrame:
     """Rebuild bronze from the baseline and every landed day, saving progress every ``days_per_run`` days."""
     lake = Lake.at(spark, lake_dir)
     baseline, landing = (read_table(spark, data_dir, name) for name in ("baseline_records", "landing_records"))

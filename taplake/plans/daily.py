@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taplake.functions.records import clean_country, is_listed, typed_fields
-from taplake.operators.diff import CHANGE_TYPES, change_counts, merge_snapshot
+from taplake.operators.diff import change_counts, merge_snapshot
 from taplake.operators.skew import lookup_join
 from taplake.operators.snapshots import Calendar
 from taplake.plans.bronze import merge_with_baseline
@@ -99,17 +99,22 @@ def _load_passing_feeds(lake: Lake, run_date: date, baseline: DataFrame, options
     if options.stop_if_nothing_passed and passing.isEmpty():
         feeds_per_cause = _feed_outcomes(lake, run_date).groupBy("cause").count().collect()
         raise NothingToLoad(f"no feed got through; feeds per cause: {dict(feeds_per_cause)}")
-    landed = lake["landing"].read(run_date)
-    new = lookup_join(landed, passing, ["feed_id"], "left_semi").select("feed_id", *typed_fields("record"))
-    previous_date = lake["bronze"].latest(before=run_date) if options.rolling else None
-    if previous_date:
-        old, new = lake["bronze"].read(previous_date), new.withColumn("country", clean_country())
+
+    def of_passing_feeds(rows: DataFrame, how: str = "left_semi") -> DataFrame:
+        return lookup_join(rows, passing, ["feed_id"], how)
+
+    new = of_passing_feeds(lake["landing"].read(run_date)).select("feed_id", *typed_fields("record"))
+    if options.rolling and (previous_date := lake["bronze"].latest(before=run_date)):
+        stored = lake["bronze"].read(previous_date)
+        old, others = of_passing_feeds(stored), of_passing_feeds(stored, "left_anti")
+        # Stored countries are clean; a space that the source keeps serving is not an update every day.
+        new = new.withColumn("country", clean_country())
     else:
-        old = snapshot(baseline, ["feed_id"]).withColumn("status", F.lit("ok"))
-    bronze = merge_snapshot(lookup_join(old, passing, ["feed_id"], "left_semi"), new, ["id", "feed_id"])
+        old = snapshot(of_passing_feeds(baseline), ["feed_id"])
+        others = snapshot(of_passing_feeds(baseline, "left_anti"), ["feed_id"]).withColumn("status", F.lit("ok"))
+    bronze = merge_snapshot(old, new, ["id", "feed_id"])
     if options.rolling:
-        untouched = lookup_join(old, passing, ["feed_id"], "left_anti")
-        bronze = bronze.unionByName(untouched.withColumn("change_type", F.lit("unchanged")))
+        bronze = bronze.unionByName(others.withColumn("change_type", F.lit("unchanged")))
     lake["bronze"].write(bronze.withColumn("country", clean_country()), run_date)
 
 
@@ -147,7 +152,9 @@ def _request_logs_and_baseline(spark: SparkSession, data_dir: str) -> tuple[Data
     return extracts, read_pages(spark, data_dir), baseline
 
 
-def daily_run(spark: SparkSession, data_dir: str, lake_dir: str | None = None, run_date: date | None = None) -> DataFrame:
+def daily_run(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, run_date: date | None = None
+) -> DataFrame:
     """Run one logged day, by default the latest, against the baseline, and return its gold as stored."""
     lake = Lake.at(spark, lake_dir)
     extracts, pages, baseline = _request_logs_and_baseline(spark, data_dir)

@@ -60,10 +60,10 @@ def _first_cause() -> Column:
 
 def check_extracts(planned: DataFrame, pages: DataFrame) -> DataFrame:
     """One row per planned extract, with its violations of each rule and its ``first_bad_page``."""
-    is_good = F.col("content").isNotNull()
     records = (
         needed_pages(planned, pages, F.transform(page_elements(MEMBERS), _record_facts))
-        .select("extract_id", "declared_total", "page_count", "page", is_good.alias("good"), F.posexplode_outer("content"))
+        .withColumn("good", F.col("content").isNotNull())
+        .select("extract_id", "declared_total", "page_count", "page", "good", F.posexplode_outer("content"))
         .select("*", "col.*")
     )
     good_pages = F.count_if(F.col("good") & (F.zeroifnull("pos") == 0))

@@ -9,7 +9,7 @@ from taplake.operators.clustering import assign, fit_centres
 from taplake.operators.profile import most_frequent
 from taplake.plans.explore import mapped
 from taplake.plans.lake import Lake
-from taplake.sources.storage import read_stored, replace_table
+from taplake.sources.storage import constant_table, read_stored, replace_table
 from taplake.sources.tables import read_table
 
 CENTRES = "region_no int, centre_x double, centre_y double, centre_z double"
@@ -24,8 +24,8 @@ def learn_regions(positions: DataFrame, path: str, regions: int = 8) -> None:
     """Learn region centres from positions and store them."""
     centres = fit_centres(positions.select(*unit_vector()), regions)
     listed = F.posexplode(F.lit([list(centre) for centre in centres]).cast("array<array<double>>"))
-    table = positions.sparkSession.range(0, 1, 1, 1).select(listed)
-    replace_table(table.selectExpr("pos as region_no", "col[0] as centre_x", "col[1] as centre_y", "col[2] as centre_z"), path)
+    columns = ["pos as region_no", "col[0] as centre_x", "col[1] as centre_y", "col[2] as centre_z"]
+    replace_table(constant_table(positions.sparkSession, listed).selectExpr(*columns), path)
 
 
 def assign_regions(positions: DataFrame, path: str) -> DataFrame:
@@ -70,14 +70,14 @@ def country_from_position(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("enclosing")
         .agg(most_frequent("vote", "votes").alias("winner"), F.max("votes").alias("votes"))
     )
-    preference = F.struct(F.col("votes") < MIN_VOTES, "enclosing.level")
+    agreed_then_smallest = F.struct(F.col("votes") < MIN_VOTES, "enclosing.level")
     one_row_per_cell = (
         votes.select("cell")
         .distinct()
         .select("cell", _enclosing_cells())
         .join(winners, "enclosing")
         .groupBy("cell")
-        .agg(F.min_by("winner", preference).alias("suggested_country"))
+        .agg(F.min_by("winner", agreed_then_smallest).alias("suggested_country"))
     )
     return rows.join(F.broadcast(one_row_per_cell), "cell", "left").drop("cell")
 

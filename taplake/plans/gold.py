@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from taplake.functions.records import clean_country, is_listed, known_type
 from taplake.operators import star
 from taplake.operators.ordering import top_per_group
-from taplake.operators.skew import lookup_join
 from taplake.operators.snapshots import Calendar, on_date
 from taplake.plans.lake import Lake
 from taplake.plans.listings import snapshot
@@ -29,7 +28,9 @@ def gold_group() -> Column:
     return F.struct(clean_country(), known_type())
 
 
-def write_gold(lake: Lake, fact: DataFrame, addresses: DataFrame, run_date: date, keys: Sequence[str] = ("id",)) -> None:
+def write_gold(
+    lake: Lake, fact: DataFrame, addresses: DataFrame, run_date: date, keys: Sequence[str] = ("id",)
+) -> None:
     """Count the fact's rows per address country and type label, and store that as the date's gold."""
     labelled = star.decode(fact, "brewery_type", BREWERY_TYPES)
     lake["gold"].write(star.count_over_star(labelled, addresses, keys, "brewery_type", "country", COUNT), run_date)
@@ -69,12 +70,13 @@ def gold_location_rollup(spark: SparkSession, data_dir: str, lake_dir: str | Non
     place = ["country", "state", "city"]
     levels = [place[:depth] for depth in range(len(place) + 1)]
     level = F.coalesce(*(F.when(F.grouping(name) == 0, name) for name in reversed(place)), F.lit("world"))
+    all_types = F.grouping("brewery_type") == 1
     rollup = (
         read_table(spark, data_dir, "bronze_breweries")
         .groupBy(*place, known_type())
         .count()
         .groupingSets(levels + [[*columns, "brewery_type"] for columns in levels], *place, "brewery_type")
-        .agg(level.alias("location_level"), (F.grouping("brewery_type") == 1).alias("all_types"), F.sum("count").alias(COUNT))
+        .agg(level.alias("location_level"), all_types.alias("all_types"), F.sum("count").alias(COUNT))
         .select("location_level", *place, "all_types", "brewery_type", COUNT)
     )
     return replace_table(rollup, Lake.at(spark, lake_dir).path("gold/location_rollup"))
@@ -146,6 +148,6 @@ def top_cities(spark: SparkSession, data_dir: str, cities_per_country: int = 5)
     order = [F.desc(COUNT), "city", F.asc_nulls_last("state")]
     top = top_per_group(cities, ["country"], order, cities_per_country, "city_rank")
     countries = cities.groupBy("country").agg(F.sum(COUNT).alias("in_country"))
-    return lookup_join(top, countries, ["country"]).select(
+    return top.join(countries, "country").select(
         "country", "city_rank", "state", "city", COUNT, (F.col(COUNT) / F.col("in_country")).alias("country_share")
     )

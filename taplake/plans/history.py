@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from taplake.functions.dates import date_literal, utc_instant
 from taplake.functions.records import clean_country, record_digest
-from taplake.operators.diff import CHANGE_TYPES, change_counts, changed_fields
+from taplake.operators.diff import CHANGE_TYPES, cell_changes, change_counts, changed_fields
 from taplake.operators.history import change_events, track, versions
 from taplake.operators.skew import lookup_join
 from taplake.operators.snapshots import Calendar
@@ -50,6 +50,27 @@ def daily_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def field_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day and field, how many updates ``filled`` in a null, ``cleared`` a value or ``edited`` one.
+
+    It says what is behind a day with many updates, such as a source that stopped sending phone numbers.
+    """
+    landing = read_table(spark, data_dir, "landing_records")
+    calendar = Calendar.of(landing)
+    was_null, is_null = (F.expr(f"{side}_text is null and {side}_number is null") for side in ("old", "new"))
+    return (
+        track(daily_snapshots(landing, calendar, VALUE_FIELDS), ["id"], VALUE_FIELDS)
+        .where("change_type = 'updated'")
+        .select("step", F.inline(cell_changes("previous", "current", landing.select(*VALUE_FIELDS).dtypes)))
+        .groupBy(calendar.date_at(F.col("step")).alias("snapshot_date"), "field")
+        .agg(
+            F.count_if(was_null).alias("filled"),
+            F.count_if(is_null).alias("cleared"),
+            F.count_if(~was_null & ~is_null).alias("edited"),
+        )
+    )
+
+
 def record_history(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Store and return one row per version of a brewery, valid from ``valid_from`` until before ``valid_to``."""
     landing = read_table(spark, data_dir, "landing_records")

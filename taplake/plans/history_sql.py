@@ -28,11 +28,23 @@ CHANGE_FEED = f"""
 DAILY_CHANGE_COUNTS = f"""
     with {SNAPSHOTS}, {_EVENTS}
     select snapshot_date, {CLEAN_COUNTRY} as country,
-           count(*) filter (change_type = 'inserted') as inserted, count(*) filter (change_type = 'updated') as updated,
-           count(*) filter (change_type = 'deleted') as deleted, count(*) filter (change_type = 'unchanged') as unchanged
+           count(*) filter (change_type = 'inserted') as inserted,
+           count(*) filter (change_type = 'updated') as updated,
+           count(*) filter (change_type = 'deleted') as deleted,
+           count(*) filter (change_type = 'unchanged') as unchanged
     from events where step > 1 group by 1, 2
 """
 
+_FIELD_CHANGES = " union all ".join(
+    f"""select today.snapshot_date, '{field}' as field, count(*) - count(earlier.{field}) as filled,
+               count(*) - count(today.{field}) as cleared, count(*) - filled - cleared as edited
+        from snapshots today join snapshots earlier on today.id = earlier.id and today.step = earlier.step + 1
+        where today.{field} is distinct from earlier.{field} group by 1"""
+    for field in VALUE_FIELDS
+)
+
+FIELD_CHANGE_COUNTS = f"with {SNAPSHOTS} {_FIELD_CHANGES}"
+
 RECORD_HISTORY = f"""
     with {SNAPSHOTS},
     runs as (

@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taplake.functions.records import is_listed
-from taplake.functions.text import empty_to_null, fold, is_blank, phone_digits
+from taplake.functions.text import digest, empty_to_null, fold, is_blank, phone_digits
 from taplake.operators.graph import chain_origins, group_by_shared_keys
-from taplake.operators.near_match import near_text_pairs
-from taplake.operators.skew import lookup_join, many_to_many_join
+from taplake.operators.near_match import near_row_pairs
 from taplake.operators.snapshots import Calendar
 from taplake.sources.scratch import materialize
 from taplake.sources.tables import read_table
@@ -16,31 +15,13 @@ ADDRESS = ("country", "city", "address_1")
 
 
 def duplicate_listings(spark: SparkSession, data_dir: str, max_edits: int = 2) -> DataFrame:
-    """Pairs of listed breweries at one address whose names are nearly the same: gold counts them twice.
-
-    Addresses with a single listing, which is most of them, drop out first. Different names are matched
-    once however many listings bear them, and only the matches are expanded into pairs of ids.
-    """
+    """Pairs of listed breweries at one address whose names are nearly the same: gold counts them twice."""
     listings = read_table(spark, data_dir, "bronze_breweries").where(is_listed())
     for field in ("name", *ADDRESS):
         listings = listings.where(~is_blank(field))
-    address = F.struct(*(fold(field).alias(field) for field in ADDRESS))
-    listings = listings.select("id", F.unhex(F.sha2(F.to_json(address), 256)).alias("block"), fold("name").alias("text"))
-    shared_addresses = listings.groupBy("block").count().where("count > 1")
-    neighbours = materialize(lookup_join(listings, shared_addresses, ["block"], "left_semi"), "shared-addresses")
-
-    names = neighbours.groupBy("block", "text").count()
-    same_names = names.where("count > 1").select("block", "text", "text", F.lit(0))
-    matches = near_text_pairs(names.drop("count"), max_edits).union(same_names)
-    first_sides = matches.join(neighbours.toDF("first", "block", "text_a"), ["block", "text_a"]).drop("text_a")
-    pairs = many_to_many_join(
-        materialize(first_sides, "name-matches"), neighbours.toDF("second", "block", "text_b"), ["block", "text_b"]
-    )
-    return pairs.where("distance > 0 or first < second").select(
-        F.least("first", "second").alias("id_a"),
-        F.greatest("first", "second").alias("id_b"),
-        F.col("distance").alias("name_distance"),
-    )
+    address = digest([fold(field) for field in ADDRESS])
+    pairs = near_row_pairs(listings.select("id", address.alias("block"), fold("name").alias("text")), max_edits)
+    return pairs.withColumnRenamed("distance", "name_distance")
 
 
 def linked_listing_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,33 +31,46 @@ def linked_listing_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def id_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow breweries whose id was replaced, which looks like a delete plus an insert, to their first and last id.
+    """Follow breweries whose id was replaced, which looks like a delete plus an insert, to their first and last id."""
+    lives = materialize(_lives(read_table(spark, data_dir, "landing_records")), "lives")
+    chains = chain_origins(_successions(lives)).toDF("id", "origin_id", "hops")
+    ends = chains.groupBy("origin_id").agg(F.max_by("id", "hops").alias("final_id"))
+    origins = ends.withColumns({"id": F.col("origin_id"), "hops": F.lit(0)})
+    return lives.join(chains.join(ends, "origin_id").unionByName(origins), "id", "left").select(
+        "id",
+        F.coalesce("origin_id", "id").alias("origin_id"),
+        F.coalesce("final_id", "id").alias("final_id"),
+        F.zeroifnull("hops").alias("hops"),
+    )
 
-    An id succeeds another if it appears, with the same name and address, in the snapshot after the other's
-    last, and no third id could be either of them.
-    """
-    landing = read_table(spark, data_dir, "landing_records")
-    step = Calendar.of(landing).step_of(F.col("snapshot_date"))
+
+def _lives(landing: DataFrame) -> DataFrame:
+    """Per id, the step at which it ``arrived`` and the one at which it was ``gone``, each with who it was then."""
+    step = F.col("step")
     identity = F.when(F.col("name").isNotNull(), F.struct("name", *ADDRESS))
-    lives = landing.where(F.col("id").isNotNull()).withColumn("step", step).groupBy("id").agg(
-        F.min("step").alias("arrived"),
-        F.min_by(identity, F.struct("step", F.bitwise_not("row_id"))).alias("arrived_as"),
-        (F.max("step") + 1).alias("gone"),
-        F.max_by(identity, F.struct("step", "row_id")).alias("gone_as"),
+    first_identity = F.min_by(identity, F.struct(step, F.bitwise_not("row_id")))
+    last_identity = F.max_by(identity, F.struct(step, "row_id"))
+    return (
+        landing.where(F.col("id").isNotNull())
+        .withColumn("step", Calendar.of(landing).step_of(F.col("snapshot_date")))
+        .groupBy("id")
+        .agg(
+            F.struct(F.min(step).alias("step"), first_identity.alias("identity")).alias("arrived"),
+            F.struct((F.max(step) + 1).alias("step"), last_identity.alias("identity")).alias("gone"),
+        )
     )
-    lives = materialize(lives, "lives")
-    links = (
-        lives.selectExpr("stack(2, arrived, arrived_as, id, null, gone, gone_as, null, id) as (step, identity, new, old)")
-        .where(F.col("identity").isNotNull())
-        .groupBy("step", "identity")
+
+
+def _successions(lives: DataFrame) -> DataFrame:
+    """Each new id with the old one that it replaces: the only one to arrive as the only one like it went.
+
+    Arrivals and departures are counted together, so many listings of one identity never form pairs.
+    """
+    return (
+        lives.selectExpr("stack(2, arrived, id, null, gone, null, id) as (event, new, old)")
+        .where(F.col("event.identity").isNotNull())
+        .groupBy(*(f"event.identity.{field}" for field in ("name", *ADDRESS)), "event.step")
         .agg(*(F.when(F.count(side) == 1, F.max(side)).alias(side) for side in ("new", "old")))
+        .select("new", "old")
         .dropna()
     )
-    chains = chain_origins(links.select("new", "old"))
-    ends = chains.groupBy(F.col("origin").alias("origin_id")).agg(F.max_by("node", "hops").alias("final_id"))
-    return (
-        lives.join(chains.withColumnRenamed("node", "id"), "id", "left")
-        .select("id", F.coalesce("origin", "id").alias("origin_id"), F.zeroifnull("hops").alias("hops"))
-        .join(ends, "origin_id", "left")
-        .select("id", "origin_id", F.coalesce("final_id", "id").alias("final_id"), "hops")
-    )

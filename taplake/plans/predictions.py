@@ -25,10 +25,6 @@ WORD_SMOOTHING = 0.1
 UPKEEP_FIELDS = ("name", "address_1", "postal_code", "phone", "website_url", "longitude")
 
 
-def _is_missing(field: str) -> Column:
-    return F.coalesce(is_blank(F.col(field).cast("string")), F.lit(True))
-
-
 def _with_word_features(rows: DataFrame, words: Column) -> DataFrame:
     hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_BUCKETS, binary=True)
     return hashing.transform(rows.withColumn("words", words))
@@ -45,7 +41,7 @@ def learn_types(training: DataFrame, path: str) -> None:
     some types, or all, do not occur.
     """
     examples = training.select(code_of("brewery_type", BREWERY_TYPES).alias("label"), _name_words().alias("words"))
-    every_type = training.sparkSession.range(0, len(BREWERY_TYPES), 1, 1).select("id", F.array())
+    every_type = training.sparkSession.range(len(BREWERY_TYPES), numPartitions=1).select("id", F.array())
     features = _with_word_features(examples.union(every_type), F.col("words"))
     NaiveBayes(smoothing=WORD_SMOOTHING).fit(features).write().overwrite().save(path)
 
@@ -73,27 +69,33 @@ def type_suggestions(spark: SparkSession, data_dir: str, lake_dir: str | None =
 def delisting_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each brewery of the first snapshot by its chance of being gone from the last.
 
-    Feeds that did not land on the last day say nothing about that and are left out. The model is a
-    logistic regression on the type and on which fields are missing. These have under a thousand
-    combinations, so it is fitted to their counts and its iterations never touch the rows.
+    The model is a logistic regression on the type and on which fields are missing. These have under a
+    thousand combinations, so it is fitted to their counts and its iterations never touch the rows.
     """
-    landing = read_table(spark, data_dir, "landing_records")
-    calendar = Calendar.of(landing)
-    last_day = on_date(landing, calendar.latest)
-    flags = [F.col("brewery_type").eqNullSafe(label) for label in BREWERY_TYPES] + list(map(_is_missing, UPKEEP_FIELDS))
-    first = snapshot(on_date(landing, calendar.earliest), values=["feed_id", F.array(*flags).alias("flags")])
-    outcomes = first.join(last_day.select("id", F.lit(True).alias("stayed")).distinct(), "id", "left")
-    rows = lookup_join(outcomes, last_day.select("feed_id").distinct(), ["feed_id"], "left_semi").select(
-        "id", train_or_test(F.lit(True)), F.col("stayed").isNull().alias("vanished"), "flags"
-    )
-    rows = materialize(rows, "outcomes")
-
-    features = array_to_vector(F.col("flags").cast("array<double>")).alias("features")
+    rows = materialize(_delisting_outcomes(read_table(spark, data_dir, "landing_records")), "outcomes")
     counts = rows.where("split = 'train'").groupBy("flags", F.col("vanished").cast("double").alias("label")).count()
-    counts = materialize(counts, "outcome-counts")
+    counts = materialize(counts.orderBy("flags", "label"), "outcome-counts")
     labels = [row.label for row in counts.select("label").distinct().collect()]
     if len(labels) < 2:
         return rows.drop("flags").withColumn("risk", F.lit(labels[0] if labels else 0.5))
+
+    features = array_to_vector(F.col("flags").cast("array<double>")).alias("features")
     model = LogisticRegression(weightCol="count", regParam=0.01, tol=1e-4).fit(counts.select("*", features))
     risk = vector_to_array("probability")[1].alias("risk")
     return model.transform(rows.select("*", features)).select("id", "split", "vanished", risk)
+
+
+def _delisting_outcomes(landing: DataFrame) -> DataFrame:
+    """The first snapshot's ids, with their ``flags`` of that day and whether they ``vanished``.
+
+    A feed that did not land on the last day says nothing about that and is left out.
+    """
+    calendar = Calendar.of(landing)
+    flags = [F.col("brewery_type").eqNullSafe(label) for label in BREWERY_TYPES]
+    flags += [F.coalesce(is_blank(F.col(field).cast("string")), F.lit(True)) for field in UPKEEP_FIELDS]
+    first = snapshot(on_date(landing, calendar.earliest), values=["feed_id", F.array(*flags).alias("flags")])
+    last = on_date(landing, calendar.latest)
+    outcomes = first.join(last.select("id").distinct().withColumn("stayed", F.lit(True)), "id", "left")
+    return lookup_join(outcomes, last.select("feed_id").distinct(), ["feed_id"]).select(
+        "id", train_or_test(F.lit(True)), F.col("stayed").isNull().alias("vanished"), "flags"
+    )

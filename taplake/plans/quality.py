@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from taplake.functions.geo import longitude_gap, on_the_map
 from taplake.functions.records import known_type, record_digest
 from taplake.functions.text import fold, is_blank, strip_leading
+from taplake.operators import rules
 from taplake.operators.ordering import exact_percentiles
 from taplake.operators.profile import long_form, most_frequent
 from taplake.operators.skew import lookup_join, use_all_cores
@@ -22,6 +23,19 @@ MIN_CITY_POSITIONS = 5
 MAX_DEGREES_FROM_CITY = 1
 
 
+def snapshot_rule_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gate's rules on each day's typed rows, over all feeds: a unique id, mandatory fields and known types.
+
+    The gate sees one feed at a time, so only this report notices an id that two feeds claim.
+    """
+    checks = [
+        rules.unique("id"),
+        *map(rules.not_null, MANDATORY_FIELDS),
+        rules.in_domain("type_domain", "brewery_type", BREWERY_TYPES),
+    ]
+    return rules.validate(read_table(spark, data_dir, "landing_records"), checks, by=["snapshot_date"])
+
+
 def duplicate_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids with several rows on one day. ``versions`` is 1 for plain repeats and more where they conflict."""
     return (
@@ -157,7 +171,9 @@ def position_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(*city)
         .agg(*(F.max(F.when(F.col("field") == axis, F.col("p50"))).alias(f"city_{axis}") for axis in COORDINATES))
     )
-    degrees_away = F.greatest(longitude_gap(longitude, F.col("city_longitude")), F.abs(latitude - F.col("city_latitude")))
+    degrees_away = F.greatest(
+        longitude_gap(longitude, F.col("city_longitude")), F.abs(latitude - F.col("city_latitude"))
+    )
     far = lookup_join(usable, centres, city).where(degrees_away > MAX_DEGREES_FROM_CITY)
     return (
         far.withColumn("problem", F.lit("far_from_city"))

@@ -1,7 +1,20 @@
 """The results of the quality checks, in DuckDB SQL."""
 
 from taplake.plans.sql_parts import CLEAN_COUNTRY, KNOWN_TYPE, MANDATORY, ON_THE_MAP, SPACE, TYPES, VALUES, folded
-from taplake.schema import RECORD_FIELDS
+from taplake.schema import MANDATORY_FIELDS, RECORD_FIELDS
+
+SNAPSHOT_RULE_REPORT = f"""
+    select *, violations = 0 as passed,
+           not passed and sum(violations) over (partition by snapshot_date order by rule_order) = violations
+               as first_failure
+    from (select snapshot_date, unnest(range(1, 10))::int as rule_order,
+                 unnest(['unique_id'] || [field || '_not_null' for field in {MANDATORY}] || ['type_domain'])
+                     as rule_name,
+                 unnest([count(id) - count(distinct id),
+                         {", ".join(f"count(*) - count({field})" for field in MANDATORY_FIELDS)},
+                         count(distinct brewery_type) + 13 - 2 * count(distinct {KNOWN_TYPE})]) as violations
+          from landing_records group by snapshot_date)
+"""
 
 DUPLICATE_IDS = f"""
     select snapshot_date, id, count(*) as row_count, count(distinct {VALUES}) as versions,

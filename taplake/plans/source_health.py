@@ -52,9 +52,10 @@ def count_members(pages: DataFrame) -> DataFrame:
     accept_repeated_keys(pages.sparkSession)
     page = ["extract_id", "page"]
     the_element = F.array(F.lit(None).cast("struct<key: string, value: variant>"))
+    element_and_members = F.coalesce(F.concat(the_element, F.map_entries("members")), the_element)
     with_copies = (
         pages.select(*page, F.explode(page_elements(MEMBERS)).alias("members"))
-        .select(*page, F.explode(F.coalesce(F.concat(the_element, F.map_entries("members")), the_element)).alias("member"))
+        .select(*page, F.explode(element_and_members).alias("member"))
         .groupBy(*page, F.col("member.key").alias("json_key"), json_type(F.col("member.value")).alias("json_type"))
         .count()
     )

@@ -9,6 +9,7 @@ from datetime import date
 from pyspark.sql import functions as F
 
 from taplake.plans.lake import Lake
+from taplake.sources.storage import constant_table
 
 log = logging.getLogger(__name__)
 
@@ -63,6 +64,6 @@ def _report(lake: Lake, run_date: date, failure: StageFailed) -> None:
     """Store the failure if that is still possible; whatever stopped the run may stop this write too."""
     try:
         notice = [F.lit(failure.stage).alias("stage"), F.lit(str(failure)).alias("message")]
-        lake["stopped_runs"].write(lake.spark.range(0, 1, 1, 1).select(*notice), run_date)
+        lake["stopped_runs"].write(constant_table(lake.spark, *notice), run_date)
     except Exception:
         log.exception("could not store the notice that %s", failure)

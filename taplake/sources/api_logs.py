@@ -20,7 +20,7 @@ EXTRACT_COLUMNS = ("extract_id", "feed_id", "run_date", "requested_at", "declare
 
 def declared_total() -> Column:
     """The number of records that a metadata answer announces; null if the answer is of no use."""
-    return F.when(F.col("http_status") == 200, count_value(member(parse_document("body"), "total")))
+    return F.when(F.col("http_status") == 200, evaluate_once(member(parse_document("body"), "total"), count_value))
 
 
 def page_elements(element_type: str) -> Column:

@@ -5,6 +5,7 @@ requests are rows of a DataFrame and are made on the executors. A directory shif
 answers are stored as soon as they arrive and everything else is computed from the stored copy.
 """
 
+import math
 from datetime import date
 from functools import partial
 
@@ -18,6 +19,7 @@ from taplake.operators.skew import number_rows
 from taplake.schema import PAGE_SIZE
 from taplake.sources.api_logs import declared_total, plan_extracts
 from taplake.sources.scratch import materialize
+from taplake.sources.storage import constant_table
 from taplake.sources.transport import ANSWER, Client, RequestFailed
 
 
@@ -28,7 +30,7 @@ def read_paged(spark: SparkSession, url: str, client: Client = Client(), connect
     fails even after its retries ends the read with an error that names it.
     """
     accept_repeated_keys(spark)
-    page_count = -(-_ask_total(spark, url, client) // PAGE_SIZE)
+    page_count = math.ceil(_ask_total(spark, url, client) / PAGE_SIZE)
     tasks = max(1, min(page_count, connections or spark.sparkContext.defaultParallelism))
     pages = spark.range(1, page_count + 1, 1, tasks).select(F.col("id").cast("int").alias("page"))
     answers = _fetch(pages.withColumn("url", _page_url(F.lit(url))), client, must_succeed=True)
@@ -67,7 +69,7 @@ def pull_feeds(
 
 def _ask_total(spark: SparkSession, url: str, client: Client) -> int:
     answer = client.request(f"{url}/meta", must_succeed=True)
-    as_row = spark.range(0, 1, 1, 1).withColumns({name: F.lit(answer[name]) for name in ("http_status", "body")})
+    as_row = constant_table(spark, *(F.lit(answer[name]).alias(name) for name in ("http_status", "body")))
     total = as_row.select(declared_total()).first()[0]
     if total is None:
         raise RequestFailed(f"{url}/meta answered status 200 without a total")

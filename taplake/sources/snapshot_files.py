@@ -61,10 +61,11 @@ def write_snapshot_files(
 
 def _dated_files(spark: SparkSession, folder: str) -> DataFrame:
     """The whole text of each dated file. Spark would pass over an empty one in silence, so that is looked for."""
-    sizes = FileSystem(spark, folder).sizes(f"{folder}/{_FILE_PATTERN}")
+    pattern = f"{folder}/{_FILE_PATTERN}"
+    sizes = FileSystem(spark, folder).sizes(pattern)
     if empty := [path for path, size in sizes.items() if size == 0]:
         raise ValueError(_NOT_AN_ARRAY % empty[0])
-    return spark.read.text(f"{folder}/{_FILE_PATTERN}" if sizes else folder, wholetext=True, pathGlobFilter=_FILE_PATTERN)
+    return spark.read.text(pattern if sizes else folder, wholetext=True, pathGlobFilter=_FILE_PATTERN)
 
 
 def _publish(files: FileSystem, staging: str, folder: str) -> None:

@@ -1,11 +1,12 @@
 """Writing tables so that a rerun replaces what it wrote before instead of adding to it."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from taplake.session import session_setting
@@ -31,9 +32,14 @@ def read_stored(
     return spark.read.schema(declared).format(file_format).load(path).to(declared.toNullable())
 
 
+def constant_table(spark: SparkSession, *columns: Column) -> DataFrame:
+    """A table of constant expressions, made in the JVM so that it needs no Python worker."""
+    return spark.range(1, numPartitions=1).select(*columns)
+
+
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """A table without rows that the optimizer knows to be empty."""
-    return spark.range(0).selectExpr(f"cast(null as struct<{schema}>) as row").select("row.*").limit(0)
+    return constant_table(spark, F.lit(None).cast(f"struct<{schema}>").alias("row")).select("row.*").where("false")
 
 
 def replace_table(
@@ -96,17 +102,13 @@ class VersionedTable:
         """When a version was finished, in epoch milliseconds; None if it was not."""
         return self._files.modified_at(self._marker(version))
 
-    def versions(self, before: Version | None = None) -> list[Version]:
-        """The finished versions, oldest first; only the strictly earlier ones if ``before`` is given."""
-        prefix = f"{self.label}="
-        names = (name for name in self._files.names_in(self.path) if name.startswith(prefix))
-        found = sorted(self.parse_version(name.removeprefix(prefix)) for name in names)
-        earlier = (version for version in found if before is None or version < before)
-        return [version for version in earlier if self._files.exists(self._marker(version))]
+    def versions(self, before: Version | None = None, after: Version | None = None) -> list[Version]:
+        """The finished versions, oldest first; only those strictly between the bounds that are given."""
+        return sorted(self._newest_first(before, after))
 
     def latest(self, before: Version | None = None) -> Version | None:
         """The last of ``versions(before)``, or None."""
-        return max(self.versions(before), default=None)
+        return next(self._newest_first(before, None), None)
 
     def read(self, *versions: Version) -> DataFrame:
         """The rows of the given versions."""
@@ -117,7 +119,8 @@ class VersionedTable:
 
     def read_latest(self, before: Version | None = None) -> DataFrame:
         """The rows of ``latest(before)``; none if no version is finished."""
-        return self.read(*self.versions(before)[-1:])
+        latest = self.latest(before)
+        return self.read() if latest is None else self.read(latest)
 
     def read_all(self) -> DataFrame:
         """The rows of every finished version, with the version in column ``label``."""
@@ -142,5 +145,13 @@ class VersionedTable:
             else:
                 self.write(rows.drop(self.label).limit(0), version)
 
+    def _newest_first(self, before: Version | None, after: Version | None) -> Iterator[Version]:
+        prefix = f"{self.label}="
+        names = (name for name in self._files.names_in(self.path) if name.startswith(prefix))
+        for version in sorted((self.parse_version(name.removeprefix(prefix)) for name in names), reverse=True):
+            in_bounds = (before is None or version < before) and (after is None or version > after)
+            if in_bounds and self._files.exists(self._marker(version)):
+                yield version
+
     def _marker(self, version: Version) -> str:
         return f"{self.folder(version)}/_SUCCESS"

@@ -13,6 +13,7 @@ from taplake.schema import INPUT_TABLES
 from taplake.session import session_setting
 from taplake.sources.storage import VersionedTable
 
+_STATE_STORE = "spark.sql.streaming.stateStore"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -36,12 +37,15 @@ class UpsertTable:
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The table as it stood before a batch, narrowed to the distinct key values in ``matching``."""
-        base = self.compacted.versions(before)[-1:]
-        since = [batch for batch in self.changes.versions(before) if batch > max(base, default=-1)]
-        rows = self.compacted.read(*base).union(self.changes.read(*since))
+        base = self.compacted.latest(before)
+        since = self.changes.versions(before, after=base)
+        rows = self.changes.read(*since)
+        if base is not None:
+            rows = rows.union(self.compacted.read(base))
         if matching is not None:
             rows = lookup_join(rows, matching, matching.columns, "left_semi")
-        current = latest_rows(rows, self.keys, "batch_id") if len(base) + len(since) > 1 else rows
+        keys_may_repeat = len(since) + (base is not None) > 1
+        current = latest_rows(rows, self.keys, "batch_id") if keys_may_repeat else rows
         return current.select(*rows.columns).drop("batch_id")
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
@@ -76,7 +80,7 @@ class StreamJob:
         """Start the query. State is never dropped here, so it is kept in RocksDB rather than on the heap."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         with (
-            session_setting(self.spark, "spark.sql.streaming.stateStore.providerClass", _ROCKSDB),
-            session_setting(self.spark, "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true"),
+            session_setting(self.spark, f"{_STATE_STORE}.providerClass", _ROCKSDB),
+            session_setting(self.spark, f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled", "true"),
         ):
             return writer.option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger).start()

@@ -59,7 +59,8 @@ class PageLanding(StreamJob):
 
     def _stored(self) -> DataFrame:
         place = "extract_id bigint, page int, ordinal int, feed_id bigint, run_date date"
-        return read_stored(self.spark, self._path, f"{place}, {record_ddl(INDEXED_FIELDS)}, json string, outcome string")
+        schema = f"{place}, {record_ddl(INDEXED_FIELDS)}, json string, outcome string"
+        return read_stored(self.spark, self._path, schema)
 
 
 class ExtractCompletion(StreamJob):
@@ -94,8 +95,8 @@ class ExtractCompletion(StreamJob):
         )
 
     def _announce(self, arrivals: DataFrame, batch_id: int) -> None:
-        just_announced = self._announced.read_latest(before=batch_id)
-        still_waiting = lookup_join(self._waiting.read_latest(before=batch_id), just_announced, ["extract_id"], "left_anti")
+        were_waiting, just_announced = self._waiting.read_latest(batch_id), self._announced.read_latest(batch_id)
+        still_waiting = lookup_join(were_waiting, just_announced, ["extract_id"], "left_anti")
         self._waiting.write(arrivals.unionByName(still_waiting), batch_id)
 
         waiting = self._waiting.read(batch_id)

@@ -39,13 +39,13 @@ class BronzeUpsert(StreamJob):
     def _bronze(self) -> UpsertTable:
         sighting = f"struct<snapshot_date date, row_id bigint, record struct<{record_ddl(VALUE_FIELDS)}>>"
         schema = f"feed_id bigint, id string, latest {sighting}, previous {sighting}, status string"
-        return self._upsert_table("bronze", schema, ["feed_id", "id"])
+        return self._upsert_table("bronze", schema, ["id", "feed_id"])
 
     def _upsert(self, batch: DataFrame, batch_id: int) -> None:
         sighting = F.struct("snapshot_date", "row_id", F.struct(*VALUE_FIELDS).alias("record"))
         arrived = (
             snapshot(batch, ["feed_id", "snapshot_date"], [sighting.alias("sighting")])
-            .groupBy("feed_id", "id")
+            .groupBy("id", "feed_id")
             .agg(F.collect_list("sighting").alias("one_per_date"))
         )
         stored = self._bronze.read(before=batch_id, matching=batch.select("feed_id").distinct())
@@ -53,7 +53,7 @@ class BronzeUpsert(StreamJob):
         newest = F.col("sightings")[0]
         on_earlier_dates = F.filter("sightings", lambda other: other["snapshot_date"] < newest["snapshot_date"])
         merged = (
-            arrived.join(stored, ["feed_id", "id"], "full_outer")
+            arrived.join(stored, ["id", "feed_id"], "full_outer")
             .withColumn("sightings", F.sort_array(sightings, asc=False))
             .select(
                 "feed_id", "id", newest.alias("latest"), F.get(on_earlier_dates, 0).alias("previous"),

@@ -14,9 +14,11 @@ NO_BREAK_SPACE, WIDE_SPACE, ZERO_WIDTH_SPACE = chr(0xA0), chr(0x3000), chr(0x200
 BEER, WIDE_TILDE = chr(0x1F37A), chr(0xFF5E)
 
 COUNTRIES = [
-    "Aland", "Aland", "Aland", "Aland", " Aland", f"{NO_BREAK_SPACE}\tAland", f"\x1f{WIDE_SPACE}Aland", "Aland ", "ALAND",
-    f"{ZERO_WIDTH_SPACE}Aland", "Éire", "éire", "007", "A/B", "d'Or, x=1", "%41", "_x", "..", "*{a}", "null", "", " ", None,
+    "Aland", "Aland", "Aland", "Aland", " Aland", f"{NO_BREAK_SPACE}\tAland", f"\x1f{WIDE_SPACE}Aland",
+    "Aland ", "ALAND", f"{ZERO_WIDTH_SPACE}Aland", "Éire", "éire",
+    "007", "A/B", "d'Or, x=1", "%41", "_x", "..", "*{a}", "null", "", " ", None,
 ]
+SERVED_COORDINATES = [1.5, "-3.25", "n/a", 2, 1e-7, None]
 VALUES = {
     "name": ["Old Brew", "Old Brews", "old brew ", "Gold Brew", f"Old Brew{BEER}", f"Old Brew{WIDE_TILDE}",
              'Say "Brew"\r\n\\', "a", "b", "", None],
@@ -30,7 +32,8 @@ VALUES = {
     "country": COUNTRIES + ["Aland"] * 10,
     "longitude": [179.5, 179.75, -179.9, 180.0, 179.25, -180.0, 12.5, 1e-7, 0.0, -0.0, 200.0, NAN, INFINITY, None],
     "latitude": [45.0, 45.25, 44.5, 46.0, 45.5, 60.0, -90.0, 0.0, -0.0, 0.1 + 0.2, NAN, -INFINITY, None],
-    "phone": [None] * 8 + ["000-000-0000", "12345", "(555) 010-0001", "5550100001", *(f"555010{n:04}" for n in range(40))],
+    "phone": [None] * 8 + ["000-000-0000", "12345", "(555) 010-0001", "5550100001",
+                           *(f"555010{n:04}" for n in range(40))],
     "website_url": [None] * 8 + ["", "5550100001", *(f"http://site{n}.example" for n in range(40))],
     "state": ["North"] * 5 + ["South", "", None],
     "street": ["1 Main St", None],
@@ -97,7 +100,8 @@ def _silver(dice, bronze):
 
     def strays(count):
         keys = ["hot", "hot", "hot", None, "orphan", *(row["id"] for row in bronze[:5])]
-        return [bronze[0] | {"id": dice.choice(keys), "country": dice.choice(["Aland", "Gone", "", None])} for _ in range(count)]
+        countries = ["Aland", "Gone", "", None]
+        return [bronze[0] | {"id": dice.choice(keys), "country": dice.choice(countries)} for _ in range(count)]
 
     fact = [coded(row) for row in bronze if row["country"] != "007"]
     fact += [row | {"brewery_type": dice.choice([3, -1, 13, 2**31 - 2, None])} for row in strays(50)]
@@ -122,7 +126,7 @@ def _request_logs(dice):
     extracts, pages = [], []
     for extract_id in range(70):
         elements = [
-            row | {"country": dice.choice(COUNTRIES[:-1]), "longitude": dice.choice([1.5, "-3.25", "n/a", 2, 1e-7, None])}
+            row | {"country": dice.choice(COUNTRIES[:-1]), "longitude": dice.choice(SERVED_COORDINATES)}
             for row in passing_records(dice.choice([0, 13, 14, 15, 16, 49, 50, 51, 120]))
         ]
         spoil = dice.choice([0, 0, 0, 0.02, 0.4])
@@ -130,7 +134,9 @@ def _request_logs(dice):
         total = dice.choice([None] * 12 + [str(len(elements)), "0051", len(elements) + 1, 400, -1, 13.0, "many", 10**9])
         extract, answers = pull(extract_id, elements, dice.randrange(8), dice.choice([11, 12, 14]), total)
         extracts.append(extract | dice.choice([{}] * 20 + [{"http_status": 500}, {"body": None}, {"body": '{"tot'}]))
-        for answer in answers + [answers[0] | {"page": page} for page in (0, 9, 2**31 - 1) if answers and extract_id % 9 == 0]:
+        if answers and extract_id % 9 == 0:
+            answers += [answers[0] | {"page": page} for page in (0, 9, 2**31 - 1)]
+        for answer in answers:
             body = answer["body"]
             answer |= {"fetched_at": answer["fetched_at"] + timedelta(minutes=dice.randrange(30))}
             answer |= dice.choice([{"elapsed_ms": dice.randrange(900)}] * 40 + [

@@ -82,7 +82,8 @@ def request_logs(*pulls):
 def arrow_table(rows, ddl):
     """Rows, as dicts or tuples, with the schema of a flat DDL string."""
     schema = pa.schema([(name, ARROW_TYPES[kind]) for name, kind in map(str.split, ddl.split(","))])
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows], schema)
+    named = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
+    return pa.Table.from_pylist(named, schema)
 
 
 def frame(spark, rows, ddl):

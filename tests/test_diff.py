@@ -71,7 +71,7 @@ def test_tombstones_are_carried_forward_and_revived(old, new):
 
 
 def test_latest_rows_take_the_whole_last_row(spark):
-    rows = frame(spark, [("a", 1, "early"), ("a", 2, None), (None, 3, "x"), (None, 0, "y")], "k string, n int, v string")
+    rows = frame(spark, [("a", 1, "old"), ("a", 2, None), (None, 3, "x"), (None, 0, "y")], "k string, n int, v string")
     assert_rows(latest_rows(rows, ["k"], "n"), [("a", 2, None), (None, 3, "x")])
 
 

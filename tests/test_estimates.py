@@ -77,12 +77,14 @@ def test_position_quantiles(spark, data_dir):
 
 def test_the_sample_is_uniform_and_its_weights_add_up(spark, data_dir):
     sql = f"""select id, country, longitude, latitude, count(*) over w as size,
-                     row_number() over (w order by latitude, id) as by_latitude, row_number() over (w order by id) as by_id
+                     row_number() over (w order by latitude, id) as by_latitude,
+                     row_number() over (w order by id) as by_id
               from bronze_breweries where status <> 'deleted' and {ON_THE_MAP} window w as (partition by country)"""
     eligible = {row["id"]: row for row in run_sql(sql, data_dir).to_pylist()}
     drawn = keyed(explore.scatter_sample(spark, data_dir), 1)
     rows = [eligible[key] for (key,) in drawn]
-    assert Counter(row["country"] for row in rows) == {row["country"]: min(row["size"], 25) for row in eligible.values()}
+    quotas = {row["country"]: min(row["size"], 25) for row in eligible.values()}
+    assert Counter(row["country"] for row in rows) == quotas
     for row in rows:
         assert drawn[row["id"],] == (row["country"], row["longitude"], row["latitude"], max(1, row["size"] / 25))
     for order in ("by_latitude", "by_id"):

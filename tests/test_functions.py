@@ -85,7 +85,8 @@ def test_coordinates_are_numbers_or_plain_decimal_strings(check):
 def test_declared_total_is_up_to_nine_digits(check):
     totals = {"0": 0, "109": 109, '"0051"': 51, "999999999": 999_999_999, '1, "total": 2': 2}
     others = ["1000000000", "-1", "5.0", "1e2", '"5 "', '"5\\n"', '""', '"many"', "null", "true", "[5]", "5} x {"]
-    check(declared_total(), {f'{{"total": {value}}}': total for value, total in (totals | dict.fromkeys(others)).items()})
+    cases = totals | dict.fromkeys(others)
+    check(declared_total(), {f'{{"total": {value}}}': total for value, total in cases.items()})
 
 
 def test_digests_differ_exactly_when_records_do(spark):

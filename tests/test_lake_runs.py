@@ -1,6 +1,7 @@
 """Jobs that store tables: what they leave in the lake, and what reruns, stops and restarts do to it."""
 
 import json
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -19,7 +20,8 @@ from tests.support import (
 
 def run(lake, number, pulls, old=(), **options):
     logs = [frame(lake.spark, rows, table) for table, rows in request_logs(*pulls).items()]
-    return daily.run_day(lake, day(number), lambda: logs, frame(lake.spark, old, "baseline_records"), RunOptions(**options))
+    old_rows = frame(lake.spark, old, "baseline_records")
+    return daily.run_day(lake, day(number), lambda: logs, old_rows, RunOptions(**options))
 
 
 def test_a_day_goes_through_every_layer_and_a_rerun_rewrites_nothing(lake):
@@ -95,7 +97,7 @@ def test_a_stopped_run_leaves_the_earlier_gold_and_restarts_from_silver(spark, l
 
 
 def test_a_stage_is_stale_once_the_one_before_it_was_redone(spark, lake):
-    stages = [Stage(name, [name], lambda name=name: lake[name].write(spark.range(1), day(1))) for name in ("bronze", "gold")]
+    stages = [Stage(name, [name], partial(lake[name].write, spark.range(1), day(1))) for name in ("bronze", "gold")]
     assert run_stages(lake, day(1), stages) == ["bronze", "gold"]
     run_stages(lake, day(1), stages[:1], redo=True)
     assert run_stages(lake, day(1), stages) == ["gold"]
@@ -141,7 +143,8 @@ def test_silver_is_replaced_whole_and_lists_unused_types(spark, lake):
 
 def test_a_region_is_read_without_opening_other_countries(spark, tmp_path, lake):
     fact = [("a", "A", "Aland", 3, "ok"), ("b", "B", "Borland", 3, "ok")]
-    data_dir = write_tables(tmp_path / "in", silver_fact=fact, country_regions=[("Aland", "Middle"), ("Borland", "East")])
+    regions = [("Aland", "Middle"), ("Borland", "East")]
+    data_dir = write_tables(tmp_path / "in", silver_fact=fact, country_regions=regions)
     middle = silver.fact_country_scan(spark, data_dir, lake.root)
     for path in data_files(lake.path("silver/fact_by_country/country=Borland")):
         path.write_text("made-up damage that fails any read of this file")

@@ -36,13 +36,15 @@ def assert_good_regions(spark, data_dir):
         return
     rows = regions.merge(mapped)
     longitude, latitude = np.radians(rows.longitude), np.radians(rows.latitude)
-    points = np.column_stack([np.cos(latitude) * np.cos(longitude), np.cos(latitude) * np.sin(longitude), np.sin(latitude)])
+    radius = np.cos(latitude)
+    points = np.column_stack([radius * np.cos(longitude), radius * np.sin(longitude), np.sin(latitude)])
     centres = rows[["region_no", "centre_x", "centre_y", "centre_z"]].drop_duplicates().sort_values("region_no")
     assert list(centres.region_no) == list(range(min(8, len(np.unique(points, axis=0)))))
 
     distances = np.linalg.norm(points[:, None] - centres.to_numpy()[:, 1:], axis=2)
     own = distances[np.arange(len(rows)), rows.region_no]
-    at_the_means = sum(points[members].var(axis=0).sum() * len(members) for members in rows.groupby("region_no").indices.values())
+    clusters = [points[members] for members in rows.groupby("region_no").indices.values()]
+    at_the_means = sum(cluster.var(axis=0).sum() * len(cluster) for cluster in clusters)
     assert (own <= distances.min(axis=1) + 1e-6).all()
     assert (own**2).sum() <= 0.3 * points.var(axis=0).sum() * len(points) + 1e-20
     assert (own**2).sum() * 0.99 <= at_the_means + 1e-20
@@ -112,7 +114,8 @@ def test_labels_of_held_out_rows_change_no_suggestion(spark, sample_dir, tmp_pat
 
 def test_every_brewery_of_a_lasting_feed_gets_a_risk(spark, data_dir):
     first = last_rows("landing_records", where="snapshot_date = (select min(snapshot_date) from landing_records)")
-    sql = f"""select id, if(id[1] in ('0', '1', '2', '3'), 'test', 'train'), id not in (select id from {LATEST_SNAPSHOT})
+    sql = f"""select id, if(id[1] in ('0', '1', '2', '3'), 'test', 'train'),
+                     id not in (select id from {LATEST_SNAPSHOT})
               from {first} where feed_id in (select feed_id from landing_records where snapshot_date = {LATEST_DATE})"""
     scores = predictions.delisting_risk(spark, data_dir).toArrow()
     assert bag(scores.drop_columns("risk")) == bag(run_sql(sql, data_dir))

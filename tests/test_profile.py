@@ -74,9 +74,10 @@ def test_a_job_can_be_run_by_name(spark, odd_dir, lake, tmp_path):
         cli.main(["job", "gold.write_gold", "--data", odd_dir])
 
 
-def test_run_merges_a_service_with_a_baseline_file_and_fails_when_the_gate_does(spark, lake, tmp_path, monkeypatch, capsys):
+def test_run_merges_with_a_baseline_file_and_fails_when_the_gate_does(spark, lake, tmp_path, monkeypatch, capsys):
     logs = request_logs(pull(1, passing_records()), pull(2, passing_records(3), on=2))
-    monkeypatch.setattr(cli, "pull_feeds", lambda *_, connections: [frame(spark, rows, name) for name, rows in logs.items()])
+    pulled = [frame(spark, rows, name) for name, rows in logs.items()]
+    monkeypatch.setattr(cli, "pull_feeds", lambda *_, connections: pulled)
     (tmp_path / "19000101_data.json").write_text(json.dumps([record("b3", name="Old"), record("b3"), record("gone")]))
     arguments = ["run", "--lake", lake.root, "--url", "test://made-up", "--baseline-files", str(tmp_path), "--date"]
 

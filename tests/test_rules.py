@@ -53,7 +53,8 @@ def cut_second_page(attempt):
 ATTEMPTS = [
     (pull(0, with_last(phone=None, extra={"id": 1}), 0), {}, None),
     (cut_second_page(pull(1, passing_records(60), 1)), {"json_array": 1, "row_count": 10}, "bad_page"),
-    (pull(2, [*passing_records(), {"id": "x", "name": "X"}], 2), {"required_keys": 1, "string_fields": 1}, "missing_key"),
+    (pull(2, [*passing_records(), {"id": "x", "name": "X"}], 2),
+     {"required_keys": 1, "string_fields": 1}, "missing_key"),
     (pull(3, with_last(id=7), 3), {"string_fields": 1}, "not_string"),
     (pull(4, with_last(name=None), 4), {"string_fields": 1, "name_not_null": 1}, "not_string"),
     (pull(5, with_last(id="b0"), 5), {"unique_id": 1}, "duplicate_id"),
@@ -61,7 +62,8 @@ ATTEMPTS = [
     (pull(7, passing_records(11), 7), {"type_domain": 2}, "type_mismatch"),
     (pull(8, passing_records(20), 8, total=21), {"row_count": 1}, "wrong_count"),
     (pull(9, [], 9), {"type_domain": 13}, "type_mismatch"),
-    (pull(10, passing_records(50), 10, total=999_999_999), {"json_array": 19_999_999, "row_count": 999_999_949}, "bad_page"),
+    (pull(10, passing_records(50), 10, total=999_999_999),
+     {"json_array": 19_999_999, "row_count": 999_999_949}, "bad_page"),
     (pull(11, passing_records(), 11, total="many"), {}, "no_metadata"),
 ]
 

@@ -86,11 +86,14 @@ def test_components_of_paths_stars_cycles_and_tangles(spark):
 
 def test_rows_are_grouped_through_any_of_their_keys(spark):
     dice = random.Random(4)
-    rows = [(n, 0 if n % 3 == 0 else dice.randrange(900), *dice.choices([None, dice.randrange(900)], k=2)) for n in range(240)]
+    rows = [
+        (n, 0 if n % 3 == 0 else dice.randrange(900), *dice.choices([None, dice.randrange(900)], k=2))
+        for n in range(240)
+    ]
     links = [(a[0], b[0]) for a in rows for b in rows if any(x is not None and x == y for x, y in zip(a[1:], b[1:]))]
     least = least_reachable(links)
     sizes = Counter(least.values())
-    groups = group_by_shared_keys(frame(spark, rows, "id int, p int, q int, r int"), "id", [F.col(name) for name in "pqr"])
+    groups = group_by_shared_keys(frame(spark, rows, "id int, p int, q int, r int"), "id", list(map(F.col, "pqr")))
     assert_rows(groups, [(n, group, sizes[group]) for n, group in least.items()])
 
 

@@ -65,7 +65,9 @@ def test_refresh_rewrites_only_what_differs(spark, tmp_path):
     wanted = [("same", None), ("same", 1), ("twice", 2), ("new", 4)]
 
     report = table.refresh(frame(spark, wanted, SCHEMA))
-    assert_rows(report, [("same", 2, 2, "kept"), ("twice", 2, 1, "replaced"), ("new", 0, 1, "added"), (None, 1, 0, "removed")])
+    assert_rows(report, [
+        ("same", 2, 2, "kept"), ("twice", 2, 1, "replaced"), ("new", 0, 1, "added"), (None, 1, 0, "removed"),
+    ])
     assert_rows(table.read(), wanted)
     assert data_files(tmp_path / "place=same") == kept_files
 
@@ -93,7 +95,8 @@ def test_snapshot_files_are_plain_json_arrays_and_read_back_exactly(spark, tmp_p
     assert len(list(tmp_path.glob("20250101*_data.json"))) == 4
     assert [json.loads(path.read_text()) for path in tmp_path.glob("20250102*_data.json")] == [[odd, odd]]
     assert not [path for path in tmp_path.iterdir() if path.is_dir()]
-    assert bag(read_snapshot_files(spark, str(tmp_path)).drop("row_id")) == bag(rows.select("snapshot_date", *RECORD_FIELDS))
+    read_back = read_snapshot_files(spark, str(tmp_path)).drop("row_id")
+    assert bag(read_back) == bag(rows.select("snapshot_date", *RECORD_FIELDS))
     with pytest.raises(FileExistsError, match="20250101"):
         write_snapshot_files(rows, str(tmp_path))
 

@@ -45,7 +45,8 @@ def make_job(spark, tmp_path):
 
 
 def row(row_id, on, key, feed_id=1, **changes):
-    return {"row_id": row_id, "feed_id": feed_id, "snapshot_date": day(on), "landed_at": moment(on)} | record(key, **changes)
+    arrival = {"row_id": row_id, "feed_id": feed_id, "snapshot_date": day(on), "landed_at": moment(on)}
+    return arrival | record(key, **changes)
 
 
 def test_pages_land_once_and_bad_ones_are_set_aside(spark, make_job):
@@ -83,7 +84,9 @@ def test_late_requests_count_in_their_own_windows(make_job):
     flagged = stream.deliver([request(0, 5, None), request(99, 600)]).where("alert").select("window_start")
     assert_rows(flagged, [(moment(1, 0),), (moment(1, 5 / 60),)])
     windows = stream.deliver([request(0, 5, None), *(request(page, 4) | {"elapsed_ms": page} for page in range(1, 20))])
-    assert_rows(windows.where("failures > 0"), [(moment(1, 0), 20, 1, 19, False), (moment(1, 5 / 60), 1, 1, None, True)])
+    assert_rows(windows.where("failures > 0"), [
+        (moment(1, 0), 20, 1, 19, False), (moment(1, 5 / 60), 1, 1, None, True),
+    ])
     stream.assert_last_batch_can_be_repeated()
 
 
