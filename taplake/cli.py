@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
@@ -30,7 +31,7 @@ ONLY_FEED = 1
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run a command and return its exit status."""
+    """Run a command. The exit status is 1 for a run that stopped and 2 for a wrong path, column or condition."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("taplake").setLevel(logging.INFO)
@@ -39,6 +40,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     except StageFailed as failure:
         print(failure, file=sys.stderr)
         return 1
+    except (AnalysisException, FileNotFoundError) as mistake:
+        print(str(mistake).splitlines()[0], file=sys.stderr)
+        return 2
     return 0
 
 
@@ -63,6 +67,8 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
 def _baseline(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     if options.baseline_files:
         records = on_date(read_snapshot_files(spark, options.baseline_files), BASELINE_DATE)
+        if records.isEmpty():
+            raise FileNotFoundError(f"{options.baseline_files} holds no records dated {BASELINE_DATE}")
         return records.withColumn("feed_id", F.lit(ONLY_FEED).cast("bigint"))
     schema = INPUT_TABLES["baseline_records"]
     return read_stored(spark, options.baseline, schema) if options.baseline else empty_table(spark, schema)
@@ -105,7 +111,7 @@ def _show(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _chart(spark: SparkSession, options: argparse.Namespace) -> None:
     rows, columns = _matching_rows(spark, options), [options.column]
-    if isinstance(rows.schema[options.column].dataType, NumericType):
+    if isinstance(rows.select(*columns).schema[0].dataType, NumericType):
         bars = profile.histogram(rows, columns).orderBy("bin")
     else:
         bars = profile.value_counts(rows, columns).orderBy("value_order")

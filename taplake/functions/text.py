@@ -15,14 +15,14 @@ WHITE_SPACE = "".join(map(chr, (
 MIN_PHONE_DIGITS = 7
 
 
-def strip_leading(text: Column | str) -> Column:
-    """The text without leading white space of any kind; a plain ``ltrim`` removes only spaces."""
-    return F.ltrim(text, F.lit(WHITE_SPACE))
+def strip_leading(column: str) -> Column:
+    """A column's text without leading white space of any kind; a plain ``ltrim`` removes only spaces."""
+    return F.expr(f"trim(leading '{WHITE_SPACE}' from `{column}`)")
 
 
 def is_blank(text: Column | str) -> Column:
     """Whether the text is empty or all white space; null for null."""
-    return strip_leading(text) == ""
+    return F.btrim(text, F.lit(WHITE_SPACE)) == ""
 
 
 def empty_to_null(text: Column | str) -> Column:

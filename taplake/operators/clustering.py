@@ -24,7 +24,7 @@ def fit_centres(
     does not grow with the data. Passes over all points then go on until every centre has points and
     moving the centres to their means would lower the cost by no more than the share ``tolerance``.
     """
-    centres = _centres_of_summary(points, count, cell, seed)
+    centres, cost_before = _centres_of_summary(points, count, cell, seed), math.inf
     while centres:
         clusters = _describe_clusters(points, centres)
         used = [centres[cluster.cluster] for cluster in clusters]
@@ -33,10 +33,10 @@ def fit_centres(
         if len(used) < count and cost > 0:
             _, *farthest_point = max(cluster.farthest for cluster in clusters)
             centres = [*used, tuple(farthest_point)]
-        elif gain <= tolerance * cost or _is_noise(gain, sum(cluster.points for cluster in clusters)):
+        elif gain <= tolerance * cost or cost >= cost_before:
             return used
         else:
-            centres = [tuple(cluster.mean) for cluster in clusters]
+            centres, cost_before = [tuple(cluster.mean) for cluster in clusters], cost
     return []
 
 
@@ -74,8 +74,3 @@ def _centres_of_summary(points: DataFrame, count: int, cell: float, seed: int) -
         return [tuple(cube.mean) for cube in few[:count]]
     model = KMeans(k=count, weightCol="weight", seed=seed).fit(cubes.withColumn("features", array_to_vector("mean")))
     return [tuple(centre.tolist()) for centre in model.clusterCenters()]
-
-
-def _is_noise(gain: float, points: int) -> bool:
-    """Whether the means differ from the centres only by the error of adding up doubles."""
-    return gain <= points * 1e-26

@@ -39,8 +39,7 @@ def near_text_pairs(texts: DataFrame, max_edits: int, min_crowd: int = MIN_CROWD
     (Bocek, Hunt and Stiller, "FastSS", 2007), which only nearly equal texts share. Both ways are exact.
     """
     texts = materialize(texts.withColumn("parities", _letter_parities()), "texts")
-    segments = texts.withColumn("signature", F.explode(_segments(max_edits)))
-    probes = spread_before_growth(texts, "block", "text").withColumn("signature", F.explode(_probes(max_edits)))
+    segments, probes = _segments(texts, max_edits), _probes(texts, max_edits)
     # A bucket is crowded once comparing with all of it costs more than listing a text's deletions.
     deletions = F.pow(F.max(F.length("text")), max_edits) / F.factorial(F.lit(max_edits))
     crowded = materialize(
@@ -68,31 +67,35 @@ def _letter_parities() -> Column:
     return F.expr(f"aggregate({letters}, 0L, (bits, letter) -> bits ^ shiftleft(1L, ascii(letter) % 64))")
 
 
-def _segment(length: Column, number: int, parts: int, shift: int = 0) -> Column:
-    """The signature of one segment of a text of ``length``, read from this row's text at a ``shift``."""
-    start, end = ((length * edge / parts).cast("int") for edge in (number, number + 1))
-    return F.xxhash64("block", length, F.lit(number), F.substring("text", start + (shift + 1), end - start))
+def _segments(texts: DataFrame, max_edits: int) -> DataFrame:
+    """The signatures under which each text is filed."""
+    return _signatures(texts, [(0, number, 0) for number in range(max_edits + 1)], max_edits + 1)
 
 
-def _segments(max_edits: int) -> Column:
-    parts = max_edits + 1
-    return F.array(*(_segment(F.length("text"), number, parts) for number in range(parts)))
-
-
-def _probes(max_edits: int) -> Column:
+def _probes(texts: DataFrame, max_edits: int) -> DataFrame:
     """The signatures under which a near text that is no longer than this one may be filed.
 
     Some intact segment has no more edits before it than segments before it, and likewise after it,
     which bounds how far it can have shifted.
     """
-    probes = [
-        _segment(F.length("text") - surplus, number, max_edits + 1, shift)
+    cuts = [
+        (surplus, number, shift)
         for surplus in range(max_edits + 1)
         for number in range(max_edits + 1)
         for shift in range(-number, number + 1)
         if abs(surplus - shift) <= max_edits - number
     ]
-    return F.array_distinct(F.array(*probes))
+    return _signatures(spread_before_growth(texts, "block", "text"), cuts, max_edits + 1)
+
+
+def _signatures(texts: DataFrame, cuts: list[tuple[int, int, int]], parts: int) -> DataFrame:
+    """One ``signature`` per cut: segment ``number`` of a text shorter by ``surplus``, read here at a ``shift``."""
+    length = F.length("text") - F.col("surplus")
+    start, end = ((length * (F.col("number") + edge) / parts).cast("int") for edge in (0, 1))
+    segment = F.substring("text", start + F.col("shift") + 1, end - start)
+    each_cut = F.inline(F.expr(f"array({', '.join(map(str, cuts))})")).alias("surplus", "number", "shift")
+    signature = F.xxhash64("block", length, "number", segment).alias("signature")
+    return texts.select("*", each_cut).select(*texts.columns, signature)
 
 
 def _deletion_variants(texts: DataFrame, max_edits: int) -> DataFrame:

@@ -1,6 +1,6 @@
 """Looking at a table of any size: filters, sorted pages, value counts, histograms and profiles."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,9 +29,17 @@ def sort_order(column: str, key: str, ascending: bool = True) -> list[Column]:
     return [F.asc_nulls_last(column) if ascending else F.desc_nulls_last(column), F.asc(key)]
 
 
-def sort_by_column(rows: DataFrame, column: str, key: str, ascending: bool = True, name: str = "position") -> DataFrame:
-    """Number the rows from 0 in ``sort_order``, so that any stretch can be read by position."""
-    return with_position(rows, sort_order(column, key, ascending), name)
+def sort_by_column(rows: DataFrame, column: str, key: str) -> DataFrame:
+    """Number the rows from 0 in ``sort_order`` both ways, as ``position_asc`` and ``position_desc``.
+
+    One sort serves both: descending, the runs of equal values come in reverse but each keeps its own order.
+    """
+    ascending = with_position(rows, sort_order(column, key), "position_asc")
+    position = F.col("position_asc")
+    runs = ascending.groupBy(column).agg((F.min(position) + F.max(position)).alias("_ends"))
+    last_with_a_value = ascending.where(F.col(column).isNotNull()).count() - 1
+    mirrored = F.when(F.col(column).isNull(), position).otherwise(last_with_a_value - F.col("_ends") + position)
+    return lookup_join(ascending, runs, [column]).select(*ascending.columns, mirrored.alias("position_desc"))
 
 
 def sorted_page(rows: DataFrame, order: Sequence[Column | str], start: int, size: int) -> DataFrame:
@@ -51,10 +59,12 @@ def long_form(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ())
     return rows.unpivot(list(keep), list(columns), "field", "field_value")
 
 
-def finite_values(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """The ``long_form`` of numeric columns, as doubles and without nulls, NaN and infinities."""
-    cells = long_form(rows, columns, keep).withColumn("field_value", F.col("field_value").cast("double"))
-    return cells.where(finite_or_null("field_value").isNotNull())
+def summarize_columns(
+    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], aggregates: Callable[[str], list[Column]]
+) -> DataFrame:
+    """One row per group and ``field`` with the ``aggregates`` of that column, all from a single aggregation."""
+    summaries = F.array(*(F.struct(F.lit(column).alias("field"), *aggregates(column)) for column in columns))
+    return rows.groupBy(*keys).agg(summaries.alias("_summaries")).select(*keys, F.inline("_summaries"))
 
 
 def most_frequent(value: str, count: str) -> Column:
@@ -78,7 +88,8 @@ def histogram(rows: DataFrame, columns: Sequence[str], bins: int = 100) -> DataF
     Empty bins are listed, the last bin includes its upper edge, and the range of a constant column is
     widened by 0.5 at both ends. A column without values has no bins.
     """
-    values = finite_values(rows, columns)
+    numbers = rows.select(*(finite_or_null(column).cast("double").alias(column) for column in columns))
+    values = long_form(numbers, columns).where(F.col("field_value").isNotNull())
     least, greatest = F.min("field_value"), F.max("field_value")
     padding = F.when(least == greatest, 0.5).otherwise(0.0)
     one_row_per_column = F.broadcast(

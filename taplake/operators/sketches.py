@@ -6,7 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from taplake.operators.profile import finite_values, long_form
+from taplake.functions.geo import finite_or_null
+from taplake.operators.profile import long_form, summarize_columns
 
 # 2**14 registers: at most 16 kB a sketch, with a standard error of about 0.8%.
 DISTINCT_SKETCH_BITS = 14
@@ -25,15 +26,10 @@ def distinct_sketch(column: str) -> Column:
 
 def approx_distinct(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Per group and ``field``, the exact ``non_null_count`` and a ``distinct_estimate``."""
-    summaries = [
-        F.struct(
-            F.lit(column).alias("field"),
-            F.count(column).alias("non_null_count"),
-            F.hll_sketch_estimate(distinct_sketch(column)).alias("distinct_estimate"),
-        )
-        for column in columns
-    ]
-    return rows.groupBy(*keys).agg(F.array(*summaries).alias("_fields")).select(*keys, F.inline("_fields"))
+    return summarize_columns(rows, keys, columns, lambda column: [
+        F.count(column).alias("non_null_count"),
+        F.hll_sketch_estimate(distinct_sketch(column)).alias("distinct_estimate"),
+    ])
 
 
 def approx_frequent(rows: DataFrame, columns: Sequence[str], min_share: float) -> DataFrame:
@@ -54,11 +50,13 @@ def approx_percentiles(
     rows: DataFrame, keys: Sequence[str], columns: Sequence[str], percents: Sequence[int], accuracy: int = 1_000
 ) -> DataFrame:
     """Per group, ``field`` and ``pct``, a finite value whose rank is off by at most n / ``accuracy``."""
-    estimates = F.percentile_approx("field_value", [percent / 100 for percent in percents], accuracy)
+    shares = [percent / 100 for percent in percents]
+    summaries = summarize_columns(rows, keys, columns, lambda column: [
+        F.count(finite_or_null(column)).alias("value_count"),
+        F.percentile_approx(finite_or_null(column), shares, accuracy).alias("_estimates"),
+    ])
     return (
-        finite_values(rows, columns, keys)
-        .groupBy(*keys, "field")
-        .agg(F.count("*").alias("value_count"), F.map_from_arrays(F.lit(list(percents)), estimates).alias("_by_pct"))
-        .select(*keys, "field", F.explode("_by_pct").alias("pct", "estimate"), "value_count")
+        summaries.where("value_count > 0")
+        .select("*", F.explode(F.map_from_arrays(F.lit(list(percents)), "_estimates")).alias("pct", "estimate"))
         .select(*keys, "field", "pct", "value_count", "estimate")
     )

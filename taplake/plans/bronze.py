@@ -16,7 +16,7 @@ from taplake.operators.history import track
 from taplake.operators.skew import lookup_join
 from taplake.operators.snapshots import Calendar, on_date
 from taplake.plans.lake import Lake
-from taplake.plans.listings import mark_superseded, snapshot, stepped_snapshots
+from taplake.plans.listings import mark_superseded, snapshot, snapshots_by_id
 from taplake.schema import BASELINE_DATE, RECORD_FIELDS, VALUE_FIELDS
 from taplake.session import concurrently
 from taplake.sources.scratch import materialize
@@ -134,9 +134,8 @@ def _apply_days(stored: DataFrame, landing: DataFrame, calendar: Calendar) -> Da
         {"country": F.col("served_country"), "step": F.when(is_listed(), 0).otherwise(-1), "row_id": F.lit(0)}
     )
     later = landing.withColumn("step", calendar.step_of(F.col("snapshot_date")))
-    appearances = stepped_snapshots(
-        later.unionByName(earlier, allowMissingColumns=True), [*VALUE_FIELDS, "last_change_date", "change_count"]
-    )
+    values = [*VALUE_FIELDS, "last_change_date", "change_count"]
+    appearances = snapshots_by_id(later.unionByName(earlier, allowMissingColumns=True), ["step"], values)
     arrives_changed = (step > 0) & (F.col("change_type") != "unchanged")
     vanishes_next = step.between(0, last_step - 1) & F.col("then_absent")
     last_change = F.max(F.when(vanishes_next, step + 1).when(arrives_changed, step))

@@ -39,7 +39,8 @@ class RunOptions:
         rolling: Compare with the lake's previous bronze, in which a feed that fails keeps its last good
             rows. Otherwise every day is compared with the baseline and a failing feed has no rows.
         every_type_required: Block a feed that lacks a known type, and not only one with an unknown type.
-        stop_if_nothing_passed: Fail when no feed gets through, rather than publish a day without any.
+        stop_if_nothing_passed: Fail when no feed gets through, rather than publish a day without any. The
+            next attempt at that date then pulls again.
         publish: Go on from bronze to silver and gold.
         include_deleted: Count deleted breweries in gold.
         redo: Run the stages that are already finished for the date again.
@@ -68,13 +69,15 @@ def run_day(
     """
     stages = [
         Stage("landing", ["pulls", "landing"], lambda: land_extracts(lake, *pull(), [run_date])),
-        Stage("validation", ["verdicts"], partial(check_landed, lake, run_date, options.every_type_required)),
+        Stage("validation", ["verdicts"], partial(_validate, lake, run_date, options)),
         Stage("bronze", ["bronze"], partial(_load_passing_feeds, lake, run_date, baseline, options)),
         Stage("report", ["run_log"], partial(_write_run_log, lake, run_date)),
     ]
     if options.publish:
         stages += _publishing_stages(lake, run_date, options.include_deleted)
-    run_stages(lake, run_date, stages, options.redo)
+    was_checked = lake["verdicts"].finished_at(run_date) is not None
+    pull_was_useless = options.stop_if_nothing_passed and was_checked and _passing_feeds(lake, run_date).isEmpty()
+    run_stages(lake, run_date, stages, redo=options.redo or pull_was_useless)
     return lake["run_log"].read(run_date)
 
 
@@ -94,13 +97,21 @@ def run_landed_day(
     return run_stages(lake, run_date, [bronze, *_publishing_stages(lake, run_date, True, before_write)])
 
 
-def _load_passing_feeds(lake: Lake, run_date: date, baseline: DataFrame, options: RunOptions) -> None:
-    passing = lake["verdicts"].read(run_date).where(F.col("cause").isNull()).select("feed_id")
-    if options.stop_if_nothing_passed and passing.isEmpty():
+def _passing_feeds(lake: Lake, run_date: date) -> DataFrame:
+    return lake["verdicts"].read(run_date).where(F.col("cause").isNull()).select("feed_id")
+
+
+def _validate(lake: Lake, run_date: date, options: RunOptions) -> None:
+    check_landed(lake, run_date, options.every_type_required)
+    if options.stop_if_nothing_passed and _passing_feeds(lake, run_date).isEmpty():
         feeds_per_cause = _feed_outcomes(lake, run_date).groupBy("cause").count().collect()
         raise NothingToLoad(f"no feed got through; feeds per cause: {dict(feeds_per_cause)}")
 
-    def of_passing_feeds(rows: DataFrame, how: str = "left_semi") -> DataFrame:
+
+def _load_passing_feeds(lake: Lake, run_date: date, baseline: DataFrame, options: RunOptions) -> None:
+    passing = _passing_feeds(lake, run_date)
+
+    def of_passing_feeds(rows: DataFrame, how: str = "inner") -> DataFrame:
         return lookup_join(rows, passing, ["feed_id"], how)
 
     new = of_passing_feeds(lake["landing"].read(run_date)).select("feed_id", *typed_fields("record"))

@@ -43,8 +43,7 @@ def filter_project(
 def sort_by_column(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed row's position by name, ascending and descending, so any stretch can be paged to."""
     rows = read_table(spark, data_dir, "landing_records").select("row_id", "id", "name")
-    ascending = profile.sort_by_column(rows, "name", "row_id", ascending=True, name="position_asc")
-    return profile.sort_by_column(ascending, "name", "row_id", ascending=False, name="position_desc")
+    return profile.sort_by_column(rows, "name", key="row_id")
 
 
 def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:

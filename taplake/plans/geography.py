@@ -1,18 +1,20 @@
 """Learning geography from the listings themselves."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taplake.functions.geo import on_the_map, unit_vector
 from taplake.functions.records import train_or_test
-from taplake.operators.clustering import assign, fit_centres
+from taplake.operators.clustering import AXES, Point, assign, fit_centres
 from taplake.operators.profile import most_frequent
 from taplake.plans.explore import mapped
 from taplake.plans.lake import Lake
 from taplake.sources.storage import constant_table, read_stored, replace_table
 from taplake.sources.tables import read_table
 
-CENTRES = "region_no int, centre_x double, centre_y double, centre_z double"
+CENTRES = "region_no int, centre array<double>"
 
 # Cells of half a degree, at most 721 by 361 of them. They double in size at each level until one covers the map.
 CELLS_PER_DEGREE = 2
@@ -23,17 +25,23 @@ MIN_VOTES = 2
 def learn_regions(positions: DataFrame, path: str, regions: int = 8) -> None:
     """Learn region centres from positions and store them."""
     centres = fit_centres(positions.select(*unit_vector()), regions)
-    listed = F.posexplode(F.lit([list(centre) for centre in centres]).cast("array<array<double>>"))
-    columns = ["pos as region_no", "col[0] as centre_x", "col[1] as centre_y", "col[2] as centre_z"]
-    replace_table(constant_table(positions.sparkSession, listed).selectExpr(*columns), path)
+    numbered = F.posexplode(_as_array(centres)).alias("region_no", "centre")
+    replace_table(constant_table(positions.sparkSession, numbered), path)
 
 
 def assign_regions(positions: DataFrame, path: str) -> DataFrame:
     """Each id's region, and its centre, by the stored centres. It takes one scan and no shuffle."""
-    one_row_per_region = read_stored(positions.sparkSession, path, CENTRES)
-    centres = [tuple(region)[1:] for region in sorted(one_row_per_region.collect())]
-    assigned = assign(positions.select("id", *unit_vector()), centres).withColumnRenamed("cluster", "region_no")
-    return assigned.join(F.broadcast(one_row_per_region), "region_no").select("id", *one_row_per_region.columns)
+    centres = [region.centre for region in sorted(read_stored(positions.sparkSession, path, CENTRES).collect())]
+    centre = F.get(_as_array(centres), "cluster")
+    return assign(positions.select("id", *unit_vector()), centres).select(
+        "id",
+        F.col("cluster").alias("region_no"),
+        *(centre[index].alias(f"centre_{axis}") for index, axis in enumerate(AXES)),
+    )
+
+
+def _as_array(centres: Sequence[Point]) -> Column:
+    return F.lit([list(centre) for centre in centres]).cast("array<array<double>>")
 
 
 def virtual_regions(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:

@@ -43,7 +43,7 @@ def land_extracts(lake: Lake, extracts: DataFrame, pages: DataFrame, run_dates:
 
 def _landing_lines(landed: DataFrame, pages: DataFrame) -> DataFrame:
     origin = F.to_json(F.struct("feed_id", "extract_id", "page", (F.col("pos") + 1).alias("ordinal")))
-    line = F.concat(F.rtrim(origin, F.lit("}")), F.lit(',"record":'), "col", F.lit("}"))
+    line = F.concat(F.lit("{"), F.btrim(origin, F.lit("{}")), F.lit(',"record":'), "col", F.lit("}"))
     return (
         lookup_join(pages.select("extract_id", "page", "body"), landed, ["extract_id"])
         .where(F.col("page").between(1, F.ceil(F.col("declared_total") / PAGE_SIZE)))

@@ -22,30 +22,29 @@ def daily_snapshots(landing: DataFrame, calendar: Calendar, values: Sequence[Col
     Each id's rows come out together and in order, ready for ``history.track``.
     """
     stepped = landing.withColumn("step", calendar.step_of(F.col("snapshot_date")))
-    return stepped_snapshots(stepped, values)
+    return snapshots_by_id(stepped, ["step"], values)
 
 
-def stepped_snapshots(rows: DataFrame, values: Sequence[Column | str]) -> DataFrame:
-    """``daily_snapshots`` for rows that already have their ``step``."""
-    return latest_series(_listed(rows, ["step"], values), "id", ["step"], "_order").drop("_order")
+def snapshots_by_id(rows: DataFrame, per: Sequence[str], values: Sequence[Column | str]) -> DataFrame:
+    """The rows of ``snapshot``, but with all those of one id in the same partition."""
+    return latest_series(_listed(rows, per, values), "id", per, "_order").drop("_order")
 
 
-def _listed(rows: DataFrame, per: Sequence[str], values: Sequence[Column | str]) -> DataFrame:
-    return rows.where(F.col("id").isNotNull()).select("id", *per, *values, F.col("row_id").alias("_order"))
+def repeated_ids(rows: DataFrame, per: Sequence[str]) -> DataFrame:
+    """The non-null ids with several rows in a group of ``per``, and the ``row_id`` of the ``last_row``.
+
+    They are found from the key columns alone, and stored. Being few, they can usually be joined back to the
+    whole rows without shuffling those.
+    """
+    counts = rows.groupBy(*per, "id").agg(F.max("row_id").alias("last_row"), F.count("id").alias("_rows"))
+    return materialize(counts.where("_rows > 1").drop("_rows"), "repeated-ids")
 
 
 def mark_superseded(rows: DataFrame, per: Sequence[str]) -> DataFrame:
-    """Add ``superseded``: whether a later row has the same non-null id within the group of ``per``.
+    """Add ``superseded``: whether a later row has the same non-null id within the group of ``per``."""
+    marked = lookup_join(rows, repeated_ids(rows, per), [*per, "id"], "left")
+    return marked.withColumn("superseded", (F.col("row_id") < F.col("last_row")).eqNullSafe(True)).drop("last_row")
 
-    Repeats are found from the key columns alone. They are rare, so the whole rows seldom need a shuffle.
-    """
-    keys = [*per, "id"]
-    repeated = (
-        rows.where(F.col("id").isNotNull())
-        .groupBy(*keys)
-        .agg(F.max("row_id").alias("_last_row"), F.count("*").alias("_rows"))
-        .where("_rows > 1")
-        .drop("_rows")
-    )
-    marked = lookup_join(rows, materialize(repeated, "repeated-ids"), keys, "left")
-    return marked.withColumn("superseded", (F.col("row_id") < F.col("_last_row")).eqNullSafe(True)).drop("_last_row")
+
+def _listed(rows: DataFrame, per: Sequence[str], values: Sequence[Column | str]) -> DataFrame:
+    return rows.where(F.col("id").isNotNull()).select("id", *per, *values, F.col("row_id").alias("_order"))

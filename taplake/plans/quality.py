@@ -8,10 +8,10 @@ from taplake.functions.records import known_type, record_digest
 from taplake.functions.text import fold, is_blank, strip_leading
 from taplake.operators import rules
 from taplake.operators.ordering import exact_percentiles
-from taplake.operators.profile import long_form, most_frequent
+from taplake.operators.profile import long_form, most_frequent, summarize_columns
 from taplake.operators.skew import lookup_join, use_all_cores
 from taplake.plans.lake import Lake
-from taplake.plans.listings import mark_superseded
+from taplake.plans.listings import mark_superseded, repeated_ids
 from taplake.schema import BREWERY_TYPES, COORDINATES, MANDATORY_FIELDS, RECORD_FIELDS, TEXT_FIELDS
 from taplake.sources.storage import replace_table
 from taplake.sources.tables import read_table
@@ -38,17 +38,13 @@ def snapshot_rule_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids with several rows on one day. ``versions`` is 1 for plain repeats and more where they conflict."""
-    return (
-        read_table(spark, data_dir, "landing_records")
-        .where(F.col("id").isNotNull())
-        .groupBy("snapshot_date", "id")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_distinct(record_digest()).alias("versions"),
-            F.min("row_id").alias("first_row_id"),
-            F.max("row_id").alias("last_row_id"),
-        )
-        .where("row_count > 1")
+    landing, keys = read_table(spark, data_dir, "landing_records"), ["snapshot_date", "id"]
+    digests = landing.select(*keys, "row_id", record_digest().alias("digest"))
+    return lookup_join(digests, repeated_ids(landing, ["snapshot_date"]), keys).groupBy(*keys).agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct("digest").alias("versions"),
+        F.min("row_id").alias("first_row_id"),
+        F.max("row_id").alias("last_row_id"),
     )
 
 
@@ -66,21 +62,14 @@ def type_domain_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null and blank values per day and field, beside the day before. A mandatory field fails on one null."""
-    per_field = [
-        F.struct(
-            F.lit(field).alias("field"),
-            (F.count("*") - F.count(field)).alias("null_count"),
-            F.count_if(is_blank(field) if field in TEXT_FIELDS else F.lit(False)).alias("blank_count"),
-        )
-        for field in RECORD_FIELDS
-    ]
+    landing = read_table(spark, data_dir, "landing_records")
+    counts = summarize_columns(landing, ["snapshot_date"], RECORD_FIELDS, lambda field: [
+        F.count("*").alias("records"),
+        (F.count("*") - F.count(field)).alias("null_count"),
+        F.count_if(is_blank(field) if field in TEXT_FIELDS else F.lit(False)).alias("blank_count"),
+    ])
     return (
-        read_table(spark, data_dir, "landing_records")
-        .groupBy("snapshot_date")
-        .agg(F.count("*").alias("records"), F.array(*per_field).alias("fields"))
-        .select("snapshot_date", "records", F.inline("fields"))
-        .select("snapshot_date", "field", "records", "null_count", "blank_count")
-        .withColumn("null_share", F.col("null_count") / F.col("records"))
+        counts.withColumn("null_share", F.col("null_count") / F.col("records"))
         .withColumns({
             "previous_null_share": F.lag("null_share").over(Window.partitionBy("field").orderBy("snapshot_date")),
             "passed": (F.col("null_count") == 0) | ~F.col("field").isin(*MANDATORY_FIELDS),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from taplake.functions.raw_json import accept_repeated_keys, evaluate_once
 from taplake.functions.records import SERVED_RECORD, record_json, typed_fields
+from taplake.schema import RECORD_FIELDS
 from taplake.sources.filesystem import FileSystem
 
 FILE_SUFFIX = "_data.json"
@@ -48,10 +49,10 @@ def write_snapshot_files(
     one_row_per_date = rows.groupBy("snapshot_date").agg(F.ceil(F.count("*") / records_per_file).alias("_files"))
     arrays = (
         dated.join(F.broadcast(one_row_per_date), "snapshot_date")
-        .select("day", F.pmod(F.xxhash64(key), "_files").alias("_file"), record_json().alias("_record"))
+        .select("day", F.pmod(F.xxhash64(key), "_files").alias("_file"), *RECORD_FIELDS)
         .repartition("day", "_file")
         .groupBy("day", "_file")
-        .agg(F.concat(F.lit("["), F.concat_ws(",\n", F.collect_list("_record")), F.lit("]")).alias("value"))
+        .agg(F.concat(F.lit("["), F.concat_ws(",\n", F.collect_list(record_json())), F.lit("]")).alias("value"))
     )
     files = FileSystem(rows.sparkSession, folder)
     with files.staging_folder(folder) as staging:
@@ -61,11 +62,10 @@ def write_snapshot_files(
 
 def _dated_files(spark: SparkSession, folder: str) -> DataFrame:
     """The whole text of each dated file. Spark would pass over an empty one in silence, so that is looked for."""
-    pattern = f"{folder}/{_FILE_PATTERN}"
-    sizes = FileSystem(spark, folder).sizes(pattern)
+    sizes = FileSystem(spark, folder).sizes(f"{folder}/{_FILE_PATTERN}")
     if empty := [path for path, size in sizes.items() if size == 0]:
         raise ValueError(_NOT_AN_ARRAY % empty[0])
-    return spark.read.text(pattern if sizes else folder, wholetext=True, pathGlobFilter=_FILE_PATTERN)
+    return spark.read.text(list(sizes) or folder, wholetext=True, pathGlobFilter=_FILE_PATTERN)
 
 
 def _publish(files: FileSystem, staging: str, folder: str) -> None:

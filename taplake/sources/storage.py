@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from taplake.session import session_setting
+from taplake.session import session_defaults
 from taplake.sources.filesystem import FileSystem
 
 Version = date | int
@@ -70,7 +70,7 @@ def _overwrite(
         rows.write.save(path, file_format, "overwrite", partition_by, **options)
         return
     # Every file has a fixed cost, so small partitions must not all be merged into the same task.
-    with session_setting(rows.sparkSession, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k"):
+    with session_defaults(rows.sparkSession, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}):
         rows.hint("rebalance", partition_by).write.save(path, file_format, "overwrite", partition_by, **options)
 
 

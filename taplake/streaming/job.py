@@ -10,11 +10,15 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from taplake.operators.skew import lookup_join
 from taplake.operators.snapshots import latest_rows
 from taplake.schema import INPUT_TABLES
-from taplake.session import session_setting
+from taplake.session import session_defaults, session_settings
 from taplake.sources.storage import VersionedTable
 
-_STATE_STORE = "spark.sql.streaming.stateStore"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State is never dropped here, so it is kept in RocksDB rather than on the heap.
+_STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def read_arrivals(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1_000) -> DataFrame:
@@ -61,12 +65,14 @@ class StreamJob:
     """A streaming job that lives in ``folder``.
 
     With an ``interval`` such as ``"1 minute"`` it runs until it is stopped. Without one it works
-    through what has arrived and ends, to go on from there when it is started again.
+    through what has arrived and ends, to go on from there when it is started again. Spark fixes the number
+    of shuffle ``partitions`` of a stream at its first start; the default is the session's.
     """
 
     spark: SparkSession
     folder: str
     interval: str | None = None
+    partitions: int | None = None
     compact_every: int = 16
 
     def _batch_table(self, name: str, schema: str) -> VersionedTable:
@@ -77,10 +83,7 @@ class StreamJob:
         return UpsertTable(*parts, keys, self.compact_every)
 
     def _launch(self, writer: DataStreamWriter) -> StreamingQuery:
-        """Start the query. State is never dropped here, so it is kept in RocksDB rather than on the heap."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        with (
-            session_setting(self.spark, f"{_STATE_STORE}.providerClass", _ROCKSDB),
-            session_setting(self.spark, f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled", "true"),
-        ):
+        chosen = {"spark.sql.shuffle.partitions": str(self.partitions)} if self.partitions else {}
+        with session_defaults(self.spark, _STATE_STORE), session_settings(self.spark, chosen):
             return writer.option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger).start()

@@ -10,7 +10,7 @@ from taplake.operators.skew import lookup_join
 from taplake.operators.snapshots import latest_rows
 from taplake.operators.star import apply_moves, count_moves
 from taplake.plans.gold import COUNT, gold_group
-from taplake.plans.listings import snapshot
+from taplake.plans.listings import snapshots_by_id
 from taplake.schema import BREWERY_TYPES, GOLD, VALUE_FIELDS, record_ddl
 from taplake.sources.storage import VersionedTable
 from taplake.streaming.job import StreamJob, UpsertTable
@@ -44,12 +44,12 @@ class BronzeUpsert(StreamJob):
     def _upsert(self, batch: DataFrame, batch_id: int) -> None:
         sighting = F.struct("snapshot_date", "row_id", F.struct(*VALUE_FIELDS).alias("record"))
         arrived = (
-            snapshot(batch, ["feed_id", "snapshot_date"], [sighting.alias("sighting")])
+            snapshots_by_id(batch, ["feed_id", "snapshot_date"], [sighting.alias("sighting")])
             .groupBy("id", "feed_id")
-            .agg(F.collect_list("sighting").alias("one_per_date"))
+            .agg(_two_latest("sighting").alias("arrivals"))
         )
         stored = self._bronze.read(before=batch_id, matching=batch.select("feed_id").distinct())
-        sightings = F.array_compact(F.concat(F.array("latest", "previous"), F.coalesce("one_per_date", F.array())))
+        sightings = F.array_compact(F.concat(F.array("latest", "previous"), F.coalesce("arrivals", F.array())))
         newest = F.col("sightings")[0]
         on_earlier_dates = F.filter("sightings", lambda other: other["snapshot_date"] < newest["snapshot_date"])
         merged = (
@@ -57,7 +57,7 @@ class BronzeUpsert(StreamJob):
             .withColumn("sightings", F.sort_array(sightings, asc=False))
             .select(
                 "feed_id", "id", newest.alias("latest"), F.get(on_earlier_dates, 0).alias("previous"),
-                F.when(F.col("one_per_date").isNull(), F.col("status")).alias("standing_status"),
+                F.when(F.col("arrivals").isNull(), F.col("status")).alias("standing_status"),
             )
             .persist()
         )
@@ -68,6 +68,11 @@ class BronzeUpsert(StreamJob):
             merged.unpersist()
 
 
+def _two_latest(column: str) -> Column:
+    """The aggregate for the two greatest values of a group that has one row per date."""
+    return F.slice(F.sort_array(F.collect_list(column), asc=False), 1, 2)
+
+
 def _with_status(rows: DataFrame) -> DataFrame:
     """Judge the rows of whole feeds by each feed's two latest dates."""
     own_dates = F.array("latest.snapshot_date", "previous.snapshot_date")
@@ -75,7 +80,7 @@ def _with_status(rows: DataFrame) -> DataFrame:
         rows.select("feed_id", F.explode(own_dates).alias("day"))
         .distinct()
         .groupBy("feed_id")
-        .agg(F.slice(F.sort_array(F.collect_list("day"), asc=False), 1, 2).alias("feed_dates"))
+        .agg(_two_latest("day").alias("feed_dates"))
     )
     status = (
         F.when(F.col("latest.snapshot_date") < F.col("feed_dates")[0], "deleted")

@@ -4,7 +4,6 @@ import inspect
 import json
 import pkgutil
 from collections import Counter
-from contextlib import contextmanager
 from datetime import date, datetime, time, timedelta, timezone
 from importlib import import_module
 from pathlib import Path
@@ -143,18 +142,3 @@ def executed_plan(rows):
     """The physical plan as it stands after adaptive execution."""
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
-
-
-@contextmanager
-def settings(spark, values):
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)

@@ -57,10 +57,12 @@ def test_a_failing_feed_keeps_its_last_good_bronze(lake):
     ])
 
 
-def test_a_day_on_which_nothing_passes_can_stop_before_bronze(lake):
-    with pytest.raises(StageFailed, match="type_mismatch"):
+def test_a_day_on_which_nothing_passes_stops_before_bronze_and_is_pulled_again(lake):
+    with pytest.raises(StageFailed, match="stage validation.*type_mismatch"):
         run(lake, 1, [pull(1, passing_records(5))], stop_if_nothing_passed=True)
     assert (lake["landing"].versions(), lake["bronze"].versions(), lake["gold"].versions()) == ([day(1)], [], [])
+    retry = run(lake, 1, [pull(2, passing_records())], stop_if_nothing_passed=True, publish=False)
+    assert_rows(retry.select("outcome", "inserted"), [("loaded", 13)])
 
 
 def test_landing_keeps_elements_as_served_and_replaces_only_its_own_date(spark, lake):

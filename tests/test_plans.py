@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from taplake.operators.skew import hot_values, lookup_join, many_to_many_join
 from taplake.plans import changes, explore, gold, history, quality, silver, source_health
-from tests.support import executed_plan, settings
+from taplake.session import session_settings
+from tests.support import executed_plan
 
 # As on large tables: nothing is small enough to be broadcast or merged, and a small excess counts as skew.
 AS_IF_LARGE = {
@@ -22,7 +23,7 @@ AS_IF_LARGE = {
 
 @pytest.fixture(autouse=True)
 def as_if_large(spark):
-    with settings(spark, AS_IF_LARGE):
+    with session_settings(spark, AS_IF_LARGE):
         yield
 
 

@@ -13,14 +13,15 @@ from taplake.operators.near_match import near_text_pairs
 from taplake.operators.ordering import exact_percentiles, with_position
 from taplake.operators.skew import many_to_many_join, number_rows
 from taplake.operators.star import count_over_star
-from tests.support import assert_rows, bag, frame, settings
+from taplake.session import session_settings
+from tests.support import assert_rows, bag, frame
 
 UNMERGED_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
 def test_positions_run_on_across_partitions_through_a_hot_value(spark):
     rows = [(n, "hot" if n % 3 == 0 else f"{n * 7919 % 1000}") for n in range(3_000)]
-    with settings(spark, UNMERGED_PARTITIONS):
+    with session_settings(spark, UNMERGED_PARTITIONS):
         numbered = with_position(frame(spark, rows, "n int, text string"), ["text", "n"], "position")
     assert len(numbered.inputFiles()) == 8
     assert_rows(numbered, [(*row, place) for place, row in enumerate(sorted(rows, key=lambda row: row[::-1]))])

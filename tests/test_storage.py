@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from taplake.operators.snapshots import on_date
 from taplake.schema import RECORD_FIELDS
+from taplake.session import session_settings
 from taplake.sources.refreshable import RefreshableTable
 from taplake.sources.scratch import scratch_dir
 from taplake.sources.snapshot_files import read_snapshot_files, write_snapshot_files
 from taplake.sources.storage import VersionedTable, replace_partitions, replace_table
-from tests.support import assert_rows, bag, data_files, day, frame, landed, passing_records, record, settings
+from tests.support import assert_rows, bag, data_files, day, frame, landed, passing_records, record
 
 SCHEMA = "place string, n int"
 
@@ -26,7 +27,7 @@ def test_partition_values_survive_their_folder_names(spark, tmp_path):
 
 
 def test_a_rerun_leaves_no_old_rows_or_partitions_in_any_session_mode(spark, tmp_path):
-    with settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
+    with session_settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
         replace_table(frame(spark, [("a", 1), ("b", 2)], SCHEMA), str(tmp_path), "place")
         assert_rows(replace_table(frame(spark, [("a", 3)], SCHEMA), str(tmp_path), "place"), [("a", 3)])
 
