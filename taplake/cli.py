@@ -1,4 +1,4 @@
-"""The command line: run a day, run one job, or look at a stored table."""
+"""The command line: run or rebuild a day, run one job, or look at a stored table."""
 
 import argparse
 import importlib
@@ -16,14 +16,14 @@ from pyspark.sql.types import NumericType
 
 from taplake.operators import profile
 from taplake.operators.diff import CHANGE_TYPES
-from taplake.operators.snapshots import on_date
-from taplake.plans.daily import RunOptions, run_day
+from taplake.operators.snapshots import Calendar, on_date
+from taplake.plans.daily import RunOptions, run_day, run_landed_day
 from taplake.plans.lake import Lake
 from taplake.plans.stages import StageFailed
 from taplake.schema import BASELINE_DATE, INPUT_TABLES
 from taplake.session import build_session
 from taplake.sources.paged import pull_feeds
-from taplake.sources.snapshot_files import read_snapshot_files
+from taplake.sources.snapshot_files import read_snapshot_files, snapshot_dates
 from taplake.sources.storage import constant_table, empty_table, read_stored
 
 # The feed id of a lake that is filled from a single URL.
@@ -64,11 +64,25 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     run_log.groupBy("outcome", "cause").agg(F.count("*").alias("feeds"), *counts).show(truncate=False)
 
 
+def _rebuild(spark: SparkSession, options: argparse.Namespace) -> None:
+    dates = snapshot_dates(spark, options.files)
+    compared_with = Calendar(dates).before(options.date) if options.previous else BASELINE_DATE
+    lake = Lake(spark, options.lake)
+    new, old = (_snapshot_files(spark, options.files, day) for day in (options.date, compared_with))
+    run_landed_day(lake, options.date, new, old, redo=True)
+    lake["change_notices"].read(options.date).show()
+
+
+def _snapshot_files(spark: SparkSession, folder: str, day: date | None) -> DataFrame:
+    """The records of a date, which must have a file; none for None."""
+    if day and day not in snapshot_dates(spark, folder):
+        raise FileNotFoundError(f"{folder} holds no snapshot file dated {day}")
+    return on_date(read_snapshot_files(spark, folder), day)
+
+
 def _baseline(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     if options.baseline_files:
-        records = on_date(read_snapshot_files(spark, options.baseline_files), BASELINE_DATE)
-        if records.isEmpty():
-            raise FileNotFoundError(f"{options.baseline_files} holds no records dated {BASELINE_DATE}")
+        records = _snapshot_files(spark, options.baseline_files, BASELINE_DATE)
         return records.withColumn("feed_id", F.lit(ONLY_FEED).cast("bigint"))
     schema = INPUT_TABLES["baseline_records"]
     return read_stored(spark, options.baseline, schema) if options.baseline else empty_table(spark, schema)
@@ -122,6 +136,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="taplake", description=__doc__)
     commands = parser.add_subparsers(required=True)
     _describe_run(commands.add_parser("run", help="pull the feeds and take one day through to gold"))
+    _describe_rebuild(commands.add_parser("rebuild", help="build a day's bronze, silver and gold from snapshot files"))
     _describe_job(commands.add_parser("job", help="run one job on a folder of input tables"))
     _describe_browsing(
         commands.add_parser("show", help="print a sorted stretch of a table"),
@@ -147,6 +162,14 @@ def _describe_run(run: argparse.ArgumentParser) -> None:
     run.add_argument("--redo", action="store_true", help="pull and build the date again even if it has landed")
 
 
+def _describe_rebuild(rebuild: argparse.ArgumentParser) -> None:
+    rebuild.set_defaults(command=_rebuild)
+    rebuild.add_argument("--lake", required=True, help="the lake folder")
+    rebuild.add_argument("--date", required=True, type=date.fromisoformat, help="the snapshot's date, as YYYY-MM-DD")
+    rebuild.add_argument("--files", required=True, help="a folder of YYYYMMDD_data.json files")
+    rebuild.add_argument("--previous", action="store_true", help="compare with the snapshot before, not the baseline")
+
+
 def _describe_job(job: argparse.ArgumentParser) -> None:
     job.set_defaults(command=_job)
     job.add_argument("job", type=_find_job, help="a module and function of taplake.plans, such as gold.top_cities")

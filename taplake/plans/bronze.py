@@ -17,7 +17,7 @@ from taplake.operators.skew import lookup_join
 from taplake.operators.snapshots import Calendar, on_date
 from taplake.plans.lake import Lake
 from taplake.plans.listings import mark_superseded, snapshot, snapshots_by_id
-from taplake.schema import BASELINE_DATE, RECORD_FIELDS, VALUE_FIELDS
+from taplake.schema import BASELINE_DATE, FEED_KEY, RECORD_FIELDS, VALUE_FIELDS
 from taplake.session import concurrently
 from taplake.sources.scratch import materialize
 from taplake.sources.storage import replace_table
@@ -70,7 +70,7 @@ def landing_to_bronze_previous_day(spark: SparkSession, data_dir: str, lake_dir:
     dated = lookup_join(landing, materialize(feeds, "feed-dates"), ["feed_id"])
     days = ("previous_date", "run_date")
     old, new = (snapshot(dated.where(f"snapshot_date = {day}"), ["feed_id"], [*VALUE_FIELDS, *days]) for day in days)
-    merged = merge_snapshot(old, new, ["id", "feed_id"])
+    merged = merge_snapshot(old, new, FEED_KEY)
     bronze = replace_table(merged.withColumn("country", clean_country()), lake.path("bronze/by_feed"))
     replace_table(bronze.groupBy(*feeds.columns).agg(*change_counts()), lake.path("reports/changes_by_feed"))
     return bronze.select(*feeds.columns, *BRONZE_COLUMNS)

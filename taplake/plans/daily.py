@@ -23,7 +23,7 @@ from taplake.plans.landing import land_extracts
 from taplake.plans.listings import snapshot
 from taplake.plans.silver import SILVER_TABLES, write_silver
 from taplake.plans.stages import Stage, StageFailed, run_stages
-from taplake.schema import BASELINE_DATE
+from taplake.schema import BASELINE_DATE, FEED_KEY
 from taplake.sources.tables import read_pages, read_table
 
 
@@ -86,6 +86,7 @@ def run_landed_day(
     run_date: date,
     landing: DataFrame,
     baseline: DataFrame,
+    redo: bool = False,
     before_write: Callable[[str], None] = lambda table: None,
 ) -> list[str]:
     """Build bronze, silver and gold from rows that have already landed, without the gate.
@@ -94,7 +95,7 @@ def run_landed_day(
     """
     merge = partial(merge_with_baseline, lake, baseline, landing, run_date)
     bronze = Stage("bronze", ["bronze", "change_notices", "dropped_rows"], merge)
-    return run_stages(lake, run_date, [bronze, *_publishing_stages(lake, run_date, True, before_write)])
+    return run_stages(lake, run_date, [bronze, *_publishing_stages(lake, run_date, True, before_write)], redo)
 
 
 def _passing_feeds(lake: Lake, run_date: date) -> DataFrame:
@@ -110,25 +111,24 @@ def _validate(lake: Lake, run_date: date, options: RunOptions) -> None:
 
 def _load_passing_feeds(lake: Lake, run_date: date, baseline: DataFrame, options: RunOptions) -> None:
     passing = _passing_feeds(lake, run_date)
-
-    def of_passing_feeds(rows: DataFrame, how: str = "inner") -> DataFrame:
-        return lookup_join(rows, passing, ["feed_id"], how)
-
-    new = of_passing_feeds(lake["landing"].read(run_date)).select("feed_id", *typed_fields("record"))
-    if options.rolling and (previous_date := lake["bronze"].latest(before=run_date)):
-        stored = lake["bronze"].read(previous_date)
-        old, others = of_passing_feeds(stored), of_passing_feeds(stored, "left_anti")
+    new = lookup_join(lake["landing"].read(run_date), passing, ["feed_id"]).select("feed_id", *typed_fields("record"))
+    if not options.rolling:
+        bronze = merge_snapshot(snapshot(lookup_join(baseline, passing, ["feed_id"]), ["feed_id"]), new, FEED_KEY)
+    elif previous_date := lake["bronze"].latest(before=run_date):
         # Stored countries are clean; a space that the source keeps serving is not an update every day.
-        new = new.withColumn("country", clean_country())
+        bronze = _merge_feeds(lake["bronze"].read(previous_date), new.withColumn("country", clean_country()), passing)
     else:
-        old = snapshot(of_passing_feeds(baseline), ["feed_id"])
-        others = snapshot(of_passing_feeds(baseline, "left_anti"), ["feed_id"]).withColumn("status", F.lit("ok"))
-    bronze = merge_snapshot(old, new, ["id", "feed_id"])
-    if options.rolling:
-        bronze = bronze.unionByName(others.withColumn("change_type", F.lit("unchanged")))
+        bronze = _merge_feeds(snapshot(baseline, ["feed_id"]).withColumn("status", F.lit("ok")), new, passing)
     lake["bronze"].write(bronze.withColumn("country", clean_country()), run_date)
 
 
+def _merge_feeds(stored: DataFrame, new: DataFrame, feeds: DataFrame) -> DataFrame:
+    """Merge the snapshots of some feeds into bronze, and leave the rows of all other feeds as they are."""
+    merged = merge_snapshot(lookup_join(stored, feeds, ["feed_id"]), new, FEED_KEY)
+    others = lookup_join(stored, feeds, ["feed_id"], "left_anti")
+    return merged.unionByName(others.withColumn("change_type", F.lit("unchanged")))
+
+
 def _feed_outcomes(lake: Lake, run_date: date) -> DataFrame:
     """Each pulled feed's ``outcome`` and, unless it was loaded, the ``cause``."""
     last_fault = F.max_by(F.when(F.col("declared_total").isNull(), "no_metadata").otherwise("bad_page"), "extract_id")

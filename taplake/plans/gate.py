@@ -41,7 +41,10 @@ def _record_facts(members: Column) -> Column:
 
 
 def _rules(bad_pages: Column, every_type_required: bool) -> list[Rule]:
-    """The rules over rows of ``_record_facts``. A row without facts stands for an extract or page, not a record."""
+    """The rules over rows of ``_record_facts``.
+
+    A row whose facts are null stands for an extract or a page, so records are counted by a fact that is never null.
+    """
     return [
         Rule("json_array", bad_pages),
         forbid("required_keys", F.col("lacks_key")),
@@ -59,17 +62,21 @@ def _first_cause() -> Column:
 
 
 def check_extracts(planned: DataFrame, pages: DataFrame) -> DataFrame:
-    """One row per planned extract, with its violations of each rule and its ``first_bad_page``."""
+    """One row per planned extract, with its violations of each rule, ``declared_total`` and ``first_bad_page``."""
+    each_record = F.posexplode_outer("content").alias("index", "facts")
     records = (
         needed_pages(planned, pages, F.transform(page_elements(MEMBERS), _record_facts))
         .withColumn("good", F.col("content").isNotNull())
-        .select("extract_id", "declared_total", "page_count", "page", "good", F.posexplode_outer("content"))
-        .select("*", "col.*")
+        .select("extract_id", "declared_total", "page_count", "page", "good", each_record)
+        .select("*", "facts.*")
     )
-    good_pages = F.count_if(F.col("good") & (F.zeroifnull("pos") == 0))
-    first_bad_page = F.min(F.when(~F.col("good"), F.col("page"))).alias("first_bad_page")
+    good_pages = F.count_if(F.col("good") & (F.zeroifnull("index") == 0))
+    details = [
+        F.max("declared_total").alias("declared_total"),
+        F.min(F.when(~F.col("good"), F.col("page"))).alias("first_bad_page"),
+    ]
     rules = _rules(F.max("page_count") - good_pages, every_type_required=True)
-    return count_violations(records, rules, ["extract_id"], [first_bad_page])
+    return count_violations(records, rules, ["extract_id"], details)
 
 
 def check_landed(lake: Lake, run_date: date, every_type_required: bool = True) -> None:
@@ -109,10 +116,9 @@ def failure_notice(spark: SparkSession, data_dir: str, lake_dir: str | None = No
         F.max("extract_id").alias("extract_id"), F.count("*").alias("attempts")
     )
     planned = plan_extracts(extracts.join(last_attempts, "extract_id", "left_semi"))
-    has_no_total = F.col("row_count").isNull()
     notices = (
         last_attempts.join(check_extracts(planned, read_pages(spark, data_dir)), "extract_id")
-        .withColumn("cause", F.when(has_no_total, "no_metadata").otherwise(_first_cause()))
+        .withColumn("cause", F.when(F.col("declared_total").isNull(), "no_metadata").otherwise(_first_cause()))
         .where(F.col("cause").isNotNull())
         .withColumn("stage", F.when(F.col("cause").isin("no_metadata", "bad_page"), "extract").otherwise("validation"))
         .select(

@@ -15,7 +15,7 @@ from taplake.operators.ordering import top_per_group
 from taplake.operators.snapshots import Calendar, on_date
 from taplake.plans.lake import Lake
 from taplake.plans.listings import snapshot
-from taplake.schema import BASELINE_DATE, BREWERY_TYPES
+from taplake.schema import BASELINE_DATE, BREWERY_TYPES, FEED_KEY
 from taplake.sources.storage import replace_table
 from taplake.sources.tables import read_table
 
@@ -39,7 +39,7 @@ def write_gold(
 def publish_gold(lake: Lake, run_date: date, include_deleted: bool = True) -> None:
     """Write a date's gold from the lake's own silver, in which two feeds may list the same id."""
     fact, addresses = (lake[name].read(run_date).fillna({"feed_id": 0}) for name in ("fact", "address_dim"))
-    write_gold(lake, fact if include_deleted else fact.where(is_listed()), addresses, run_date, ["id", "feed_id"])
+    write_gold(lake, fact if include_deleted else fact.where(is_listed()), addresses, run_date, FEED_KEY)
 
 
 def silver_to_gold(

@@ -42,13 +42,15 @@ def land_extracts(lake: Lake, extracts: DataFrame, pages: DataFrame, run_dates:
 
 
 def _landing_lines(landed: DataFrame, pages: DataFrame) -> DataFrame:
-    origin = F.to_json(F.struct("feed_id", "extract_id", "page", (F.col("pos") + 1).alias("ordinal")))
-    line = F.concat(F.lit("{"), F.btrim(origin, F.lit("{}")), F.lit(',"record":'), "col", F.lit("}"))
+    """One line per element of the landed extracts. Its text is spliced in, as parsing would lose absent keys."""
+    each_element = F.posexplode(element_texts("body")).alias("index", "element")
+    origin = F.to_json(F.struct("feed_id", "extract_id", "page", (F.col("index") + 1).alias("ordinal")))
+    line = F.concat(F.lit("{"), F.btrim(origin, F.lit("{}")), F.lit(',"record":'), "element", F.lit("}"))
     return (
         lookup_join(pages.select("extract_id", "page", "body"), landed, ["extract_id"])
         .where(F.col("page").between(1, F.ceil(F.col("declared_total") / PAGE_SIZE)))
         .dropDuplicates(["extract_id", "page"])
-        .select("run_date", "feed_id", "extract_id", "page", F.posexplode(element_texts("body")))
+        .select("run_date", "feed_id", "extract_id", "page", each_element)
         .select("run_date", line.alias("value"))
     )
 

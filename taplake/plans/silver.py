@@ -12,7 +12,7 @@ from taplake.functions.text import empty_to_null
 from taplake.operators import star
 from taplake.plans.lake import Lake
 from taplake.schema import (
-    ADDITIONAL_COLUMNS, ADDRESS_COLUMNS, BASELINE_DATE, BREWERY_TYPES, FACT, FACT_COLUMNS, RECORD_FIELDS,
+    ADDITIONAL_COLUMNS, ADDRESS_COLUMNS, BASELINE_DATE, BREWERY_TYPES, FACT, FACT_COLUMNS, FEED_KEY, RECORD_FIELDS,
 )
 from taplake.session import concurrently
 from taplake.sources.refreshable import RefreshableTable
@@ -51,8 +51,8 @@ def read_silver(lake: Lake, run_date: date) -> DataFrame:
     return (
         fact.withColumnsRenamed({"brewery_type": "type_id", "country": "fact_country"})
         .join(lake["type_dim"].read(run_date), "type_id", "left")
-        .join(addresses, ["id", "feed_id"], "left")
-        .join(additional, ["id", "feed_id"], "left")
+        .join(addresses, list(FEED_KEY), "left")
+        .join(additional, list(FEED_KEY), "left")
         .select(*RECORD_FIELDS, "status", "type_id", "fact_country")
     )
 

@@ -20,6 +20,9 @@ BREWERY_TYPES = (
     "planning", "bar", "contract", "proprietor", "closed",
 )
 
+# The key of a table that keeps the feeds apart. The id leads because it is what tells rows apart in a sort.
+FEED_KEY = ("id", "feed_id")
+
 # The columns of the silver star.
 FACT_COLUMNS = ("id", "name", "country", "brewery_type", "status")
 ADDRESS_COLUMNS = (

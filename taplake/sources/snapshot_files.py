@@ -4,6 +4,9 @@ It is the form in which snapshots are exchanged and edited by hand. An array can
 tasks, so a large snapshot is many files; the lake's own landing layer uses JSON Lines instead.
 """
 
+import fnmatch
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,19 +24,27 @@ _NOT_AN_ARRAY = "%s is not a JSON array of records"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
+def snapshot_dates(spark: SparkSession, folder: str) -> tuple[date, ...]:
+    """The dates that have a file in a folder, in ascending order, from the names alone."""
+    names = fnmatch.filter(FileSystem(spark, folder).names_in(folder), _FILE_PATTERN)
+    return tuple(sorted({date.fromisoformat(name[: len(_DATE_FORMAT)]) for name in names}))
+
+
 def read_snapshot_files(spark: SparkSession, folder: str) -> DataFrame:
     """The records of a folder's dated files, with each file's date as ``snapshot_date``.
 
-    ``row_id``, a file name and a position, orders the records of a date. A filter on the date skips the
-    other files unread. A file that is not one JSON array of records fails the read and is named.
+    ``row_id`` orders the records of a date, by the number in the file's name and then by position. A filter
+    on the date skips the other files unread. A file that is not one JSON array of records fails the read and
+    is named.
     """
     accept_repeated_keys(spark)
     files = _dated_files(spark, folder)
     day = F.to_date(F.substring("_metadata.file_name", 1, len(_DATE_FORMAT)), _DATE_FORMAT)
     refusal = F.raise_error(F.format_string(_NOT_AN_ARRAY, "_metadata.file_path"))
     records = F.posexplode(F.coalesce(_parse_records("value"), refusal)).alias("position", "record")
-    return files.select(day.alias("snapshot_date"), "_metadata.file_name", records).select(
-        "snapshot_date", F.struct("file_name", "position").alias("row_id"), *typed_fields("record")
+    number = F.zeroifnull(F.regexp_extract("_metadata.file_name", "_([0-9]{1,9})_", 1).try_cast("bigint"))
+    return files.select(day.alias("snapshot_date"), number.alias("number"), records).select(
+        "snapshot_date", (F.shiftleft("number", 32) + F.col("position")).alias("row_id"), *typed_fields("record")
     )
 
 

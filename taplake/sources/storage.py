@@ -136,14 +136,17 @@ class VersionedTable:
         _overwrite(rows, self.folder(version), partition_by, self.file_format, rebalance=True, scope="static")
 
     def write_many(self, rows: DataFrame, versions: Iterable[Version]) -> None:
-        """Store several versions in one pass over ``rows``, whose column ``label`` says which is which."""
+        """Store several versions in one pass over ``rows``, whose column ``label`` says which is which.
+
+        Such a write leaves no markers and passes over versions without rows, so both are seen to afterwards.
+        """
+        files_before = {version: self._files.names_in(self.folder(version)) for version in versions}
         replace_partitions(rows, self.path, self.label, self.file_format, rebalance=False)
-        for version in versions:
-            got_rows = self._files.exists(self.folder(version)) and not self._files.exists(self._marker(version))
-            if got_rows:
-                self._files.touch(self._marker(version))
-            else:
+        for version, files in files_before.items():
+            if self._files.names_in(self.folder(version)) == files:
                 self.write(rows.drop(self.label).limit(0), version)
+            else:
+                self._files.touch(self._marker(version))
 
     def _newest_first(self, before: Version | None, after: Version | None) -> Iterator[Version]:
         prefix = f"{self.label}="

@@ -11,7 +11,7 @@ from taplake.operators.snapshots import latest_rows
 from taplake.operators.star import apply_moves, count_moves
 from taplake.plans.gold import COUNT, gold_group
 from taplake.plans.listings import snapshots_by_id
-from taplake.schema import BREWERY_TYPES, GOLD, VALUE_FIELDS, record_ddl
+from taplake.schema import BREWERY_TYPES, FEED_KEY, GOLD, VALUE_FIELDS, record_ddl
 from taplake.sources.storage import VersionedTable
 from taplake.streaming.job import StreamJob, UpsertTable
 
@@ -39,13 +39,13 @@ class BronzeUpsert(StreamJob):
     def _bronze(self) -> UpsertTable:
         sighting = f"struct<snapshot_date date, row_id bigint, record struct<{record_ddl(VALUE_FIELDS)}>>"
         schema = f"feed_id bigint, id string, latest {sighting}, previous {sighting}, status string"
-        return self._upsert_table("bronze", schema, ["id", "feed_id"])
+        return self._upsert_table("bronze", schema, FEED_KEY)
 
     def _upsert(self, batch: DataFrame, batch_id: int) -> None:
         sighting = F.struct("snapshot_date", "row_id", F.struct(*VALUE_FIELDS).alias("record"))
         arrived = (
             snapshots_by_id(batch, ["feed_id", "snapshot_date"], [sighting.alias("sighting")])
-            .groupBy("id", "feed_id")
+            .groupBy(*FEED_KEY)
             .agg(_two_latest("sighting").alias("arrivals"))
         )
         stored = self._bronze.read(before=batch_id, matching=batch.select("feed_id").distinct())
@@ -53,7 +53,7 @@ class BronzeUpsert(StreamJob):
         newest = F.col("sightings")[0]
         on_earlier_dates = F.filter("sightings", lambda other: other["snapshot_date"] < newest["snapshot_date"])
         merged = (
-            arrived.join(stored, ["id", "feed_id"], "full_outer")
+            arrived.join(stored, list(FEED_KEY), "full_outer")
             .withColumn("sightings", F.sort_array(sightings, asc=False))
             .select(
                 "feed_id", "id", newest.alias("latest"), F.get(on_earlier_dates, 0).alias("previous"),

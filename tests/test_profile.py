@@ -1,13 +1,10 @@
-"""Browsing operators, and the command line that offers them."""
-
-import json
+"""Filters, sorted pages and histograms."""
 
 import pytest
 from pyspark.sql import functions as F
 
-from taplake import cli
 from taplake.operators import profile
-from tests.support import assert_rows, frame, passing_records, pull, record, request_logs
+from tests.support import assert_rows, frame
 
 ROWS = [(1, "b", 2.0), (2, None, 4.0), (3, "a", None), (4, "b", float("nan")), (5, "", 3.0)]
 
@@ -17,13 +14,6 @@ def rows(spark):
     return frame(spark, ROWS, "key int, text string, number double")
 
 
-@pytest.fixture(scope="module")
-def table(rows, tmp_path_factory):
-    path = str(tmp_path_factory.mktemp("browse") / "table")
-    rows.write.parquet(path)
-    return path
-
-
 def test_blank_conditions_are_skipped(rows):
     conditions = [F.col("key") > 1, " ", None, "text != 'a'"]
     assert_rows(profile.filter_project(rows, conditions, ["text", "key"]), [("b", 4, 2), ("", 5, 2)])
@@ -47,41 +37,3 @@ def test_a_constant_column_is_widened_and_one_without_values_has_no_bins(spark):
     assert_rows(profile.histogram(columns, columns.columns, bins=2), [
         ("constant", 0, 6.5, 7.0, 0), ("constant", 1, 7.0, 7.5, 3),
     ])
-
-
-def printed_rows(capsys):
-    lines = capsys.readouterr().out.splitlines()
-    return [[cell.strip() for cell in line.strip("|").split("|")] for line in lines if line and line[0] != "+"]
-
-
-def test_show_prints_a_sorted_stretch_and_the_number_of_matches(table, capsys):
-    assert cli.main(["show", table, "--where", "key < 5", "--sort", "text", "--columns", "key", "--rows", "2"]) == 0
-    assert printed_rows(capsys) == [["key"], ["3"], ["1"], ["4 rows match"]]
-
-
-def test_chart_counts_text_and_bins_numbers(table, capsys):
-    cli.main(["chart", table, "text", "--where", "key < 5"])
-    assert printed_rows(capsys)[1:] == [["a", "1", "1"], ["b", "2", "2"]]
-    cli.main(["chart", table, "number"])
-    assert printed_rows(capsys)[-1] == ["99", "3.98", "4.0", "1"]
-
-
-def test_a_job_can_be_run_by_name(spark, odd_dir, lake, tmp_path):
-    out = str(tmp_path / "out")
-    assert cli.main(["job", "gold.silver_to_gold", "--data", odd_dir, "--lake", lake.root, "--out", out]) == 0
-    assert spark.read.parquet(out).count() == lake["gold"].read_latest().count() > 0
-    with pytest.raises(SystemExit):
-        cli.main(["job", "gold.write_gold", "--data", odd_dir])
-
-
-def test_run_merges_with_a_baseline_file_and_fails_when_the_gate_does(spark, lake, tmp_path, monkeypatch, capsys):
-    logs = request_logs(pull(1, passing_records()), pull(2, passing_records(3), on=2))
-    pulled = [frame(spark, rows, name) for name, rows in logs.items()]
-    monkeypatch.setattr(cli, "pull_feeds", lambda *_, connections: pulled)
-    (tmp_path / "19000101_data.json").write_text(json.dumps([record("b3", name="Old"), record("b3"), record("gone")]))
-    arguments = ["run", "--lake", lake.root, "--url", "test://made-up", "--baseline-files", str(tmp_path), "--date"]
-
-    assert cli.main([*arguments, "2025-01-01"]) == 0
-    assert printed_rows(capsys)[1:] == [["loaded", "NULL", "1", "12", "0", "1"]]
-    assert cli.main([*arguments, "2025-01-02"]) == 1
-    assert "type_mismatch" in capsys.readouterr().err

@@ -54,6 +54,7 @@ def test_a_version_that_stopped_halfway_is_not_seen(spark, tmp_path):
 def test_writing_many_versions_empties_those_without_rows(spark, tmp_path):
     table, dated = VersionedTable(spark, str(tmp_path), SCHEMA), f"{SCHEMA}, run_date date"
     table.write_many(frame(spark, [("a", n, day(n)) for n in (1, 2, 3)], dated), [day(1), day(2), day(3)])
+    Path(table.folder(day(2)), "_SUCCESS").unlink()
     table.write_many(frame(spark, [("b", 3, day(3))], dated), [day(2), day(3), day(4)])
     assert table.versions() == [day(1), day(2), day(3), day(4)]
     assert_rows(table.read_all(), [("a", 1, day(1)), ("b", 3, day(3))])
