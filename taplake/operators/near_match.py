@@ -54,7 +54,8 @@ def near_text_pairs(texts: DataFrame, max_edits: int, min_crowd: int = MIN_CROWD
         segments.join(crowded, "signature", "left_anti"), probes.join(crowded, "signature", "left_anti"), max_edits
     )
     in_crowds = probes.join(crowded, "signature", "left_semi").select(*texts.columns).distinct()
-    variants = _deletion_variants(in_crowds, max_edits)
+    # The optimizer sizes the variants by their texts, hundreds of times too small, and must not broadcast them.
+    variants = _deletion_variants(in_crowds, max_edits).hint("merge")
     return sparse_pairs.union(_verified(variants, variants, max_edits)).distinct()
 
 
@@ -109,19 +110,18 @@ def _deletion_variants(texts: DataFrame, max_edits: int) -> DataFrame:
 
 
 def _verified(filed: DataFrame, probing: DataFrame, max_edits: int) -> DataFrame:
+    """The pairs that share a signature and really are near."""
     others = probing.selectExpr("signature", "block as _block", "text as _text", "parities as _parities")
-    may_be_near = F.expr(
-        f"bit_count(parities ^ _parities) <= {2 * max_edits} and (length(text), text) < (length(_text), _text)"
+    may_be_near = (
+        F.expr(f"bit_count(parities ^ _parities) <= {2 * max_edits}")
+        & F.expr("(length(text), text) < (length(_text), _text)")
+        & F.expr("block = _block")
     )
-    # As a condition of its own, the cheap test might be placed after the costly one.
+    # As separate conditions the cheap tests might run last, and the block would become a slow sort key.
     distance = F.when(may_be_near, F.levenshtein("text", "_text", max_edits))
-    return (
-        filed.join(others, "signature")
-        .where((F.col("block") == F.col("_block")) & (distance > 0))
-        .select(
-            "block",
-            F.least("text", "_text").alias("text_a"),
-            F.greatest("text", "_text").alias("text_b"),
-            distance.alias("distance"),
-        )
+    return filed.join(others, "signature").where(distance > 0).select(
+        "block",
+        F.least("text", "_text").alias("text_a"),
+        F.greatest("text", "_text").alias("text_b"),
+        distance.alias("distance"),
     )

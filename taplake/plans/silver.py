@@ -12,7 +12,7 @@ from taplake.functions.text import empty_to_null
 from taplake.operators import star
 from taplake.plans.lake import Lake
 from taplake.schema import (
-    ADDITIONAL_COLUMNS, ADDRESS_COLUMNS, BASELINE_DATE, BREWERY_TYPES, FACT, FACT_COLUMNS, FEED_KEY, RECORD_FIELDS,
+    ADDITIONAL_COLUMNS, ADDRESS_COLUMNS, BREWERY_TYPES, FACT, FACT_COLUMNS, FEED_KEY, RECORD_FIELDS,
 )
 from taplake.session import concurrently
 from taplake.sources.refreshable import RefreshableTable
@@ -58,10 +58,10 @@ def read_silver(lake: Lake, run_date: date) -> DataFrame:
 
 
 def bronze_to_silver(
-    spark: SparkSession, data_dir: str, lake_dir: str | None = None, run_date: date = BASELINE_DATE
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, run_date: date | None = None
 ) -> DataFrame:
-    """Model the standing bronze table as a stored star, and return what the star gives back."""
-    lake = Lake.at(spark, lake_dir)
+    """Model the standing bronze table as a stored star, by default today's, and return what the star gives back."""
+    lake, run_date = Lake.at(spark, lake_dir), run_date or date.today()
     write_silver(lake, read_table(spark, data_dir, "bronze_breweries"), run_date)
     return read_silver(lake, run_date)
 

@@ -4,6 +4,8 @@ import pytest
 
 from taplake.operators import rules
 from taplake.plans.gate import failure_notice, landing_quality_gate
+from taplake.plans.landing import api_to_landing
+from taplake.plans.source_health import schema_drift
 from tests.support import assert_rows, frame, passing_records, pull, request_logs, write_tables
 
 SIZES = ("small", "medium", "large")
@@ -83,3 +85,13 @@ def test_each_fault_trips_its_rule_and_only_sound_extracts_are_released(spark, a
 def test_notices_name_the_first_cause_and_the_lowest_bad_page(spark, attempts_dir):
     expected = [(n, cause, 2 if cause == "bad_page" else None) for n, (_, _, cause) in enumerate(ATTEMPTS) if cause]
     assert_rows(failure_notice(spark, attempts_dir).select("extract_id", "cause", "page"), expected)
+
+
+def test_the_last_value_of_a_repeated_key_counts_everywhere(spark, tmp_path):
+    extract, (page,) = pull(1, [{}])
+    body = '[{"id": 7, "name": "First", "latitude": 1, "id": "a", "name": null, "latitude": "2.5"}]'
+    data_dir = write_tables(tmp_path, api_extracts=[extract], api_pages=[page | {"body": body}])
+    assert_rows(api_to_landing(spark, data_dir).select("id", "name", "latitude"), [("a", None, 2.5)])
+    assert_rows(schema_drift(spark, data_dir).select("json_key", "json_type", "occurrences"), [
+        ("id", "string", 1), ("name", "null", 1), ("latitude", "string", 1),
+    ])
