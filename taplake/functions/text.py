@@ -20,9 +20,9 @@ def strip_leading(column: str) -> Column:
     return F.expr(f"trim(leading '{WHITE_SPACE}' from `{column}`)")
 
 
-def is_blank(text: Column | str) -> Column:
-    """Whether the text is empty or all white space; null for null."""
-    return F.btrim(text, F.lit(WHITE_SPACE)) == ""
+def is_blank(column: str) -> Column:
+    """Whether a column's text is empty or all white space; null for null."""
+    return strip_leading(column) == ""
 
 
 def empty_to_null(text: Column | str) -> Column:

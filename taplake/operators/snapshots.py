@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from taplake.functions.dates import date_literal
@@ -26,14 +26,16 @@ def latest_rows(rows: DataFrame, keys: Sequence[str], order: Column | str = "row
 def latest_series(rows: DataFrame, key: str, per: Sequence[str], order: str, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """``latest_rows`` by a non-null ``key`` and ``per``, but partitioned by ``key`` alone and sorted.
 
-    A window over the key then needs no second shuffle of the rows. Only the rows of hot keys, if there
-    are any, are shuffled twice: they are reduced first, so that no task receives all of them.
+    A later window over the key then needs no second shuffle of the rows. Only the rows of hot keys, if there
+    are any, are shuffled twice: an aggregate reduces them first, so that no window holds more than about
+    ``hot_rows`` rows, or one per value of ``per``.
     """
-    keys = [key, *per]
     if hot := hot_values(rows, key, hot_rows):
         is_hot = F.col(key).isin(hot)
-        rows = rows.where(~is_hot).unionByName(latest_rows(rows.where(is_hot), keys, order))
-    return latest_rows(rows.repartition(key), keys, order)
+        rows = rows.where(~is_hot).unionByName(latest_rows(rows.where(is_hot), [key, *per], order))
+    in_order = Window.partitionBy(key).orderBy(*per, order)
+    is_last = ~F.lead(F.struct(*per)).over(in_order).eqNullSafe(F.struct(*per))
+    return rows.withColumn("_is_last", is_last).where("_is_last").drop("_is_last")
 
 
 def on_date(rows: DataFrame, day: date | None, column: str = "snapshot_date") -> DataFrame:

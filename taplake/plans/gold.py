@@ -45,7 +45,7 @@ def publish_gold(lake: Lake, run_date: date, include_deleted: bool = True) -> No
 def silver_to_gold(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None, run_date: date | None = None
 ) -> DataFrame:
-    """Publish the counts per country and type of the stored silver star, by default as today's gold, and return them."""
+    """Publish the stored silver star's counts per country and type, by default as today's gold, and return them."""
     lake, run_date = Lake.at(spark, lake_dir), run_date or date.today()
     fact, addresses = (read_table(spark, data_dir, name) for name in ("silver_fact", "silver_addresses"))
     write_gold(lake, fact, addresses, run_date)

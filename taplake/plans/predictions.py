@@ -21,8 +21,8 @@ from taplake.sources.tables import read_table
 WORD_BUCKETS = 2**14
 WORD_SMOOTHING = 0.1
 
-# Fields whose absence says something about how well a listing is kept up.
-UPKEEP_FIELDS = ("name", "address_1", "postal_code", "phone", "website_url", "longitude")
+# Text fields whose absence says something about how well a listing is kept up.
+UPKEEP_FIELDS = ("name", "address_1", "postal_code", "phone", "website_url")
 
 
 def _with_word_features(rows: DataFrame, words: Column) -> DataFrame:
@@ -92,7 +92,7 @@ def _delisting_outcomes(landing: DataFrame) -> DataFrame:
     """
     calendar = Calendar.of(landing)
     flags = [F.col("brewery_type").eqNullSafe(label) for label in BREWERY_TYPES]
-    flags += [F.coalesce(is_blank(F.col(field).cast("string")), F.lit(True)) for field in UPKEEP_FIELDS]
+    flags += [F.col(field).isNull() | is_blank(field) for field in UPKEEP_FIELDS] + [F.col("longitude").isNull()]
     first = snapshot(on_date(landing, calendar.earliest), values=["feed_id", F.array(*flags).alias("flags")])
     last = on_date(landing, calendar.latest)
     outcomes = first.join(last.select("id").distinct().withColumn("stayed", F.lit(True)), "id", "left")
