@@ -100,12 +100,18 @@ def _signatures(texts: DataFrame, cuts: list[tuple[int, int, int]], parts: int)
 
 
 def _deletion_variants(texts: DataFrame, max_edits: int) -> DataFrame:
-    """A signature for each way of deleting up to ``max_edits`` characters, from left to right."""
-    variants = spread_before_growth(texts, "block", "text").withColumns({"_rest": F.col("text"), "_at": F.lit(1)})
+    """A signature for each way of deleting up to ``max_edits`` characters, from left to right.
+
+    Deleting at the place after the last character deletes nothing. Of a run of equal characters only the first
+    is deleted, since the others give the same text.
+    """
+    variants = spread_before_growth(texts, "block", "text").withColumns({"_rest": F.col("text"), "_from": F.lit(1)})
     for _ in range(max_edits):
-        # Deleting at the place after the last character deletes nothing.
-        variants = variants.withColumn("_at", F.explode(F.sequence("_at", F.length("_rest") + 1)))
-        variants = variants.withColumn("_rest", F.overlay("_rest", F.lit(""), "_at", 1))
+        variants = (
+            variants.withColumn("_at", F.explode(F.sequence("_from", F.length("_rest") + 1)))
+            .where("_at = _from or substring(_rest, _at, 1) != substring(_rest, _at - 1, 1)")
+            .withColumns({"_rest": F.overlay("_rest", F.lit(""), "_at", 1), "_from": F.col("_at")})
+        )
     return variants.select(*texts.columns, F.xxhash64("block", "_rest").alias("signature"))
 
 

@@ -125,6 +125,7 @@ def test_near_texts_are_all_found_in_sparse_and_crowded_blocks(spark, max_edits,
     blocks = {
         "short": {"".join(dice.choices(letters, k=dice.randrange(6))) for _ in range(150)},
         "chain": {misspelt(f"hop co {n}") for n in range(160)},
+        "runs": {misspelt(f"aaa{n:05}") for n in range(120)},
         "long": {misspelt("the old mill brewing company") for _ in range(30)},
     }
     expected = [
