@@ -5,18 +5,18 @@ tasks, so a large snapshot is many files; the lake's own landing layer uses JSON
 """
 
 import fnmatch
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from taplake.functions.raw_json import accept_repeated_keys, evaluate_once
 from taplake.functions.records import SERVED_RECORD, record_json, typed_fields
-from taplake.schema import RECORD_FIELDS
 from taplake.sources.filesystem import FileSystem
 
 FILE_SUFFIX = "_data.json"
-RECORDS_PER_FILE = 50_000
+RECORDS_PER_FILE = 25_000
 
 _DATE_FORMAT = "yyyyMMdd"
 _FILE_PATTERN = f"{'[0-9]' * len(_DATE_FORMAT)}*{FILE_SUFFIX}"
@@ -54,21 +54,24 @@ def write_snapshot_files(
     """Add the records of ``rows`` to a folder, as files named after their ``snapshot_date``.
 
     A hash of ``key``, which is unique within a date, deals each date's rows into files of about
-    ``records_per_file``. Nothing is overwritten: a date that the folder already holds is an error.
+    ``records_per_file``. They are written a record per line, so no array is ever held in memory. Nothing is
+    overwritten: a date that the folder already holds is an error.
     """
-    dated = rows.withColumn("day", F.date_format("snapshot_date", _DATE_FORMAT))
     one_row_per_date = rows.groupBy("snapshot_date").agg(F.ceil(F.count("*") / records_per_file).alias("_files"))
-    arrays = (
-        dated.join(F.broadcast(one_row_per_date), "snapshot_date")
-        .select("day", F.pmod(F.xxhash64(key), "_files").alias("_file"), *RECORD_FIELDS)
-        .repartition("day", "_file")
-        .groupBy("day", "_file")
-        .agg(F.concat(F.lit("["), F.concat_ws(",\n", F.collect_list(record_json())), F.lit("]")).alias("value"))
+    file = ["snapshot_date", "number"]
+    in_file = Window.partitionBy(*file).orderBy(key)
+    before, after = F.lag(F.lit(""), default="[").over(in_file), F.lead(F.lit(","), default="]").over(in_file)
+    lines = (
+        rows.join(F.broadcast(one_row_per_date), "snapshot_date")
+        .withColumn("number", F.pmod(F.xxhash64(key), "_files"))
+        .select(*file, key, F.concat(before, record_json(), after).alias("value"))
+        .sortWithinPartitions(*file, key)
+        .drop(key)
     )
     files = FileSystem(rows.sparkSession, folder)
     with files.staging_folder(folder) as staging:
-        arrays.drop("_file").write.partitionBy("day").option("maxRecordsPerFile", 1).mode("append").text(staging)
-        _publish(files, staging, folder)
+        lines.write.partitionBy(*file).option("maxRecordsPerFile", 0).mode("append").text(staging)
+        _publish(files, staging, folder, taken=snapshot_dates(rows.sparkSession, folder))
 
 
 def _dated_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,16 +82,17 @@ def _dated_files(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.text(list(sizes) or folder, wholetext=True, pathGlobFilter=_FILE_PATTERN)
 
 
-def _publish(files: FileSystem, staging: str, folder: str) -> None:
-    """Give the files that Spark wrote their dated names."""
-    days = {name.removeprefix("day=") for name in files.names_in(staging) if name.startswith("day=")}
-    taken = days & {name[: len(_DATE_FORMAT)] for name in files.names_in(folder) if name.endswith(FILE_SUFFIX)}
-    if taken:
-        raise FileExistsError(f"{folder} already holds snapshots of {', '.join(sorted(taken))}")
-    for day in days:
-        parts = (name for name in files.names_in(f"{staging}/day={day}") if name.startswith("part-"))
-        for number, part in enumerate(parts):
-            files.rename(f"{staging}/day={day}/{part}", f"{folder}/{day}_{number:05d}{FILE_SUFFIX}")
+def _publish(files: FileSystem, staging: str, folder: str, taken: Sequence[date]) -> None:
+    """Give the files that Spark wrote, one in each folder ``snapshot_date=D/number=N``, their dated names."""
+    days = {
+        date.fromisoformat(name.removeprefix("snapshot_date=")): f"{staging}/{name}"
+        for name in fnmatch.filter(files.names_in(staging), "snapshot_date=*")
+    }
+    if clashes := sorted(days.keys() & set(taken)):
+        raise FileExistsError(f"{folder} already holds snapshots of {', '.join(f'{day:%Y%m%d}' for day in clashes)}")
+    for day, written in days.items():
+        for number, part in enumerate(sorted(files.sizes(f"{written}/number=*/part-*"))):
+            files.rename(part, f"{folder}/{day:%Y%m%d}_{number:05d}{FILE_SUFFIX}")
 
 
 def _parse_records(text: str) -> Column:
