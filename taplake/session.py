@@ -10,21 +10,30 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
-# No result depends on these: every job also runs in a session that was built elsewhere.
-DEFAULT_SETTINGS = {
+# No result depends on the settings below: every job also runs in a session that was built elsewhere.
+START_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Daily runs and micro-batches repeat the same wide plans.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
+    # Split a hot key even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Keep the sketches of all countries and days in memory instead of sorting the rows.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Page bodies are about 20 kB each, so the usual batch of 4,096 takes hundreds of megabytes per task.
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
 }
 
 
 def build_session(app_name: str = "taplake", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with the library's preferred settings; master and memory come from ``spark-submit``."""
-    options = {**DEFAULT_SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName(app_name).config(map=options).getOrCreate()
+    """A session tuned for the lake. ``SQL_DEFAULTS`` give way to ``settings`` and to ``spark-submit``."""
+    spark = SparkSession.builder.appName(app_name).config(map={**START_SETTINGS, **(settings or {})}).getOrCreate()
+    for key, value in _not_chosen(spark, SQL_DEFAULTS).items():
+        spark.conf.set(key, value)
+    return spark
 
 
 @contextmanager
@@ -45,7 +54,11 @@ def session_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator
 
 def session_defaults(spark: SparkSession, values: Mapping[str, str]) -> AbstractContextManager[None]:
     """``session_settings`` for those settings that the session has not chosen a value for itself."""
-    return session_settings(spark, {key: value for key, value in values.items() if spark.conf.get(key, None) is None})
+    return session_settings(spark, _not_chosen(spark, values))
+
+
+def _not_chosen(spark: SparkSession, values: Mapping[str, str]) -> dict[str, str]:
+    return {key: value for key, value in values.items() if spark.conf.get(key, None) is None}
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
