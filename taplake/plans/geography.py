@@ -19,7 +19,6 @@ CENTRES = "region_no int, centre array<double>"
 # Cells of half a degree, at most 721 by 361 of them. They double in size at each level until one covers the map.
 CELLS_PER_DEGREE = 2
 GRID_LEVELS = 11
-MIN_VOTES = 2
 
 
 def learn_regions(positions: DataFrame, path: str, regions: int = 8) -> None:
@@ -55,8 +54,8 @@ def virtual_regions(spark: SparkSession, data_dir: str, lake_dir: str | None = N
 def country_from_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest a country for every mapped bronze row, for use where its own is missing or misspelt.
 
-    The training rows vote in a pyramid of map cells. A position gets the winner of its smallest cell in
-    which two votes agree, so a stray position misleads nobody and thin regions fall back on larger cells.
+    The training rows vote in a pyramid of map cells. A position gets the winner of its smallest cell that
+    has any votes, so stray positions are outvoted where listings are dense and thin regions use larger cells.
     """
     known = read_table(spark, data_dir, "country_regions").select("country", F.lit(True).alias("is_known"))
     cell = F.struct(
@@ -76,16 +75,15 @@ def country_from_position(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("enclosing", "vote")
         .agg(F.sum("count").alias("votes"))
         .groupBy("enclosing")
-        .agg(most_frequent("vote", "votes").alias("winner"), F.max("votes").alias("votes"))
+        .agg(most_frequent("vote", "votes").alias("winner"))
     )
-    agreed_then_smallest = F.struct(F.col("votes") < MIN_VOTES, "enclosing.level")
     one_row_per_cell = (
         votes.select("cell")
         .distinct()
         .select("cell", _enclosing_cells())
         .join(winners, "enclosing")
         .groupBy("cell")
-        .agg(F.min_by("winner", agreed_then_smallest).alias("suggested_country"))
+        .agg(F.min_by("winner", "enclosing.level").alias("suggested_country"))
     )
     return rows.join(F.broadcast(one_row_per_cell), "cell", "left").drop("cell")
 

@@ -3,7 +3,7 @@
 from pyspark.ml.classification import LogisticRegression, NaiveBayes, NaiveBayesModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taplake.functions.codes import code_of, label_of
@@ -25,30 +25,27 @@ WORD_SMOOTHING = 0.1
 UPKEEP_FIELDS = ("name", "address_1", "postal_code", "phone", "website_url")
 
 
-def _with_word_features(rows: DataFrame, words: Column) -> DataFrame:
+def _with_name_features(rows: DataFrame) -> DataFrame:
+    words = F.regexp_extract_all(F.lower(F.coalesce("name", F.lit(""))), F.lit(r"\p{L}+"), 0)
     hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_BUCKETS, binary=True)
     return hashing.transform(rows.withColumn("words", words))
 
 
-def _name_words() -> Column:
-    return F.regexp_extract_all(F.lower(F.coalesce("name", F.lit(""))), F.lit(r"\p{L}+"), 0)
-
-
 def learn_types(training: DataFrame, path: str) -> None:
     """Fit a naive Bayes model of the type from the words of the name, in one pass, and store it.
 
     One wordless example of each type is added, so that the model's classes are the type codes even when
     some types, or all, do not occur.
     """
-    examples = training.select(code_of("brewery_type", BREWERY_TYPES).alias("label"), _name_words().alias("words"))
-    every_type = training.sparkSession.range(len(BREWERY_TYPES), numPartitions=1).select("id", F.array())
-    features = _with_word_features(examples.union(every_type), F.col("words"))
+    examples = training.select(code_of("brewery_type", BREWERY_TYPES).alias("label"), "name")
+    every_type = training.sparkSession.range(len(BREWERY_TYPES), numPartitions=1).toDF("label")
+    features = _with_name_features(examples.unionByName(every_type, allowMissingColumns=True))
     NaiveBayes(smoothing=WORD_SMOOTHING).fit(features).write().overwrite().save(path)
 
 
 def suggest_types(rows: DataFrame, path: str) -> DataFrame:
     """Add the stored model's ``suggested_type`` and its ``confidence``."""
-    scored = NaiveBayesModel.load(path).transform(_with_word_features(rows, _name_words()))
+    scored = NaiveBayesModel.load(path).transform(_with_name_features(rows))
     return scored.withColumn("code", F.col("prediction").cast("int")).select(
         *rows.columns,
         label_of("code", BREWERY_TYPES).alias("suggested_type"),

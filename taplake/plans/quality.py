@@ -26,7 +26,7 @@ MAX_DEGREES_FROM_CITY = 1
 def snapshot_rule_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gate's rules on each day's typed rows, over all feeds: a unique id, mandatory fields and known types.
 
-    The gate sees one feed at a time, so only this report notices an id that two feeds claim.
+    The gate sees one feed at a time, so it cannot notice an id that two feeds claim; this report does.
     """
     checks = [
         rules.unique("id"),

@@ -136,3 +136,13 @@ def test_the_fate_of_held_out_breweries_changes_no_risk(spark, tmp_path):
         data_dir = write_tables(tmp_path / str(number), landing_records=landed(first_day, last_day))
         risks.append(dict(predictions.delisting_risk(spark, data_dir).select("id", "risk").collect()))
     assert risks[0] == pytest.approx(risks[1]) and risks[0]["0-0"] > 0.5 > risks[0]["1-1"]
+
+
+def test_five_hundred_positions_are_enough_to_learn_the_map(spark, large_sample_dir, tmp_path):
+    regions = rows_of(large_sample_dir, "country_regions")
+    sql = f"from bronze_breweries semi join country_regions using (country) where {ON_THE_MAP} order by md5(id)"
+    rows = run_sql(sql, large_sample_dir).to_pylist()
+    few = [row for row in rows if not is_held_out(row)][:500] + list(filter(is_held_out, rows))
+    data_dir = write_tables(tmp_path, bronze_breweries=few, country_regions=regions)
+    test = geography.country_from_position(spark, data_dir).where("split = 'test'").toPandas()
+    assert (test.country == test.suggested_country).mean() >= 0.9
