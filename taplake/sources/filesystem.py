@@ -36,6 +36,14 @@ class FileSystem:
         """Create an empty file, and its folders, unless it exists."""
         self._hadoop.createNewFile(self._path(path))
 
+    def write_bytes(self, path: str, content: bytes) -> None:
+        """Write a small file, and its folders."""
+        stream = self._hadoop.create(self._path(path))
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     def rename(self, source: str, target: str) -> None:
         """Give a file or folder a name that is not taken."""
         if self.exists(target):
