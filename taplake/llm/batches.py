@@ -1,10 +1,12 @@
 """Working on Arrow batches inside tasks, a bounded amount at a time."""
 
 from collections.abc import Callable, Iterable, Iterator
+from sys import getsizeof
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from taplake.operators.skew import spread_before_growth
@@ -16,16 +18,37 @@ SLICE_BYTES = 1 << 17
 Batches = Iterator[pa.RecordBatch]
 
 
-def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
+def map_batches(
+    rows: DataFrame, function: Callable[[Batches], Batches], schema: pa.Schema | StructType | str
+) -> DataFrame:
     """``mapInArrow`` for a function that needs this package on the executors."""
     ship_package(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+    return rows.mapInArrow(function, from_arrow_schema(schema) if isinstance(schema, pa.Schema) else schema)
 
 
 def map_tiles(rows: DataFrame, keys: list[str], function: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
     """``applyInArrow`` for groups of bounded size that are much more work than their bytes suggest."""
     ship_package(rows.sparkSession)
-    return spread_before_growth(rows, *keys).groupBy(*keys).applyInArrow(function, schema)
+    return spread_before_growth(rows, *keys).groupBy(*keys).applyInArrow(lambda tile: function(tile), schema)
+
+
+def tuples(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    """The rows of some batches, for work that is done record by record, such as reading and writing files."""
+    for batch in batches:
+        yield from zip(*(column.to_pylist() for column in batch.columns))
+
+
+def to_batches(rows: Iterable[tuple], schema: pa.Schema, limit: int = 16 * SLICE_BYTES) -> Batches:
+    """Rows as batches of about ``limit`` bytes."""
+    pending, size = [], 0
+    for row in rows:
+        pending.append(row)
+        size += sum(map(getsizeof, row))
+        if size >= limit:
+            yield pa.record_batch(list(zip(*pending)), schema)
+            pending, size = [], 0
+    if pending:
+        yield pa.record_batch(list(zip(*pending)), schema)
 
 
 def byte_view(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:

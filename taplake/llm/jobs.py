@@ -1,12 +1,67 @@
 """The operators with their production settings, each applied to the whole tables of a data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taplake.llm.boilerplate import remove_boilerplate
 from taplake.llm.corpus import read_corpus_table
+from taplake.llm.decontamination import find_contamination
+from taplake.llm.language import fit_dictionaries, identify_languages
+from taplake.llm.packing import pack_documents
 from taplake.llm.repeats import remove_repeats
+from taplake.llm.search import quantize, top_inner_products
+from taplake.llm.secret_scan import FORMS, RANDOM, find_secrets
 from taplake.llm.simhash import near_duplicate_groups
+from taplake.llm.tokens import tokenizer_definition
+from taplake.llm.toxicity import fit_toxicity, score_toxicity
+from taplake.llm.web_archive import WebArchive
+from taplake.sources.scratch import scratch_dir
+
+TOKENIZER_FILE = "word_bpe_49k.json"
+END_OF_DOCUMENT = 2
+
+
+def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the secrets of each known form, a digest of their places, and all places as kind:start:end."""
+
+    def listed(spans: Column) -> Column:
+        parts = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(parts, ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda span: span["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
+    return find_secrets(read_corpus_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *map(count, FORMS),
+        F.sha2(listed(F.filter("spans", lambda span: span["kind"] != RANDOM)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+        "n_tested",
+        "n_random",
+    )
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document that quotes a benchmark item, with the item, the place and the edits. Clean ones have no row."""
+    docs, benchmark = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return find_contamination(docs, benchmark)
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The likeliest language of each document, learnt without a quarter of them, which are marked ``held_out``.
+
+    ``lang_accepted`` is the same, except that it is ``und`` where the margin is too narrow.
+    """
+    docs, held_out = read_corpus_table(spark, data_dir, "documents"), _fold(4) == 2
+    return identify_languages(docs, fit_dictionaries(docs.where(~held_out))).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col("best_language").alias("lang_pred"),
+        "score",
+        "margin",
+        "rejected",
+        F.col("language").alias("lang_accepted"),
+    )
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,6 +76,34 @@ def boilerplate_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     return remove_boilerplate(docs, min_sites=10).drop("source")
 
 
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth embedding, the 20 others with the greatest inner product in steps of 1/64."""
+    vectors = quantize(read_corpus_table(spark, data_dir, "embeddings"), scale=64)
+    return top_inner_products(vectors.where("vec_id % 20 = 0"), vectors, k=20)
+
+
+def archive_round_trip(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Archive all pages, look each up in the index, and describe the record and payload that come back."""
+    pages, archive = read_corpus_table(spark, data_dir, "pages"), WebArchive(folder or scratch_dir(spark, "archive"))
+    archive.write(pages, min_revisit_bytes=1_000)
+    return archive.read(archive.find_pages(pages)).select(
+        "page_id",
+        F.length("payload").cast("bigint").alias("payload_bytes"),
+        F.sha1("payload").alias("payload_digest"),
+        "record_type",
+        "refers_to",
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, learnt without a fifth of the labels, whose documents are ``held_out``."""
+    docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    held_out = _fold(5) == 0
+    return score_toxicity(docs, fit_toxicity(docs, labels.where(~held_out))).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document lies in repeated strings of 400 bytes, and a digest of the rest."""
     return remove_repeats(read_corpus_table(spark, data_dir, "documents"), min_bytes=400).select(
@@ -30,3 +113,16 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("removed").cast("bigint").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 4,096 tokens, with a checksum of its ids."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return pack_documents(docs, tokenizer_definition(TOKENIZER_FILE), END_OF_DOCUMENT, window=4_096).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
+
+
+def _fold(count: int) -> Column:
+    """Which of ``count`` folds a document is in, by a rule that any other tool can repeat."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % count
