@@ -16,7 +16,7 @@ from pyspark.sql.types import NumericType
 
 from taplake.operators import profile
 from taplake.operators.diff import CHANGE_TYPES
-from taplake.operators.snapshots import Calendar, on_date
+from taplake.operators.snapshots import on_date
 from taplake.plans.daily import RunOptions, run_day, run_landed_day
 from taplake.plans.lake import Lake
 from taplake.plans.stages import StageFailed
@@ -65,8 +65,8 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _rebuild(spark: SparkSession, options: argparse.Namespace) -> None:
-    dates = snapshot_dates(spark, options.files)
-    compared_with = Calendar(dates).before(options.date) if options.previous else BASELINE_DATE
+    earlier = [day for day in snapshot_dates(spark, options.files) if day < options.date]
+    compared_with = max(earlier, default=None) if options.previous else BASELINE_DATE
     lake = Lake(spark, options.lake)
     new, old = (_snapshot_files(spark, options.files, day) for day in (options.date, compared_with))
     run_landed_day(lake, options.date, new, old, redo=True)

@@ -46,7 +46,7 @@ def in_domain(name: str, column: str, allowed: Sequence[str], exact: bool = True
     value = F.col(column)
     is_allowed = value.isin(*allowed)
     unexpected = F.count_distinct(F.when(~is_allowed, value))
-    unused = len(set(allowed)) - F.count_distinct(F.when(is_allowed, value))
+    unused = sum((F.count_if(value == label) == 0).cast("bigint") for label in dict.fromkeys(allowed))
     return Rule(name, unexpected + unused if exact else unexpected)
 
 

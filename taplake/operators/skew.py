@@ -10,30 +10,19 @@ from pyspark.sql import functions as F
 from taplake.sources.scratch import materialize
 
 HOT_KEY_ROWS = 20_000
-MAX_HOT_KEYS = 5_000
 TILE_ROWS = 2_000
 MAX_TILES_PER_SIDE = 1_024
 NUMBERS_PER_BLOCK = 10_000
 
 
-def hot_values(rows: DataFrame, column: str, min_rows: int = HOT_KEY_ROWS) -> list:
-    """The commonest non-null values that are on about ``min_rows`` rows or more, judged from a sample.
+def hot_values(rows: DataFrame, column: str, min_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """The non-null values that are on about ``min_rows`` rows or more, judged from a sample.
 
     The answer is for choosing a plan; no result may depend on it.
     """
     fraction = min(1.0, 20 / min_rows)
     counts = rows.select(column).sample(fraction, seed=0).where(F.col(column).isNotNull()).groupBy(column).count()
-    hottest = counts.where(F.col("count") >= fraction * min_rows).orderBy(F.desc("count")).take(MAX_HOT_KEYS)
-    return [value for value, _ in hottest]
-
-
-def use_all_cores(scan: DataFrame, *keys: str) -> DataFrame:
-    """Spread a scan that has fewer splits than there are cores, ahead of costly work on each row.
-
-    A large table has splits enough and is not shuffled.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, *keys) if scan.rdd.getNumPartitions() < cores else scan
+    return counts.where(F.col("count") >= fraction * min_rows).select(column)
 
 
 def spread_before_growth(rows: DataFrame, *keys: str) -> DataFrame:

@@ -3,14 +3,14 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from taplake.functions.dates import date_literal
-from taplake.operators.skew import HOT_KEY_ROWS, hot_values
-
-MAX_CALENDAR_DAYS = 50_000
+from taplake.operators.skew import HOT_KEY_ROWS, hot_values, lookup_join
+from taplake.sources.scratch import materialize
 
 
 def latest_rows(rows: DataFrame, keys: Sequence[str], order: Column | str = "row_id") -> DataFrame:
@@ -30,9 +30,10 @@ def latest_series(rows: DataFrame, key: str, per: Sequence[str], order: str, hot
     are any, are shuffled twice: an aggregate reduces them first, so that no window holds more than about
     ``hot_rows`` rows, or one per value of ``per``.
     """
-    if hot := hot_values(rows, key, hot_rows):
-        is_hot = F.col(key).isin(hot)
-        rows = rows.where(~is_hot).unionByName(latest_rows(rows.where(is_hot), [key, *per], order))
+    if not (hot := hot_values(rows, key, hot_rows)).isEmpty():
+        hot = materialize(hot, "hot-keys")
+        reduced = latest_rows(lookup_join(rows, hot, [key], "left_semi"), [key, *per], order)
+        rows = lookup_join(rows, hot, [key], "left_anti").unionByName(reduced)
     in_order = Window.partitionBy(key).orderBy(*per, order)
     is_last = ~F.lead(F.struct(*per)).over(in_order).eqNullSafe(F.struct(*per))
     return rows.withColumn("_is_last", is_last).where("_is_last").drop("_is_last")
@@ -43,57 +44,67 @@ def on_date(rows: DataFrame, day: date | None, column: str = "snapshot_date") ->
     return rows.where(F.col(column) == date_literal(day))
 
 
+def first_date(rows: DataFrame, column: str = "snapshot_date") -> date | None:
+    """The earliest date of a column; None for an empty table."""
+    return rows.agg(F.min(column)).first()[0]
+
+
+def last_date(rows: DataFrame, column: str = "snapshot_date") -> date | None:
+    """The latest date of a column; None for an empty table."""
+    return rows.agg(F.max(column)).first()[0]
+
+
+def date_before(rows: DataFrame, day: date | None, column: str = "snapshot_date") -> date | None:
+    """The latest date of a column strictly before ``day``; None on a first run."""
+    return last_date(rows.where(F.col(column) < date_literal(day)), column)
+
+
+def all_dates(rows: DataFrame, column: str = "snapshot_date") -> list[date]:
+    """The dates of a column in ascending order, for jobs that do one run or write one folder for each."""
+    return sorted(day for (day,) in rows.select(column).dropna().distinct().collect())
+
+
 @dataclass(frozen=True)
 class Calendar:
-    """The dates that occur in a table, in ascending order. Days without a run are not among them.
+    """A stored table of each ``_date`` that occurs in a column, with its ``_step``, counted from 1.
 
-    It grows by at most one entry a day whatever the size of the data, so plans hold it as a constant.
+    Days without a run are not in it. It has one row a day at most whatever the size of the data, so it is broadcast.
     """
 
-    dates: tuple[date, ...]
+    days: DataFrame
 
     @classmethod
     def of(cls, rows: DataFrame, column: str = "snapshot_date") -> "Calendar":
         """The calendar of a date column."""
-        days = rows.select(column).distinct().take(MAX_CALENDAR_DAYS + 1)
-        if len(days) > MAX_CALENDAR_DAYS:
-            raise ValueError(f"{column} holds more than {MAX_CALENDAR_DAYS} different dates")
-        return cls(tuple(sorted(day for (day,) in days if day)))
-
-    @property
-    def earliest(self) -> date | None:
-        """The first date, or None for an empty table."""
-        return min(self.dates, default=None)
-
-    @property
-    def latest(self) -> date | None:
-        """The last date, or None for an empty table."""
-        return max(self.dates, default=None)
-
-    def before(self, day: date | None) -> date | None:
-        """The last date strictly before ``day``, or None on a first run."""
-        return max((other for other in self.dates if day and other < day), default=None)
-
-    def as_array(self) -> Column:
-        """All dates as one constant array."""
-        listed = ", ".join(f"date'{day}'" for day in self.dates)
-        return F.expr(f"cast(array({listed}) as array<date>)")
-
-    def step_of(self, day: Column) -> Column:
-        """A date's place in the calendar, from 1; 0 for a date that is not in it."""
-        return F.array_position(self.as_array(), day).cast("int")
-
-    def date_at(self, step: Column) -> Column:
-        """The date at a place in the calendar; null beyond either end."""
-        return F.get(self.as_array(), step - 1)
+        dates = rows.select(F.col(column).alias("_date")).dropna().distinct()
+        return cls(materialize(dates.withColumn("_step", F.row_number().over(Window.orderBy("_date"))), "calendar"))
+
+    @cached_property
+    def last_step(self) -> int:
+        """The number of dates."""
+        return self.days.count()
+
+    def with_step(self, rows: DataFrame, column: str = "snapshot_date") -> DataFrame:
+        """Add the ``step`` of a date column, dropping rows whose date is not in the calendar."""
+        return rows.join(F.broadcast(self.days.toDF(column, "step")), column)
+
+    def with_dates(self, rows: DataFrame, **steps: str) -> DataFrame:
+        """For each name, add the date of the step in the given column; null beyond either end."""
+        for name, step in steps.items():
+            days = F.broadcast(self.days.toDF(name, "_step"))
+            rows = rows.join(days, F.col(step) == F.col("_step"), "left").drop("_step")
+        return rows
 
     def fill(self, rows: DataFrame, keys: Sequence[str], column: str = "snapshot_date") -> DataFrame:
         """Give every key a row on every date. ``rows`` has one at most; added rows are null elsewhere."""
         values = F.struct(*(name for name in rows.columns if name not in (*keys, column)))
-        return (
-            rows.groupBy(*keys)
-            .agg(F.map_from_entries(F.collect_list(F.struct(column, values))).alias("_by_date"))
-            .select(*keys, F.inline(F.transform(self.as_array(), lambda day: F.struct(day, F.col("_by_date")[day]))))
-            .toDF(*keys, column, "_values")
-            .select(*keys, column, "_values.*")
+        step, in_order = F.col("step"), Window.partitionBy(*keys).orderBy("step")
+        is_last = F.lead(step).over(in_order).isNull()
+        covered = F.sequence(F.lag(step, default=0).over(in_order) + 1, F.when(is_last, self.last_step).otherwise(step))
+        filled = (
+            self.with_step(rows, column)
+            .withColumn("_covered", covered)
+            .withColumn("_at", F.explode("_covered"))
+            .select(*keys, "_at", F.when(F.col("_at") == step, values).alias("_values"))
         )
+        return self.with_dates(filled, **{column: "_at"}).select(*keys, column, "_values.*")

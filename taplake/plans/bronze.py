@@ -13,10 +13,9 @@ from taplake.functions.dates import date_literal
 from taplake.functions.records import clean_country, is_listed
 from taplake.operators.diff import change_counts, change_summary, merge_snapshot
 from taplake.operators.history import track
-from taplake.operators.skew import lookup_join
-from taplake.operators.snapshots import Calendar, on_date
+from taplake.operators.snapshots import Calendar, all_dates, last_date, on_date
 from taplake.plans.lake import Lake
-from taplake.plans.listings import mark_superseded, snapshot, snapshots_by_id
+from taplake.plans.listings import mark_superseded, on_feed_dates, snapshot, snapshots_by_id
 from taplake.schema import BASELINE_DATE, FEED_KEY, RECORD_FIELDS, VALUE_FIELDS
 from taplake.session import concurrently
 from taplake.sources.scratch import materialize
@@ -54,7 +53,7 @@ def landing_to_bronze(spark: SparkSession, data_dir: str, lake_dir: str | None =
     """Merge the newest landed snapshot with the baseline, and return bronze as stored."""
     lake = Lake.at(spark, lake_dir)
     landing = read_table(spark, data_dir, "landing_records")
-    run_date = Calendar.of(landing).latest or BASELINE_DATE
+    run_date = last_date(landing) or BASELINE_DATE
     merge_with_baseline(lake, read_table(spark, data_dir, "baseline_records"), landing, run_date)
     return lake["bronze"].read(run_date).select(*BRONZE_COLUMNS)
 
@@ -67,9 +66,8 @@ def landing_to_bronze_previous_day(spark: SparkSession, data_dir: str, lake_dir:
     feeds = landing.groupBy("feed_id").agg(
         F.get(newest_first, 0).alias("run_date"), F.get(newest_first, 1).alias("previous_date")
     )
-    dated = lookup_join(landing, materialize(feeds, "feed-dates"), ["feed_id"])
-    days = ("previous_date", "run_date")
-    old, new = (snapshot(dated.where(f"snapshot_date = {day}"), ["feed_id"], [*VALUE_FIELDS, *days]) for day in days)
+    feeds, days = materialize(feeds, "feed-dates"), ("previous_date", "run_date")
+    old, new = (snapshot(on_feed_dates(landing, feeds, day), ["feed_id"], [*VALUE_FIELDS, *days]) for day in days)
     merged = merge_snapshot(old, new, FEED_KEY)
     bronze = replace_table(merged.withColumn("country", clean_country()), lake.path("bronze/by_feed"))
     replace_table(bronze.groupBy(*feeds.columns).agg(*change_counts()), lake.path("reports/changes_by_feed"))
@@ -95,7 +93,7 @@ def bronze_upsert(spark: SparkSession, data_dir: str, lake_dir: str | None = Non
     if not lake["bronze"].versions():
         lake["bronze"].write(read_table(spark, data_dir, "bronze_breweries"), date.min)
     landing = read_table(spark, data_dir, "landing_records")
-    upsert_snapshot(lake, landing, Calendar.of(landing).latest or BASELINE_DATE)
+    upsert_snapshot(lake, landing, last_date(landing) or BASELINE_DATE)
     return lake["bronze"].read_latest().select(*BRONZE_COLUMNS)
 
 
@@ -114,12 +112,12 @@ def backfill(lake: Lake, baseline: DataFrame, landing: DataFrame, first: date, l
         table.write(_with_clean_country(start), date.min)
     day = F.col("snapshot_date")
     due = landing.where((day > date_literal(table.latest())) & (day <= date_literal(last)))
-    calendar = Calendar.of(due)
-    if not calendar.dates:
+    earliest, latest = due.agg(F.min(day), F.max(day)).first()
+    if earliest is None:
         return
-    if calendar.earliest < first:
-        raise ValueError(f"{calendar.earliest} has landed and must be applied before {first}")
-    table.write(_with_clean_country(_apply_days(table.read_latest(), due, calendar)), calendar.latest)
+    if earliest < first:
+        raise ValueError(f"{earliest} has landed and must be applied before {first}")
+    table.write(_with_clean_country(_apply_days(table.read_latest(), due, Calendar.of(due))), latest)
 
 
 def _with_clean_country(rows: DataFrame) -> DataFrame:
@@ -129,11 +127,11 @@ def _with_clean_country(rows: DataFrame) -> DataFrame:
 
 def _apply_days(stored: DataFrame, landing: DataFrame, calendar: Calendar) -> DataFrame:
     """Fold snapshots into stored rows, which enter as step 0 if they are live and as step -1 if not."""
-    step, last_step = F.col("step"), len(calendar.dates)
+    step, last_step = F.col("step"), calendar.last_step
     earlier = stored.withColumns(
         {"country": F.col("served_country"), "step": F.when(is_listed(), 0).otherwise(-1), "row_id": F.lit(0)}
     )
-    later = landing.withColumn("step", calendar.step_of(F.col("snapshot_date")))
+    later = calendar.with_step(landing)
     values = [*VALUE_FIELDS, "last_change_date", "change_count"]
     appearances = snapshots_by_id(later.unionByName(earlier, allowMissingColumns=True), ["step"], values)
     arrives_changed = (step > 0) & (F.col("change_type") != "unchanged")
@@ -150,10 +148,13 @@ def _apply_days(stored: DataFrame, landing: DataFrame, calendar: Calendar) -> Da
         .agg(
             F.max_by("current", step).alias("record"),
             status.alias("status"),
-            F.coalesce(calendar.date_at(last_change), F.max("last_change_date")).alias("last_change_date"),
+            last_change.alias("last_change"),
+            F.max("last_change_date").alias("last_change_date"),
             (F.zeroifnull(F.max("change_count")) + F.count_if(arrives_changed) + F.count_if(vanishes_next))
             .alias("change_count"),
         )
+        .transform(calendar.with_dates, changed_on="last_change")
+        .withColumn("last_change_date", F.coalesce("changed_on", "last_change_date"))
         .select("id", "record.*", "status", "last_change_date", "change_count")
     )
 
@@ -164,7 +165,7 @@ def bronze_backfill(
     """Rebuild bronze from the baseline and every landed day, saving progress every ``days_per_run`` days."""
     lake = Lake.at(spark, lake_dir)
     baseline, landing = (read_table(spark, data_dir, name) for name in ("baseline_records", "landing_records"))
-    dates = Calendar.of(landing).dates or (BASELINE_DATE,)
+    dates = all_dates(landing) or [BASELINE_DATE]
     for start in range(0, len(dates), days_per_run):
         days = dates[start : start + days_per_run]
         backfill(lake, baseline, landing, days[0], days[-1])

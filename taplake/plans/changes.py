@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from taplake.functions.dates import date_literal
 from taplake.functions.records import record_digest
 from taplake.operators import diff
-from taplake.operators.snapshots import Calendar, on_date
+from taplake.operators.snapshots import date_before, last_date, on_date
 from taplake.plans.lake import Lake
 from taplake.plans.listings import snapshot
 from taplake.schema import BASELINE_DATE
@@ -18,15 +18,15 @@ from taplake.sources.tables import read_table
 def _baseline_and_latest(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, date | None]:
     """The baseline's rows, the rows that landed on the latest date, and that date."""
     landing = read_table(spark, data_dir, "landing_records")
-    latest = Calendar.of(landing).latest
+    latest = last_date(landing)
     return read_table(spark, data_dir, "baseline_records"), on_date(landing, latest), latest
 
 
 def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The breweries inserted, updated and deleted between the two newest snapshots, with their records."""
     landing = read_table(spark, data_dir, "landing_records")
-    calendar = Calendar.of(landing)
-    old, new = (snapshot(on_date(landing, day)) for day in (calendar.before(calendar.latest), calendar.latest))
+    latest = last_date(landing)
+    old, new = (snapshot(on_date(landing, day)) for day in (date_before(landing, latest), latest))
     return diff.snapshot_diff(old, new, ["id"])
 
 

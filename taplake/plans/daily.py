@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from taplake.functions.records import clean_country, is_listed, typed_fields
 from taplake.operators.diff import change_counts, merge_snapshot
 from taplake.operators.skew import lookup_join
-from taplake.operators.snapshots import Calendar
+from taplake.operators.snapshots import all_dates, date_before, last_date
 from taplake.plans.bronze import merge_with_baseline
 from taplake.plans.gate import check_landed
 from taplake.plans.gold import publish_gold
@@ -24,7 +24,7 @@ from taplake.plans.listings import snapshot
 from taplake.plans.silver import SILVER_TABLES, write_silver
 from taplake.plans.stages import Stage, StageFailed, run_stages
 from taplake.schema import BASELINE_DATE, FEED_KEY
-from taplake.sources.tables import read_pages, read_table
+from taplake.sources.tables import read_table
 
 
 class NothingToLoad(RuntimeError):
@@ -160,7 +160,7 @@ def _publishing_stages(
 
 def _request_logs_and_baseline(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     extracts, baseline = (read_table(spark, data_dir, name) for name in ("api_extracts", "baseline_records"))
-    return extracts, read_pages(spark, data_dir), baseline
+    return extracts, read_table(spark, data_dir, "api_pages"), baseline
 
 
 def daily_run(
@@ -169,7 +169,7 @@ def daily_run(
     """Run one logged day, by default the latest, against the baseline, and return its gold as stored."""
     lake = Lake.at(spark, lake_dir)
     extracts, pages, baseline = _request_logs_and_baseline(spark, data_dir)
-    run_date = run_date or Calendar.of(extracts, "run_date").latest or BASELINE_DATE
+    run_date = run_date or last_date(extracts, "run_date") or BASELINE_DATE
     run_day(lake, run_date, lambda: (extracts, pages), baseline)
     return lake["gold"].read(run_date)
 
@@ -181,7 +181,7 @@ def daily_run_series(spark: SparkSession, data_dir: str, lake_dir: str | None =
     """
     lake = Lake.at(spark, lake_dir)
     extracts, pages, baseline = _request_logs_and_baseline(spark, data_dir)
-    run_dates = Calendar.of(extracts, "run_date").dates
+    run_dates = all_dates(extracts, "run_date")
     if not_landed := sorted(set(run_dates) - set(lake["landing"].versions())):
         land_extracts(lake, extracts, pages, not_landed)
     for run_date in run_dates:
@@ -197,9 +197,8 @@ def resume_stopped_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     lake = Lake.at(spark, None)
     landing, baseline = (read_table(spark, data_dir, name) for name in ("landing_records", "baseline_records"))
-    calendar = Calendar.of(landing)
-    run_date = calendar.latest or BASELINE_DATE
-    if day_before := calendar.before(run_date):
+    run_date = last_date(landing) or BASELINE_DATE
+    if day_before := date_before(landing, run_date):
         run_landed_day(lake, day_before, landing, baseline)
     try:
         run_landed_day(lake, run_date, landing, baseline, before_write=stop_at_dimensions)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from taplake.functions.records import clean_country
 from taplake.operators import sketches
-from taplake.operators.snapshots import Calendar
+from taplake.operators.snapshots import all_dates
 from taplake.plans.lake import Lake
 from taplake.schema import COORDINATES, TEXT_FIELDS
 from taplake.sources.tables import read_table
@@ -41,7 +41,7 @@ def store_id_sketches(lake: Lake, landing: DataFrame) -> None:
         .groupBy(clean_country(), F.col("snapshot_date").alias("run_date"))
         .agg(F.count("*").alias("records"), sketches.distinct_sketch("id").alias("ids"))
     )
-    lake["id_sketches"].write_many(summaries, Calendar.of(landing).dates)
+    lake["id_sketches"].write_many(summaries, all_dates(landing))
 
 
 def ids_to_date(lake: Lake) -> DataFrame:

@@ -14,7 +14,7 @@ from taplake.plans.lake import Lake
 from taplake.schema import BREWERY_TYPES, MANDATORY_FIELDS, RECORD_FIELDS
 from taplake.sources.api_logs import needed_pages, page_elements, plan_extracts
 from taplake.sources.storage import replace_table
-from taplake.sources.tables import read_pages, read_table
+from taplake.sources.tables import read_table
 
 # The rules in the order in which they are reported, each with the cause that a notice gives for it.
 RULE_CAUSES = {
@@ -102,7 +102,7 @@ def landing_quality_gate(spark: SparkSession, data_dir: str, lake_dir: str | Non
     """
     lake = Lake.at(spark, lake_dir)
     planned = plan_extracts(read_table(spark, data_dir, "api_extracts")).where(F.col("declared_total").isNotNull())
-    violations = check_extracts(planned, read_pages(spark, data_dir))
+    violations = check_extracts(planned, read_table(spark, data_dir, "api_pages"))
     report = replace_table(as_report(violations, list(RULE_CAUSES), ["extract_id"]), lake.path("reports/quality_gate"))
     released = report.groupBy("extract_id").agg(F.every("passed").alias("passed")).where("passed")
     replace_table(released.select("extract_id"), lake.path("reports/released_extracts"))
@@ -117,7 +117,7 @@ def failure_notice(spark: SparkSession, data_dir: str, lake_dir: str | None = No
     )
     planned = plan_extracts(extracts.join(last_attempts, "extract_id", "left_semi"))
     notices = (
-        last_attempts.join(check_extracts(planned, read_pages(spark, data_dir)), "extract_id")
+        last_attempts.join(check_extracts(planned, read_table(spark, data_dir, "api_pages")), "extract_id")
         .withColumn("cause", F.when(F.col("declared_total").isNull(), "no_metadata").otherwise(_first_cause()))
         .where(F.col("cause").isNotNull())
         .withColumn("stage", F.when(F.col("cause").isin("no_metadata", "bad_page"), "extract").otherwise("validation"))

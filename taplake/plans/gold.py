@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from taplake.functions.records import clean_country, is_listed, known_type
 from taplake.operators import star
 from taplake.operators.ordering import top_per_group
-from taplake.operators.snapshots import Calendar, on_date
+from taplake.operators.snapshots import Calendar, first_date, on_date
 from taplake.plans.lake import Lake
 from taplake.plans.listings import snapshot
 from taplake.schema import BASELINE_DATE, BREWERY_TYPES, FEED_KEY
@@ -125,7 +125,7 @@ def gold_incremental_refresh(spark: SparkSession, data_dir: str, lake_dir: str |
     """Apply the first landed day to bronze's gold, and show each group before and after with its moves."""
     lake = Lake.at(spark, lake_dir)
     landing = read_table(spark, data_dir, "landing_records")
-    run_date = Calendar.of(landing).earliest or BASELINE_DATE
+    run_date = first_date(landing) or BASELINE_DATE
     refresh_gold(lake, read_table(spark, data_dir, "bronze_breweries"), landing, run_date)
     figures = (
         lake["gold"].read_latest(before=run_date).withColumnRenamed(COUNT, "count_before")

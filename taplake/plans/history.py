@@ -8,9 +8,9 @@ from taplake.functions.records import clean_country, record_digest
 from taplake.operators.diff import CHANGE_TYPES, cell_changes, change_counts, changed_fields
 from taplake.operators.history import change_events, track, versions
 from taplake.operators.skew import lookup_join
-from taplake.operators.snapshots import Calendar
+from taplake.operators.snapshots import Calendar, last_date
 from taplake.plans.lake import Lake
-from taplake.plans.listings import daily_snapshots, snapshot
+from taplake.plans.listings import daily_snapshots, on_feed_dates, snapshot
 from taplake.schema import RECORD_FIELDS, VALUE_FIELDS
 from taplake.sources.scratch import materialize
 from taplake.sources.storage import replace_table
@@ -27,12 +27,9 @@ def change_feed(spark: SparkSession, data_dir: str, lake_dir: str | None = None)
         "id", "row_id", "step", "change_type", "then_absent",
         F.when(is_update, changed_fields("previous", "current", VALUE_FIELDS)).alias("fields"),
     )
-    log = change_events(described, len(calendar.dates)).where("change_type != 'unchanged'").select(
-        calendar.date_at(F.col("step")).alias("snapshot_date"),
-        "id",
-        "change_type",
-        F.when(is_update, F.col("fields")).alias("changed_fields"),
-        "row_id",
+    events = change_events(described, calendar.last_step).where("change_type != 'unchanged'")
+    log = calendar.with_dates(events, snapshot_date="step").select(
+        "snapshot_date", "id", "change_type", F.when(is_update, F.col("fields")).alias("changed_fields"), "row_id"
     )
     return replace_table(log, Lake.at(spark, lake_dir).path("bronze/change_feed"), "snapshot_date")
 
@@ -42,10 +39,10 @@ def daily_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     landing = read_table(spark, data_dir, "landing_records")
     calendar = Calendar.of(landing)
     snapshots = daily_snapshots(landing, calendar, [record_digest().alias("digest"), clean_country()])
+    events = change_events(track(snapshots, ["id"], ["digest"]), calendar.last_step).where("step > 1")
     return (
-        change_events(track(snapshots, ["id"], ["digest"]), len(calendar.dates))
-        .where("step > 1")
-        .groupBy(calendar.date_at(F.col("step")).alias("snapshot_date"), "country")
+        calendar.with_dates(events, snapshot_date="step")
+        .groupBy("snapshot_date", "country")
         .agg(*change_counts([*CHANGE_TYPES, "unchanged"]))
     )
 
@@ -62,7 +59,8 @@ def field_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         track(daily_snapshots(landing, calendar, VALUE_FIELDS), ["id"], VALUE_FIELDS)
         .where("change_type = 'updated'")
         .select("step", F.inline(cell_changes("previous", "current", landing.select(*VALUE_FIELDS).dtypes)))
-        .groupBy(calendar.date_at(F.col("step")).alias("snapshot_date"), "field")
+        .transform(calendar.with_dates, snapshot_date="step")
+        .groupBy("snapshot_date", "field")
         .agg(
             F.count_if(was_null).alias("filled"),
             F.count_if(is_null).alias("cleared"),
@@ -76,12 +74,8 @@ def record_history(spark: SparkSession, data_dir: str, lake_dir: str | None = No
     landing = read_table(spark, data_dir, "landing_records")
     calendar = Calendar.of(landing)
     tracked = track(daily_snapshots(landing, calendar, VALUE_FIELDS), ["id"], VALUE_FIELDS)
-    history = versions(tracked, ["id"]).select(
-        *RECORD_FIELDS,
-        "version_no",
-        calendar.date_at(F.col("from_step")).alias("valid_from"),
-        calendar.date_at(F.col("to_step")).alias("valid_to"),
-    )
+    dated = calendar.with_dates(versions(tracked, ["id"]), valid_from="from_step", valid_to="to_step")
+    history = dated.select(*RECORD_FIELDS, "version_no", "valid_from", "valid_to")
     return replace_table(history, Lake.at(spark, lake_dir).path("bronze/history"))
 
 
@@ -89,14 +83,14 @@ def known_at(landing: DataFrame, moment: Column) -> DataFrame:
     """Each feed's newest snapshot as the lake knew it at a moment; whatever landed later is left out."""
     visible = landing.where(F.col("landed_at") <= moment)
     newest = materialize(visible.groupBy("feed_id").agg(F.max("snapshot_date").alias("snapshot_date")), "feed-dates")
-    rows = lookup_join(visible, newest, newest.columns, "left_semi")
+    rows = on_feed_dates(visible, newest, "snapshot_date")
     return snapshot(rows, newest.columns, ["row_id", *VALUE_FIELDS]).select(*newest.columns, "row_id", *RECORD_FIELDS)
 
 
 def directory_as_of(spark: SparkSession, data_dir: str, days_back: int = 2) -> DataFrame:
     """The directory as it was known at noon, UTC, ``days_back`` days before the latest snapshot."""
     landing = read_table(spark, data_dir, "landing_records")
-    return known_at(landing, utc_instant(date_literal(Calendar.of(landing).latest), days=-days_back, hours=12))
+    return known_at(landing, utc_instant(date_literal(last_date(landing)), days=-days_back, hours=12))
 
 
 def type_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,17 +117,19 @@ def returning_ids(spark: SparkSession, data_dir: str) -> DataFrame:
         track(snapshots, ["id"], ["digest", "feed_id"])
         .where(back_at > left_at + 1)
         .withColumn("feed_id", F.col("previous.feed_id"))
+        .transform(calendar.with_dates, last_seen="previous_step", returned_on="step")
     )
     feed_days = (
         landing.select("feed_id", "snapshot_date")
         .distinct()
+        .transform(calendar.with_step)
         .groupBy("feed_id")
-        .agg(F.collect_list(calendar.step_of(F.col("snapshot_date"))).alias("feed_steps"))
+        .agg(F.collect_list("step").alias("feed_steps"))
     )
     return lookup_join(returns, feed_days, ["feed_id"]).select(
         "id",
-        calendar.date_at(left_at).alias("last_seen"),
-        calendar.date_at(back_at).alias("returned_on"),
+        "last_seen",
+        "returned_on",
         (back_at - left_at - 1).alias("missed_snapshots"),
         (F.col("digest") != F.col("previous.digest")).alias("changed"),
         (~F.exists("feed_steps", lambda step: (step > left_at) & (step < back_at))).alias("feed_outage"),

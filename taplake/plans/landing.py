@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 from taplake.functions.dates import date_literal
 from taplake.functions.raw_json import element_texts
 from taplake.functions.records import landed_late, typed_fields
-from taplake.operators.skew import lookup_join, use_all_cores
-from taplake.operators.snapshots import Calendar, on_date
+from taplake.operators.skew import lookup_join
+from taplake.operators.snapshots import Calendar, all_dates, last_date, on_date
 from taplake.plans.lake import Lake
 from taplake.schema import BASELINE_DATE, PAGE_SIZE, RECORD_FIELDS
 from taplake.sources.api_logs import extract_progress, page_receipt, plan_extracts
 from taplake.sources.snapshot_files import read_snapshot_files, write_snapshot_files
 from taplake.sources.storage import read_stored, replace_partitions, replace_table
-from taplake.sources.tables import read_pages, read_table
+from taplake.sources.tables import read_table
 
 
 def land_extracts(lake: Lake, extracts: DataFrame, pages: DataFrame, run_dates: Sequence[date]) -> None:
@@ -59,7 +59,7 @@ def api_to_landing(spark: SparkSession, data_dir: str, lake_dir: str | None = No
     """Land every logged day in one pass, and return the landed records with the record schema."""
     lake = Lake.at(spark, lake_dir)
     extracts = read_table(spark, data_dir, "api_extracts")
-    land_extracts(lake, extracts, read_pages(spark, data_dir), Calendar.of(extracts, "run_date").dates)
+    land_extracts(lake, extracts, read_table(spark, data_dir, "api_pages"), all_dates(extracts, "run_date"))
     landed = lake["landing"].read_all()
     return landed.select("feed_id", "run_date", "extract_id", "page", "ordinal", *typed_fields("record"))
 
@@ -86,9 +86,8 @@ def landing_day_replace(spark: SparkSession, data_dir: str, lake_dir: str | None
     """
     folder = Lake.at(spark, lake_dir).path("landing/typed_records")
     landing = read_table(spark, data_dir, "landing_records")
-    on_time = use_all_cores(landing.where(~landed_late()), "snapshot_date")
-    replace_table(on_time, folder, "snapshot_date", "json", rebalance=False)
-    latest = Calendar.of(landing).latest
+    replace_table(landing.where(~landed_late()), folder, "snapshot_date", "json", rebalance=False)
+    latest = last_date(landing)
     for _ in range(reruns):
         reload_day(landing, folder, latest)
     return read_stored(spark, folder, landing.schema, "json").groupBy("snapshot_date", "feed_id").agg(

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from taplake.operators.skew import lookup_join
-from taplake.operators.snapshots import Calendar, latest_rows, latest_series
+from taplake.operators.snapshots import Calendar, all_dates, latest_rows, latest_series
 from taplake.schema import VALUE_FIELDS
 from taplake.sources.scratch import materialize
 
@@ -21,8 +21,7 @@ def daily_snapshots(landing: DataFrame, calendar: Calendar, values: Sequence[Col
 
     Each id's rows come out together and in order, ready for ``history.track``.
     """
-    stepped = landing.withColumn("step", calendar.step_of(F.col("snapshot_date")))
-    return snapshots_by_id(stepped, ["step"], values)
+    return snapshots_by_id(calendar.with_step(landing), ["step"], values)
 
 
 def snapshots_by_id(rows: DataFrame, per: Sequence[str], values: Sequence[Column | str]) -> DataFrame:
@@ -30,6 +29,15 @@ def snapshots_by_id(rows: DataFrame, per: Sequence[str], values: Sequence[Column
     return latest_series(_listed(rows, per, values), "id", per, "_order").drop("_order")
 
 
+def on_feed_dates(landing: DataFrame, feeds: DataFrame, column: str) -> DataFrame:
+    """The rows of each feed on its own date in ``feeds``, a stored table whose other columns are added.
+
+    The dates are also a constant filter, so that the files of all others are not read.
+    """
+    rows = landing.where(F.col("snapshot_date").isin(all_dates(feeds, column)))
+    return lookup_join(rows, feeds.withColumn("snapshot_date", F.col(column)), ["feed_id", "snapshot_date"])
+
+
 def repeated_ids(rows: DataFrame, per: Sequence[str]) -> DataFrame:
     """The non-null ids with several rows in a group of ``per``, and the ``row_id`` of the ``last_row``.
 

@@ -52,7 +52,7 @@ def _lives(landing: DataFrame) -> DataFrame:
     last_identity = F.max_by(identity, F.struct(step, "row_id"))
     return (
         landing.where(F.col("id").isNotNull())
-        .withColumn("step", Calendar.of(landing).step_of(F.col("snapshot_date")))
+        .transform(Calendar.of(landing).with_step)
         .groupBy("id")
         .agg(
             F.struct(F.min(step).alias("step"), first_identity.alias("identity")).alias("arrived"),

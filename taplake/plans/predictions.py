@@ -10,7 +10,7 @@ from taplake.functions.codes import code_of, label_of
 from taplake.functions.records import known_type, train_or_test
 from taplake.functions.text import is_blank
 from taplake.operators.skew import lookup_join
-from taplake.operators.snapshots import Calendar, on_date
+from taplake.operators.snapshots import first_date, last_date, on_date
 from taplake.plans.lake import Lake
 from taplake.plans.listings import snapshot
 from taplake.schema import BREWERY_TYPES
@@ -87,11 +87,10 @@ def _delisting_outcomes(landing: DataFrame) -> DataFrame:
 
     A feed that did not land on the last day says nothing about that and is left out.
     """
-    calendar = Calendar.of(landing)
     flags = [F.col("brewery_type").eqNullSafe(label) for label in BREWERY_TYPES]
     flags += [F.col(field).isNull() | is_blank(field) for field in UPKEEP_FIELDS] + [F.col("longitude").isNull()]
-    first = snapshot(on_date(landing, calendar.earliest), values=["feed_id", F.array(*flags).alias("flags")])
-    last = on_date(landing, calendar.latest)
+    first = snapshot(on_date(landing, first_date(landing)), values=["feed_id", F.array(*flags).alias("flags")])
+    last = on_date(landing, last_date(landing))
     outcomes = first.join(last.select("id").distinct().withColumn("stayed", F.lit(True)), "id", "left")
     return lookup_join(outcomes, last.select("feed_id").distinct(), ["feed_id"]).select(
         "id", train_or_test(F.lit(True)), F.col("stayed").isNull().alias("vanished"), "flags"

@@ -9,7 +9,7 @@ from taplake.functions.text import fold, is_blank, strip_leading
 from taplake.operators import rules
 from taplake.operators.ordering import exact_percentiles
 from taplake.operators.profile import long_form, most_frequent, summarize_columns
-from taplake.operators.skew import lookup_join, use_all_cores
+from taplake.operators.skew import lookup_join
 from taplake.plans.lake import Lake
 from taplake.plans.listings import mark_superseded, repeated_ids
 from taplake.schema import BREWERY_TYPES, COORDINATES, MANDATORY_FIELDS, RECORD_FIELDS, TEXT_FIELDS
@@ -39,10 +39,9 @@ def snapshot_rule_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids with several rows on one day. ``versions`` is 1 for plain repeats and more where they conflict."""
     landing, keys = read_table(spark, data_dir, "landing_records"), ["snapshot_date", "id"]
-    digests = landing.select(*keys, "row_id", record_digest().alias("digest"))
-    return lookup_join(digests, repeated_ids(landing, ["snapshot_date"]), keys).groupBy(*keys).agg(
+    return lookup_join(landing, repeated_ids(landing, ["snapshot_date"]), keys).groupBy(*keys).agg(
         F.count("*").alias("row_count"),
-        F.count_distinct("digest").alias("versions"),
+        F.count_distinct(record_digest()).alias("versions"),
         F.min("row_id").alias("first_row_id"),
         F.max("row_id").alias("last_row_id"),
     )
@@ -94,7 +93,7 @@ def record_quarantine(spark: SparkSession, data_dir: str, lake_dir: str | None =
     reasons = F.concat_ws(",", *(F.when(applies, reason) for reason, applies in faults.items()))
     judged = mark_superseded(landing, ["snapshot_date"]).select(*landing.columns, reasons.alias("reasons"))
     quarantined = replace_table(judged.where("reasons != ''"), lake.path("landing/quarantined"))
-    accepted = use_all_cores(landing, "snapshot_date").join(quarantined.select("row_id"), "row_id", "left_anti")
+    accepted = landing.join(quarantined.select("row_id"), "row_id", "left_anti")
     replace_table(accepted, lake.path("landing/accepted"), "snapshot_date", rebalance=False)
     return quarantined.select("row_id", "feed_id", "snapshot_date", "id", "reasons")
 

@@ -22,8 +22,6 @@ from taplake.sources.tables import read_table
 PROJECTIONS = {"fact": FACT_COLUMNS, "address_dim": ADDRESS_COLUMNS, "additional_dim": ADDITIONAL_COLUMNS}
 SILVER_TABLES = (*PROJECTIONS, "type_dim")
 
-MAX_COUNTRIES_PER_REGION = 10_000
-
 
 def write_silver(
     lake: Lake, bronze: DataFrame, run_date: date, before_write: Callable[[str], None] = lambda table: None
@@ -80,10 +78,9 @@ def fact_country_scan(
     folder = Lake.at(spark, lake_dir).path("silver/fact_by_country")
     stored = replace_table(read_table(spark, data_dir, "silver_fact"), folder, "country")
     regions = read_table(spark, data_dir, "country_regions")
-    chosen = regions.where(F.col("region_name") == region).take(MAX_COUNTRIES_PER_REGION + 1)
-    if len(chosen) > MAX_COUNTRIES_PER_REGION:
-        raise ValueError(f"region {region} lists more than {MAX_COUNTRIES_PER_REGION} countries")
-    return stored.where(F.col("country").isin([row.country for row in chosen]))
+    chosen = regions.where(F.col("region_name") == region).select("country")
+    # The list has one row per country, and Spark prunes the folders by what it broadcasts.
+    return stored.join(F.broadcast(chosen), "country", "left_semi").select(*stored.columns)
 
 
 def silver_by_region(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:

@@ -9,7 +9,7 @@ from taplake.operators.skew import lookup_join, number_rows
 from taplake.schema import MANDATORY_FIELDS, PAGE_SIZE, RECORD_FIELDS
 from taplake.sources.api_logs import page_elements, page_length, plan_extracts
 from taplake.sources.scratch import materialize
-from taplake.sources.tables import read_pages, read_table
+from taplake.sources.tables import read_table
 
 
 def page_fetch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,7 +21,7 @@ def page_fetch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         F.least(F.lit(PAGE_SIZE), F.col("declared_total") - PAGE_SIZE * (F.col("page") - 1)).alias("expected"),
     )
     logged = (
-        read_pages(spark, data_dir)
+        read_table(spark, data_dir, "api_pages")
         .select(
             "extract_id", "page",
             F.col("http_status").eqNullSafe(200).alias("succeeded"),
@@ -76,7 +76,7 @@ def record_field_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
     fields_concerned = F.when(key.isNull(), F.lit(list(RECORD_FIELDS))).when(key.isin(*RECORD_FIELDS), F.array(key))
     counts = (
-        count_members(read_pages(spark, data_dir))
+        count_members(read_table(spark, data_dir, "api_pages"))
         .withColumn("field", F.explode(fields_concerned))
         .groupBy("extract_id", "field")
         .agg(
@@ -94,7 +94,7 @@ def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys and JSON types really served each day, to spot new fields and changed types early."""
     extracts = read_table(spark, data_dir, "api_extracts").select("extract_id", "feed_id", "run_date")
     return (
-        lookup_join(count_members(read_pages(spark, data_dir)).dropna(subset="json_key"), extracts, ["extract_id"])
+        lookup_join(count_members(read_table(spark, data_dir, "api_pages")).dropna(subset="json_key"), extracts, ["extract_id"])
         .groupBy("run_date", "json_key", "json_type")
         .agg(F.sum("occurrences").alias("occurrences"), F.count_distinct("feed_id").alias("feeds"))
         .withColumns({
@@ -109,7 +109,7 @@ def page_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     accept_repeated_keys(spark)
     ids = F.transform(page_elements("struct<id: variant>"), lambda element: string_value(element["id"]))
     return (
-        read_pages(spark, data_dir)
+        read_table(spark, data_dir, "api_pages")
         .select("extract_id", "page", F.array_compact(ids).alias("ids"))
         .dropDuplicates(["extract_id", "page"])
         .select("extract_id", "page", F.explode("ids").alias("id"))

@@ -2,15 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from taplake.operators.skew import use_all_cores
 from taplake.schema import INPUT_TABLES
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table with its declared schema, so that no job is spent on inferring one."""
     return spark.read.schema(INPUT_TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
-
-
-def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The page log, on all cores: bodies compress well and parse slowly, so even a small log is much work."""
-    return use_all_cores(read_table(spark, data_dir, "api_pages"), "extract_id", "page")

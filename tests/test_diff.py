@@ -3,7 +3,7 @@
 import pytest
 
 from taplake.operators import diff
-from taplake.operators.snapshots import Calendar, latest_rows, latest_series
+from taplake.operators.snapshots import Calendar, date_before, first_date, last_date, latest_rows, latest_series
 from tests.support import assert_rows, bag, day, frame
 
 SCHEMA = "shop int, sku string, name string, price double"
@@ -82,6 +82,14 @@ def test_latest_series_does_not_depend_on_which_keys_count_as_hot(spark, hot_row
 
 
 def test_the_previous_date_is_strictly_earlier(spark):
-    calendar = Calendar.of(frame(spark, [(day(n),) for n in (5, 1, 3, 3)], "snapshot_date date"))
-    assert [calendar.before(day(n)) for n in (1, 2, 3, 4)] == [None, day(1), day(1), day(3)]
-    assert (calendar.earliest, calendar.latest) == (day(1), day(5))
+    rows = frame(spark, [(day(n),) for n in (5, 1, 3, 3)], "snapshot_date date")
+    assert [date_before(rows, day(n)) for n in (1, 2, 3, 4)] == [None, day(1), day(1), day(3)]
+    assert (first_date(rows), last_date(rows)) == (day(1), day(5))
+
+
+def test_a_calendar_may_have_any_number_of_dates(spark):
+    calendar = Calendar.of(frame(spark, [(day(2 * n),) for n in range(60_000)], "snapshot_date date"))
+    rows = frame(spark, [("a", day(4), 1), ("a", day(90_000), 2), (None, day(0), 3)], "k string, snapshot_date date, n int")
+    known = {(key, date): n for key, date, n in rows.collect()}
+    every = [(key, day(2 * n)) for key in ("a", None) for n in range(60_000)]
+    assert_rows(calendar.fill(rows, ["k"]), [(*place, known.get(place)) for place in every])

@@ -47,7 +47,7 @@ def test_the_pairs_of_a_heavy_key_are_made_by_many_tasks(spark):
 
 
 def test_a_sample_finds_the_hot_key_and_no_other(spark):
-    assert hot_values(spark.range(300_000).selectExpr("if(id % 3 = 0, -1, id) as key"), "key") == [-1]
+    assert hot_values(spark.range(300_000).selectExpr("if(id % 3 = 0, -1, id) as key"), "key").collect() == [(-1,)]
 
 
 def test_a_diff_is_one_join_on_partitions_that_deduplication_already_made(spark, sample_dir):
@@ -58,7 +58,7 @@ def test_a_diff_is_one_join_on_partitions_that_deduplication_already_made(spark,
 
 def test_history_shuffles_the_rows_once(spark, sample_dir):
     plan = executed_plan(history.daily_change_counts(spark, sample_dir))
-    assert plan.count("Exchange hashpartitioning(id#") == 1 and "Join" not in plan
+    assert plan.count("Exchange hashpartitioning(id#") == 1 and plan.count("Join") == plan.count("BroadcastHashJoin")
 
 
 def test_a_report_reads_only_its_columns(spark, sample_dir):
