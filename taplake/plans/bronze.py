@@ -14,7 +14,7 @@ from taplake.functions.records import clean_country, is_listed
 from taplake.operators.diff import change_counts, change_summary, merge_snapshot
 from taplake.operators.history import track
 from taplake.operators.snapshots import Calendar, all_dates, last_date, on_date
-from taplake.plans.lake import Lake
+from taplake.plans.lake import UNDATED, Lake
 from taplake.plans.listings import mark_superseded, on_feed_dates, snapshot, snapshots_by_id
 from taplake.schema import BASELINE_DATE, FEED_KEY, RECORD_FIELDS, VALUE_FIELDS
 from taplake.session import concurrently
@@ -91,7 +91,7 @@ def bronze_upsert(spark: SparkSession, data_dir: str, lake_dir: str | None = Non
     """Upsert the newest snapshot into standing bronze: tombstones are carried on and returning ids revived."""
     lake = Lake.at(spark, lake_dir)
     if not lake["bronze"].versions():
-        lake["bronze"].write(read_table(spark, data_dir, "bronze_breweries"), date.min)
+        lake["bronze"].write(read_table(spark, data_dir, "bronze_breweries"), UNDATED)
     landing = read_table(spark, data_dir, "landing_records")
     upsert_snapshot(lake, landing, last_date(landing) or BASELINE_DATE)
     return lake["bronze"].read_latest().select(*BRONZE_COLUMNS)
@@ -109,7 +109,7 @@ def backfill(lake: Lake, baseline: DataFrame, landing: DataFrame, first: date, l
         start = snapshot(baseline).selectExpr(
             "*", "'ok' as status", "date(null) as last_change_date", "0L as change_count"
         )
-        table.write(_with_clean_country(start), date.min)
+        table.write(_with_clean_country(start), UNDATED)
     day = F.col("snapshot_date")
     due = landing.where((day > date_literal(table.latest())) & (day <= date_literal(last)))
     earliest, latest = due.agg(F.min(day), F.max(day)).first()

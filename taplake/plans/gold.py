@@ -9,11 +9,12 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from taplake.functions.dates import date_literal
 from taplake.functions.records import clean_country, is_listed, known_type
 from taplake.operators import star
 from taplake.operators.ordering import top_per_group
-from taplake.operators.snapshots import Calendar, first_date, on_date
-from taplake.plans.lake import Lake
+from taplake.operators.snapshots import Calendar, first_date, latest_rows, on_date
+from taplake.plans.lake import UNDATED, Lake
 from taplake.plans.listings import snapshot
 from taplake.schema import BASELINE_DATE, BREWERY_TYPES, FEED_KEY
 from taplake.sources.storage import replace_table
@@ -43,10 +44,10 @@ def publish_gold(lake: Lake, run_date: date, include_deleted: bool = True) -> No
 
 
 def silver_to_gold(
-    spark: SparkSession, data_dir: str, lake_dir: str | None = None, run_date: date | None = None
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, run_date: date = UNDATED
 ) -> DataFrame:
-    """Publish the stored silver star's counts per country and type, by default as today's gold, and return them."""
-    lake, run_date = Lake.at(spark, lake_dir), run_date or date.today()
+    """Publish the stored silver star's counts per country and type, and return them."""
+    lake = Lake.at(spark, lake_dir)
     fact, addresses = (read_table(spark, data_dir, name) for name in ("silver_fact", "silver_addresses"))
     write_gold(lake, fact, addresses, run_date)
     return lake["gold"].read(run_date)
@@ -108,16 +109,23 @@ def gold_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_gold(lake: Lake, bronze: DataFrame, landing: DataFrame, run_date: date) -> None:
     """Update the stored counts of ``bronze`` by the breweries that one date's rows add or move.
 
-    The moves are stored beside the counts. A date that is not later than the last one applied is left alone.
+    The breweries that moved are stored beside the counts, so a later date knows where each is counted by then.
+    A date that is not later than the last one applied is left alone.
     """
-    gold, moves = lake["gold"], lake["gold_moves"]
+    gold, moves, movers = lake["gold"], lake["gold_moves"], lake["gold_movers"]
     applied = gold.latest()
     if applied is None:
-        gold.write(star.count_by(bronze.select("id", clean_country(), known_type()), GROUP, "id", COUNT), date.min)
+        gold.write(star.count_by(bronze.select("id", clean_country(), known_type()), GROUP, "id", COUNT), UNDATED)
     elif applied >= run_date:
         return
     new = snapshot(on_date(landing, run_date), values=[gold_group().alias("new")])
-    moves.write(star.count_moves(new.join(bronze.select("id", gold_group().alias("old")), "id", "left")), run_date)
+    counted = bronze.select("id", gold_group().alias("old"))
+    if earlier := gold.versions(after=UNDATED):
+        moved = latest_rows(movers.read(*earlier), ["id"], "moved_on").select("id", F.col("new").alias("old"))
+        counted = counted.join(moved, "id", "left_anti").union(moved)
+    moving = new.join(counted, "id", "left").where("old is distinct from new")
+    movers.write(moving.withColumn("moved_on", date_literal(run_date)), run_date)
+    moves.write(star.count_moves(movers.read(run_date)), run_date)
     gold.write(star.apply_moves(gold.read_latest(), moves.read(run_date), COUNT), run_date)
 
 

@@ -1,6 +1,7 @@
 """Where the tables of a lake are and what they hold."""
 
 from dataclasses import dataclass
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -10,6 +11,9 @@ from taplake.schema import ADDITIONAL_COLUMNS, ADDRESS_COLUMNS, FACT, GOLD, RECO
 from taplake.sources.scratch import scratch_dir
 from taplake.sources.storage import VersionedTable
 
+# The version of a table that belongs to no run date. It precedes them all, and a rerun always replaces it.
+UNDATED = date.min
+
 
 class Layout(NamedTuple):
     """Where a table lies within a lake, and how to read it."""
@@ -22,6 +26,7 @@ class Layout(NamedTuple):
 _EXTRACT = "feed_id bigint, extract_id bigint"
 _LANDED = f"{_EXTRACT}, page int, ordinal int"
 _COUNTS = "inserted bigint, updated bigint, deleted bigint"
+_GROUP = "struct<country string, brewery_type string>"
 
 TABLES = {
     # Three readings of the same files: as written, as raw JSON for the gate, and typed.
@@ -40,6 +45,7 @@ TABLES = {
     "additional_dim": Layout("silver/additional_dim", f"{record_ddl(ADDITIONAL_COLUMNS)}, feed_id bigint"),
     "gold": Layout("gold/counts", GOLD),
     "gold_moves": Layout("gold/moves", "country string, brewery_type string, entered bigint, departed bigint"),
+    "gold_movers": Layout("gold/movers", f"id string, old {_GROUP}, new {_GROUP}, moved_on date"),
     "verdicts": Layout("reports/verdicts", f"{_EXTRACT}, cause string, failed_rules map<string, bigint>"),
     "run_log": Layout(
         "reports/run_log",

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from taplake.functions.codes import label_of
 from taplake.functions.text import empty_to_null
 from taplake.operators import star
-from taplake.plans.lake import Lake
+from taplake.plans.lake import UNDATED, Lake
 from taplake.schema import (
     ADDITIONAL_COLUMNS, ADDRESS_COLUMNS, BREWERY_TYPES, FACT, FACT_COLUMNS, FEED_KEY, RECORD_FIELDS,
 )
@@ -56,10 +56,10 @@ def read_silver(lake: Lake, run_date: date) -> DataFrame:
 
 
 def bronze_to_silver(
-    spark: SparkSession, data_dir: str, lake_dir: str | None = None, run_date: date | None = None
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, run_date: date = UNDATED
 ) -> DataFrame:
-    """Model the standing bronze table as a stored star, by default today's, and return what the star gives back."""
-    lake, run_date = Lake.at(spark, lake_dir), run_date or date.today()
+    """Model the standing bronze table as a stored star, and return what the star gives back."""
+    lake = Lake.at(spark, lake_dir)
     write_silver(lake, read_table(spark, data_dir, "bronze_breweries"), run_date)
     return read_silver(lake, run_date)
 

@@ -1,5 +1,6 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+import time
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -28,9 +29,9 @@ class FileSystem:
             return []
         return sorted(entry.getPath().getName() for entry in self._hadoop.listStatus(self._path(folder)))
 
-    def sizes(self, pattern: str) -> dict[str, int]:
-        """The paths that match a glob pattern, each with its size in bytes."""
-        return {entry.getPath().toString(): entry.getLen() for entry in self._hadoop.globStatus(self._path(pattern))}
+    def matching(self, pattern: str) -> list[str]:
+        """The paths that match a glob pattern."""
+        return [entry.getPath().toString() for entry in self._hadoop.globStatus(self._path(pattern)) or ()]
 
     def touch(self, path: str) -> None:
         """Create an empty file, and its folders, unless it exists."""
@@ -51,6 +52,32 @@ class FileSystem:
         if not self._hadoop.rename(self._path(source), self._path(target)):
             raise OSError(f"could not rename {source} to {target}")
 
+    def swap_in(self, staged: str, target: str) -> None:
+        """Give a finished folder the target's name. What was there is kept beside it, below ``_superseded``."""
+        if not self.exists(target):
+            self.rename(staged, target)
+            return
+        parent, name = self.parent(target), self._path(target).getName()
+        self._hadoop.mkdirs(self._path(f"{parent}/_superseded"))
+        kept = f"{parent}/_superseded/{name}-{time.time_ns()}"
+        self.rename(target, kept)
+        try:
+            self.rename(staged, target)
+        except BaseException:
+            self.rename(kept, target)
+            raise
+
+    def parent(self, path: str) -> str:
+        """The folder that holds a path."""
+        return self._hadoop.makeQualified(self._path(path)).getParent().toString()
+
+    def temporary_folder(self, parent: str) -> str:
+        """A new folder. It alone is removed when the application ends."""
+        folder = f"{parent}/temporary-{uuid.uuid4().hex}"
+        self._hadoop.mkdirs(self._path(folder))
+        self._hadoop.deleteOnExit(self._path(folder))
+        return folder
+
     @contextmanager
     def staging_folder(self, parent: str) -> Iterator[str]:
         """A new folder that readers of ``parent`` ignore. It alone is removed when the block ends."""

@@ -9,35 +9,25 @@ from taplake.functions.text import empty_to_null
 from taplake.operators.skew import lookup_join
 from taplake.sources.filesystem import FileSystem
 from taplake.sources.scratch import materialize
-from taplake.sources.storage import VersionedTable, read_stored, replace_partitions, replace_table
+from taplake.sources.storage import empty_partitions, read_stored, replace_partitions, replace_table
 
 
 @dataclass(frozen=True)
 class RefreshableTable:
-    """A Parquet table with one folder per value of the text column ``partition_by``.
-
-    A refresh deletes no folder. A partition that has lost all its rows is put on the table's list of
-    retired partitions, which ``read`` leaves out; the next ``replace`` clears both away.
-    """
+    """A plain Parquet table with one folder per value of the text column ``partition_by``."""
 
     spark: SparkSession
     path: str
     schema: str
     partition_by: str
 
-    @property
-    def _retired(self) -> VersionedTable:
-        schema = f"{self.partition_by} string"
-        return VersionedTable(self.spark, f"{self.path}/_retired", schema, label="refresh", parse_version=int)
-
     def exists(self) -> bool:
         """Whether the table has been written in full."""
         return FileSystem(self.spark, self.path).exists(f"{self.path}/_SUCCESS")
 
     def read(self) -> DataFrame:
         """The table's rows."""
-        stored = read_stored(self.spark, self.path, self.schema)
-        return lookup_join(stored, self._retired.read_latest(), [self.partition_by], "left_anti")
+        return read_stored(self.spark, self.path, self.schema)
 
     def replace(self, rows: DataFrame) -> None:
         """Write the whole table anew."""
@@ -55,9 +45,8 @@ class RefreshableTable:
         to_write = actions.where(F.col("action").isin("added", "replaced")).select(*key)
         replace_partitions(lookup_join(wanted, to_write, key, "left_semi"), self.path, self.partition_by)
 
-        still_retired = lookup_join(self._retired.read_latest(), to_write, key, "left_anti")
-        retired = still_retired.union(actions.where("action = 'removed'").select(*key))
-        self._retired.write(retired, (self._retired.latest() or 0) + 1)
+        if removed := [value for (value,) in actions.where("action = 'removed'").select(*key).collect()]:
+            empty_partitions(self.spark.read.schema(self.schema).parquet(self.path), self.partition_by, removed)
 
         return lookup_join(actions, self.read().groupBy(*key).count(), key, "left").select(
             *key, "rows_before", F.zeroifnull("count").alias("rows_after"), "action"

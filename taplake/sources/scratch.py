@@ -4,15 +4,23 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from taplake.sources.filesystem import FileSystem
+
 
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A new path in the shared folder that ``spark.checkpoint.dir`` names."""
     return f"{_shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
+def temporary_path(spark: SparkSession, purpose: str) -> str:
+    """A ``scratch_dir`` for what nobody needs once the application has ended, and which is removed then."""
+    return f"{_temporary_folder(spark, _shared_folder(spark).rstrip('/'))}/{purpose}-{uuid.uuid4().hex}"
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Write rows to the shared folder and read them back.
 
@@ -20,11 +28,16 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     large the result is, so that it is broadcast only when it is really small.
     """
     spark = rows.sparkSession
-    path = scratch_dir(spark, purpose)
+    path = temporary_path(spark, purpose)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@lru_cache(maxsize=8)
+def _temporary_folder(spark: SparkSession, shared_folder: str) -> str:
+    return FileSystem(spark, shared_folder).temporary_folder(shared_folder)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

@@ -4,16 +4,21 @@ It is the form in which snapshots are exchanged and edited by hand. An array can
 tasks, so a large snapshot is many files; the lake's own landing layer uses JSON Lines instead.
 """
 
-import fnmatch
-from collections.abc import Sequence
+from collections.abc import Iterator
 from datetime import date
+from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taplake.functions.raw_json import accept_repeated_keys, evaluate_once
 from taplake.functions.records import SERVED_RECORD, record_json, typed_fields
 from taplake.sources.filesystem import FileSystem
+from taplake.sources.task_files import SharedFolder
+from taplake.workers import ship_package
 
 FILE_SUFFIX = "_data.json"
 RECORDS_PER_FILE = 25_000
@@ -21,29 +26,29 @@ RECORDS_PER_FILE = 25_000
 _DATE_FORMAT = "yyyyMMdd"
 _FILE_PATTERN = f"{'[0-9]' * len(_DATE_FORMAT)}*{FILE_SUFFIX}"
 _NOT_AN_ARRAY = "%s is not a JSON array of records"
+_DATED_FILES = {"pathGlobFilter": _FILE_PATTERN, "recursiveFileLookup": "true"}
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def snapshot_dates(spark: SparkSession, folder: str) -> tuple[date, ...]:
-    """The dates that have a file in a folder, in ascending order, from the names alone."""
-    names = fnmatch.filter(FileSystem(spark, folder).names_in(folder), _FILE_PATTERN)
-    return tuple(sorted({date.fromisoformat(name[: len(_DATE_FORMAT)]) for name in names}))
+    """The dates that have a file in or below a folder, in ascending order, from the names alone."""
+    return tuple(sorted(day for (day,) in _listing(spark, folder).select(_file_date()).distinct().collect()))
 
 
 def read_snapshot_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The records of a folder's dated files, with each file's date as ``snapshot_date``.
+    """The records of the dated files in or below a folder, with each file's date as ``snapshot_date``.
 
     ``row_id`` orders the records of a date, by the number in the file's name and then by position. A filter
     on the date skips the other files unread. A file that is not one JSON array of records fails the read and
     is named.
     """
     accept_repeated_keys(spark)
-    files = _dated_files(spark, folder)
-    day = F.to_date(F.substring("_metadata.file_name", 1, len(_DATE_FORMAT)), _DATE_FORMAT)
+    _listing(spark, folder)
+    files = spark.read.text(folder, wholetext=True, **_DATED_FILES)
     refusal = F.raise_error(F.format_string(_NOT_AN_ARRAY, "_metadata.file_path"))
     records = F.posexplode(F.coalesce(_parse_records("value"), refusal)).alias("position", "record")
     number = F.zeroifnull(F.regexp_extract("_metadata.file_name", "_([0-9]{1,9})_", 1).try_cast("bigint"))
-    return files.select(day.alias("snapshot_date"), number.alias("number"), records).select(
+    return files.select(_file_date().alias("snapshot_date"), number.alias("number"), records).select(
         "snapshot_date", (F.shiftleft("number", 32) + F.col("position")).alias("row_id"), *typed_fields("record")
     )
 
@@ -51,48 +56,53 @@ def read_snapshot_files(spark: SparkSession, folder: str) -> DataFrame:
 def write_snapshot_files(
     rows: DataFrame, folder: str, key: str = "row_id", records_per_file: int = RECORDS_PER_FILE
 ) -> None:
-    """Add the records of ``rows`` to a folder, as files named after their ``snapshot_date``.
+    """Store the records of ``rows`` as files named after their ``snapshot_date``, in a subfolder for each date.
 
     A hash of ``key``, which is unique within a date, deals each date's rows into files of about
-    ``records_per_file``. They are written a record per line, so no array is ever held in memory. Nothing is
-    overwritten: a date that the folder already holds is an error.
+    ``records_per_file``. Tasks write them under their final names, a record at a time, and each date's folder then
+    replaces the one before. A date that has files put there by hand, outside its subfolder, is an error.
     """
     one_row_per_date = rows.groupBy("snapshot_date").agg(F.ceil(F.count("*") / records_per_file).alias("_files"))
-    file = ["snapshot_date", "number"]
-    in_file = Window.partitionBy(*file).orderBy(key)
-    before, after = F.lag(F.lit(""), default="[").over(in_file), F.lead(F.lit(","), default="]").over(in_file)
-    lines = (
+    day, number = F.date_format("snapshot_date", _DATE_FORMAT), F.pmod(F.xxhash64(key), "_files")
+    records = (
         rows.join(F.broadcast(one_row_per_date), "snapshot_date")
-        .withColumn("number", F.pmod(F.xxhash64(key), "_files"))
-        .select(*file, key, F.concat(before, record_json(), after).alias("value"))
-        .sortWithinPartitions(*file, key)
-        .drop(key)
+        .withColumns({"_day": day, "_number": number})
+        .repartition("_day", "_number")
+        .sortWithinPartitions("_day", "_number", key)
+        .select("_day", "_number", record_json().cast("binary"))
     )
+    ship_package(rows.sparkSession)
     files = FileSystem(rows.sparkSession, folder)
     with files.staging_folder(folder) as staging:
-        lines.write.partitionBy(*file).option("maxRecordsPerFile", 0).mode("append").text(staging)
-        _publish(files, staging, folder, taken=snapshot_dates(rows.sparkSession, folder))
-
-
-def _dated_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The whole text of each dated file. Spark would pass over an empty one in silence, so that is looked for."""
-    sizes = FileSystem(spark, folder).sizes(f"{folder}/{_FILE_PATTERN}")
-    if empty := [path for path, size in sizes.items() if size == 0]:
-        raise ValueError(_NOT_AN_ARRAY % empty[0])
-    return spark.read.text(list(sizes) or folder, wholetext=True, pathGlobFilter=_FILE_PATTERN)
-
-
-def _publish(files: FileSystem, staging: str, folder: str, taken: Sequence[date]) -> None:
-    """Give the files that Spark wrote, one in each folder ``snapshot_date=D/number=N``, their dated names."""
-    days = {
-        date.fromisoformat(name.removeprefix("snapshot_date=")): f"{staging}/{name}"
-        for name in fnmatch.filter(files.names_in(staging), "snapshot_date=*")
-    }
-    if clashes := sorted(days.keys() & set(taken)):
-        raise FileExistsError(f"{folder} already holds snapshots of {', '.join(f'{day:%Y%m%d}' for day in clashes)}")
-    for day, written in days.items():
-        for number, part in enumerate(sorted(files.sizes(f"{written}/number=*/part-*"))):
-            files.rename(part, f"{folder}/{day:%Y%m%d}_{number:05d}{FILE_SUFFIX}")
+        days = [day for (day,) in records.mapInArrow(partial(_write_arrays, staging), "day string").distinct().collect()]
+        if days and (by_hand := files.matching(f"{folder}/{{{','.join(days)}}}*{FILE_SUFFIX}")):
+            raise FileExistsError(f"{by_hand[0]} is a snapshot of a date that was to be written")
+        for day in days:
+            files.swap_in(f"{staging}/{day}", f"{folder}/{day}")
+
+
+def _write_arrays(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+    for (day, number), records in groupby(rows, itemgetter(0, 1)):
+        with SharedFolder(folder).create(f"{day}/{day}_{number:05d}{FILE_SUFFIX}") as stream:
+            for place, (*_, record) in enumerate(records):
+                stream.write((b",\n" if place else b"[") + record)
+            stream.write(b"]\n")
+        yield pa.record_batch({"day": [day]})
+
+
+def _file_date() -> Column:
+    return F.to_date(F.substring("_metadata.file_name", 1, len(_DATE_FORMAT)), _DATE_FORMAT)
+
+
+def _listing(spark: SparkSession, folder: str) -> DataFrame:
+    """A row for each dated file, unread. Spark lists an empty one but makes no row of it, which must not pass."""
+    files = spark.read.load(folder, "binaryFile", **_DATED_FILES)
+    if len(files._jdf.inputFiles()) > files.count():
+        listed = spark.createDataFrame(pa.table({"path": files.inputFiles()}))
+        listed = listed.select(F.regexp_replace("path", "^file:///", "file:/"))
+        raise ValueError(_NOT_AN_ARRAY % listed.exceptAll(files.select("_metadata.file_path")).first()[0])
+    return files
 
 
 def _parse_records(text: str) -> Column:

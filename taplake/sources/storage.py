@@ -1,19 +1,27 @@
-"""Writing tables so that a rerun replaces what it wrote before instead of adding to it."""
+"""Writing tables so that a rerun replaces what it wrote before instead of adding to it.
 
-from collections.abc import Callable, Iterable, Iterator
+A table that exists is replaced only by one that was written in full beside it, so a failed rerun costs nothing.
+"""
+
+import uuid
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
-from taplake.session import session_defaults
+from taplake.session import session_defaults, session_settings
 from taplake.sources.filesystem import FileSystem
 
 Version = date | int
 
+MAX_FOLDER_NAME_BYTES = 255
+
+# The characters that Spark writes as three in a folder name.
+_ESCAPED = r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]"""
 _WRITE_OPTIONS = {
     "ignoreNullFields": "false",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -51,7 +59,7 @@ def replace_table(
     can be spared where the partitions are few and alike, such as dates. Folder names cannot tell empty
     text from null, so both read back as null in ``partition_by``.
     """
-    _overwrite(rows, path, partition_by, file_format, rebalance, "static")
+    _replace_folder(rows, path, partition_by, file_format, rebalance)
     return read_stored(rows.sparkSession, path, rows.schema, file_format)
 
 
@@ -59,19 +67,61 @@ def replace_partitions(
     rows: DataFrame, path: str, partition_by: str, file_format: str = "parquet", rebalance: bool = True
 ) -> None:
     """Replace the partitions that occur in ``rows`` and leave the files of all others untouched."""
-    _overwrite(rows, path, partition_by, file_format, rebalance, "dynamic")
+    _write(rows, path, partition_by, file_format, rebalance, "overwrite")
+
+
+def empty_partitions(table: DataFrame, partition_by: str, values: Sequence[str | None]) -> None:
+    """Replace some partitions of a stored table, given as a plain read of it, by no rows.
+
+    Spark names the folders, so no value can reach outside the table.
+    """
+    spark, view = table.sparkSession, f"emptied_{uuid.uuid4().hex}"
+    no_rows = empty_table(spark, table.drop(partition_by).schema.toDDL())
+    table.createTempView(view)
+    try:
+        with session_settings(spark, {"spark.sql.sources.partitionOverwriteMode": "static"}):
+            for value in values:
+                statement = f"insert overwrite {view} partition (`{partition_by}` = {_sql_text(value)}) table {{rows}}"
+                spark.sql(statement, rows=no_rows)
+    finally:
+        spark.catalog.dropTempView(view)
+
+
+def _sql_text(value: str | None) -> str:
+    """A literal in which every character is an escape, so that none has a meaning in SQL."""
+    return "null" if value is None else "'" + "".join(f"\\U{ord(character):08x}" for character in value) + "'"
+
+
+def _replace_folder(rows: DataFrame, path: str, partition_by: str | None, file_format: str, rebalance: bool) -> None:
+    files = FileSystem(rows.sparkSession, path)
+    if not files.exists(path):
+        _write(rows, path, partition_by, file_format, rebalance)
+        return
+    with files.staging_folder(files.parent(path)) as staging:
+        _write(rows, f"{staging}/table", partition_by, file_format, rebalance)
+        files.swap_in(f"{staging}/table", path)
 
 
-def _overwrite(
-    rows: DataFrame, path: str, partition_by: str | None, file_format: str, rebalance: bool, scope: str
+def _write(
+    rows: DataFrame, path: str, partition_by: str | None, file_format: str, rebalance: bool, mode: str = "error"
 ) -> None:
-    options = {**_WRITE_OPTIONS, "partitionOverwriteMode": scope}
+    options = {**_WRITE_OPTIONS, "partitionOverwriteMode": "dynamic"}
+    if partition_by and rows.schema[partition_by].dataType == StringType():
+        rows = rows.withColumn(partition_by, _fit_for_folder_name(partition_by))
     if partition_by is None or not rebalance:
-        rows.write.save(path, file_format, "overwrite", partition_by, **options)
+        rows.write.save(path, file_format, mode, partition_by, **options)
         return
     # Every file has a fixed cost, so small partitions must not all be merged into the same task.
     with session_defaults(rows.sparkSession, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}):
-        rows.hint("rebalance", partition_by).write.save(path, file_format, "overwrite", partition_by, **options)
+        rows.hint("rebalance", partition_by).write.save(path, file_format, mode, partition_by, **options)
+
+
+def _fit_for_folder_name(column: str) -> Column:
+    """The column, failing with the value's name where the file system would fail without it."""
+    name_bytes = len(column) + 1 + F.octet_length(F.regexp_replace(column, _ESCAPED, "%xx"))
+    too_long = (F.octet_length(column) > MAX_FOLDER_NAME_BYTES // 4) & (name_bytes > MAX_FOLDER_NAME_BYTES)
+    refusal = F.raise_error(F.concat(F.lit(f"this {column} is too long to name a folder: "), column))
+    return F.when(too_long, refusal).otherwise(F.col(column))
 
 
 @dataclass(frozen=True)
@@ -104,7 +154,10 @@ class VersionedTable:
 
     def versions(self, before: Version | None = None, after: Version | None = None) -> list[Version]:
         """The finished versions, oldest first; only those strictly between the bounds that are given."""
-        return sorted(self._newest_first(before, after))
+        if after is not None:
+            return sorted(self._newest_first(before, after))
+        names = (marker.split("/")[-2] for marker in self._files.matching(f"{self.path}/{self.label}=*/_SUCCESS"))
+        return sorted(version for version in map(self._version, names) if before is None or version < before)
 
     def latest(self, before: Version | None = None) -> Version | None:
         """The last of ``versions(before)``, or None."""
@@ -133,25 +186,23 @@ class VersionedTable:
 
     def write(self, rows: DataFrame, version: Version, partition_by: str | None = None) -> None:
         """Store ``rows`` as one version, in place of whatever that version held."""
-        _overwrite(rows, self.folder(version), partition_by, self.file_format, rebalance=True, scope="static")
+        _replace_folder(rows, self.folder(version), partition_by, self.file_format, rebalance=True)
 
     def write_many(self, rows: DataFrame, versions: Iterable[Version]) -> None:
-        """Store several versions in one pass over ``rows``, whose column ``label`` says which is which.
-
-        Such a write leaves no markers and passes over versions without rows, so both are seen to afterwards.
-        """
-        files_before = {version: self._files.names_in(self.folder(version)) for version in versions}
-        replace_partitions(rows, self.path, self.label, self.file_format, rebalance=False)
-        for version, files in files_before.items():
-            if self._files.names_in(self.folder(version)) == files:
-                self.write(rows.drop(self.label).limit(0), version)
-            else:
-                self._files.touch(self._marker(version))
+        """Store several versions in one pass over ``rows``, whose column ``label`` says which is which."""
+        with self._files.staging_folder(self.path) as staging:
+            _write(rows, f"{staging}/table", self.label, self.file_format, rebalance=False)
+            for version in versions:
+                staged = f"{staging}/table/{self.label}={version}"
+                self._files.touch(f"{staged}/_SUCCESS")
+                self._files.swap_in(staged, self.folder(version))
+
+    def _version(self, folder_name: str) -> Version:
+        return self.parse_version(folder_name.removeprefix(f"{self.label}="))
 
     def _newest_first(self, before: Version | None, after: Version | None) -> Iterator[Version]:
-        prefix = f"{self.label}="
-        names = (name for name in self._files.names_in(self.path) if name.startswith(prefix))
-        for version in sorted((self.parse_version(name.removeprefix(prefix)) for name in names), reverse=True):
+        names = (name for name in self._files.names_in(self.path) if name.startswith(f"{self.label}="))
+        for version in sorted(map(self._version, names), reverse=True):
             in_bounds = (before is None or version < before) and (after is None or version > after)
             if in_bounds and self._files.exists(self._marker(version)):
                 yield version

@@ -9,7 +9,7 @@ from weakref import WeakSet
 from pyspark.sql import SparkSession
 
 from taplake.sources.filesystem import FileSystem
-from taplake.sources.scratch import scratch_dir
+from taplake.sources.scratch import temporary_path
 
 _PACKAGE = Path(__file__).parent
 _supplied_contexts = WeakSet()
@@ -28,7 +28,7 @@ def ship_package(spark: SparkSession) -> None:
         with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, strict_timestamps=False) as archive:
             for source in sorted(_PACKAGE.rglob("*.py")):
                 archive.write(source, source.relative_to(_PACKAGE.parent))
-        path = f"{scratch_dir(spark, _PACKAGE.name)}.zip"
+        path = f"{temporary_path(spark, _PACKAGE.name)}.zip"
         FileSystem(spark, path).write_bytes(path, content.getvalue())
         spark.sparkContext.addPyFile(path)
         _supplied_contexts.add(spark.sparkContext)

@@ -181,6 +181,26 @@ def test_an_emptied_group_leaves_stored_gold(spark, lake):
     assert_rows(lake["gold"].read_latest(), [("Aland", "micro", 2)])
 
 
+def test_gold_counts_a_brewery_once_over_several_days(spark, lake):
+    standing = frame(spark, bronze([record("a")]), "bronze_breweries")
+    days = [[record("a", brewery_type="bar"), record("new")]] * 2 + [[record("a"), record("new", country="Borland")]]
+    rows = frame(spark, landed(*days), "landing_records")
+    for number in (1, 2, 3):
+        gold.refresh_gold(lake, standing, rows, day(number))
+    assert_rows(lake["gold"].read(day(2)), [("Aland", "bar", 1), ("Aland", "micro", 1)])
+    assert_rows(lake["gold"].read(day(3)), [("Aland", "micro", 1), ("Borland", "micro", 1)])
+
+
+def test_a_rerun_after_midnight_replaces_silver_and_gold(spark, tmp_path, lake, monkeypatch):
+    tables = {"bronze_breweries": bronze([record("a")]), "silver_fact": [("a", "A", "Aland", 3, "ok")]}
+    data_dir = write_tables(tmp_path / "in", **tables)
+    for clock in (moment(1), moment(2)):
+        monkeypatch.setattr("time.time", clock.timestamp)
+        silver.bronze_to_silver(spark, data_dir, lake.root)
+        gold.silver_to_gold(spark, data_dir, lake.root)
+    assert [spark.read.parquet(lake[name].path).count() for name in ("fact", "address_dim", "gold")] == [1, 1, 1]
+
+
 def test_a_new_day_of_sketches_needs_no_earlier_rows(spark, lake):
     rows = landed([record("a"), record("")], [record("a"), record("b"), record("b")])
     for number in (1, 2):

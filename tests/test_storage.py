@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from taplake.operators.snapshots import on_date
 from taplake.schema import RECORD_FIELDS
 from taplake.session import session_settings
+from taplake.sources.filesystem import FileSystem
 from taplake.sources.refreshable import RefreshableTable
 from taplake.sources.scratch import scratch_dir
 from taplake.sources.snapshot_files import read_snapshot_files, write_snapshot_files
@@ -70,7 +71,7 @@ def test_refresh_rewrites_only_what_differs(spark, tmp_path):
     assert_rows(report, [
         ("same", 2, 2, "kept"), ("twice", 2, 1, "replaced"), ("new", 0, 1, "added"), (None, 1, 0, "removed"),
     ])
-    assert_rows(table.read(), wanted)
+    assert_rows(spark.read.parquet(table.path).select("place", "n"), wanted)
     assert data_files(tmp_path / "place=same") == kept_files
 
     report = table.refresh(frame(spark, [*wanted, ("", 5)], SCHEMA))
@@ -78,6 +79,39 @@ def test_refresh_rewrites_only_what_differs(spark, tmp_path):
     assert_rows(table.read(), [*wanted, (None, 5)])
 
 
+def test_removed_partitions_vanish_from_a_plain_read_whatever_they_are_called(spark, tmp_path):
+    table = RefreshableTable(spark, str(tmp_path / "table"), SCHEMA, "place")
+    places = [None, "A/B", "..", "../kept", "it's {odd} \\ ${x}", "*", "\U0001f37a", "null"]
+    table.replace(frame(spark, [("kept", 0), *((place, 1) for place in places)], SCHEMA))
+    kept_files = data_files(tmp_path / "table/place=kept")
+    report = table.refresh(frame(spark, [("kept", 0)], SCHEMA))
+    assert_rows(report.where("action = 'removed'"), [(place, 1, 0, "removed") for place in places])
+    assert_rows(spark.read.parquet(table.path), [(0, "kept")])
+    assert data_files(tmp_path) == kept_files
+
+
+def test_a_failed_rewrite_leaves_the_table_as_it_was(spark, tmp_path):
+    path, table = str(tmp_path / "plain"), VersionedTable(spark, str(tmp_path / "dated"), SCHEMA)
+    good = frame(spark, [("a", 1)], SCHEMA)
+    replace_table(good, path, "place")
+    table.write(good, day(1))
+    files, bad = data_files(tmp_path), good.withColumn("n", F.raise_error("made-up failure").cast("int"))
+    for rewrite in (
+        lambda: replace_table(bad, path, "place"),
+        lambda: table.write(bad, day(1)),
+        lambda: table.write_many(bad.withColumn("run_date", F.lit(day(1))), [day(1)]),
+    ):
+        with pytest.raises(PySparkException, match="made-up failure"):
+            rewrite()
+        assert data_files(tmp_path) == files and table.versions() == [day(1)]
+
+
+@pytest.mark.parametrize("place", ["x" * 300, "/" * 90])
+def test_a_value_too_long_for_a_folder_is_named(spark, tmp_path, place):
+    with pytest.raises(PySparkException, match=f"place is too long to name a folder: {place}"):
+        replace_table(frame(spark, [(place, 1)], SCHEMA), str(tmp_path / "table"), "place")
+
+
 def cluster_session(checkpoint_dir):
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     return SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": checkpoint_dir})
@@ -94,13 +128,31 @@ def test_snapshot_files_are_plain_json_arrays_and_read_back_exactly(spark, tmp_p
     rows = frame(spark, landed(passing_records(40), [odd, odd]), "landing_records")
     write_snapshot_files(rows, str(tmp_path), records_per_file=10)
 
-    assert len(list(tmp_path.glob("20250101*_data.json"))) == 4
-    assert [json.loads(path.read_text()) for path in tmp_path.glob("20250102*_data.json")] == [[odd, odd]]
-    assert not [path for path in tmp_path.iterdir() if path.is_dir()]
+    assert len(list(tmp_path.glob("20250101/20250101*_data.json"))) == 4
+    assert [json.loads(path.read_text()) for path in tmp_path.glob("20250102/*")] == [[odd, odd]]
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["20250101", "20250102"]
     read_back = read_snapshot_files(spark, str(tmp_path)).drop("row_id")
     assert bag(read_back) == bag(rows.select("snapshot_date", *RECORD_FIELDS))
-    with pytest.raises(FileExistsError, match="20250101"):
-        write_snapshot_files(rows, str(tmp_path))
+
+
+def test_writing_a_date_again_replaces_its_files_but_never_one_made_by_hand(spark, tmp_path):
+    def write(*snapshots):
+        write_snapshot_files(frame(spark, landed(*snapshots), "landing_records"), str(tmp_path), records_per_file=5)
+
+    write(passing_records(30), [record("other day")])
+    write([record("new")])
+    expected = [(day(1), "new"), (day(2), "other day")]
+    assert_rows(read_snapshot_files(spark, str(tmp_path)).select("snapshot_date", "id"), expected)
+    (tmp_path / "20250103_data.json").write_text("[]")
+    with pytest.raises(FileExistsError, match="20250103_data.json"):
+        write([], [], [record("a")])
+
+
+def test_file_system_calls_do_not_grow_with_the_number_of_files(spark, tmp_path, monkeypatch):
+    renamed, rename = [], FileSystem.rename
+    monkeypatch.setattr(FileSystem, "rename", lambda *arguments: renamed.append(rename(*arguments)))
+    write_snapshot_files(frame(spark, landed(passing_records(200)), "landing_records"), str(tmp_path), records_per_file=2)
+    assert len(list(tmp_path.rglob("*_data.json"))) > 50 and len(renamed) == 1
 
 
 @pytest.mark.parametrize("content", ['{"id": "a"}', '[{"id": "a"}', '[{"id": "a"}] [{"id": "b"}]', "null", " ", ""])
