@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from taplake.llm.batches import Batches, map_batches, to_batches, tuples
-from taplake.llm.task_files import SharedFolder, unique_name, write_member
+from taplake.sources.task_files import SharedFolder, unique_name, write_member
 
 _SHARDS = pa.schema({"first_line": pa.binary(), "shard": pa.string()})
 _BLOCKS = pa.schema({"prefix": pa.binary(), "shard": pa.string(), "offset": pa.int64(), "length": pa.int64()})

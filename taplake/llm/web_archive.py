@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from taplake.llm.batches import Batches, map_batches, text_slices, to_batches, tuples
 from taplake.llm.capture_index import look_up, reversed_host, url_key, write_index
 from taplake.llm.corpus import store
-from taplake.llm.task_files import SharedFolder, unique_name, write_member
 from taplake.llm.warc_records import REVISIT, Page, file_header, page_record, parse_record, payload_digest
 from taplake.operators.skew import lookup_join
 from taplake.sources.filesystem import FileSystem
+from taplake.sources.task_files import SharedFolder, unique_name, write_member
 
 # The fields of a line of the index, with "-" for null. The last three say where the payload is stored.
 CAPTURE_FIELDS = {
