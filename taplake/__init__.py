@@ -9,14 +9,15 @@ from taplake.operators.profile import column_profile, filter_project, histogram,
 from taplake.operators.rules import QualityError, enforce, validate
 from taplake.operators.snapshots import latest_rows
 from taplake.operators.star import count_by, decode, encode, split_star, star_join
-from taplake.plans.daily import RunOptions, run_day
+from taplake.plans.daily import RunOptions, run_day, run_feeds
 from taplake.plans.lake import Lake
 from taplake.session import build_session
-from taplake.sources.paged import pull_feeds, read_paged
+from taplake.sources.paged import PullPolicy, pull_feeds, read_paged
 from taplake.sources.snapshot_files import read_snapshot_files, write_snapshot_files
 
 __all__ = [
     "Lake",
+    "PullPolicy",
     "QualityError",
     "RunOptions",
     "build_session",
@@ -35,6 +36,7 @@ __all__ = [
     "read_paged",
     "read_snapshot_files",
     "run_day",
+    "run_feeds",
     "snapshot_diff",
     "sort_by_column",
     "split_star",

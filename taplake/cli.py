@@ -7,7 +7,6 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 from datetime import date
-from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -17,12 +16,13 @@ from pyspark.sql.types import NumericType
 from taplake.operators import profile
 from taplake.operators.diff import CHANGE_TYPES
 from taplake.operators.snapshots import on_date
-from taplake.plans.daily import RunOptions, run_day, run_landed_day
+from taplake.plans.daily import RunOptions, run_feeds, run_landed_day
 from taplake.plans.lake import Lake
+from taplake.plans.restatement import restate_bronze
 from taplake.plans.stages import StageFailed
 from taplake.schema import BASELINE_DATE, INPUT_TABLES
 from taplake.session import build_session
-from taplake.sources.paged import pull_feeds
+from taplake.sources.paged import PullPolicy
 from taplake.sources.snapshot_files import read_snapshot_files, snapshot_dates
 from taplake.sources.storage import constant_table, empty_table, read_stored
 
@@ -58,8 +58,8 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
         include_deleted=not options.live_only,
         redo=options.redo,
     )
-    pull = partial(pull_feeds, feeds, options.date, connections=options.connections)
-    run_log = run_day(Lake(spark, options.lake), options.date, pull, _baseline(spark, options), run_options)
+    policy = PullPolicy(connections=options.connections)
+    run_log = run_feeds(feeds, policy, options.date, options.lake, _baseline(spark, options), run_options)
     counts = [F.sum(change_type).alias(change_type) for change_type in CHANGE_TYPES]
     run_log.groupBy("outcome", "cause").agg(F.count("*").alias("feeds"), *counts).show(truncate=False)
 
@@ -73,6 +73,11 @@ def _rebuild(spark: SparkSession, options: argparse.Namespace) -> None:
     lake["change_notices"].read(options.date).show()
 
 
+def _restate(spark: SparkSession, options: argparse.Namespace) -> None:
+    landing = read_stored(spark, options.landing, INPUT_TABLES["landing_records"])
+    restate_bronze(landing, options.date, options.lake).groupBy("run_date").count().orderBy("run_date").show(1_000)
+
+
 def _snapshot_files(spark: SparkSession, folder: str, day: date | None) -> DataFrame:
     """The records of a date, which must have a file; none for None."""
     if day and day not in snapshot_dates(spark, folder):
@@ -137,6 +142,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True)
     _describe_run(commands.add_parser("run", help="pull the feeds and take one day through to gold"))
     _describe_rebuild(commands.add_parser("rebuild", help="build a day's bronze, silver and gold from snapshot files"))
+    _describe_restate(commands.add_parser("restate", help="redo a past day's bronze and that of all later days"))
     _describe_job(commands.add_parser("job", help="run one job on a folder of input tables"))
     _describe_browsing(
         commands.add_parser("show", help="print a sorted stretch of a table"),
@@ -170,6 +176,13 @@ def _describe_rebuild(rebuild: argparse.ArgumentParser) -> None:
     rebuild.add_argument("--previous", action="store_true", help="compare with the snapshot before, not the baseline")
 
 
+def _describe_restate(restate: argparse.ArgumentParser) -> None:
+    restate.set_defaults(command=_restate)
+    restate.add_argument("--lake", required=True, help="the lake folder")
+    restate.add_argument("--date", required=True, type=date.fromisoformat, help="the first date to redo, as YYYY-MM-DD")
+    restate.add_argument("--landing", required=True, help="a Parquet table of the landed rows, late ones included")
+
+
 def _describe_job(job: argparse.ArgumentParser) -> None:
     job.set_defaults(command=_job)
     job.add_argument("job", type=_find_job, help="a module and function of taplake.plans, such as gold.top_cities")

@@ -16,6 +16,9 @@ _ANY_OBJECT = "struct<>"
 # The JSON name of each variant type that is not a number.
 _JSON_TYPES = {"VOID": "null", "STRING": "string", "BOOLEAN": "boolean", "ARRAY": "array", "OBJECT": "object"}
 
+# All that follows the previous match up to the next number outside a string, and that number.
+_NEXT_NUMBER = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)(-?\d[\d.eE+-]*+)'
+
 
 def accept_repeated_keys(spark: SparkSession) -> None:
     """Let the last value of a repeated key count; by default Spark rejects the whole document."""
@@ -57,15 +60,14 @@ def array_length(text: Column | str) -> Column:
 def served_elements(text: Column | str) -> Column:
     """The elements of a JSON array, each as a variant ``value`` and as compact ``json``; null for anything else.
 
-    A variant sorts its keys, so the text of an object comes from a parse that keeps the served order.
+    A variant sorts its keys and rounds its numbers, so the text comes from a parse that does neither.
     """
-    return F.zip_with(
-        array_elements(text),
-        F.from_json(text, "array<string>"),
-        lambda value, served: F.struct(
-            value.alias("value"), F.when(is_object(value), served).otherwise(F.to_json(value)).alias("json")
-        ),
-    )
+
+    def element(value: Column, served: Column) -> Column:
+        json = F.when(served.isNull() | ~is_object(value) & is_string(value), F.to_json(value)).otherwise(served)
+        return F.struct(value.alias("value"), json.alias("json"))
+
+    return F.zip_with(array_elements(text), _split_array(text), element)
 
 
 def element_texts(array_text: str) -> Column:
@@ -77,13 +79,31 @@ def element_texts(array_text: str) -> Column:
     text = F.col(array_text)
     may_mislead = text.contains('"{') | text.contains('"\\u007')
     return evaluate_once(
-        F.from_json(text, "array<string>"),
+        _split_array(text),
         lambda texts: F.when(F.forall(texts, lambda one: one.startswith("{")) & ~may_mislead, texts).otherwise(
             served_elements(text)["json"]
         ),
     )
 
 
+def _split_array(text: Column | str) -> Column:
+    """The compact text of each element, with every number spelt as served; a string loses its quotes.
+
+    Spark would write a fraction again from a double. So numbers pass through its parser as strings between two
+    marks, the text's own hash, which the text itself will not hold.
+    """
+    mark, quote = F.concat(F.lit("<"), F.hex(F.xxhash64(text)), F.lit(">")), F.lit('"')
+
+    def split(mark: Column) -> Column:
+        def unmarked(element: Column) -> Column:
+            return F.replace(F.replace(F.replace(element, F.concat(quote, mark)), F.concat(mark, quote)), mark)
+
+        marked = F.regexp_replace(text, F.lit(_NEXT_NUMBER), F.concat(F.lit('$1"'), mark, F.lit("$2"), mark, quote))
+        return F.transform(F.from_json(marked, "array<string>"), unmarked)
+
+    return evaluate_once(mark, split)
+
+
 def is_object(value: Column) -> Column:
     """Whether a variant is a JSON object."""
     return value.try_cast(_ANY_OBJECT).isNotNull()

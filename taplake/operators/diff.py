@@ -39,17 +39,18 @@ def snapshot_diff(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFr
     return merged.where(F.col("change_type") != "unchanged").select("change_type", *new.columns)
 
 
-def merge_snapshot(stored: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
+def merge_snapshot(stored: DataFrame, new: DataFrame, keys: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:
     """Every key of either side with its newest values, a ``status`` and a ``change_type``.
 
     A row that vanished stays, with status ``deleted``. A changed row is replaced whole, so a new null
     wins, and is ``updated``; all others, inserted ones too, are ``ok``. If ``stored`` has a ``status``
     itself, its tombstones are carried forward unchanged and a key that returns is an insert.
+    Its columns ``carry`` are passed on without being compared, and are null for a new key.
     """
     was_live = F.col("status") != "deleted" if "status" in stored.columns else F.lit(True)
-    old = stored.select(*keys, _values(keys, new.columns).alias("old"), was_live.alias("_was_live"))
+    old = stored.select(*keys, *carry, _values(keys, new.columns).alias("old"), was_live.alias("_was_live"))
     status = F.when(F.col("_is_gone"), "deleted").when(F.col("change_type") == "updated", "updated").otherwise("ok")
-    return _merge(old, new, keys).select(*new.columns, status.alias("status"), "change_type")
+    return _merge(old, new, keys).select(*new.columns, status.alias("status"), "change_type", *carry)
 
 
 def changed_cells(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -103,7 +104,7 @@ def _merge(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
     return (
         old.join(_packed(new, keys, new.columns, "new"), list(keys), "full_outer")
         .withColumns({"_row": F.coalesce("new", "old"), "_is_gone": is_gone, "change_type": change_type})
-        .select(*keys, "_row.*", "_is_gone", "change_type")
+        .select(*old.drop("old").columns, "_row.*", "_is_gone", "change_type")
     )
 
 

@@ -109,7 +109,7 @@ def backfill(lake: Lake, baseline: DataFrame, landing: DataFrame, first: date, l
         start = snapshot(baseline).selectExpr(
             "*", "'ok' as status", "date(null) as last_change_date", "0L as change_count"
         )
-        table.write(_with_clean_country(start), UNDATED)
+        table.write(with_clean_country(start), UNDATED)
     day = F.col("snapshot_date")
     due = landing.where((day > date_literal(table.latest())) & (day <= date_literal(last)))
     earliest, latest = due.agg(F.min(day), F.max(day)).first()
@@ -117,10 +117,10 @@ def backfill(lake: Lake, baseline: DataFrame, landing: DataFrame, first: date, l
         return
     if earliest < first:
         raise ValueError(f"{earliest} has landed and must be applied before {first}")
-    table.write(_with_clean_country(_apply_days(table.read_latest(), due, Calendar.of(due))), latest)
+    table.write(with_clean_country(_apply_days(table.read_latest(), due, Calendar.of(due))), latest)
 
 
-def _with_clean_country(rows: DataFrame) -> DataFrame:
+def with_clean_country(rows: DataFrame) -> DataFrame:
     """Clean the country, but keep it as served for the next comparison."""
     return rows.withColumns({"served_country": F.col("country"), "country": clean_country()})
 

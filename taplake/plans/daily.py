@@ -11,11 +11,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from taplake.functions.dates import date_literal
 from taplake.functions.records import clean_country, is_listed, typed_fields
 from taplake.operators.diff import change_counts, merge_snapshot
 from taplake.operators.skew import lookup_join
 from taplake.operators.snapshots import all_dates, date_before, last_date
-from taplake.plans.bronze import merge_with_baseline
+from taplake.plans.bronze import BRONZE_COLUMNS, merge_with_baseline, with_clean_country
+from taplake.plans.drills import FORCED_FAILURE, FaultyLake
 from taplake.plans.gate import check_landed
 from taplake.plans.gold import publish_gold
 from taplake.plans.lake import Lake
@@ -23,7 +25,11 @@ from taplake.plans.landing import land_extracts
 from taplake.plans.listings import snapshot
 from taplake.plans.silver import SILVER_TABLES, write_silver
 from taplake.plans.stages import Stage, StageFailed, run_stages
-from taplake.schema import BASELINE_DATE, FEED_KEY
+from taplake.schema import BASELINE_DATE, FEED_KEY, INPUT_TABLES
+from taplake.session import concurrently
+from taplake.sources.api_logs import METADATA_PAGE
+from taplake.sources.paged import PullPolicy, pull_feeds
+from taplake.sources.storage import empty_table
 from taplake.sources.tables import read_table
 
 
@@ -54,6 +60,32 @@ class RunOptions:
     redo: bool = False
 
 
+def run_feeds(
+    feeds: DataFrame,
+    policy: PullPolicy,
+    run_date: date,
+    lake_dir: str,
+    baseline: DataFrame | None = None,
+    options: RunOptions = RunOptions(rolling=True),
+) -> DataFrame:
+    """Take one date from requests to gold, and return its run log. ``feeds`` has a ``feed_id`` and a ``url``."""
+    lake = Lake(feeds.sparkSession, lake_dir)
+    baseline = empty_table(lake.spark, INPUT_TABLES["baseline_records"]) if baseline is None else baseline
+    return run_day(lake, run_date, partial(log_pulls, lake, feeds, run_date, policy), baseline, options)
+
+
+def log_pulls(lake: Lake, feeds: DataFrame, run_date: date, policy: PullPolicy) -> tuple[DataFrame, DataFrame]:
+    """Pull the feeds into the lake's two logs, in place of that date alone, and return the date's logs as stored."""
+    extracts, pages = pull_feeds(feeds, run_date, policy)
+    extract_log, page_log = lake["extract_log"], lake["page_log"]
+    concurrently(
+        lake.spark,
+        partial(extract_log.write, extracts.drop("run_date"), run_date),
+        partial(page_log.write, pages, run_date),
+    )
+    return extract_log.read(run_date).withColumn("run_date", date_literal(run_date)), page_log.read(run_date)
+
+
 def run_day(
     lake: Lake,
     run_date: date,
@@ -64,13 +96,14 @@ def run_day(
     """Take one date through the lake, and return its ``run_log``.
 
     ``pull`` gives the extract log and the page log, and is called only if the date has yet to land. The
-    run log has each feed's outcome (not_landed, blocked or loaded), the cause of a failure and its change
-    counts. Calling this again, after a stop or after success, ends with the same tables.
+    run log has each feed's outcome (not_landed, blocked or loaded), its change counts, and of a failure the
+    cause and the failed request's page and status. Calling this again, after a stop or after success, ends with the
+    same tables, unless an earlier day of a rolling lake was redone in between.
     """
     stages = [
         Stage("landing", ["pulls", "landing"], lambda: land_extracts(lake, *pull(), [run_date])),
         Stage("validation", ["verdicts"], partial(_validate, lake, run_date, options)),
-        Stage("bronze", ["bronze"], partial(_load_passing_feeds, lake, run_date, baseline, options)),
+        Stage("bronze", ["bronze"], partial(_load_passing_feeds, lake, run_date, baseline, options), options.rolling),
         Stage("report", ["run_log"], partial(_write_run_log, lake, run_date)),
     ]
     if options.publish:
@@ -82,20 +115,20 @@ def run_day(
 
 
 def run_landed_day(
-    lake: Lake,
-    run_date: date,
-    landing: DataFrame,
-    baseline: DataFrame,
-    redo: bool = False,
-    before_write: Callable[[str], None] = lambda table: None,
+    lake: Lake, run_date: date, landing: DataFrame, baseline: DataFrame, redo: bool = False
 ) -> list[str]:
     """Build bronze, silver and gold from rows that have already landed, without the gate.
 
-    Returns the stages that had to be run. ``before_write`` is as for ``silver.write_silver``.
+    Returns the stages that had to be run.
     """
+    return run_stages(lake, run_date, landed_day_stages(lake, run_date, landing, baseline), redo)
+
+
+def landed_day_stages(lake: Lake, run_date: date, landing: DataFrame, baseline: DataFrame) -> list[Stage]:
+    """The stages of ``run_landed_day``."""
     merge = partial(merge_with_baseline, lake, baseline, landing, run_date)
     bronze = Stage("bronze", ["bronze", "change_notices", "dropped_rows"], merge)
-    return run_stages(lake, run_date, [bronze, *_publishing_stages(lake, run_date, True, before_write)], redo)
+    return [bronze, *_publishing_stages(lake, run_date, include_deleted=True)]
 
 
 def _passing_feeds(lake: Lake, run_date: date) -> DataFrame:
@@ -115,29 +148,38 @@ def _load_passing_feeds(lake: Lake, run_date: date, baseline: DataFrame, options
     if not options.rolling:
         bronze = merge_snapshot(snapshot(lookup_join(baseline, passing, ["feed_id"]), ["feed_id"]), new, FEED_KEY)
     elif previous_date := lake["bronze"].latest(before=run_date):
-        # Stored countries are clean; a space that the source keeps serving is not an update every day.
-        bronze = _merge_feeds(lake["bronze"].read(previous_date), new.withColumn("country", clean_country()), passing)
+        stored = lake["bronze"].read(previous_date).withColumn("country", F.coalesce("served_country", "country"))
+        bronze = _merge_feeds(stored, new, passing)
     else:
-        bronze = _merge_feeds(snapshot(baseline, ["feed_id"]).withColumn("status", F.lit("ok")), new, passing)
-    lake["bronze"].write(bronze.withColumn("country", clean_country()), run_date)
+        first = snapshot(baseline, ["feed_id"]).selectExpr("*", "'ok' as status", "0L as updated_count")
+        bronze = _merge_feeds(first, new, passing)
+    lake["bronze"].write(with_clean_country(bronze), run_date)
 
 
 def _merge_feeds(stored: DataFrame, new: DataFrame, feeds: DataFrame) -> DataFrame:
     """Merge the snapshots of some feeds into bronze, and leave the rows of all other feeds as they are."""
-    merged = merge_snapshot(lookup_join(stored, feeds, ["feed_id"]), new, FEED_KEY)
-    others = lookup_join(stored, feeds, ["feed_id"], "left_anti")
-    return merged.unionByName(others.withColumn("change_type", F.lit("unchanged")))
+    merged = merge_snapshot(lookup_join(stored, feeds, ["feed_id"]), new, FEED_KEY, carry=["updated_count"])
+    updates = F.zeroifnull("updated_count") + (F.col("change_type") == "updated").cast("bigint")
+    others = lookup_join(stored, feeds, ["feed_id"], "left_anti").withColumn("change_type", F.lit("unchanged"))
+    return merged.withColumn("updated_count", updates).union(others.select(*merged.columns))
 
 
 def _feed_outcomes(lake: Lake, run_date: date) -> DataFrame:
-    """Each pulled feed's ``outcome`` and, unless it was loaded, the ``cause``."""
-    last_fault = F.max_by(F.when(F.col("declared_total").isNull(), "no_metadata").otherwise("bad_page"), "extract_id")
-    feeds = lake["pulls"].read(run_date).groupBy("feed_id").agg(F.when(~F.some("landed"), last_fault).alias("fault"))
+    """Each pulled feed's ``outcome``, the ``cause`` unless it was loaded, and the request that kept it from landing."""
+    no_metadata = F.col("declared_total").isNull()
+    fault = F.struct(
+        F.when(no_metadata, "no_metadata").otherwise("bad_page").alias("cause"),
+        F.when(no_metadata, METADATA_PAGE).otherwise(F.col("first_bad_page")).alias("failed_page"),
+        "http_status",
+    )
+    last_fault = F.when(~F.some("landed"), F.max_by(fault, "extract_id"))
+    feeds = lake["pulls"].read(run_date).groupBy("feed_id").agg(last_fault.alias("fault"))
     outcome = (
         F.when(F.col("fault").isNotNull(), "not_landed").when(F.col("cause").isNotNull(), "blocked").otherwise("loaded")
     )
+    cause = F.coalesce("fault.cause", "cause")
     return feeds.join(lake["verdicts"].read(run_date), "feed_id", "left").select(
-        "feed_id", outcome.alias("outcome"), F.coalesce("fault", "cause").alias("cause")
+        "feed_id", outcome.alias("outcome"), cause.alias("cause"), "fault.failed_page", "fault.http_status"
     )
 
 
@@ -145,14 +187,13 @@ def _write_run_log(lake: Lake, run_date: date) -> None:
     counts = lake["bronze"].read(run_date).groupBy("feed_id").agg(
         *change_counts(), F.count_if(is_listed()).alias("live_rows"), F.count("*").alias("bronze_rows")
     )
-    lake["run_log"].write(_feed_outcomes(lake, run_date).join(counts, "feed_id", "left").fillna(0), run_date)
+    run_log = _feed_outcomes(lake, run_date).join(counts, "feed_id", "left")
+    lake["run_log"].write(run_log.fillna(0, counts.columns[1:]), run_date)
 
 
-def _publishing_stages(
-    lake: Lake, run_date: date, include_deleted: bool, before_write: Callable[[str], None] = lambda table: None
-) -> list[Stage]:
+def _publishing_stages(lake: Lake, run_date: date, include_deleted: bool) -> list[Stage]:
     def silver() -> None:
-        write_silver(lake, lake["bronze"].read(run_date), run_date, before_write)
+        write_silver(lake, lake["bronze"].read(run_date), run_date)
 
     gold = partial(publish_gold, lake, run_date, include_deleted)
     return [Stage("silver", SILVER_TABLES, silver), Stage("gold", ["gold"], gold)]
@@ -175,19 +216,27 @@ def daily_run(
 
 
 def daily_run_series(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Load every logged day into bronze, each going on from the one before, and return the stored run log.
+    """Load every logged day into bronze, each going on from the one before, and return the stored run log."""
+    run_log = _load_every_day(spark, data_dir, lake_dir)["run_log"].read_all()
+    return run_log.select("feed_id", "run_date", "outcome", "inserted", "deleted", "live_rows", "bronze_rows")
 
-    Landing does not depend on earlier days, so the days that lack it share one pass over the logs.
-    """
+
+def rolling_bronze(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Bronze after every logged day: each feed's breweries with their last good record, status and update count."""
+    bronze = _load_every_day(spark, data_dir, lake_dir)["bronze"].read_latest()
+    return bronze.select("feed_id", *BRONZE_COLUMNS, "updated_count")
+
+
+def _load_every_day(spark: SparkSession, data_dir: str, lake_dir: str | None) -> Lake:
+    """Landing does not depend on earlier days, so the days that lack it share one pass over the logs."""
     lake = Lake.at(spark, lake_dir)
     extracts, pages, baseline = _request_logs_and_baseline(spark, data_dir)
-    run_dates = all_dates(extracts, "run_date")
+    run_dates = all_dates(extracts, "run_date") or [BASELINE_DATE]
     if not_landed := sorted(set(run_dates) - set(lake["landing"].versions())):
         land_extracts(lake, extracts, pages, not_landed)
     for run_date in run_dates:
         run_day(lake, run_date, lambda: (extracts, pages), baseline, RunOptions(rolling=True, publish=False))
-    run_log = lake["run_log"].read_all()
-    return run_log.select("feed_id", "run_date", "outcome", "inserted", "deleted", "live_rows", "bronze_rows")
+    return lake
 
 
 def resume_stopped_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -201,15 +250,9 @@ def resume_stopped_run(spark: SparkSession, data_dir: str) -> DataFrame:
     if day_before := date_before(landing, run_date):
         run_landed_day(lake, day_before, landing, baseline)
     try:
-        run_landed_day(lake, run_date, landing, baseline, before_write=stop_at_dimensions)
+        run_landed_day(FaultyLake(spark, lake.root, SILVER_TABLES[1:]), run_date, landing, baseline)
     except StageFailed as stop:
-        if not isinstance(stop.__cause__, InterruptedError):
+        if FORCED_FAILURE not in str(stop):
             raise
     run_landed_day(lake, run_date, landing, baseline)
     return lake["gold"].read_latest()
-
-
-def stop_at_dimensions(table: str) -> None:
-    """A ``before_write`` for drills that lets the fact be written, but none of the dimensions."""
-    if table != "fact":
-        raise InterruptedError(f"stopped on purpose before {table}")

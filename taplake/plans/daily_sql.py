@@ -1,6 +1,8 @@
 """What the daily runs end with, in DuckDB SQL."""
 
-from taplake.plans.sql_parts import BASELINE_AND_LATEST, CLEAN_COUNTRY, KNOWN_TYPE, REQUEST_LOGS, last_rows, merged
+from taplake.plans.sql_parts import (
+    BASELINE_AND_LATEST, CLEAN_COUNTRY, CLEAN_RECORD, KNOWN_TYPE, REQUEST_LOGS, TYPED_ELEMENT, VALUES, last_rows, merged,
+)
 
 _GOLD = f"select {CLEAN_COUNTRY} as country, {KNOWN_TYPE} as brewery_type, count(*) as num_of_breweries"
 
@@ -48,4 +50,29 @@ DAILY_RUN_SERIES = f"""
     from states
 """
 
+ROLLING_BRONZE = f"""
+    with {REQUEST_LOGS},
+    loads as (
+        select feed_id, extract_id, row_number() over (partition by feed_id order by run_date) as step
+        from landed join violations using (extract_id) where list_sum(counts) = 0
+    ),
+    seen as (
+        select feed_id, id, step, {VALUES} as record
+        from (select feed_id, step, {TYPED_ELEMENT} from loads join served using (extract_id))
+        union all select feed_id, id, 0, {VALUES} from {last_rows("baseline_records", "feed_id, id")}
+    ),
+    judged as (
+        select *, coalesce(lag(step) over life = step - 1 and lag(record) over life is distinct from record, false)
+                  as is_update
+        from seen window life as (partition by feed_id, id order by step)
+    )
+    select feed_id, {CLEAN_RECORD},
+           case when step < last_step then 'deleted' when is_update then 'updated' else 'ok' end as status,
+           updated_count
+    from (select feed_id, id, step, is_update, unnest(record),
+                 count(*) filter (is_update) over (partition by feed_id, id) as updated_count
+          from judged qualify step = max(step) over (partition by feed_id, id))
+         left join (select feed_id, max(step) as last_step from loads group by feed_id) using (feed_id)
+"""
+
 RESUME_STOPPED_RUN = f"with {BASELINE_AND_LATEST} {_GOLD} from {merged()} group by 1, 2"

@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import SparkSession
 
 from taplake.functions.records import SERVED_RECORD
-from taplake.schema import ADDITIONAL_COLUMNS, ADDRESS_COLUMNS, FACT, GOLD, RECORD, record_ddl
+from taplake.schema import ADDITIONAL_COLUMNS, ADDRESS_COLUMNS, FACT, GOLD, INPUT_TABLES, RECORD, record_ddl
 from taplake.sources.scratch import scratch_dir
 from taplake.sources.storage import VersionedTable
 
@@ -29,13 +29,21 @@ _COUNTS = "inserted bigint, updated bigint, deleted bigint"
 _GROUP = "struct<country string, brewery_type string>"
 
 TABLES = {
+    "extract_log": Layout("logs/extracts", INPUT_TABLES["api_extracts"].replace("run_date date, ", "")),
+    "page_log": Layout("logs/pages", INPUT_TABLES["api_pages"]),
     # Three readings of the same files: as written, as raw JSON for the gate, and typed.
     "landing_lines": Layout("landing/records", "value string", "text"),
     "landing_raw": Layout("landing/records", f"{_LANDED}, record variant", "json"),
     "landing": Layout("landing/records", f"{_LANDED}, record {SERVED_RECORD}", "json"),
-    "pulls": Layout("landing/pulls", f"{_EXTRACT}, declared_total bigint, first_bad_page int, landed boolean"),
+    "pulls": Layout(
+        "landing/pulls", f"{_EXTRACT}, declared_total bigint, first_bad_page int, landed boolean, http_status int"
+    ),
     # In bronze and silver, feed_id is null if the lake merges all feeds into one directory.
-    "bronze": Layout("bronze/breweries", f"feed_id bigint, {RECORD}, status string, change_type string"),
+    # A bronze that goes on from the day before also keeps the country as served and how often a row was updated.
+    "bronze": Layout(
+        "bronze/breweries",
+        f"feed_id bigint, {RECORD}, status string, change_type string, served_country string, updated_count bigint",
+    ),
     "tracked_bronze": Layout(
         "bronze/tracked", f"{RECORD}, status string, last_change_date date, change_count bigint, served_country string"
     ),
@@ -49,11 +57,15 @@ TABLES = {
     "verdicts": Layout("reports/verdicts", f"{_EXTRACT}, cause string, failed_rules map<string, bigint>"),
     "run_log": Layout(
         "reports/run_log",
-        f"feed_id bigint, outcome string, cause string, {_COUNTS}, live_rows bigint, bronze_rows bigint",
+        f"feed_id bigint, outcome string, cause string, {_COUNTS}, live_rows bigint, bronze_rows bigint, "
+        "failed_page int, http_status int",
     ),
     "change_notices": Layout("reports/change_notices", _COUNTS),
     "dropped_rows": Layout("reports/dropped_rows", "side string, row_id bigint, id string, reason string"),
     "stopped_runs": Layout("reports/stopped_runs", "stage string, message string"),
+    "stage_reports": Layout(
+        "reports/stages", "stage string, outcome string, serving_date date, breweries bigint, message string"
+    ),
     "id_sketches": Layout("reports/id_sketches", "country string, records bigint, ids binary"),
 }
 

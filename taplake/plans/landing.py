@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 from taplake.functions.dates import date_literal
 from taplake.functions.raw_json import element_texts
 from taplake.functions.records import landed_late, typed_fields
-from taplake.operators.skew import lookup_join
-from taplake.operators.snapshots import Calendar, all_dates, last_date, on_date
+from taplake.operators.skew import number_rows
+from taplake.operators.snapshots import Calendar, all_dates, last_date, latest_rows, on_date
 from taplake.plans.lake import Lake
-from taplake.schema import BASELINE_DATE, PAGE_SIZE, RECORD_FIELDS
-from taplake.sources.api_logs import extract_progress, page_receipt, plan_extracts
+from taplake.schema import BASELINE_DATE, RECORD_FIELDS
+from taplake.session import PAGE_SCANS, concurrently, session_defaults
+from taplake.sources.api_logs import METADATA_PAGE, extract_progress, page_receipt, pages_of, plan_extracts
+from taplake.sources.scratch import materialize
 from taplake.sources.snapshot_files import read_snapshot_files, write_snapshot_files
 from taplake.sources.storage import read_stored, replace_partitions, replace_table
 from taplake.sources.tables import read_table
@@ -22,35 +24,52 @@ from taplake.sources.tables import read_table
 def land_extracts(lake: Lake, extracts: DataFrame, pages: DataFrame, run_dates: Sequence[date]) -> None:
     """Land each feed's last complete extract of the given dates, in place of what those dates held.
 
-    Every element becomes a JSON line with its null, absent and extra keys as served. The ``pulls``
-    table reports on every attempt: its declared total, its first bad page and whether it landed.
+    Every element becomes a JSON line with its numbers and its null, absent and extra keys as served. The ``pulls``
+    table reports on every attempt: its declared total, its first bad page, whether it landed, and the status of the
+    request that failed.
     """
-    on_these_dates = F.col("run_date").isin(list(run_dates))
-    attempts = extracts.where(on_these_dates)
-    their_pages = lookup_join(pages, attempts, ["extract_id"], "left_semi")
-    progress = extract_progress(plan_extracts(attempts), their_pages, page_receipt())
-    last_complete = progress.groupBy("feed_id", "run_date").agg(
-        F.max(F.when(F.col("complete"), F.col("extract_id"))).alias("_chosen")
+    attempts = extracts.where(F.col("run_date").isin(list(run_dates)))
+    pages = pages_of(attempts, pages)
+    with session_defaults(lake.spark, PAGE_SCANS):
+        progress = materialize(extract_progress(plan_extracts(attempts), pages, page_receipt()), "progress")
+        landed = latest_rows(progress.where("complete"), ["feed_id", "run_date"], "extract_id")
+        concurrently(
+            lake.spark,
+            lambda: lake["pulls"].write_many(_pull_report(progress, landed, attempts, pages), run_dates),
+            lambda: lake["landing_lines"].write_many(landing_lines(landed, pages), run_dates),
+        )
+
+
+def _pull_report(progress: DataFrame, landed: DataFrame, extracts: DataFrame, pages: DataFrame) -> DataFrame:
+    request = ["extract_id", "page"]
+    statuses = pages.select(*request, "http_status").union(
+        extracts.select("extract_id", F.lit(METADATA_PAGE), "http_status")
     )
-    pulls = lookup_join(progress, last_complete, ["feed_id", "run_date"]).select(
-        "run_date", "feed_id", "extract_id", "declared_total", "first_bad_page",
-        F.col("extract_id").eqNullSafe(F.col("_chosen")).alias("landed"),
+    failed_page = F.when(F.col("declared_total").isNull(), METADATA_PAGE).otherwise(F.col("first_bad_page"))
+    return (
+        progress.withColumn("page", failed_page)
+        .join(statuses.groupBy(*request).agg(F.max("http_status").alias("http_status")), request, "left")
+        .join(landed.select("extract_id", F.lit(True).alias("landed")), "extract_id", "left")
+        .fillna({"landed": False})
+        .select("run_date", "feed_id", "extract_id", "declared_total", "first_bad_page", "landed", "http_status")
     )
-    lake["pulls"].write_many(pulls, run_dates)
-    landed = lake["pulls"].read_all().where(F.col("landed") & on_these_dates)
-    lake["landing_lines"].write_many(_landing_lines(landed, pages), run_dates)
 
 
-def _landing_lines(landed: DataFrame, pages: DataFrame) -> DataFrame:
-    """One line per element of the landed extracts. Its text is spliced in, as parsing would lose absent keys."""
+def landing_lines(landed: DataFrame, pages: DataFrame) -> DataFrame:
+    """One line per element of some complete extracts. Its text is spliced in, as parsing would lose absent keys.
+
+    The one shuffle of the bodies drops their copies, meets the list of needed pages and spreads a large extract.
+    """
     each_element = F.posexplode(element_texts("body")).alias("index", "element")
     origin = F.to_json(F.struct("feed_id", "extract_id", "page", (F.col("index") + 1).alias("ordinal")))
     line = F.concat(F.lit("{"), F.btrim(origin, F.lit("{}")), F.lit(',"record":'), "element", F.lit("}"))
+    request = ["extract_id", "page"]
+    needed = number_rows(landed.select("run_date", "feed_id", "extract_id", "page_count"), "page_count", "page")
     return (
-        lookup_join(pages.select("extract_id", "page", "body"), landed, ["extract_id"])
-        .where(F.col("page").between(1, F.ceil(F.col("declared_total") / PAGE_SIZE)))
-        .dropDuplicates(["extract_id", "page"])
-        .select("run_date", "feed_id", "extract_id", "page", each_element)
+        pages.select(*request, "body")
+        .dropDuplicates(request)
+        .join(needed.withColumn("page", F.col("page").cast("int")), request)
+        .select("run_date", "feed_id", *request, each_element)
         .select("run_date", line.alias("value"))
     )
 

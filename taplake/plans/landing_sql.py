@@ -1,20 +1,10 @@
 """The results of the landing jobs, in DuckDB SQL."""
 
-from taplake.plans.sql_parts import FINITE_RECORD, IS_LATE, LATEST_DATE, REQUEST_LOGS
-from taplake.schema import COORDINATES, RECORD_FIELDS
-
-_TYPED_FIELDS = ", ".join(
-    rf"""case when json_type(element, '$.{name}') in ('DOUBLE', 'BIGINT', 'UBIGINT')
-                or regexp_full_match(element ->> '$.{name}', '-?[0-9]+(\.[0-9]+)?')
-              then (element ->> '$.{name}')::double end as {name}"""
-    if name in COORDINATES
-    else f"element ->> '$.{name}' as {name}"
-    for name in RECORD_FIELDS
-)
+from taplake.plans.sql_parts import FINITE_RECORD, IS_LATE, LATEST_DATE, REQUEST_LOGS, TYPED_ELEMENT
 
 API_TO_LANDING = f"""
     with {REQUEST_LOGS}
-    select feed_id, run_date, extract_id, page, ordinal, {_TYPED_FIELDS} from landed join served using (extract_id)
+    select feed_id, run_date, extract_id, page, ordinal, {TYPED_ELEMENT} from landed join served using (extract_id)
 """
 
 JSON_SNAPSHOT_SCAN = f"""

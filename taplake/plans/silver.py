@@ -1,6 +1,5 @@
 """The silver layer: a fact in folders by country, with type, address and additional dimensions."""
 
-from collections.abc import Callable
 from datetime import date
 from functools import partial
 
@@ -23,13 +22,10 @@ PROJECTIONS = {"fact": FACT_COLUMNS, "address_dim": ADDRESS_COLUMNS, "additional
 SILVER_TABLES = (*PROJECTIONS, "type_dim")
 
 
-def write_silver(
-    lake: Lake, bronze: DataFrame, run_date: date, before_write: Callable[[str], None] = lambda table: None
-) -> None:
+def write_silver(lake: Lake, bronze: DataFrame, run_date: date) -> None:
     """Store bronze as the four tables of the star, side by side, in place of what the date held.
 
-    A bronze that is kept by feed hands its ``feed_id`` on as part of the key. ``before_write`` is told the
-    name of each table that is about to be written, and may raise to stop it.
+    A bronze that is kept by feed hands its ``feed_id`` on as part of the key.
     """
     feed = ["feed_id"] if "feed_id" in bronze.columns else []
     projections = {name: [*columns, *feed] for name, columns in PROJECTIONS.items()}
@@ -37,7 +33,6 @@ def write_silver(
     tables["type_dim"] = star.label_dimension(lake.spark, BREWERY_TYPES, "type_id", "brewery_type")
 
     def write(name: str) -> None:
-        before_write(name)
         lake[name].write(tables[name], run_date, partition_by="country" if name == "fact" else None)
 
     concurrently(lake.spark, *(partial(write, name) for name in SILVER_TABLES))

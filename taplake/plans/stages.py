@@ -16,11 +16,15 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Stage:
-    """A part of a run, and the names of the lake tables that it writes for the run's date."""
+    """A part of a run, and the names of the lake tables that it writes for the run's date.
+
+    A ``rolling`` stage also reads its own tables of the date before.
+    """
 
     name: str
     tables: Sequence[str]
     run: Callable[[], None]
+    rolling: bool = False
 
 
 class StageFailed(RuntimeError):
@@ -35,7 +39,7 @@ def run_stages(lake: Lake, run_date: date, stages: Sequence[Stage], redo: bool =
     """Run the stages from the first unfinished one on, or all with ``redo``, and return their names.
 
     The tables are the only record of progress: a stage is finished when all of its tables are, and
-    none of them is older than those of the stage before. A failure is stored in ``stopped_runs``.
+    none of them is older than a table that it was built on. A failure is stored in ``stopped_runs``.
     """
     due = stages if redo else stages[_finished_stages(lake, run_date, stages) :]
     for stage in due:
@@ -50,10 +54,20 @@ def run_stages(lake: Lake, run_date: date, stages: Sequence[Stage], redo: bool =
     return [stage.name for stage in due]
 
 
+def serving_date(lake: Lake, tables: Sequence[str], before: date | None = None) -> date | None:
+    """The latest date, before the one given, for which all of a layer's tables are finished; None if there is none."""
+    while (before := lake[tables[0]].latest(before)) is not None:
+        if all(lake[table].finished_at(before) is not None for table in tables[1:]):
+            break
+    return before
+
+
 def _finished_stages(lake: Lake, run_date: date, stages: Sequence[Stage]) -> int:
     inputs_written_at = 0
     for number, stage in enumerate(stages):
         written_at = [lake[table].finished_at(run_date) for table in stage.tables]
+        if stage.rolling and (day_before := serving_date(lake, stage.tables, before=run_date)):
+            inputs_written_at = max(inputs_written_at, *(lake[table].finished_at(day_before) for table in stage.tables))
         if None in written_at or min(written_at) < inputs_written_at:
             return number
         inputs_written_at = max(written_at)

@@ -17,14 +17,15 @@ START_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# Page bodies are about 20 kB each, so the usual batch of 4,096 takes hundreds of megabytes per task.
+PAGE_SCANS = {"spark.sql.parquet.columnarReaderBatchSize": "512"}
 SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a hot key even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Keep the sketches of all countries and days in memory instead of sorting the rows.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
-    # Page bodies are about 20 kB each, so the usual batch of 4,096 takes hundreds of megabytes per task.
-    "spark.sql.parquet.columnarReaderBatchSize": "512",
+    **PAGE_SCANS,
 }
 
 

@@ -6,7 +6,7 @@ requests that follow from it. A page is *good* if it came with status 200 and is
 Bodies are large, so each is parsed where it is read and only what a job needs of it is shuffled.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from taplake.functions.raw_json import (
@@ -17,6 +17,11 @@ from taplake.schema import PAGE_SIZE
 
 EXTRACT_COLUMNS = ("extract_id", "feed_id", "run_date", "requested_at", "declared_total", "page_count")
 
+# The page number that stands for an extract's metadata request.
+METADATA_PAGE = 0
+
+BROADCAST_EXTRACT_IDS = 2_000_000
+
 
 def declared_total() -> Column:
     """The number of records that a metadata answer announces; null if the answer is of no use."""
@@ -43,6 +48,18 @@ def plan_extracts(extracts: DataFrame) -> DataFrame:
     )
 
 
+def pages_of(extracts: DataFrame, pages: DataFrame) -> DataFrame:
+    """The pages of some extracts, and perhaps others, picked out without shuffling a body.
+
+    The range of the ids reaches the scan, which settles it for a log whose ids rise with the date. Ids that are few
+    enough are broadcast as well.
+    """
+    ids = extracts.select("extract_id")
+    least, greatest, count = ids.agg(F.min("extract_id"), F.max("extract_id"), F.count("*")).first()
+    in_range = pages.where(F.col("extract_id").between(least, greatest))
+    return in_range.join(F.broadcast(ids), "extract_id", "left_semi") if count <= BROADCAST_EXTRACT_IDS else in_range
+
+
 def needed_pages(planned: DataFrame, pages: DataFrame, content: Column) -> DataFrame:
     """The planned extracts with the ``page`` and ``content`` of each logged page that they need, once.
 
@@ -92,3 +109,27 @@ def extract_progress(planned: DataFrame, pages: DataFrame, receipt: Column) -> D
         )
         .withColumn("complete", F.col("declared_total").isNotNull() & F.col("first_bad_page").isNull())
     )
+
+
+def request_outcomes(extracts: DataFrame, pages: DataFrame) -> DataFrame:
+    """Every logged request up to its attempt's first failure, with the ``attempt``'s number and the ``outcome``.
+
+    That is timeout, http_error, no_total, not_array or ok. The metadata request is shown as page 0.
+    """
+    accept_repeated_keys(extracts.sparkSession)
+
+    def judged(answers: DataFrame, content: Column, fault: str) -> DataFrame:
+        status = F.col("http_status")
+        outcome = F.when(status.isNull(), "timeout").when(status != 200, "http_error").when(content.isNull(), fault)
+        return answers.select("page", "extract_id", "http_status", outcome.otherwise("ok").alias("outcome"), "body")
+
+    metadata = judged(extracts.withColumn("page", F.lit(METADATA_PAGE)), declared_total(), "no_total")
+    requests = metadata.union(judged(pages, page_length(), "not_array"))
+    ends = requests.where("outcome != 'ok'").groupBy("extract_id").agg(F.min("page").alias("failed_page"))
+    number = F.row_number().over(Window.partitionBy("feed_id", "run_date").orderBy("extract_id"))
+    attempts = extracts.select("feed_id", "run_date", number.alias("attempt"), "extract_id")
+    return (
+        lookup_join(requests, attempts.join(ends, "extract_id", "left"), ["extract_id"])
+        .where("failed_page is null or page <= failed_page")
+        .select("feed_id", "run_date", "attempt", *requests.columns)
+    )

@@ -6,8 +6,11 @@ answers are stored as soon as they arrive and everything else is computed from t
 """
 
 import math
+import time
+from collections.abc import Callable
+from dataclasses import dataclass
 from datetime import date
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,12 +18,37 @@ from pyspark.sql import functions as F
 from taplake.functions.dates import date_literal
 from taplake.functions.raw_json import accept_repeated_keys, served_elements
 from taplake.functions.records import SERVED_RECORD, typed_fields
+from taplake.operators.ordering import with_position
 from taplake.operators.skew import number_rows
 from taplake.schema import PAGE_SIZE
-from taplake.sources.api_logs import declared_total, plan_extracts
-from taplake.sources.scratch import materialize
+from taplake.sources.api_logs import declared_total, page_length
+from taplake.sources.scratch import materialize, temporary_path
 from taplake.sources.storage import constant_table
-from taplake.sources.transport import ANSWER, Client, RequestFailed
+from taplake.sources.transport import ANSWER, Client, HttpTransport, RequestFailed, Transport
+
+# An extract's id is its date, then its attempt, then its feed's place in that day's list.
+_ATTEMPT_BITS, _FEED_BITS = 6, 34
+
+
+@dataclass(frozen=True)
+class PullPolicy:
+    """How feeds are pulled.
+
+    Attributes:
+        connect: Gives the transport for an attempt, counted from 1.
+        attempts: How often a feed is tried. A directory shifts, so every attempt starts over from the metadata.
+        delay_seconds: The pause before each further attempt.
+        connections: The most requests to have open at once; by default one per core.
+    """
+
+    connect: Callable[[int], Transport] = lambda attempt: HttpTransport()
+    attempts: int = 3
+    delay_seconds: float = 5
+    connections: int | None = None
+
+    def __post_init__(self) -> None:
+        if not 0 < self.attempts < 1 << _ATTEMPT_BITS:
+            raise ValueError(f"attempts must be from 1 to {(1 << _ATTEMPT_BITS) - 1}")
 
 
 def read_paged(spark: SparkSession, url: str, client: Client = Client(), connections: int | None = None) -> DataFrame:
@@ -35,36 +63,64 @@ def read_paged(spark: SparkSession, url: str, client: Client = Client(), connect
     pages = spark.range(1, page_count + 1, 1, tasks).select(F.col("id").cast("int").alias("page"))
     answers = _fetch(pages.withColumn("url", _page_url(F.lit(url))), client, must_succeed=True)
     not_an_array = F.raise_error(F.format_string("%s answered status 200 without a JSON array", "url"))
-    return (
-        answers.select("page", F.posexplode(F.coalesce(served_elements("body")["json"], not_an_array)))
-        .select("page", (F.col("pos") + 1).alias("ordinal"), F.from_json("col", SERVED_RECORD).alias("record"))
-        .select("page", "ordinal", *typed_fields("record"))
-    )
+    elements = answers.select("page", F.posexplode(F.coalesce(served_elements("body")["json"], not_an_array)))
+    # Only Spark's file reader gives a number in a text field the digits that it was served with.
+    folder = temporary_path(spark, "records")
+    elements.select(F.format_string('{"page":%d,"place":%d,"record":%s}', "page", "pos", "col")).write.text(folder)
+    records = spark.read.json(folder, f"page int, place int, record {SERVED_RECORD}")
+    return records.select("page", (F.col("place") + 1).alias("ordinal"), *typed_fields("record"))
 
 
-def pull_feeds(
-    feeds: DataFrame, run_date: date, client: Client = Client(), connections: int | None = None
-) -> tuple[DataFrame, DataFrame]:
-    """Pull many services once each and return the extract log and the page log of the day.
+def pull_feeds(feeds: DataFrame, run_date: date, policy: PullPolicy = PullPolicy()) -> tuple[DataFrame, DataFrame]:
+    """Pull many services, trying again those with a failed request, and return the day's extract log and page log.
 
-    ``feeds`` has a unique ``feed_id`` and a ``url``; the feed's id also serves as its extract's.
-    Failures are logged instead of raised, so that one broken feed does not hold up the others.
+    ``feeds`` has a unique ``feed_id`` and a ``url``. Failures are logged instead of raised, so that one broken feed
+    does not hold up the others. Extract ids are unique over all dates, and rise with the date and the attempt.
     """
-    tasks = connections or feeds.sparkSession.sparkContext.defaultParallelism
-    services = feeds.select(F.col("feed_id").cast("bigint").alias("extract_id"), "url")
-    metadata = _fetch(services.withColumn("url", F.concat("url", F.lit("/meta"))).repartition(tasks, "url"), client)
+    accept_repeated_keys(feeds.sparkSession)
+    pending, logs = with_position(feeds.select(F.col("feed_id").cast("bigint"), "url"), ["feed_id"], "place"), []
+    for attempt in range(1, policy.attempts + 1):
+        first_id = ((run_date.toordinal() << _ATTEMPT_BITS) + attempt) << _FEED_BITS
+        services = pending.withColumn("extract_id", first_id + F.col("place"))
+        logs.append(_pull_once(services, run_date, Client(policy.connect(attempt), retries=0), policy.connections))
+        if attempt == policy.attempts:
+            break
+        pending = materialize(services.join(_failures(*logs[-1]), "extract_id", "left_semi"), "failed-feeds")
+        if pending.isEmpty():
+            break
+        time.sleep(policy.delay_seconds)
+    extracts, pages = (reduce(DataFrame.union, log) for log in zip(*logs))
+    return extracts, pages
+
+
+def _pull_once(
+    services: DataFrame, run_date: date, client: Client, connections: int | None
+) -> tuple[DataFrame, DataFrame]:
+    def ask(requests: DataFrame) -> DataFrame:
+        # In order of address, a small service gets one connection and a large one several.
+        tasks = connections or requests.sparkSession.sparkContext.defaultParallelism
+        return materialize(_fetch(requests.repartitionByRange(tasks, "url").sortWithinPartitions("url"), client), "log")
+
+    metadata = ask(services.withColumns({"service": F.col("url"), "url": F.concat("url", F.lit("/meta"))}))
     extracts = metadata.select(
         "extract_id",
-        F.col("extract_id").alias("feed_id"),
+        "feed_id",
         date_literal(run_date).alias("run_date"),
         F.col("fetched_at").alias("requested_at"),
         "http_status",
         "body",
     )
-    requests = number_rows(plan_extracts(extracts).join(services, "extract_id"), "page_count", "page").select(
-        "extract_id", F.col("page").cast("int"), _page_url(F.col("url")).alias("url")
+    planned = metadata.select("extract_id", "service", F.ceil(declared_total() / PAGE_SIZE).alias("page_count"))
+    requests = number_rows(planned, "page_count", "page").select(
+        "extract_id", F.col("page").cast("int"), _page_url(F.col("service")).alias("url")
     )
-    return extracts, _fetch(requests.repartition(tasks, "url"), client).drop("url")
+    return extracts, ask(requests).drop("url")
+
+
+def _failures(extracts: DataFrame, pages: DataFrame) -> DataFrame:
+    """The ``extract_id`` of every request that failed."""
+    failed = extracts.where(declared_total().isNull()), pages.where(page_length().isNull())
+    return DataFrame.union(*(requests.select("extract_id") for requests in failed))
 
 
 def _ask_total(spark: SparkSession, url: str, client: Client) -> int:
@@ -82,4 +138,4 @@ def _page_url(service: Column) -> Column:
 
 def _fetch(requests: DataFrame, client: Client, must_succeed: bool = False) -> DataFrame:
     answer = partial(client.answer_batches, must_succeed=must_succeed)
-    return materialize(requests.mapInArrow(answer, f"{requests.schema.toDDL()}, {ANSWER}"), "answers")
+    return requests.mapInArrow(answer, f"{requests.schema.toDDL()}, {ANSWER}")

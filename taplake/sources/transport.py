@@ -1,4 +1,4 @@
-"""Making requests. This is the only code of the library that runs in Python on the executors."""
+"""Making requests, which happens in Python on the executors."""
 
 import sys
 import time
@@ -64,7 +64,7 @@ class Client:
             time.sleep(self.retry_delay_seconds)
             answer = self._attempt(url)
         if must_succeed and answer["http_status"] != 200:
-            outcome = f"status {answer['http_status']}" if answer["http_status"] else f"no answer: {answer['body']}"
+            outcome = f"status {answer['http_status']}" if answer["http_status"] else f"no answer: {answer['error']}"
             raise RequestFailed(f"{url} failed {self.retries + 1} times, lastly with {outcome}")
         return answer
 
@@ -78,10 +78,10 @@ class Client:
                 yield pa.record_batch(rows.columns + columns, names=rows.schema.names + _ANSWER_SCHEMA.names)
 
     def _attempt(self, url: str) -> dict:
-        fetched_at, started = datetime.now(timezone.utc), time.monotonic()
+        answer = dict.fromkeys([*_ANSWER_SCHEMA.names, "error"]) | {"fetched_at": datetime.now(timezone.utc)}
+        started = time.monotonic()
         try:
             status, body = self.transport(url)
         except (OSError, HTTPException) as error:
-            return {"fetched_at": fetched_at, "elapsed_ms": None, "http_status": None, "body": repr(error)}
-        elapsed_ms = int((time.monotonic() - started) * 1000)
-        return {"fetched_at": fetched_at, "elapsed_ms": elapsed_ms, "http_status": status, "body": body}
+            return answer | {"error": repr(error)}
+        return answer | {"elapsed_ms": int((time.monotonic() - started) * 1000), "http_status": status, "body": body}

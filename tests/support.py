@@ -3,6 +3,7 @@
 import inspect
 import json
 import pkgutil
+import re
 from collections import Counter
 from datetime import date, datetime, time, timedelta, timezone
 from importlib import import_module
@@ -142,3 +143,26 @@ def executed_plan(rows):
     """The physical plan as it stands after adaptive execution."""
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def plans_run_by(spark, work):
+    """The detailed physical plans of all the queries and writes that ``work`` runs."""
+
+    def executions():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return spark._jsparkSession.sharedState().statusStore().executionsList()
+
+    spark.range(1).collect()
+    last_before = executions().last().executionId()
+    work()
+    newest_first, plans = executions().reverseIterator(), []
+    while (execution := newest_first.next()).executionId() > last_before:
+        plans.append(execution.physicalPlanDescription())
+    return plans
+
+
+def plan_nodes(plan, name):
+    """The description of each operator in a detailed plan, as it ran, whose name starts so."""
+    tree, *details = plan.split("\n\n")
+    numbers = set(re.findall(rf"[-*] {name}.*? \((\d+)\)", tree.split("== Initial Plan ==")[0]))
+    return [node for node in details if (found := re.match(r"\s*\((\d+)\)", node)) and found[1] in numbers]

@@ -5,7 +5,8 @@ import json
 import pytest
 
 from taplake import cli
-from tests.support import assert_rows, frame, passing_records, pull, record, request_logs
+from taplake.plans import daily
+from tests.support import assert_rows, frame, landed, passing_records, pull, record, request_logs, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -42,9 +43,8 @@ def test_a_job_can_be_run_by_name(spark, odd_dir, lake, tmp_path):
 
 
 def test_run_merges_with_a_baseline_file_and_fails_when_the_gate_does(spark, lake, tmp_path, monkeypatch, capsys):
-    logs = request_logs(pull(1, passing_records()), pull(2, passing_records(3), on=2))
-    pulled = [frame(spark, rows, name) for name, rows in logs.items()]
-    monkeypatch.setattr(cli, "pull_feeds", lambda *_, connections: pulled)
+    days = [request_logs(pull(1, passing_records())), request_logs(pull(2, passing_records(3), on=2))]
+    monkeypatch.setattr(daily, "pull_feeds", lambda *_: [frame(spark, rows, name) for name, rows in days.pop(0).items()])
     (tmp_path / "19000101_data.json").write_text(json.dumps([record("b3", name="Old"), record("b3"), record("gone")]))
     arguments = ["run", "--lake", lake.root, "--url", "test://made-up", "--baseline-files", str(tmp_path), "--date"]
 
@@ -67,6 +67,13 @@ def test_rebuild_compares_a_file_with_the_baseline_or_the_one_before(lake, tmp_p
     assert_rows(lake["dropped_rows"].read_latest(), [("baseline", 2, None, "null_id"), ("landing", 3, None, "null_id")])
 
 
+def test_restate_prints_the_rows_changed_per_date(lake, tmp_path, capsys):
+    folder = write_tables(tmp_path / "in", landing_records=landed([record("a")], [record("b")]))
+    landing = f"{folder}/landing_records.parquet"
+    assert cli.main(["restate", "--lake", lake.root, "--landing", landing, "--date", "2025-01-01"]) == 0
+    assert printed_rows(capsys)[1:] == [["2025-01-01", "1"], ["2025-01-02", "2"]]
+
+
 def test_a_wrong_column_or_a_missing_file_is_named(table, lake, tmp_path, capsys):
     assert cli.main(["chart", table, "numbr"]) == 2
     assert "numbr" in capsys.readouterr().err

@@ -65,6 +65,7 @@ def test_element_texts_keep_key_order_nulls_and_quotes(check):
         '[{"z": null, "a": 1.0}]': ['{"z":null,"a":1.0}'],
         '[{"z": 1, "a": 2}, "text", null, 7, [ ]]': ['{"z":1,"a":2}', '"text"', "null", "7", "[]"],
         '["{}"]': ['"{}"'],
+        r'[1.10, {"1.0": "a\\\"2.0", "b": [ -1E400 ]}, true]': ["1.10", r'{"1.0":"a\\\"2.0","b":[-1E400]}', "true"],
         '["\\' + 'u007b}"]': ['"{}"'],
     })
 

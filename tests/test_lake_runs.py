@@ -7,9 +7,10 @@ from pathlib import Path
 import pytest
 
 from taplake.plans import bronze as bronze_jobs
-from taplake.plans import daily, estimates, gold, landing, quality, silver
+from taplake.plans import daily, estimates, gold, incidents, landing, quality, restatement, silver
 from taplake.plans.bronze_sql import BRONZE_BACKFILL
 from taplake.plans.daily import RunOptions
+from taplake.plans.drills import FORCED_FAILURE, FaultyLake
 from taplake.plans.stages import Stage, StageFailed, run_stages
 from taplake.schema import BREWERY_TYPES
 from tests.support import (
@@ -29,7 +30,7 @@ def test_a_day_goes_through_every_layer_and_a_rerun_rewrites_nothing(lake):
     old = baseline([served[0], served[1] | {"country": " Aland"}, record("closed down")]) + baseline([record("x")], 3)
     pulls = [pull(1, served), pull(2, served, feed_id=2), pull(3, served[:5], feed_id=3)]
 
-    assert_rows(run(lake, 1, pulls, old), [
+    assert_rows(run(lake, 1, pulls, old).drop("failed_page", "http_status"), [
         (1, "loaded", None, 11, 1, 1, 13, 14), (2, "loaded", None, 13, 0, 0, 13, 13),
         (3, "blocked", "type_mismatch", 0, 0, 0, 0, 0),
     ])
@@ -51,12 +52,97 @@ def test_a_failing_feed_keeps_its_last_good_bronze(lake):
     days = [served, served[:14], [*served, served[0]], served]
     for number, elements in enumerate(days, 1):
         run(lake, number, [pull(number, elements, on=number)], rolling=True, publish=False)
-    assert_rows(lake["run_log"].read_all().drop("feed_id", "cause"), [
+    assert_rows(lake["run_log"].read_all().drop("feed_id", "cause", "failed_page", "http_status"), [
         ("loaded", 15, 0, 0, 15, 15, day(1)), ("loaded", 0, 0, 1, 14, 15, day(2)),
         ("blocked", 0, 0, 0, 14, 15, day(3)), ("loaded", 1, 0, 0, 15, 15, day(4)),
     ])
 
 
+def test_redoing_a_rolling_day_makes_the_next_one_stale(lake):
+    def load(number, count, **options):
+        pulls = [pull(number, passing_records(count), on=number)]
+        return run(lake, number, pulls, rolling=True, publish=False, **options).select("deleted", "bronze_rows")
+
+    load(1, 13)
+    assert_rows(load(2, 13), [(0, 13)])
+    load(1, 15, redo=True)
+    assert_rows(load(2, 13), [(2, 15)])
+
+
+def test_rolling_bronze_counts_updates_as_served_and_a_rerun_changes_nothing(spark, tmp_path, lake):
+    extras = [
+        [record("edited", name="One"), record("spaced", country=" Aland")],
+        [record("edited", name="Two"), record("spaced"), record("back", name="Changed")],
+        [record("edited", name=None)],
+    ]
+    pulls = [pull(number, passing_records() + more, on=number) for number, more in enumerate(extras, 1)]
+    old = baseline([record("edited"), record("back"), record("gone", name="Last")]) + baseline([record("idle")], 2)
+    data_dir = write_tables(tmp_path / "in", baseline_records=old, **request_logs(*pulls))
+    rows = daily.rolling_bronze(spark, data_dir, lake.root).where("length(id) > 3")
+    assert_rows(rows.select("id", "name", "country", "status", "updated_count"), [
+        ("edited", "Two", "Aland", "updated", 2), ("spaced", "Brewery spaced", "Aland", "updated", 1),
+        ("back", "Changed", "Aland", "ok", 0), ("gone", "Last", "Aland", "deleted", 0),
+        ("idle", "Brewery idle", "Aland", "ok", 0),
+    ])
+    files = data_files(lake.root)
+    daily.rolling_bronze(spark, data_dir, lake.root)
+    assert data_files(lake.root) == files
+
+
+def test_numbers_land_as_served_and_never_pass_for_strings(spark, tmp_path, lake):
+    numbers = ["12345678.9", "0.0001", "12345678901234567890.5", "1e400", "-0", "1.50E+2"]
+    served = [row | {"name": f"@{number}@"} for row, number in zip(passing_records(), numbers)]
+    extract, (page,) = pull(1, served + passing_records()[len(numbers) :])
+    page |= {"body": page["body"].replace('"@', "").replace('@"', "")}
+    data_dir = write_tables(tmp_path / "in", api_extracts=[extract], api_pages=[page])
+
+    names = landing.api_to_landing(spark, data_dir, lake.root).where(f"ordinal <= {len(numbers)}").select("name")
+    assert_rows(names, zip(numbers))
+    stored = "".join(path.read_text() for path in data_files(lake["landing"].path))
+    assert all(f'"name":{number},' in stored for number in numbers)
+    assert_rows(daily.daily_run_series(spark, data_dir, lake.root).select("outcome"), [("blocked",)])
+    assert lake["verdicts"].read_latest().first().failed_rules == {"string_fields": len(numbers)}
+
+
+def test_each_layer_serves_its_last_whole_day_after_a_failure(spark, tmp_path, lake):
+    days = [[record(f"b{n}") for n in range(count)] for count in (1, 2, 3)]
+    data_dir = write_tables(tmp_path / "in", landing_records=landed(*days))
+    assert_rows(incidents.stage_failure_notices(spark, data_dir, lake.root, ["gold", "silver", "bronze"]), [
+        (day(1), "bronze", "done", day(1), 1, None),
+        (day(1), "silver", "done", day(1), 1, None),
+        (day(1), "gold", "failed", None, 0, "Error: Failed to create gold table"),
+        (day(2), "bronze", "done", day(2), 2, None),
+        (day(2), "silver", "failed", day(1), 1, "Error: Failed to create silver tables"),
+        (day(2), "gold", "skipped", None, 0, None),
+        (day(3), "bronze", "failed", day(2), 2, "Error: Failed to create bronze tables"),
+        (day(3), "silver", "skipped", day(1), 1, None),
+        (day(3), "gold", "skipped", None, 0, None),
+    ])
+    assert lake["change_notices"].versions() == [day(1), day(2)]
+    assert [FORCED_FAILURE in row.message for row in lake["stopped_runs"].read_all().collect()] == [True] * 3
+
+
+def test_late_rows_are_carried_through_later_days_and_earlier_files_stay(spark, tmp_path, lake):
+    late = [record("a", name="Late"), record("new", name="Late")]
+    rows = landed([record("a"), record("b")], [record("b"), *late], [record("a"), record("b")], [record("b")])
+    rows = [row | {"landed_at": moment(9)} if row["name"] == "Late" else row for row in rows]
+    on_time = frame(spark, [row for row in rows if row["name"] != "Late"], "landing_records")
+    restatement.store_daily_bronze(lake, on_time, [day(number) for number in (1, 2, 3, 4)])
+    first_day, data_dir = data_files(lake["bronze"].folder(day(1))), write_tables(tmp_path / "in", landing_records=rows)
+
+    assert_rows(restatement.bronze_restatement(spark, data_dir, lake.root), [
+        (day(2), "a", "deleted", "updated", True), (day(2), "new", None, "ok", True),
+        (day(3), "a", "ok", "updated", False), (day(3), "new", None, "deleted", True),
+        (day(4), "new", None, "deleted", True),
+    ])
+    assert_rows(lake["change_notices"].read_all(), [
+        (2, 0, 0, day(1)), (1, 1, 0, day(2)), (0, 1, 1, day(3)), (0, 0, 1, day(4)),
+    ])
+    assert data_files(lake["bronze"].folder(day(1))) == first_day
+    files = data_files(lake.root)
+    assert restatement.bronze_restatement(spark, data_dir, lake.root).isEmpty() and data_files(lake.root) == files
+
+
 def test_a_day_on_which_nothing_passes_stops_before_bronze_and_is_pulled_again(lake):
     with pytest.raises(StageFailed, match="stage validation.*type_mismatch"):
         run(lake, 1, [pull(1, passing_records(5))], stop_if_nothing_passed=True)
@@ -76,7 +162,9 @@ def test_landing_keeps_elements_as_served_and_replaces_only_its_own_date(spark,
     first_day = data_files(lake["landing"].folder(day(1)))
     lines = [json.loads(line) for path in first_day for line in path.read_text().splitlines()]
     assert json.dumps([line["record"] for line in lines]) == json.dumps(elements)
-    assert_rows(lake["pulls"].read(day(1)), [(1, 1, 1, None, False), (1, 2, 3, None, True), (1, 3, 60, 2, False)])
+    assert_rows(lake["pulls"].read(day(1)), [
+        (1, 1, 1, None, False, None), (1, 2, 3, None, True, None), (1, 3, 60, 2, False, None),
+    ])
 
     land([2], pull(5, elements, on=2, total=60))
     assert data_files(lake["landing"].folder(day(1))) == first_day
@@ -89,7 +177,7 @@ def test_a_stopped_run_leaves_the_earlier_gold_and_restarts_from_silver(spark, l
     daily.run_landed_day(lake, day(1), rows, old)
 
     with pytest.raises(StageFailed) as stop:
-        daily.run_landed_day(lake, day(2), rows, old, before_write=daily.stop_at_dimensions)
+        daily.run_landed_day(FaultyLake(spark, lake.root, ["address_dim"]), day(2), rows, old)
     assert stop.value.stage == lake["stopped_runs"].read(day(2)).first().stage == "silver"
     assert (lake["fact"].latest(), lake["address_dim"].latest()) == (day(2), day(1))
     assert_rows(lake["gold"].read_latest(), [("Aland", "micro", 1)])

@@ -10,10 +10,11 @@ import pytest
 from pyspark.errors import PySparkException
 from py4j.protocol import Py4JJavaError
 
-from taplake.plans.daily import run_day
-from taplake.sources.paged import pull_feeds, read_paged
+from taplake.plans.daily import log_pulls, run_feeds
+from taplake.sources.api_logs import request_outcomes
+from taplake.sources.paged import PullPolicy, read_paged
 from taplake.sources.transport import Client, HttpTransport, RequestFailed
-from tests.support import assert_rows, day, frame, passing_records
+from tests.support import assert_rows, data_files, day, frame, passing_records, record
 
 
 def client_for(services, failures=None):
@@ -75,12 +76,43 @@ def test_http_errors_are_answers_and_not_exceptions(monkeypatch):
     assert HttpTransport()("https://directory.invalid/meta") == (503, "later")
 
 
-def test_pulled_feeds_go_through_the_daily_run_and_a_broken_one_holds_up_no_other(spark, lake):
-    services = {f"test://{name}": passing_records(60) for name in "abc"}
-    client = client_for(services, {"test://b?page=2": [None] * 3, "test://c/meta": [(500, "")] * 3})
+def test_numbers_in_text_fields_are_read_as_served(spark):
+    client = client_for({"test://a": [record("a")]}, {"test://a?": [(200, '[{"phone": 12345678.90}, 7]')]})
+    assert_rows(read_paged(spark, "test://a", client).select("ordinal", "phone"), [(1, "12345678.90"), (2, None)])
+
+
+def policy_for(services, *failures_per_attempt):
+    transports = [client_for(services, failures).transport for failures in failures_per_attempt]
+    return PullPolicy(lambda attempt: transports[attempt - 1], delay_seconds=0, connections=2)
+
+
+def test_a_failed_pull_starts_over_and_dates_are_logged_apart(spark, lake):
+    services = {"test://a": passing_records(60), "test://b": []}
+    feeds = frame(spark, [(-5, "test://a"), (2**62, "test://b")], "feed_id bigint, url string")
+    failures = {"test://a?page=1": [(200, "<html>")]}, {"test://a/meta": [None]}, {}
+    log_pulls(lake, feeds, day(1), policy_for(services, *failures))
+    first_day = data_files(lake.root)
+    log_pulls(lake, feeds.where("feed_id > 0"), day(2), policy_for(services, {}))
+
+    assert data_files(lake.root).items() > first_day.items()
+    requests = request_outcomes(lake["extract_log"].read_all(), lake["page_log"].read_all())
+    assert_rows(requests.drop("extract_id", "body"), [
+        (-5, day(1), 1, 0, 200, "ok"), (-5, day(1), 1, 1, 200, "not_array"), (-5, day(1), 2, 0, None, "timeout"),
+        *((-5, day(1), 3, page, 200, "ok") for page in (0, 1, 2)), *((2**62, day(n), 1, 0, 200, "ok") for n in (1, 2)),
+    ])
+    assert requests.select("extract_id").distinct().count() == 5
+
+
+def test_pulled_feeds_go_through_to_gold_and_a_broken_one_holds_up_no_other(spark, lake):
+    services = {f"test://{name}": passing_records(60) for name in "abcd"}
+    failures = {"test://b?page=2": [None], "test://c/meta": [(500, "")], "test://d?": [(503, "[]")]}
     feeds = frame(spark, list(enumerate(services, 1)), "feed_id int, url string")
-    run_log = run_day(lake, day(1), lambda: pull_feeds(feeds, day(1), client, 2), frame(spark, [], "baseline_records"))
-    assert_rows(run_log.select("feed_id", "outcome", "cause", "inserted"), [
-        (1, "loaded", None, 60), (2, "not_landed", "bad_page", 0), (3, "not_landed", "no_metadata", 0),
+    run_log = run_feeds(feeds, policy_for(services, *[failures] * 3), day(1), lake.root)
+    assert_rows(run_log.select("feed_id", "outcome", "cause", "inserted", "failed_page", "http_status"), [
+        (1, "loaded", None, 60, None, None), (2, "not_landed", "bad_page", 0, 2, None),
+        (3, "not_landed", "no_metadata", 0, 0, 500), (4, "not_landed", "bad_page", 0, 1, 503),
     ])
     assert_rows(lake["gold"].read_latest().groupBy().sum(), [(60,)])
+    files = data_files(lake.root)
+    run_feeds(feeds, policy_for(services), day(1), lake.root)
+    assert data_files(lake.root) == files

@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from taplake.operators.skew import hot_values, lookup_join, many_to_many_join
-from taplake.plans import changes, explore, gold, history, quality, silver, source_health
+from taplake.plans import bronze, changes, explore, gold, history, landing, quality, silver, source_health
 from taplake.session import session_settings
-from tests.support import executed_plan
+from taplake.sources.tables import read_table
+from tests.support import day, executed_plan, plan_nodes, plans_run_by
 
 # As on large tables: nothing is small enough to be broadcast or merged, and a small excess counts as skew.
 AS_IF_LARGE = {
@@ -61,6 +62,24 @@ def test_history_shuffles_the_rows_once(spark, sample_dir):
     assert plan.count("Exchange hashpartitioning(id#") == 1 and plan.count("Join") == plan.count("BroadcastHashJoin")
 
 
+def test_landing_prunes_the_page_log_and_shuffles_bodies_only_once_for_its_lines(spark, odd_dir, lake):
+    logs = [read_table(spark, odd_dir, name) for name in ("api_extracts", "api_pages")]
+    plans = plans_run_by(spark, lambda: landing.land_extracts(lake, *logs, [day(12)]))
+    scans = [node for plan in plans for node in plan_nodes(plan, "Scan parquet") if "api_pages" in node]
+    assert scans and all("GreaterThanOrEqual(extract_id," in scan for scan in scans)
+    shuffling = [plan for plan in plans for node in plan_nodes(plan, "Exchange") if re.search("body#|first#.*valueSet", node)]
+    assert [plan.count("first(body#") > 0 for plan in shuffling].count(True) == 1
+    assert not any("body#" in node for plan in plans for node in plan_nodes(plan, "Exchange"))
+
+
+@pytest.mark.parametrize("job", [bronze.landing_to_bronze_previous_day, history.directory_as_of])
+def test_whole_records_are_read_only_for_the_chosen_dates(spark, odd_dir, job):
+    plans = plans_run_by(spark, lambda: job(spark, odd_dir).collect())
+    scans = [node for plan in plans for node in plan_nodes(plan, "Scan parquet") if "landing_records" in node]
+    wide = [scan for scan in scans if "phone#" in scan]
+    assert wide and all(re.search(r"(In|EqualTo)\(snapshot_date, ?\[?2025", scan) for scan in wide)
+
+
 def test_a_report_reads_only_its_columns(spark, sample_dir):
     plan = executed_plan(gold.gold_type_matrix(spark, sample_dir))
     assert re.findall("ReadSchema: (.*)", plan) == ["struct<brewery_type:string,country:string>"]
