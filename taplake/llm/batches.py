@@ -26,6 +26,19 @@ def map_batches(
     return rows.mapInArrow(function, from_arrow_schema(schema) if isinstance(schema, pa.Schema) else schema)
 
 
+def filter_texts(
+    docs: DataFrame, text_column: str, keeps: Callable[[list[str]], np.ndarray], limit: int = SLICE_BYTES
+) -> DataFrame:
+    """The rows, with all their columns whatever those are called, for whose texts ``keeps`` gives true."""
+    numbered = docs.toDF(*map(str, range(len(docs.columns))))
+    text = str(docs.columns.index(text_column))
+
+    def kept_rows(batches: Batches) -> Batches:
+        return (batch.filter(keeps(strings(batch[text]))) for batch in text_slices(batches, text, limit))
+
+    return map_batches(numbered, kept_rows, numbered.schema).toDF(*docs.columns)
+
+
 def map_tiles(rows: DataFrame, keys: list[str], function: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
     """``applyInArrow`` for groups of bounded size that are much more work than their bytes suggest."""
     ship_package(rows.sparkSession)

@@ -11,12 +11,14 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from taplake.llm.batches import SLICE_BYTES, Batches, map_batches, run_heads, strings, text_slices
+from taplake.llm.batches import SLICE_BYTES, Batches, filter_texts, map_batches, run_heads, strings, text_slices
 from taplake.llm.corpus import field_ddl, id_and_text, store
 from taplake.llm.folding import Folded, folded_words
 from taplake.llm.gram_filter import PassageIndex
 from taplake.sources.storage import empty_table
 
+SEARCHED_BYTES = 4 * SLICE_BYTES
+
 
 @dataclass(frozen=True)
 class Quotation:
@@ -93,7 +95,7 @@ def drop_contaminated(
     """
     for number, shared in enumerate(_shared_indexes(benchmark, quotation)):
         docs = store(docs, "decontaminated") if number else docs
-        docs = map_batches(docs, partial(_clean_rows, shared, text_column), docs.schema)
+        docs = filter_texts(docs, text_column, partial(_are_clean, shared), SEARCHED_BYTES)
     return docs
 
 
@@ -118,18 +120,16 @@ def _cut_passages(quotation: Quotation, batches: Batches) -> Batches:
 
 def _quoted_passages(shared: Broadcast, batches: Batches) -> Batches:
     passages, index = shared.value
-    for batch in text_slices(batches, limit=4 * SLICE_BYTES):
+    for batch in text_slices(batches, limit=SEARCHED_BYTES):
         rows, numbers, edits, starts, ends = _best_occurrences(index, strings(batch["text"]))
         quoted = {name: passages[name].take(numbers) for name in ("item_id", "passage")}
         places = {"edits": edits.astype(np.int32), "start": starts, "end": ends}
         yield pa.record_batch({"doc_id": batch["doc_id"].take(rows)} | quoted | places)
 
 
-def _clean_rows(shared: Broadcast, text_column: str, batches: Batches) -> Batches:
-    _, index = shared.value
-    for batch in text_slices(batches, text_column, 4 * SLICE_BYTES):
-        rows, *_ = _best_occurrences(index, strings(batch[text_column]))
-        yield batch.filter(np.bincount(rows, minlength=batch.num_rows) == 0)
+def _are_clean(shared: Broadcast, texts: list[str]) -> np.ndarray:
+    rows, *_ = _best_occurrences(shared.value[1], texts)
+    return np.bincount(rows, minlength=len(texts)) == 0
 
 
 def _best_occurrences(index: PassageIndex, texts: list[str]) -> tuple[np.ndarray, ...]:

@@ -8,7 +8,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from taplake.llm.batches import Batches, map_batches, strings, text_slices
+from taplake.llm.batches import Batches, filter_texts, map_batches, strings, text_slices
 from taplake.llm.corpus import field_ddl, id_and_text, store
 from taplake.llm.subword_model import SubwordModel, Training, train
 
@@ -68,14 +68,9 @@ def score_toxicity(
 def drop_toxic(docs: DataFrame, model: SubwordModel, threshold: float = 0.5, text_column: str = "text") -> DataFrame:
     """The rows, with all their columns, that ``score_toxicity`` puts below ``threshold``. Nothing is shuffled."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    return map_batches(docs, partial(_harmless_rows, shared, threshold, text_column), docs.schema)
+    return filter_texts(docs, text_column, lambda texts: shared.value.probabilities(texts) < threshold)
 
 
 def _scores(model: Broadcast, batches: Batches) -> Batches:
     for batch in text_slices(batches):
         yield pa.record_batch({"doc_id": batch["doc_id"], "score": model.value.probabilities(strings(batch["text"]))})
-
-
-def _harmless_rows(model: Broadcast, threshold: float, text_column: str, batches: Batches) -> Batches:
-    for batch in text_slices(batches, text_column):
-        yield batch.filter(model.value.probabilities(strings(batch[text_column])) < threshold)

@@ -18,10 +18,11 @@ SYLLABLES = {
     "east": "да ни ко ра ше лу ви мо та не".split(),
 }
 
-# Names that the operators use for their own columns.
+# Names that the operators use for their own columns, and one that looks like a path.
 CLASHING = (
     "row key count start end spans bucket piece score cut lines site line_hash text_hash fingerprint component_id "
-    "n_removed label turn bytes group ids length offset rank content payload passage item_id language known file"
+    "n_removed label turn bytes group ids length offset rank content payload passage item_id language known file "
+    "row.text"
 ).split()
 
 
