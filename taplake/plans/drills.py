@@ -24,6 +24,6 @@ class FaultyLake(Lake):
 
 
 class _FailingTable(VersionedTable):
-    def write(self, rows: DataFrame, version: Version, partition_by: str | None = None) -> None:
+    def write(self, rows: DataFrame, version: Version, partition_by: str | None = None, rebalance: bool = True) -> None:
         bad_row = [F.raise_error(FORCED_FAILURE).cast(field.dataType) for field in rows.schema]
-        super().write(rows.union(constant_table(self.spark, *bad_row)), version, partition_by)
+        super().write(rows.union(constant_table(self.spark, *bad_row)), version, partition_by, rebalance)

@@ -69,12 +69,13 @@ def write_snapshot_files(
         .withColumns({"_day": day, "_number": number})
         .repartition("_day", "_number")
         .sortWithinPartitions("_day", "_number", key)
-        .select("_day", "_number", record_json().cast("binary"))
+        .select("_day", "_number", record_json().cast("binary").alias("record"))
     )
     ship_package(rows.sparkSession)
     files = FileSystem(rows.sparkSession, folder)
     with files.staging_folder(folder) as staging:
-        days = [day for (day,) in records.mapInArrow(partial(_write_arrays, staging), "day string").distinct().collect()]
+        written = records.mapInArrow(partial(_write_arrays, staging), "day string")
+        days = [day for (day,) in written.distinct().collect()]
         if days and (by_hand := files.matching(f"{folder}/{{{','.join(days)}}}*{FILE_SUFFIX}")):
             raise FileExistsError(f"{by_hand[0]} is a snapshot of a date that was to be written")
         for day in days:

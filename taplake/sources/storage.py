@@ -177,16 +177,19 @@ class VersionedTable:
 
     def read_all(self) -> DataFrame:
         """The rows of every finished version, with the version in column ``label``."""
-        versions = self.versions()
+        return self.read_labelled(*self.versions())
+
+    def read_labelled(self, *versions: Version) -> DataFrame:
+        """The rows of the given versions, with the version in column ``label``."""
         schema = f"{self.schema}, {self.label} {'bigint' if self.parse_version is int else 'date'}"
         if not versions:
             return empty_table(self.spark, schema)
         folders = [self.folder(version) for version in versions]
         return self.spark.read.load(folders, self.file_format, schema, basePath=self.path)
 
-    def write(self, rows: DataFrame, version: Version, partition_by: str | None = None) -> None:
+    def write(self, rows: DataFrame, version: Version, partition_by: str | None = None, rebalance: bool = True) -> None:
         """Store ``rows`` as one version, in place of whatever that version held."""
-        _replace_folder(rows, self.folder(version), partition_by, self.file_format, rebalance=True)
+        _replace_folder(rows, self.folder(version), partition_by, self.file_format, rebalance)
 
     def write_many(self, rows: DataFrame, versions: Iterable[Version]) -> None:
         """Store several versions in one pass over ``rows``, whose column ``label`` says which is which."""

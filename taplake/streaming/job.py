@@ -1,9 +1,10 @@
 """What the streaming jobs share: the file source, the trigger and tables that are written batch by batch."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -26,38 +27,90 @@ def read_arrivals(spark: SparkSession, folder: str, table: str, files_per_batch:
     return spark.readStream.schema(INPUT_TABLES[table]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
+def first_sightings(stream: DataFrame, keys: Sequence[str], salt: Column) -> DataFrame:
+    """The first row of each key, however late its copies come.
+
+    Stateful steps have no map side, so copies are thinned out per ``salt`` before those of one key meet in a task.
+    """
+    return stream.withColumn("_salt", salt).dropDuplicates([*keys, "_salt"]).drop("_salt").dropDuplicates(list(keys))
+
+
+@contextmanager
+def held(rows: DataFrame) -> Iterator[DataFrame]:
+    """Rows that are computed once for the length of a block."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 @dataclass(frozen=True)
 class UpsertTable:
-    """A keyed table to which a batch writes only the rows that it changed.
+    """A keyed table in folders by a hash of ``bucket_by``, of which a batch reads and writes only what it touches.
 
-    Readers take each key's newest row. Every ``compact_every`` batches the whole table is written once,
-    which bounds how much they have to merge. A batch that is run again replaces its own files.
+    Readers take each key's newest row. Every ``compact_every`` batches the buckets that changed are written whole,
+    which bounds how much readers have to merge; ``bases`` says for each bucket when that last happened. A batch that
+    is run again replaces its own files.
     """
 
     changes: VersionedTable
     compacted: VersionedTable
+    bases: VersionedTable
     keys: Sequence[str]
+    bucket_by: str
+    buckets: int
     compact_every: int
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The table as it stood before a batch, narrowed to the distinct key values in ``matching``."""
-        base = self.compacted.latest(before)
-        since = self.changes.versions(before, after=base)
-        rows = self.changes.read(*since)
-        if base is not None:
-            rows = rows.union(self.compacted.read(base))
+        """The table as it stood before a batch; only the values of ``bucket_by`` in ``matching``, if that is given."""
+        rows, keys_may_repeat = self._stored(before)
         if matching is not None:
-            rows = lookup_join(rows, matching, matching.columns, "left_semi")
-        keys_may_repeat = len(since) + (base is not None) > 1
-        current = latest_rows(rows, self.keys, "batch_id") if keys_may_repeat else rows
-        return current.select(*rows.columns).drop("batch_id")
-
-    def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        """Store a batch's new and changed rows, one per key."""
-        self.changes.write(rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
-        if (batch_id + 1) % self.compact_every == 0 and self.compacted.finished_at(batch_id) is None:
-            whole = self.read(before=batch_id + 1)
-            self.compacted.write(whole.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
+            wanted = matching.select(self.bucket_by).distinct()
+            rows = self._in_buckets_of(rows, matching.select(self._bucket))
+            rows = lookup_join(rows, wanted, [self.bucket_by], "left_semi")
+        return (self._newest(rows) if keys_may_repeat else rows).drop("bucket", "batch")
+
+    def changed_in(self, batch_id: int) -> DataFrame:
+        """The rows that a batch stored."""
+        return self.changes.read(batch_id).drop("bucket")
+
+    def upsert(self, rows: DataFrame, batch_id: int, obsolete: DataFrame | None = None) -> None:
+        """Store a batch's new and changed rows, one per key. Compaction drops the rows that match ``obsolete``."""
+        self.changes.write(rows.withColumn("bucket", self._bucket), batch_id, "bucket")
+        if (batch_id + 1) % self.compact_every == 0 and self.bases.finished_at(batch_id) is None:
+            self._compact(batch_id, obsolete)
+
+    def _compact(self, batch_id: int, obsolete: DataFrame | None) -> None:
+        since = self.changes.versions(batch_id + 1, after=self.bases.latest(batch_id))
+        touched = self.changes.read_labelled(*since).select("bucket")
+        whole = self._newest(self._in_buckets_of(self._stored(batch_id + 1)[0], touched)).drop("batch")
+        if obsolete is not None:
+            whole = lookup_join(whole, obsolete, obsolete.columns, "left_anti")
+        self.compacted.write(whole, batch_id, "bucket")
+        bases = self.bases.read_latest(batch_id).union(touched.withColumn("base", F.lit(batch_id)))
+        self.bases.write(bases.groupBy("bucket").agg(F.max("base").alias("base")), batch_id)
+
+    def _stored(self, before: int | None) -> tuple[DataFrame, bool]:
+        """The rows that may still be current, with ``bucket`` and ``batch``, and whether a key can be there twice."""
+        last_compaction = self.bases.latest(before)
+        since = self.changes.versions(before, after=last_compaction)
+        rows = self.changes.read_labelled(*since)
+        if last_compaction is None:
+            return rows, len(since) > 1
+        bases = dict(self.bases.read(last_compaction).collect())
+        is_base = F.concat_ws(":", "bucket", "batch").isin([f"{bucket}:{base}" for bucket, base in bases.items()])
+        return rows.unionByName(self.compacted.read_labelled(*set(bases.values())).where(is_base)), bool(since)
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        return latest_rows(rows, self.keys, "batch").select(*rows.columns)
+
+    @property
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(self.bucket_by), F.lit(self.buckets)).cast("int")
+
+    @staticmethod
+    def _in_buckets_of(rows: DataFrame, buckets: DataFrame) -> DataFrame:
+        return rows.where(F.col("bucket").isin([bucket for (bucket,) in buckets.distinct().collect()]))
 
 
 @dataclass(frozen=True)
@@ -66,7 +119,8 @@ class StreamJob:
 
     With an ``interval`` such as ``"1 minute"`` it runs until it is stopped. Without one it works
     through what has arrived and ends, to go on from there when it is started again. Spark fixes the number
-    of shuffle ``partitions`` of a stream at its first start; the default is the session's.
+    of shuffle ``partitions`` of a stream at its first start; the default is the session's. The number of ``buckets``
+    of its tables must not change either; choose it so that a bucket is about as large as a batch.
     """
 
     spark: SparkSession
@@ -74,13 +128,15 @@ class StreamJob:
     interval: str | None = None
     partitions: int | None = None
     compact_every: int = 16
+    buckets: int = 16
 
     def _batch_table(self, name: str, schema: str) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.folder}/{name}", schema, label="batch", parse_version=int)
 
-    def _upsert_table(self, name: str, schema: str, keys: Sequence[str]) -> UpsertTable:
-        parts = (self._batch_table(f"{name}/{part}", f"{schema}, batch_id bigint") for part in ("changes", "compacted"))
-        return UpsertTable(*parts, keys, self.compact_every)
+    def _upsert_table(self, name: str, schema: str, keys: Sequence[str], bucket_by: str) -> UpsertTable:
+        parts = (self._batch_table(f"{name}/{part}", f"{schema}, bucket int") for part in ("changes", "compacted"))
+        bases = self._batch_table(f"{name}/bases", "bucket int, base bigint")
+        return UpsertTable(*parts, bases, keys, bucket_by, self.buckets, self.compact_every)
 
     def _launch(self, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}

@@ -1,5 +1,7 @@
 """Streaming jobs over the request logs."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -8,10 +10,11 @@ from taplake.functions.raw_json import accept_repeated_keys, is_object, member,
 from taplake.operators.skew import lookup_join
 from taplake.schema import record_ddl
 from taplake.sources.api_logs import EXTRACT_COLUMNS, extract_progress, page_receipt, plan_extracts
-from taplake.sources.storage import VersionedTable, read_stored
-from taplake.streaming.job import StreamJob, UpsertTable
+from taplake.sources.storage import VersionedTable
+from taplake.streaming.job import StreamJob, UpsertTable, first_sightings, held
 
 INDEXED_FIELDS = ("id", "name", "brewery_type", "country")
+PAGE_KEY = ["extract_id", "page"]
 
 # A window is flagged when more than one request in this many fails.
 REQUESTS_PER_TOLERATED_FAILURE = 20
@@ -20,54 +23,59 @@ REQUESTS_PER_TOLERATED_FAILURE = 20
 class PageLanding(StreamJob):
     """Lands each served object exactly once, and sets bad pages and other elements aside.
 
-    Both kinds go through one file sink, in folders by ``outcome``, so a batch commits them together.
+    Both kinds are one table, in folders by ``outcome``, so a batch commits them together. The pages seen are a table
+    too, rather than keyed state, so that copies collapse before a shuffle and a large extract is split over tasks.
     """
 
     def start(self, pages: DataFrame, extracts: DataFrame) -> StreamingQuery:
         """Land a stream of pages; the static table ``extracts`` gives their feed and run date."""
         accept_repeated_keys(self.spark)
-        origin = ["extract_id", "page", "feed_id", "run_date"]
-        value = F.col("col.value")
-        whole_bad_page = F.array(F.struct(F.lit(None).cast("variant").alias("value"), F.col("body").alias("json")))
-        elements = F.coalesce(F.when(F.col("http_status") == 200, served_elements("body")), whole_bad_page)
-        outcome = F.when(value.isNull(), "bad_page").when(is_object(value), "landed").otherwise("not_object")
-        rows = (
-            pages.join(extracts.select("extract_id", "feed_id", "run_date"), "extract_id", "left")
-            .dropDuplicates(["extract_id", "page"])
-            .select(*origin, F.posexplode(elements))
-            .select(
-                *origin,
-                F.when(value.isNotNull(), F.col("pos") + 1).alias("ordinal"),
-                *(string_value(member(value, field)).alias(field) for field in INDEXED_FIELDS),
-                "col.json",
-                outcome.alias("outcome"),
-            )
-        )
-        return self._launch(rows.writeStream.partitionBy("outcome").format("parquet").option("path", self._path))
+        land = partial(self._land, extracts.select("extract_id", "feed_id", "run_date"))
+        return self._launch(pages.select(*PAGE_KEY, "http_status", "body").writeStream.foreachBatch(land))
 
     def read(self) -> DataFrame:
         """The landed objects: where each was served, its main fields and its whole ``json``."""
-        return self._stored().where("outcome = 'landed'").drop("outcome")
+        return self._landing.read_all().where("outcome = 'landed'").drop("outcome", "batch")
 
     def read_quarantine(self) -> DataFrame:
         """The bad pages and the elements that are not objects, as served."""
-        return self._stored().where("outcome != 'landed'").drop(*INDEXED_FIELDS)
+        return self._landing.read_all().where("outcome != 'landed'").drop(*INDEXED_FIELDS, "batch")
 
     @property
-    def _path(self) -> str:
-        return f"{self.folder}/landing"
-
-    def _stored(self) -> DataFrame:
+    def _landing(self) -> VersionedTable:
         place = "extract_id bigint, page int, ordinal int, feed_id bigint, run_date date"
-        schema = f"{place}, {record_ddl(INDEXED_FIELDS)}, json string, outcome string"
-        return read_stored(self.spark, self._path, schema)
+        return self._batch_table("landing", f"{place}, {record_ddl(INDEXED_FIELDS)}, json string, outcome string")
+
+    @property
+    def _seen(self) -> UpsertTable:
+        schema = "extract_id bigint, page int, feed_id bigint, run_date date"
+        return self._upsert_table("seen", schema, PAGE_KEY, bucket_by="extract_id")
+
+    def _land(self, extracts: DataFrame, batch: DataFrame, batch_id: int) -> None:
+        value = F.col("col.value")
+        whole_bad_page = F.array(F.struct(F.lit(None).cast("variant").alias("value"), F.col("body").alias("json")))
+        elements = F.coalesce(F.when(F.col("http_status") == 200, served_elements("body")), whole_bad_page)
+        outcome = F.when(value.isNull(), "bad_page").when(is_object(value), "landed").otherwise("not_object")
+        with held(batch.dropDuplicates(PAGE_KEY)) as pages:
+            new = pages.select(*PAGE_KEY).join(self._seen.read(batch_id, matching=pages), PAGE_KEY, "left_anti")
+            self._seen.upsert(lookup_join(new, extracts, ["extract_id"], "left"), batch_id)
+            first_seen = self._seen.changed_in(batch_id)
+            rows = pages.join(first_seen, PAGE_KEY).select(*first_seen.columns, F.posexplode(elements)).select(
+                *first_seen.columns,
+                F.when(value.isNotNull(), F.col("pos") + 1).alias("ordinal"),
+                *(string_value(member(value, field)).alias(field) for field in INDEXED_FIELDS),
+                "col.json",
+                outcome.alias("outcome"),
+            )
+            self._landing.write(rows, batch_id, "outcome", rebalance=False)
 
 
 class ExtractCompletion(StreamJob):
     """Announces each extract once, as soon as its metadata and all of its pages have arrived.
 
-    Whatever has not yet led to an announcement waits in a table, a few bytes per page. Unlike keyed
-    state, that table spreads an extract of a million pages over many tasks.
+    Whatever has not yet led to an announcement waits in a table, a few bytes per page, and a batch judges
+    only the extracts that it has news of. Unlike keyed state, the table spreads an extract of a million pages over
+    many tasks.
     """
 
     def start(self, extracts: DataFrame, pages: DataFrame) -> StreamingQuery:
@@ -79,30 +87,32 @@ class ExtractCompletion(StreamJob):
 
     def read(self) -> DataFrame:
         """The complete extracts."""
-        return self._announced.read_all().drop("batch")
+        return self._announced.read()
 
     @property
-    def _announced(self) -> VersionedTable:
+    def _announced(self) -> UpsertTable:
         extract = "extract_id bigint, feed_id bigint, run_date date, declared_total bigint, page_count int"
-        return self._batch_table("announced", f"{extract}, records bigint, completed_at timestamp")
+        schema = f"{extract}, records bigint, completed_at timestamp"
+        return self._upsert_table("announced", schema, ["extract_id"], bucket_by="extract_id")
 
     @property
-    def _waiting(self) -> VersionedTable:
-        return self._batch_table(
-            "waiting",
+    def _waiting(self) -> UpsertTable:
+        schema = (
             "extract_id bigint, feed_id bigint, run_date date, requested_at timestamp, declared_total bigint, "
-            "page_count int, page int, receipt struct<elements: int, fetched_at: timestamp>",
+            "page_count int, page int, receipt struct<elements: int, fetched_at: timestamp>"
         )
+        return self._upsert_table("waiting", schema, PAGE_KEY, bucket_by="extract_id")
 
-    def _announce(self, arrivals: DataFrame, batch_id: int) -> None:
-        were_waiting, just_announced = self._waiting.read_latest(batch_id), self._announced.read_latest(batch_id)
-        still_waiting = lookup_join(were_waiting, just_announced, ["extract_id"], "left_anti")
-        self._waiting.write(arrivals.unionByName(still_waiting), batch_id)
+    def _announce(self, batch: DataFrame, batch_id: int) -> None:
+        with held(batch.dropDuplicates(PAGE_KEY)) as arrivals:
+            announced = self._announced.read(batch_id, matching=arrivals)
+            news = lookup_join(arrivals, announced, ["extract_id"], "left_anti")
+            self._waiting.upsert(news, batch_id, obsolete=self._announced.read(batch_id).select("extract_id"))
 
-        waiting = self._waiting.read(batch_id)
+        waiting = self._waiting.read(batch_id + 1, matching=self._waiting.changed_in(batch_id))
         planned = waiting.where(F.col("page").isNull()).select(*EXTRACT_COLUMNS)
         complete = extract_progress(planned, waiting, F.col("receipt")).where("complete")
-        self._announced.write(complete.select(*just_announced.columns), batch_id)
+        self._announced.upsert(complete.select(*announced.columns), batch_id)
 
 
 class FetchAlerts(StreamJob):
@@ -111,8 +121,7 @@ class FetchAlerts(StreamJob):
     def start(self, pages: DataFrame) -> StreamingQuery:
         """Watch a stream of page answers."""
         windows = (
-            pages.drop("body")
-            .dropDuplicates(["extract_id", "page"])
+            first_sightings(pages.drop("body"), PAGE_KEY, salt=F.spark_partition_id())
             .groupBy(F.window("fetched_at", "10 minutes", "5 minutes"))
             .agg(
                 F.count("*").alias("requests"),
@@ -132,4 +141,4 @@ class FetchAlerts(StreamJob):
     @property
     def _windows(self) -> UpsertTable:
         schema = "window_start timestamp, requests bigint, failures bigint, max_elapsed_ms int, alert boolean"
-        return self._upsert_table("windows", schema, ["window_start"])
+        return self._upsert_table("windows", schema, ["window_start"], bucket_by="window_start")

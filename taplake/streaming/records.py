@@ -13,9 +13,10 @@ from taplake.plans.gold import COUNT, gold_group
 from taplake.plans.listings import snapshots_by_id
 from taplake.schema import BREWERY_TYPES, FEED_KEY, GOLD, VALUE_FIELDS, record_ddl
 from taplake.sources.storage import VersionedTable
-from taplake.streaming.job import StreamJob, UpsertTable
+from taplake.streaming.job import StreamJob, UpsertTable, first_sightings, held
 
 FAULTS = ("null_ids", "null_names", "repeated_ids", "unknown_types", "missing_types")
+SALTS_PER_ID = 1_024
 
 
 class BronzeUpsert(StreamJob):
@@ -39,7 +40,7 @@ class BronzeUpsert(StreamJob):
     def _bronze(self) -> UpsertTable:
         sighting = f"struct<snapshot_date date, row_id bigint, record struct<{record_ddl(VALUE_FIELDS)}>>"
         schema = f"feed_id bigint, id string, latest {sighting}, previous {sighting}, status string"
-        return self._upsert_table("bronze", schema, FEED_KEY)
+        return self._upsert_table("bronze", schema, FEED_KEY, bucket_by="feed_id")
 
     def _upsert(self, batch: DataFrame, batch_id: int) -> None:
         sighting = F.struct("snapshot_date", "row_id", F.struct(*VALUE_FIELDS).alias("record"))
@@ -48,7 +49,7 @@ class BronzeUpsert(StreamJob):
             .groupBy(*FEED_KEY)
             .agg(_two_latest("sighting").alias("arrivals"))
         )
-        stored = self._bronze.read(before=batch_id, matching=batch.select("feed_id").distinct())
+        stored = self._bronze.read(before=batch_id, matching=batch)
         sightings = F.array_compact(F.concat(F.array("latest", "previous"), F.coalesce("arrivals", F.array())))
         newest = F.col("sightings")[0]
         on_earlier_dates = F.filter("sightings", lambda other: other["snapshot_date"] < newest["snapshot_date"])
@@ -59,13 +60,10 @@ class BronzeUpsert(StreamJob):
                 "feed_id", "id", newest.alias("latest"), F.get(on_earlier_dates, 0).alias("previous"),
                 F.when(F.col("arrivals").isNull(), F.col("status")).alias("standing_status"),
             )
-            .persist()
         )
-        try:
+        with held(merged):
             changed = _with_status(merged).where("status is distinct from standing_status")
             self._bronze.upsert(changed.select(*stored.columns), batch_id)
-        finally:
-            merged.unpersist()
 
 
 def _two_latest(column: str) -> Column:
@@ -115,39 +113,39 @@ class GoldCounts(StreamJob):
     def _members(self) -> UpsertTable:
         group = "struct<country string, brewery_type string>"
         schema = f"id string, seen struct<snapshot_date date, row_id bigint>, old {group}, new {group}"
-        return self._upsert_table("members", schema, ["id"])
+        return self._upsert_table("members", schema, ["id"], bucket_by="id")
 
     def _move(self, batch: DataFrame, batch_id: int) -> None:
-        stored = self._members.read(before=batch_id, matching=batch.select("id").distinct())
+        stored = self._members.read(before=batch_id, matching=batch)
         newer = (
             latest_rows(batch, ["id"], "seen")
             .join(stored.selectExpr("id", "seen as seen_before", "new as old"), "id", "left")
             .where("seen_before is null or seen > seen_before")
         )
         self._members.upsert(newer.selectExpr("id", "seen", "old", "`group` as new"), batch_id)
-        moves = count_moves(self._members.changes.read(batch_id))
+        moves = count_moves(self._members.changed_in(batch_id))
         self._gold.write(apply_moves(self._gold.read_latest(before=batch_id), moves, COUNT), batch_id)
 
 
 class LandingChecks(StreamJob):
     """Keeps the whole-snapshot quality rules current for each feed and day while its rows are still landing.
 
-    The state holds one small entry per id seen and a few counters per snapshot, never a set of ids.
+    The state holds two small entries per id seen and a few counters per snapshot, never a set of ids.
     """
 
     def start(self, landing: DataFrame) -> StreamingQuery:
         """Check a stream of landed rows."""
-        keys = ["feed_id", "snapshot_date"]
+        keys, salt = ["feed_id", "snapshot_date"], F.pmod(F.xxhash64("row_id"), F.lit(SALTS_PER_ID))
         rows = landing.select(
             *keys,
             F.col("id").isNull().alias("no_id"),
             F.col("name").isNull().alias("no_name"),
             code_of("brewery_type", BREWERY_TYPES).alias("code"),
         )
-        first_sightings = landing.select(*keys, "id").dropna().dropDuplicates().select(*keys, F.lit(1).alias("new_id"))
+        new_ids = first_sightings(landing.select(*keys, "id", "row_id").dropna(), [*keys, "id"], salt)
         records = F.count("no_id")
         report = (
-            rows.unionByName(first_sightings, allowMissingColumns=True)
+            rows.unionByName(new_ids.select(*keys, F.lit(1).alias("new_id")), allowMissingColumns=True)
             .groupBy(*keys)
             .agg(
                 records.alias("records"),
@@ -169,7 +167,7 @@ class LandingChecks(StreamJob):
     def _report(self) -> UpsertTable:
         counts = ", ".join(f"{name} bigint" for name in ("records", *FAULTS))
         schema = f"feed_id bigint, snapshot_date date, {counts}, passed boolean"
-        return self._upsert_table("report", schema, ["feed_id", "snapshot_date"])
+        return self._upsert_table("report", schema, ["feed_id", "snapshot_date"], bucket_by="snapshot_date")
 
 
 def _different_codes() -> Column:

@@ -10,7 +10,7 @@ from taplake.schema import INPUT_TABLES
 from taplake.streaming.job import read_arrivals
 from taplake.streaming.pages import ExtractCompletion, FetchAlerts, PageLanding
 from taplake.streaming.records import BronzeUpsert, GoldCounts, LandingChecks
-from tests.support import arrow_table, assert_rows, bag, day, frame, moment, passing_records, pull, record
+from tests.support import arrow_table, assert_rows, bag, data_files, day, frame, moment, passing_records, pull, record
 
 
 class Deliveries:
@@ -73,7 +73,9 @@ def test_an_extract_is_announced_once_when_its_last_piece_arrives(make_job):
     assert_rows(stream.deliver([extract, nothing], [second]), [empty])
     assert_rows(stream.deliver([], [first]), [empty, full])
     stream.assert_last_batch_can_be_repeated()
+    receipts = data_files(f"{stream.job.folder}/waiting/changes")
     assert_rows(stream.deliver([], [first, second]), [empty, full])
+    assert data_files(f"{stream.job.folder}/waiting/changes") == receipts
 
 
 def test_late_requests_count_in_their_own_windows(make_job):
@@ -106,6 +108,23 @@ def test_bronze_follows_late_snapshots_corrections_and_deletes(make_job):
     assert statuses(*corrections) == {"a": ("New", "updated"), "b": ("Back", "ok"), **other_feed}
 
 
+def test_a_batch_of_one_feed_reads_and_compacts_only_its_bucket(make_job):
+    job = make_job(BronzeUpsert)
+    stream = Deliveries(job, ["landing_records"])
+    stream.deliver([row(feed, 1, "a", feed_id=feed) for feed in range(40)])
+    stream.deliver([row(50, 2, "a")])
+    (own,) = {path.parent.name for path in data_files(f"{job.folder}/bronze/changes/batch=1")}
+    others = {path: path.read_bytes() for path in data_files(f"{job.folder}/bronze") if "bucket=" in path.parent.name}
+    others = {path: content for path, content in others.items() if path.parent.name != own}
+    for path in others:
+        path.write_text("made-up damage that fails any read of this file")
+    stream.deliver([row(51, 3, "b")])
+    stream.deliver([row(52, 4, "b", name="New")])
+    for path, content in others.items():
+        path.write_bytes(content)
+    assert_rows(job.read().groupBy("status").count(), [("ok", 39), ("deleted", 1), ("updated", 1)])
+
+
 def test_gold_moves_a_brewery_and_drops_the_emptied_group(make_job):
     stream = Deliveries(make_job(GoldCounts), ["landing_records"])
     counts = stream.deliver([row(1, 2, "a", brewery_type="planning"), row(2, 2, "b", country=None), row(3, 2, None)])
