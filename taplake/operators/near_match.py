@@ -1,5 +1,7 @@
 """Finding texts that are a few edits apart without comparing every pair."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,6 +9,10 @@ from taplake.operators.skew import lookup_join, many_to_many_join, spread_before
 from taplake.sources.scratch import materialize
 
 MIN_CROWD = 32
+# Up to this length a text has few enough deletions to list them all.
+SHORT_TEXT = 12
+
+_ENTRY = ("key", "parities", "is_probe")
 
 
 def near_row_pairs(rows: DataFrame, max_edits: int) -> DataFrame:
@@ -34,29 +40,33 @@ def near_text_pairs(texts: DataFrame, max_edits: int, min_crowd: int = MIN_CROWD
 
     Cut into ``max_edits + 1`` segments, a text keeps at least one of them intact in any near text
     (Li, Deng, Wang and Feng, "Pass-Join", 2011), so candidates come from an equi-join on segments.
-    Where many texts of a block share a segment, such as a chain's name, that join would be quadratic.
-    Those texts are matched instead on what is left after deleting up to ``max_edits`` characters
-    (Bocek, Hunt and Stiller, "FastSS", 2007), which only nearly equal texts share. Both ways are exact.
+    Where over ``min_crowd`` texts share a segment, such as a chain's name, that join would be quadratic. What is left
+    of those texts without it is still as near, so it is cut again, and so on. Short remains are matched on what is
+    left after deleting up to ``max_edits`` characters (Bocek, Hunt and Stiller, "FastSS", 2007), which only nearly
+    equal texts share. Every step is exact, and the joins carry a key instead of the text.
     """
-    texts = materialize(texts.withColumn("parities", _letter_parities()), "texts")
-    segments, probes = _segments(texts, max_edits), _probes(texts, max_edits)
-    # A bucket is crowded once comparing with all of it costs more than listing a text's deletions.
-    deletions = F.pow(F.max(F.length("text")), max_edits) / F.factorial(F.lit(max_edits))
-    crowded = materialize(
-        segments.groupBy("signature")
-        .agg((F.count("*") > F.greatest(deletions, F.lit(min_crowd))).alias("is_crowded"))
-        .where("is_crowded"),
-        "crowded-segments",
+    keyed = texts.withColumns({"key": F.monotonically_increasing_id(), "parities": _letter_parities()})
+    texts, candidates = materialize(keyed, "texts"), []
+    # A text is filed under its own length, and probes for those of each ``size`` that it could be near.
+    roles = F.array(*(F.struct(F.lit(n >= 0), F.length("text") - max(n, 0)) for n in range(-1, max_edits + 1)))
+    remains = spread_before_growth(texts, "key").select(
+        "key", "parities", F.xxhash64("block").alias("signature"), "text", F.inline(roles).alias("is_probe", "size")
     )
-    if crowded.isEmpty():
-        return _verified(segments, probes, max_edits).distinct()
-    sparse_pairs = _verified(
-        segments.join(crowded, "signature", "left_anti"), probes.join(crowded, "signature", "left_anti"), max_edits
-    )
-    in_crowds = probes.join(crowded, "signature", "left_semi").select(*texts.columns).distinct()
-    # The optimizer sizes the variants by their texts, hundreds of times too small, and must not broadcast them.
-    variants = _deletion_variants(in_crowds, max_edits).hint("merge")
-    return sparse_pairs.union(_verified(variants, variants, max_edits)).distinct()
+    short = []
+    while True:
+        cuts = _cut(remains, max_edits)
+        crowds = materialize(_crowds(cuts, min_crowd), "crowded-segments")
+        candidates.append(_candidates(lookup_join(cuts, crowds, ["signature"], "left_anti"), max_edits))
+        if crowds.isEmpty():
+            break
+        remains = materialize(_trimmed(lookup_join(cuts, crowds, ["signature"], "left_semi"), min_crowd), "remains")
+        short.append(remains.where(F.col("size") <= SHORT_TEXT + max_edits))
+        remains = spread_before_growth(remains.where(F.col("size") > SHORT_TEXT + max_edits), "key")
+    if short:
+        # The optimizer sizes the variants by their texts, many times too small, and must not broadcast them.
+        variants = _deletion_variants(reduce(DataFrame.union, short), max_edits).hint("merge")
+        candidates.append(_candidates(variants, max_edits))
+    return _verified(reduce(DataFrame.union, candidates).distinct(), texts, max_edits)
 
 
 def _letter_parities() -> Column:
@@ -68,64 +78,103 @@ def _letter_parities() -> Column:
     return F.expr(f"aggregate({letters}, 0L, (bits, letter) -> bits ^ shiftleft(1L, ascii(letter) % 64))")
 
 
-def _segments(texts: DataFrame, max_edits: int) -> DataFrame:
-    """The signatures under which each text is filed."""
-    return _signatures(texts, [(0, number, 0) for number in range(max_edits + 1)], max_edits + 1)
+def _cut(remains: DataFrame, max_edits: int) -> DataFrame:
+    """Each entry once per segment, under a ``signature`` of that segment and with the segment taken out of its text.
+
+    A probe reads each segment at every place that it can have shifted to. Some intact segment has no more edits
+    before it than segments before it, and likewise after it, which bounds that shift.
+    """
+    parts, text, number, shift = max_edits + 1, F.col("text"), F.col("number"), F.col("shift")
+    shifts = ", ".join(f"({n}, {moved})" for n in range(parts) for moved in range(-n, n + 1))
+    start, end = ((F.col("size") * (number + edge) / parts).cast("int") + shift for edge in (0, 1))
+    is_possible = F.when(F.col("is_probe"), F.abs(F.length(text) - F.col("size") - shift) <= max_edits - number)
+    return (
+        remains.select("*", F.inline(F.expr(f"array({shifts})")).alias("number", "shift"))
+        .where(is_possible.otherwise(shift == 0) & (F.col("size") >= 0) & (start >= 0) & (end <= F.length(text)))
+        .select(
+            *_ENTRY,
+            F.xxhash64("signature", "size", number, F.substring(text, start + 1, end - start)).alias("signature"),
+            F.concat(F.left(text, start), F.substr(text, end + 1)).alias("text"),
+            (F.col("size") - (end - start)).alias("size"),
+        )
+    )
+
 
+def _crowds(cuts: DataFrame, min_crowd: int) -> DataFrame:
+    return cuts.where("not is_probe").groupBy("signature").count().where(F.col("count") > min_crowd)
 
-def _probes(texts: DataFrame, max_edits: int) -> DataFrame:
-    """The signatures under which a near text that is no longer than this one may be filed.
 
-    Some intact segment has no more edits before it than segments before it, and likewise after it,
-    which bounds how far it can have shifted.
+def _trimmed(crowded: DataFrame, min_crowd: int) -> DataFrame:
+    """Take off the beginning and the end that most texts of a signature share with one of them.
+
+    Taking equally much off the ends of two texts never moves them apart, even where it differs. If it would make a
+    crowd of texts equal, though, only what all texts share is taken off.
     """
-    cuts = [
-        (surplus, number, shift)
-        for surplus in range(max_edits + 1)
-        for number in range(max_edits + 1)
-        for shift in range(-number, number + 1)
-        if abs(surplus - shift) <= max_edits - number
-    ]
-    return _signatures(spread_before_growth(texts, "block", "text"), cuts, max_edits + 1)
-
-
-def _signatures(texts: DataFrame, cuts: list[tuple[int, int, int]], parts: int) -> DataFrame:
-    """One ``signature`` per cut: segment ``number`` of a text shorter by ``surplus``, read here at a ``shift``."""
-    length = F.length("text") - F.col("surplus")
-    start, end = ((length * (F.col("number") + edge) / parts).cast("int") for edge in (0, 1))
-    segment = F.substring("text", start + F.col("shift") + 1, end - start)
-    each_cut = F.inline(F.expr(f"array({', '.join(map(str, cuts))})")).alias("surplus", "number", "shift")
-    signature = F.xxhash64("block", length, "number", segment).alias("signature")
-    return texts.select("*", each_cut).select(*texts.columns, signature)
-
-
-def _deletion_variants(texts: DataFrame, max_edits: int) -> DataFrame:
+
+    def shared(text: Column, example: Column) -> Column:
+        def extend(known: Column, step: Column) -> Column:
+            agrees = (known + step <= F.col("size")) & text.startswith(F.left(example, known + step))
+            return F.when(agrees, known + step).otherwise(known)
+
+        return F.aggregate(F.lit([1 << bit for bit in reversed(range(30))]), F.lit(0), extend)
+
+    def without(head: Column, tail: Column) -> list[Column]:
+        taken = F.least(head + tail, "size")
+        rest = F.substring("text", head + 1, F.length("text") - taken)
+        return [rest.alias("text"), (F.col("size") - taken).alias("size")]
+
+    by, text, example = ["signature"], F.col("text"), F.col("example")
+    examples = crowded.groupBy(by).agg(F.min_by(text, F.xxhash64("key", "signature", text)).alias("example"))
+    ends = {"head": shared(text, example), "tail": shared(F.reverse(text), F.reverse(example))}
+    members = materialize(lookup_join(crowded, examples, by).withColumns(ends).drop("example"), "crowds")
+    lengths = members.groupBy(by).agg(
+        F.array(*(F.percentile_approx(end, 0.5, 100) for end in ends)).alias("most"),
+        F.array(*(F.min(end) for end in ends)).alias("all"),
+    )
+    # Sketches merge in no fixed order, so the lengths are stored: every text of a signature must lose the same.
+    members = lookup_join(members, materialize(lengths, "shared-ends"), by)
+    most = F.col("most")
+    left_over = members.where("not is_probe").select(*by, *without(most[0], most[1]))
+    too_much = left_over.groupBy(*by, "text").count().where(F.col("count") > min_crowd).groupBy(by).count()
+    taken = F.when(F.col("count").isNull(), most).otherwise(F.col("all"))
+    return lookup_join(members, too_much, by, "left").select(*_ENTRY, *by, *without(taken[0], taken[1])).distinct()
+
+
+def _deletion_variants(remains: DataFrame, max_edits: int) -> DataFrame:
     """A signature for each way of deleting up to ``max_edits`` characters, from left to right.
 
     Deleting at the place after the last character deletes nothing. Of a run of equal characters only the first
     is deleted, since the others give the same text.
     """
-    variants = spread_before_growth(texts, "block", "text").withColumns({"_rest": F.col("text"), "_from": F.lit(1)})
+    variants = spread_before_growth(remains, "key").withColumn("_from", F.lit(1))
     for _ in range(max_edits):
         variants = (
-            variants.withColumn("_at", F.explode(F.sequence("_from", F.length("_rest") + 1)))
-            .where("_at = _from or substring(_rest, _at, 1) != substring(_rest, _at - 1, 1)")
-            .withColumns({"_rest": F.overlay("_rest", F.lit(""), "_at", 1), "_from": F.col("_at")})
+            variants.withColumn("_at", F.explode(F.sequence("_from", F.length("text") + 1)))
+            .where("_at = _from or substring(text, _at, 1) != substring(text, _at - 1, 1)")
+            .withColumns({"text": F.overlay("text", F.lit(""), "_at", 1), "_from": F.col("_at")})
         )
-    return variants.select(*texts.columns, F.xxhash64("block", "_rest").alias("signature"))
+    return variants.select(*_ENTRY, F.xxhash64("signature", "text").alias("signature"))
 
 
-def _verified(filed: DataFrame, probing: DataFrame, max_edits: int) -> DataFrame:
-    """The pairs that share a signature and really are near."""
-    others = probing.selectExpr("signature", "block as _block", "text as _text", "parities as _parities")
-    may_be_near = (
-        F.expr(f"bit_count(parities ^ _parities) <= {2 * max_edits}")
-        & F.expr("(length(text), text) < (length(_text), _text)")
-        & F.expr("block = _block")
+def _candidates(entries: DataFrame, max_edits: int) -> DataFrame:
+    """The keys ``a`` < ``b`` of the filed texts and probes that share a signature and pass the parity test."""
+    filed = entries.where("not is_probe").select("signature", "key", "parities")
+    probes = entries.where("is_probe").selectExpr("signature", "key as _key", "parities as _parities")
+    return (
+        filed.join(probes, "signature")
+        .where(f"key != _key and bit_count(parities ^ _parities) <= {2 * max_edits}")
+        .selectExpr("least(key, _key) as a", "greatest(key, _key) as b")
     )
-    # As separate conditions the cheap tests might run last, and the block would become a slow sort key.
-    distance = F.when(may_be_near, F.levenshtein("text", "_text", max_edits))
-    return filed.join(others, "signature").where(distance > 0).select(
+
+
+def _verified(candidates: DataFrame, texts: DataFrame, max_edits: int) -> DataFrame:
+    """The candidates that really are near, with their texts."""
+    texts = texts.select("key", "block", "text")
+    pairs = lookup_join(candidates, texts.toDF("a", "block", "text"), ["a"])
+    pairs = lookup_join(pairs, texts.toDF("b", "_block", "_text"), ["b"])
+    # As a condition of its own, the block would become a slow sort key.
+    distance = F.when(F.col("block") == F.col("_block"), F.levenshtein("text", "_text", max_edits))
+    return pairs.where(distance > 0).select(
         "block",
         F.least("text", "_text").alias("text_a"),
         F.greatest("text", "_text").alias("text_b"),

@@ -8,6 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from taplake.operators import near_match
 from taplake.operators.graph import chain_origins, connected_components, group_by_shared_keys
 from taplake.operators.near_match import near_text_pairs
 from taplake.operators.ordering import exact_percentiles, with_position
@@ -136,3 +137,23 @@ def test_near_texts_are_all_found_in_sparse_and_crowded_blocks(spark, max_edits,
     ]
     texts = frame(spark, [(block, text) for block in blocks for text in blocks[block]], "block string, text string")
     assert_rows(near_text_pairs(texts, max_edits, min_crowd), expected)
+
+
+def test_thousands_of_long_names_with_one_prefix_give_hardly_more_candidates_than_pairs(spark, monkeypatch):
+    dice, expected = random.Random(8), []
+    prefix = "".join(dice.choices("abcdefgh ", k=980))
+    for _ in range(1_500):
+        name = prefix[: dice.choice([180, 580, 980])] + "".join(dice.choices("abcdefgh", k=20))
+        at = dice.choice([dice.randrange(len(name)), *range(len(name) - 20, len(name))])
+        expected.append(("one address", name, f"{name[:at]}z{name[at + dice.randrange(2) :]}", 1))
+    texts = frame(spark, [(block, text) for block, *pair, _ in expected for text in pair], "block string, text string")
+
+    compared, candidates = [], near_match._candidates
+
+    def counting(entries, max_edits):
+        compared.append(candidates(entries, max_edits=64).count())
+        return candidates(entries, max_edits)
+
+    monkeypatch.setattr(near_match, "_candidates", counting)
+    assert_rows(near_text_pairs(texts, 2), expected)
+    assert sum(compared) < 30 * len(expected)
