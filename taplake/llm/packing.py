@@ -41,12 +41,13 @@ def pack_documents(
         raise ValueError("window must be at least 1")
     texts = id_and_text(docs, id_column, text_column)
     groups = max(1, ceil(texts.count() / group_documents))
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     schema = f"{field_ddl(texts)}, start bigint, length bigint, doc_tokens bigint, ids binary"
     cut = partial(_cut_pieces, docs.sparkSession.sparkContext.broadcast(tokenizer), end_id, window)
     longest_first = (
         map_batches(texts, cut, schema)
         .withColumn("group", F.pmod(F.xxhash64("doc_id", "start", "ids"), F.lit(groups)))
-        .repartition("group")
+        .repartitionById(min(groups, tasks), F.col("group").cast("int"))
         .sortWithinPartitions("group", F.desc("length"), "doc_id", "start", "doc_tokens", "ids")
     )
     return map_batches(longest_first, partial(_place, window, groups), f"{schema}, sequence_id bigint, offset bigint")
@@ -78,7 +79,8 @@ def _cut_pieces(tokenizer: Broadcast, end_id: int, window: int, batches: Batches
 
     for batch in text_slices(batches, limit=8 * SLICE_BYTES):
         rows, *columns = map(pa.array, zip(*pieces(byte_strings(batch["text"]))))
-        yield pa.record_batch([batch["doc_id"].take(rows), *columns], ["doc_id", "start", "length", "doc_tokens", "ids"])
+        described = dict(zip(("start", "length", "doc_tokens", "ids"), columns))
+        yield pa.record_batch({"doc_id": batch["doc_id"].take(rows)} | described)
 
 
 def _place(window: int, groups: int, batches: Batches) -> Batches:
