@@ -1,6 +1,8 @@
 """Turning texts into token ids, which are passed around as little-endian unsigned 32-bit numbers in binary columns."""
 
 import os
+import re
+import string
 import struct
 from collections.abc import Sequence
 from functools import lru_cache
@@ -14,6 +16,10 @@ REMEMBERED_WORDS = 750_000
 LONGEST_REMEMBERED_WORD = 40
 
 _SPACING_PROBE = " One  two's,\tthree.\n\n4 5\r\nsix\x0b7\x0c! "
+# A plain word is Latin letters and then perhaps punctuation. Apostrophes are left out for their contractions.
+_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_MARKS = string.punctuation.replace("'", "")
+_PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([{re.escape(_MARKS)}]*)")
 
 
 def tokenizer_definition(name: str, folder: str | None = None) -> str:
@@ -29,8 +35,9 @@ def pack_ids(ids: Sequence[int]) -> bytes:
 class Encoder(dict):
     """Encodes whole texts, without adding special tokens, truncating or padding.
 
-    A tokenizer that drops white space encodes each word by itself. The ids of frequent words are then remembered,
-    which is several times faster than running it over the text.
+    A tokenizer that drops white space encodes each word by itself, and the ids of frequent words are then remembered.
+    If it also only lowers plain words and parts them from their punctuation, new ones go straight to its model. Both
+    are tried against the tokenizer first; together they are several times faster than running it over the text.
     """
 
     def __init__(self, definition: str):
@@ -38,7 +45,9 @@ class Encoder(dict):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._model = self._tokenizer.model
         self._by_word = self._ids(_SPACING_PROBE) == b"".join(map(self._ids, _SPACING_PROBE.split()))
+        self._spelling = self._model_spelling() if self._by_word and self._tokenizer.pre_tokenizer else None
 
     def encode(self, text: bytes) -> bytes:
         """The ids of a text in UTF-8."""
@@ -47,7 +56,13 @@ class Encoder(dict):
         return self._ids(text.decode(errors="replace"))
 
     def __missing__(self, word: bytes) -> bytes:
-        ids = self._ids(word.decode(errors="replace"))
+        text = word.decode(errors="replace")
+        if not (plain := self._spelling and _PLAIN_WORD.fullmatch(text)):
+            ids = self._ids(text)
+        elif (letters := plain[1].lower()) == text:
+            ids = self._model_ids(letters.translate(self._spelling))
+        else:
+            ids = self[letters.encode()] + self[plain[2].encode()]
         if len(self) >= REMEMBERED_WORDS:
             # Frequent words tend to come early, so the latest arrivals make room.
             for _ in range(REMEMBERED_WORDS // 8):
@@ -59,6 +74,21 @@ class Encoder(dict):
     def _ids(self, text: str) -> bytes:
         return pack_ids(self._tokenizer.encode(text, add_special_tokens=False).ids)
 
+    def _model_ids(self, piece: str) -> bytes:
+        return pack_ids([token.id for token in self._model.tokenize(piece)])
+
+    def _model_spelling(self) -> dict[int, str] | None:
+        """How the model spells each letter; None if the tokenizer does more to plain words than that."""
+        split = self._tokenizer.pre_tokenizer.pre_tokenize_str
+        spelling = {ord(letter): "".join(piece for piece, _ in split(letter)) for letter in _LETTERS}
+        trials = [(_LETTERS, _MARKS), *(("Word", mark) for mark in _MARKS), *((f"a{one}b", "") for one in _LETTERS)]
+        agrees = all(
+            self._ids(letters + marks) == self._model_ids(letters.lower().translate(spelling)) + self._ids(marks)
+            for letters, marks in trials
+        )
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        return spelling if agrees and not any(_PLAIN_WORD.fullmatch(f"a{token.content}") for token in added) else None
+
 
 @lru_cache(1)
 def shared_encoder(definition: str) -> Encoder:

@@ -47,7 +47,8 @@ def test_the_tree_finds_the_tightest_window(capacity):
 def test_remembered_words_give_the_tokenizers_own_ids(monkeypatch, name):
     monkeypatch.setattr(tokens, "REMEMBERED_WORDS", 64)
     dice, definition = random.Random(1), tokenizer_definition(name)
-    parts = [*" \t\n\x0b\x1c\x85\xa0.,!'1", "Ka", "lo", "'s", "J", "̌", "ΟΣ", "İ", "\U0001f37a", "<|endoftext|>"]
+    parts = [*"    \t\n\x0b\x1c\x85\xa0.,!'1_ßÀíÿ×", "Ka", "lo", "'s", "J"]
+    parts += ["\N{COMBINING CARON}", "ΟΣ", "İ", "\U0001f37a", "<|endoftext|>"]
     encoder, tokenizer = Encoder(definition), Tokenizer.from_str(definition)
     for text in ("".join(dice.choices(parts, k=dice.randrange(30))) for _ in range(2_000)):
         assert encoder.encode(text.encode()) == pack_ids(tokenizer.encode(text, add_special_tokens=False).ids)
