@@ -99,10 +99,8 @@ def fit_partitions(fingerprints: DataFrame, max_distance: int, count: int | None
     ends = np.cumsum([1 << len(run) for run in runs])
     histograms = iter(np.split(_total(fingerprints, partial(_histograms, runs), ends[-1]) / max(size, 1), ends))
     cell_width = ceil(log2(max(1, size / cell_rows)))
-    return [
-        Partition(bits, min(cell_width, len(bits)), size, [_spread(next(histograms), max_distance) for _ in _runs(bits)])
-        for bits in groups
-    ]
+    shares = [[_spread(next(histograms), max_distance) for _ in _runs(bits)] for bits in groups]
+    return [Partition(bits, min(cell_width, len(bits)), size, own) for bits, own in zip(groups, shares)]
 
 
 def cheapest_count(size: int, max_distance: int) -> int:

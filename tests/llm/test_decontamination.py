@@ -43,7 +43,9 @@ def test_the_filter_loses_no_occurrence_and_alignment_adds_none(monkeypatch, err
     for numbers, edits, starts, ends in index.occurrences(folded.points):
         for pair, count in zip(zip(folded.text_at((starts + ends) // 2), numbers), edits):
             found[pair] = min(count, found.get(pair, count))
-    distances = {(row, n): fewest_edits(passage, text) for row, text in enumerate(texts) for n, passage in enumerate(passages)}
+    distances = {
+        (row, n): fewest_edits(passage, text) for row, text in enumerate(texts) for n, passage in enumerate(passages)
+    }
     assert found == {pair: edits for pair, edits in distances.items() if edits <= index.budgets[pair[1]]} != {}
 
 

@@ -54,7 +54,8 @@ def test_one_language_or_none(spark, dictionaries, names, expected):
 def test_held_out_labels_are_never_learnt(spark, tmp_path):
     rows = [(n, prose(n), "hidden" if zlib.crc32(b"%d" % n) % 4 == 2 else "north") for n in range(40)]
     found = language_predictions(spark, write_corpus(tmp_path, documents=rows))
-    assert_rows(found.select("doc_id", "held_out", "lang_pred"), [(n, lang == "hidden", "north") for n, _, lang in rows])
+    expected = [(n, lang == "hidden", "north") for n, _, lang in rows]
+    assert_rows(found.select("doc_id", "held_out", "lang_pred"), expected)
 
 
 def test_held_out_accuracy(spark, sample_dir):

@@ -21,7 +21,8 @@ def expected_pieces(rows, window):
     tokenizer = Tokenizer.from_str(tokenizer_definition(TOKENIZER_FILE))
     for key, text in rows:
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
-        yield from ((key, start, len(ids), pack_ids(ids[start : start + window])) for start in range(0, len(ids), window))
+        for start in range(0, len(ids), window):
+            yield key, start, len(ids), pack_ids(ids[start : start + window])
 
 
 def sequence_lengths(pieces):

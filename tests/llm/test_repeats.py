@@ -82,5 +82,6 @@ def test_stretches_are_few_and_hold_each_window_once():
 def test_the_sample_corpus_loses_exactly_its_repeats(spark, sample_dir):
     expected = without_repeats(stored_rows(sample_dir, "documents", "doc_id", "text"), 400)
     assert_rows(repeated_passages(spark, sample_dir), [
-        (key, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest()) for key, size, spans, kept in expected
+        (key, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
+        for key, size, spans, kept in expected
     ])

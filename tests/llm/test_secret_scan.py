@@ -61,7 +61,7 @@ def test_random_tokens_are_added_and_ordinary_identifiers_cleared(spark):
 
 
 def test_each_test_rejects_about_its_share_of_random_tokens_and_its_own_kind_of_pattern(spark):
-    patterns = {"symbols": "0f3c" * 2 + "00ff33cc" * 5, "runs": "08192a3b4c5d6e7f" * 2, "serial": "0123456789abcdef" * 3}
+    patterns = {"symbols": "00ff33cc" * 6, "runs": "08192a3b4c5d6e7f" * 2, "serial": "0123456789abcdef" * 3}
     tokens = [*patterns.values(), *random_tokens("hex", 40, 1_000), *random_tokens("base62", 20, 1_000)]
     tested = randomness.battery(F.col("token"), randomness.infer_encoding(F.col("token")))
     p_values = table(spark, zip(tokens), "token string").select("token", F.inline(F.array(tested))).toPandas()

@@ -49,7 +49,9 @@ def test_fingerprints_follow_their_definition(text):
     assert fingerprint(text.encode()) == plain_fingerprint(text)
 
 
-@pytest.mark.parametrize(("distance", "partitions", "tile_rows"), [(4, None, 10_000), (4, 3, 150), (3, 2, 400), (0, 1, 99)])
+@pytest.mark.parametrize(("distance", "partitions", "tile_rows"), [
+    (4, None, 10_000), (4, 3, 150), (3, 2, 400), (0, 1, 99),
+])
 def test_links_connect_what_all_pairs_would(spark, distance, partitions, tile_rows):
     dice = random.Random(distance)
 

@@ -48,10 +48,12 @@ def test_the_files_are_plain_gzip_warc_whose_revisits_name_a_response(archive):
                 block = stream.read(int(headers["Content-Length"]))
                 assert (version, stream.read(4)) == (b"WARC/1.1\r\n", b"\r\n\r\n")
                 records.append(headers | {"block": block})
-    by_type = {kind: [one for one in records if one["WARC-Type"] == kind] for kind in ("warcinfo", "response", "revisit")}
-    assert len(by_type["warcinfo"]) == len(files) > 3 and len(records) == len(files) + len(PAGES)
-    assert {one["WARC-Refers-To"] for one in by_type["revisit"]} < {one["WARC-Record-ID"] for one in by_type["response"]}
-    assert all(one["block"].endswith(b"Content-Length: 1000\r\n\r\n") for one in by_type["revisit"])
+    openers, responses, revisits = (
+        [one for one in records if one["WARC-Type"] == kind] for kind in ("warcinfo", "response", "revisit")
+    )
+    assert len(openers) == len(files) > 3 and len(records) == len(files) + len(PAGES)
+    assert {one["WARC-Refers-To"] for one in revisits} < {one["WARC-Record-ID"] for one in responses}
+    assert all(one["block"].endswith(b"Content-Length: 1000\r\n\r\n") for one in revisits)
     assert {one["WARC-Date"] for one in records} == {"2025-01-02T00:00:00Z"}
 
 
