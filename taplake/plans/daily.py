@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taplake.functions.dates import date_literal
-from taplake.functions.records import clean_country, is_listed, typed_fields
+from taplake.functions.records import is_listed, typed_fields
 from taplake.operators.diff import change_counts, merge_snapshot
 from taplake.operators.skew import lookup_join
 from taplake.operators.snapshots import all_dates, date_before, last_date

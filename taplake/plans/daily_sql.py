@@ -1,7 +1,8 @@
 """What the daily runs end with, in DuckDB SQL."""
 
 from taplake.plans.sql_parts import (
-    BASELINE_AND_LATEST, CLEAN_COUNTRY, CLEAN_RECORD, KNOWN_TYPE, REQUEST_LOGS, TYPED_ELEMENT, VALUES, last_rows, merged,
+    BASELINE_AND_LATEST, CLEAN_COUNTRY, CLEAN_RECORD, KNOWN_TYPE, REQUEST_LOGS, TYPED_ELEMENT, VALUES,
+    last_rows, merged,
 )
 
 _GOLD = f"select {CLEAN_COUNTRY} as country, {KNOWN_TYPE} as brewery_type, count(*) as num_of_breweries"

@@ -20,7 +20,9 @@ class FaultyLake(Lake):
 
     def __getitem__(self, name: str) -> VersionedTable:
         table = super().__getitem__(name)
-        return _FailingTable(table.spark, table.path, table.schema, table.file_format) if name in self.failing else table
+        if name not in self.failing:
+            return table
+        return _FailingTable(table.spark, table.path, table.schema, table.file_format)
 
 
 class _FailingTable(VersionedTable):

@@ -46,7 +46,8 @@ def restate_bronze(landing: DataFrame, run_date: date, lake_dir: str) -> DataFra
     def stored() -> DataFrame:
         return _outline(bronze.read_all().where(F.col("run_date") >= date_literal(run_date)))
 
-    before, wanted = materialize(stored(), "bronze-before"), materialize(_rolled_forward(lake, landing, dates), "bronze")
+    before = materialize(stored(), "bronze-before")
+    wanted = materialize(_rolled_forward(lake, landing, dates), "bronze")
     on_one_side = before.union(_outline(wanted)).groupBy(*before.columns).count().where("count = 1")
     if differing := all_dates(on_one_side, "run_date"):
         bronze.write_many(wanted.where(F.col("run_date").isin(differing)), differing)

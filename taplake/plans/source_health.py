@@ -93,8 +93,9 @@ def record_field_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys and JSON types really served each day, to spot new fields and changed types early."""
     extracts = read_table(spark, data_dir, "api_extracts").select("extract_id", "feed_id", "run_date")
+    members = count_members(read_table(spark, data_dir, "api_pages")).dropna(subset="json_key")
     return (
-        lookup_join(count_members(read_table(spark, data_dir, "api_pages")).dropna(subset="json_key"), extracts, ["extract_id"])
+        lookup_join(members, extracts, ["extract_id"])
         .groupBy("run_date", "json_key", "json_type")
         .agg(F.sum("occurrences").alias("occurrences"), F.count_distinct("feed_id").alias("feeds"))
         .withColumns({

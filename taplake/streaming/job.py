@@ -63,12 +63,12 @@ class UpsertTable:
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The table as it stood before a batch; only the values of ``bucket_by`` in ``matching``, if that is given."""
-        rows, keys_may_repeat = self._stored(before)
-        if matching is not None:
+        rows, layers = self._stored(before)
+        if matching is not None and layers:
             wanted = matching.select(self.bucket_by).distinct()
             rows = self._in_buckets_of(rows, matching.select(self._bucket))
             rows = lookup_join(rows, wanted, [self.bucket_by], "left_semi")
-        return (self._newest(rows) if keys_may_repeat else rows).drop("bucket", "batch")
+        return (self._newest(rows) if layers > 1 else rows).drop("bucket", "batch")
 
     def changed_in(self, batch_id: int) -> DataFrame:
         """The rows that a batch stored."""
@@ -90,16 +90,16 @@ class UpsertTable:
         bases = self.bases.read_latest(batch_id).union(touched.withColumn("base", F.lit(batch_id)))
         self.bases.write(bases.groupBy("bucket").agg(F.max("base").alias("base")), batch_id)
 
-    def _stored(self, before: int | None) -> tuple[DataFrame, bool]:
-        """The rows that may still be current, with ``bucket`` and ``batch``, and whether a key can be there twice."""
+    def _stored(self, before: int | None) -> tuple[DataFrame, int]:
+        """The rows that may still be current, with ``bucket`` and ``batch``, and how often a key can be there."""
         last_compaction = self.bases.latest(before)
         since = self.changes.versions(before, after=last_compaction)
         rows = self.changes.read_labelled(*since)
         if last_compaction is None:
-            return rows, len(since) > 1
+            return rows, len(since)
         bases = dict(self.bases.read(last_compaction).collect())
         is_base = F.concat_ws(":", "bucket", "batch").isin([f"{bucket}:{base}" for bucket, base in bases.items()])
-        return rows.unionByName(self.compacted.read_labelled(*set(bases.values())).where(is_base)), bool(since)
+        return rows.unionByName(self.compacted.read_labelled(*set(bases.values())).where(is_base)), len(since) + 1
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         return latest_rows(rows, self.keys, "batch").select(*rows.columns)

@@ -44,7 +44,8 @@ def test_a_job_can_be_run_by_name(spark, odd_dir, lake, tmp_path):
 
 def test_run_merges_with_a_baseline_file_and_fails_when_the_gate_does(spark, lake, tmp_path, monkeypatch, capsys):
     days = [request_logs(pull(1, passing_records())), request_logs(pull(2, passing_records(3), on=2))]
-    monkeypatch.setattr(daily, "pull_feeds", lambda *_: [frame(spark, rows, name) for name, rows in days.pop(0).items()])
+    pulled = [[frame(spark, rows, name) for name, rows in logs.items()] for logs in days]
+    monkeypatch.setattr(daily, "pull_feeds", lambda *_: pulled.pop(0))
     (tmp_path / "19000101_data.json").write_text(json.dumps([record("b3", name="Old"), record("b3"), record("gone")]))
     arguments = ["run", "--lake", lake.root, "--url", "test://made-up", "--baseline-files", str(tmp_path), "--date"]
 

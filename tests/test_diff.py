@@ -89,7 +89,7 @@ def test_the_previous_date_is_strictly_earlier(spark):
 
 def test_a_calendar_may_have_any_number_of_dates(spark):
     calendar = Calendar.of(frame(spark, [(day(2 * n),) for n in range(60_000)], "snapshot_date date"))
-    rows = frame(spark, [("a", day(4), 1), ("a", day(90_000), 2), (None, day(0), 3)], "k string, snapshot_date date, n int")
-    known = {(key, date): n for key, date, n in rows.collect()}
+    known = {("a", day(4)): 1, ("a", day(90_000)): 2, (None, day(0)): 3}
+    rows = frame(spark, [(*place, n) for place, n in known.items()], "k string, snapshot_date date, n int")
     every = [(key, day(2 * n)) for key in ("a", None) for n in range(60_000)]
     assert_rows(calendar.fill(rows, ["k"]), [(*place, known.get(place)) for place in every])

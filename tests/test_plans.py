@@ -67,9 +67,9 @@ def test_landing_prunes_the_page_log_and_shuffles_bodies_only_once_for_its_lines
     plans = plans_run_by(spark, lambda: landing.land_extracts(lake, *logs, [day(12)]))
     scans = [node for plan in plans for node in plan_nodes(plan, "Scan parquet") if "api_pages" in node]
     assert scans and all("GreaterThanOrEqual(extract_id," in scan for scan in scans)
-    shuffling = [plan for plan in plans for node in plan_nodes(plan, "Exchange") if re.search("body#|first#.*valueSet", node)]
-    assert [plan.count("first(body#") > 0 for plan in shuffling].count(True) == 1
+    # Bodies reach a shuffle only as the buffers of the one aggregate that drops their copies.
     assert not any("body#" in node for plan in plans for node in plan_nodes(plan, "Exchange"))
+    assert sum("partial_first(body#" in node for plan in plans for node in plan_nodes(plan, "SortAggregate")) == 1
 
 
 @pytest.mark.parametrize("job", [bronze.landing_to_bronze_previous_day, history.directory_as_of])

@@ -151,7 +151,8 @@ def test_writing_a_date_again_replaces_its_files_but_never_one_made_by_hand(spar
 def test_file_system_calls_do_not_grow_with_the_number_of_files(spark, tmp_path, monkeypatch):
     renamed, rename = [], FileSystem.rename
     monkeypatch.setattr(FileSystem, "rename", lambda *arguments: renamed.append(rename(*arguments)))
-    write_snapshot_files(frame(spark, landed(passing_records(200)), "landing_records"), str(tmp_path), records_per_file=2)
+    rows = frame(spark, landed(passing_records(200)), "landing_records")
+    write_snapshot_files(rows, str(tmp_path), records_per_file=2)
     assert len(list(tmp_path.rglob("*_data.json"))) > 50 and len(renamed) == 1
 
 
