@@ -41,6 +41,7 @@ def test_known_forms_are_found_where_python_finds_them(spark):
     ]
     rows = [(n, "".join(dice.choices(parts, k=40))) for n in range(600)]
     rows += [*odd_texts(), (700, "token:token:abcdefg"), (701, "secret=madeup " * 20_000), (702, "ab12" * 50_000)]
+    rows.append((703, "\n".join(random_tokens("hex", 40, 10_000))))
     spans = F.filter("spans", lambda span: span["kind"] != "random")
     found = find_secrets(table(spark, rows)).select("doc_id", spans).collect()
     assert sorted(((key, tuple(map(tuple, spans))) for key, spans in found), key=repr) == sorted(
