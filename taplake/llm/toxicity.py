@@ -1,7 +1,6 @@
 """Scoring and dropping toxic documents with a subword classifier that is fitted on labelled ones."""
 
 from functools import partial
-from itertools import accumulate
 
 import pyarrow as pa
 from pyspark import Broadcast
@@ -26,7 +25,7 @@ def fit_toxicity(
     """Fit a model on a sample of the documents that ``labels`` marks with 0 or 1, matched by id.
 
     The sample, which is trained on in one process, has at most ``examples_per_class`` ids and ``bytes_per_class`` of
-    whole texts for each label; a text that would take over a tenth of those bytes is passed over. Ids are drawn by
+    whole texts for each label; an id that would take over a tenth of those bytes is passed over. Ids are drawn by
     their hash, so the same tables always give the same model.
 
     Null ids and other labels teach nothing, repeated rows count once, and of an id's labels the greatest counts.
@@ -40,16 +39,16 @@ def fit_toxicity(
         .withColumn("turn", F.xxhash64("doc_id"))
     )
     clean, toxic = (known.where(F.col("label") == label).orderBy("turn").limit(examples_per_class) for label in (0, 1))
-    texts = id_and_text(docs, id_column, text_column).withColumn("bytes", F.octet_length("text") + 1)
-    drawn = texts.where(F.col("bytes") <= bytes_per_class / 10).join(F.broadcast(clean.union(toxic)), "doc_id")
+    drawn = id_and_text(docs, id_column, text_column).join(F.broadcast(clean.union(toxic)), "doc_id")
     drawn = store(drawn.distinct(), "examples")
 
-    sizes, fits = sorted(drawn.groupBy("turn", "label").sum("bytes").collect()), F.lit(False)
-    for label in (0, 1):
-        own = [(turn, size) for turn, its_label, size in sizes if its_label == label]
-        if taken := sum(so_far <= bytes_per_class for so_far in accumulate(size for _, size in own)):
-            fits |= (F.col("label") == label) & (F.col("turn") <= own[taken - 1][0])
-    sample = drawn.where(fits).toArrow().sort_by([("turn", "ascending"), ("text", "ascending")])
+    room, fitting = [bytes_per_class] * 2, []
+    for turn, label, size in sorted(drawn.groupBy("turn", "label").agg(F.sum(F.octet_length("text") + 1)).collect()):
+        if size <= min(room[label], bytes_per_class / 10):
+            room[label] -= size
+            fitting.append(turn)
+    chosen = docs.sparkSession.createDataFrame(pa.table({"turn": pa.array(fitting, pa.int64())}))
+    sample = drawn.join(F.broadcast(chosen), "turn").toArrow().sort_by([("turn", "ascending"), ("text", "ascending")])
     return train(strings(sample["text"]), sample["label"].to_numpy(), training)
 
 
