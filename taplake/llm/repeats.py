@@ -11,9 +11,11 @@ one *stretch* of text.
    to buckets of longer q-grams, where the repeats between pieces meet, until no bucket is too large.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +32,7 @@ from taplake.llm.batches import (
     ranges,
     run_heads,
     text_slices,
+    tuples,
     whole_groups,
 )
 from taplake.llm.corpus import ROW_KEY, field_ddl, id_and_text, row_key, store
@@ -176,8 +179,15 @@ def _locate_stretches(bucketing: Bucketing, batches: Batches) -> Batches:
             yield _keyed(batch, rows, start=starts - origins, end=ends - origins, bucket=buckets, periodic=periodic)
 
 
+def _at_most_twice(batches: Batches) -> Batches:
+    """Copies of one row would all go to the same pieces, and two of them show as much as any number."""
+    seen = defaultdict(count)
+    for batch in batches:
+        yield batch.filter(pa.array([next(seen[key]) < 2 for key in tuples([batch.select(ROW_KEY)])], pa.bool_()))
+
+
 def _fetch_stretches(batches: Batches) -> Batches:
-    for batch in text_slices(batches):
+    for batch in text_slices(_at_most_twice(batches)):
         data, offsets = byte_view(batch["text"])
         rows, starts, ends = _listed_spans(batch["spans"], offsets)
         start, _, piece, crowded = batch["spans"].flatten().flatten()

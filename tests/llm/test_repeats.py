@@ -70,7 +70,7 @@ def test_crowded_buckets_are_split_without_losing_a_repeat(spark):
         return "".join(dice.choices("abcdefgh", k=12))
 
     rows = [(n, f"{context()}{common}{context()}") for n in range(150)] + [(n, prose(8)) for n in range(200, 260)]
-    assert_exact(spark, rows, 40, bucket_stretches=10)
+    assert_exact(spark, rows + [(300, prose(9))] * 50, 40, bucket_stretches=10)
 
 
 def test_stretches_are_few_and_hold_each_window_once():
