@@ -11,7 +11,7 @@ from functools import cached_property
 
 import numpy as np
 
-from taplake.llm.batches import SLICE_BYTES, bounded_runs, offsets_of, ranges
+from taplake.llm.batches import SLICE_BYTES, bounded_runs
 from taplake.llm.folding import GAP, SPACE, Folded, gram_hashes
 
 GRAM_SIZES = (3, 4, 5)
@@ -105,37 +105,36 @@ def train(texts: Sequence[str], labels: Sequence[int], training: Training = Trai
 
 
 class _Bags:
-    """For each text in turn, its ``features`` and their ``counts``. Feature n is the hash bucket ``buckets[n]``."""
+    """For each text, its ``features`` and their ``counts``. Feature n is the hash bucket ``buckets[n]``."""
 
     def __init__(self, texts: Sequence[str], min_texts: int):
-        self.totals, parts = np.zeros(len(texts)), [np.empty((3, 0), np.int32)]
+        self.features, self.counts, texts_with = [], [], np.zeros(1 << BUCKET_BITS, np.int32)
         for run in bounded_runs(np.array([len(text) for text in texts]), SLICE_BYTES):
             owners, buckets = map(np.concatenate, zip(*subwords(texts[run])))
-            self.totals[run] = np.bincount(owners, minlength=run.stop - run.start)
-            pairs, counts = np.unique((owners + run.start << BUCKET_BITS) + buckets, return_counts=True)
-            parts.append(np.array([*np.divmod(pairs, 1 << BUCKET_BITS), counts], np.int32))
-        texts_with = np.zeros(1 << BUCKET_BITS, np.int64)
-        for _, buckets, _ in parts:
-            np.add.at(texts_with, buckets, 1)
+            pairs, counts = np.unique((owners << BUCKET_BITS) + buckets, return_counts=True)
+            ends = np.searchsorted(pairs, np.arange(1, run.stop - run.start) << BUCKET_BITS)
+            self.features += np.split((pairs % (1 << BUCKET_BITS)).astype(np.int32), ends)
+            self.counts += np.split(counts.astype(np.min_scalar_type(counts.max(initial=0))), ends)
+        for buckets in self.features:
+            texts_with[buckets] += 1
         is_common = texts_with >= min_texts
-        for number, part in enumerate(parts):
-            parts[number] = part[:, is_common[part[1]]]
-        owners, buckets, self.counts = np.hstack(parts)
-        self.buckets, self.features = np.flatnonzero(is_common), (np.cumsum(is_common, dtype=np.int32) - 1)[buckets]
-        self.starts = np.searchsorted(owners, np.arange(len(texts) + 1, dtype=np.int32))
+        self.buckets, numbers = np.flatnonzero(is_common), np.cumsum(is_common, dtype=np.int32) - 1
+        self.totals = np.array([counts.sum() for counts in self.counts])
+        for text, (buckets, counts) in enumerate(zip(self.features, self.counts)):
+            self.features[text], self.counts[text] = numbers[buckets[is_common[buckets]]], counts[is_common[buckets]]
 
     def entries(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For every feature of some texts: the text's place among them, the feature, and its share of the n-grams."""
-        sizes = np.diff(self.starts)[chosen]
-        owners, places = np.repeat(np.arange(len(chosen)), sizes), ranges(self.starts[chosen], sizes)
-        return owners, self.features[places], self.counts[places] / self.totals[chosen][owners]
+        owners = np.repeat(np.arange(len(chosen)), [len(self.features[text]) for text in chosen])
+        features, counts = (np.concatenate([lists[text] for text in chosen]) for lists in (self.features, self.counts))
+        return owners, features, counts / self.totals[chosen][owners]
 
 
 def _step_scales(bags: _Bags, labels: np.ndarray, training: Training) -> np.ndarray:
     """Per feature, the cube of its log ratio between the classes, damped where chance could explain that ratio."""
-    classes = np.repeat(labels.astype(np.int8), np.diff(bags.starts))
-    capped = np.minimum(bags.counts, training.evidence_per_text)
-    seen = np.array([np.bincount(bags.features[classes == n], capped[classes == n], len(bags.buckets)) for n in (0, 1)])
+    seen = np.zeros((2, len(bags.buckets)))
+    for label, features, counts in zip(labels, bags.features, bags.counts):
+        seen[label, features] += np.minimum(counts, float(training.evidence_per_text))
     shares = (seen.sum(axis=1, keepdims=True) + 1) / (seen.sum() + 2)
     smoothed = seen + shares
     log_excess = np.log(smoothed / (shares * smoothed.sum(axis=0)))
