@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from functools import partial
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +17,7 @@ from taplake.operators.ordering import top_per_group
 
 UNDETERMINED = "und"
 
+SURPLUS = 3
 COMPRESSION_LEVEL = 5
 # A long text is compressed in parts, or it would soon be a better dictionary for itself than any language's.
 PART_BYTES = 2_048
@@ -46,9 +48,12 @@ def fit_dictionaries(
         F.make_valid_utf8(F.substring(text, start, excerpt_chars)).alias("excerpt"),
     ).where("language is not null")
     sizes = dict(excerpts.groupBy("language").count().collect())
-    share = max_excerpts // max(1, len(sizes))
-    usable = excerpts.where(F.col("excerpt").rlike(r"\p{L}"))
-    sample = top_per_group(usable, ["language"], ["turn"], max(1, min(excerpts_per_language, share)), "place")
+    quota = max(1, min(excerpts_per_language, max_excerpts // max(1, len(sizes))))
+    # A language is first thinned to a few times its quota, so that what is ranked does not grow with the corpus.
+    strides = F.create_map(*(F.lit(part) for name in sizes for part in (name, ceil(sizes[name] / quota / SURPLUS))))
+    is_drawn = F.pmod("turn", strides.cast("map<string, bigint>")[F.col("language")]) == 0
+    usable = excerpts.where(is_drawn & F.col("excerpt").rlike(r"\p{L}"))
+    sample = top_per_group(usable, ["language"], ["turn"], quota, "place")
     content: dict[str, list[str]] = {}
     for language, _, excerpt, _ in sorted(sample.collect(), key=lambda row: (-sizes[row.language], row)):
         content.setdefault(language, []).append(excerpt.lower())
