@@ -16,8 +16,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from taplake.llm.batches import Batches, map_batches, to_batches, tuples
+from taplake.operators.skew import spread_before_growth
 from taplake.sources.task_files import SharedFolder, unique_name, write_member
 
+# The lookups that fall into one block are shared among this many tasks.
+READERS_PER_BLOCK = 16
+
 _SHARDS = pa.schema({"first_line": pa.binary(), "shard": pa.string()})
 _BLOCKS = pa.schema({"prefix": pa.binary(), "shard": pa.string(), "offset": pa.int64(), "length": pa.int64()})
 _LINES = pa.schema({"prefix": pa.binary(), "line": pa.binary()})
@@ -61,8 +65,9 @@ def look_up(prefixes: DataFrame, folder: str) -> DataFrame:
 
     Blocks are dealt out between the two levels, so a prefix that covers much of the index is read by many tasks.
     """
-    blocks = blocks_for(prefixes, folder).hint("rebalance", "shard", "offset").sortWithinPartitions("shard", "offset")
-    found = map_batches(blocks, partial(_scan_blocks, folder), _LINES)
+    blocks = blocks_for(prefixes, folder).withColumn("reader", F.pmod(F.xxhash64("prefix"), F.lit(READERS_PER_BLOCK)))
+    blocks = spread_before_growth(blocks, "shard", "offset", "reader").drop("reader")
+    found = map_batches(blocks.sortWithinPartitions("shard", "offset"), partial(_scan_blocks, folder), _LINES)
     return found.select(F.col("prefix").cast("string"), F.col("line").cast("string"))
 
 

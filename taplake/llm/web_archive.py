@@ -14,7 +14,7 @@ from taplake.llm.batches import Batches, map_batches, text_slices, to_batches, t
 from taplake.llm.capture_index import look_up, reversed_host, url_key, write_index
 from taplake.llm.corpus import store
 from taplake.llm.warc_records import REVISIT, Page, file_header, page_record, parse_record, payload_digest
-from taplake.operators.skew import lookup_join
+from taplake.operators.skew import lookup_join, spread_before_growth
 from taplake.sources.filesystem import FileSystem
 from taplake.sources.task_files import SharedFolder, unique_name, write_member
 
@@ -25,7 +25,7 @@ CAPTURE_FIELDS = {
     "payload_file": "string", "payload_offset": "bigint", "payload_length": "bigint",
 }
 # Records this close together in a file are read by the same task.
-NEARBY_BYTES = 1 << 18
+NEARBY_BYTES = 1 << 16
 
 _PLACE = ("file", "offset", "length")
 _PAYLOAD_PLACE = ("payload_file", "payload_offset", "payload_length")
@@ -93,7 +93,7 @@ class WebArchive:
         in its record fails the read.
         """
         nearby = captures.withColumn("region", F.floor(F.col("offset") / NEARBY_BYTES))
-        places = nearby.hint("rebalance", "file", "region").select(*_PLACE, *_PAYLOAD_PLACE)
+        places = spread_before_growth(nearby, "file", "region").select(*_PLACE, *_PAYLOAD_PLACE)
         return map_batches(places.sortWithinPartitions(*_PLACE), partial(_read_records, self._records), _READ)
 
     @property
