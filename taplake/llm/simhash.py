@@ -63,9 +63,10 @@ def drop_near_duplicates(
     """
     prints = _fingerprints(id_and_text(docs, id_column, text_column), shingle_words)
     leaders = _leaders(prints, max_distance).where("leader = first").select("leader.*")
-    rows = docs.select(F.struct(*row_key(id_column, text_column)).alias("key"), F.struct("*").alias("row"))
-    kept = rows.dropDuplicates(["key"]).join(leaders.select(F.struct(*ROW_KEY).alias("key")), "key", "left_semi")
-    return kept.select("row.*")
+    # One key that is never null lets the join use the shuffle that dropped the repeated rows.
+    rows = docs.select(F.concat_ws(":", *row_key(id_column, text_column)).alias("key"), F.struct("*").alias("row"))
+    kept = leaders.select(F.concat_ws(":", *ROW_KEY).alias("key"))
+    return rows.dropDuplicates(["key"]).join(kept, "key", "left_semi").select("row.*")
 
 
 def _fingerprints(texts: DataFrame, shingle_words: int) -> DataFrame:
