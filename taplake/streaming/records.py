@@ -142,7 +142,7 @@ class LandingChecks(StreamJob):
             F.col("name").isNull().alias("no_name"),
             code_of("brewery_type", BREWERY_TYPES).alias("code"),
         )
-        new_ids = first_sightings(landing.select(*keys, "id", "row_id").dropna(), [*keys, "id"], salt)
+        new_ids = first_sightings(landing.select(*keys, "id", "row_id").dropna(subset="id"), [*keys, "id"], salt)
         records = F.count("no_id")
         report = (
             rows.unionByName(new_ids.select(*keys, F.lit(1).alias("new_id")), allowMissingColumns=True)

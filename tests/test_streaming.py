@@ -137,6 +137,7 @@ def test_gold_moves_a_brewery_and_drops_the_emptied_group(make_job):
 def test_a_repeat_is_found_however_late_it_comes(make_job):
     sound = [row(n, 1, found["id"], brewery_type=found["brewery_type"]) for n, found in enumerate(passing_records())]
     stream = Deliveries(make_job(LandingChecks), ["landing_records"])
+    sound[0]["row_id"] = None
     assert_rows(stream.deliver(sound[:10]), [(1, day(1), 10, 0, 0, 0, 0, 3, False)])
     much_later = (1, day(99), 1, 1, 1, 0, 1, 13, False)
     report = stream.deliver([*sound[10:], row(20, 99, None, name=None, brewery_type="Micro")])
