@@ -21,6 +21,7 @@ def remove_boilerplate(
     text_column: str = "text",
     site_column: str = "source",
     sketch_bits: int = 10,
+    spare_copies: bool = False,
 ) -> DataFrame:
     """Take every line that occurs on at least ``min_sites`` different sites out of all documents.
 
@@ -28,14 +29,26 @@ def remove_boilerplate(
     columns of those names. Lines end at a line feed and compare by a 64-bit hash, without the blanks around them.
     How often one site repeats a line, or a row, does not matter.
 
+    An article that many sites reprint spreads as widely as a footer does, and would vanish from the corpus. With
+    ``spare_copies``, a document with over half of its bytes in such lines is taken for a copy, and the sites are
+    counted again without the copies. They then lose only the lines that also stand beside other pages' own content.
+
     Blank lines always stay. Null text stays null and has no lines, and a text that loses all its lines becomes
     empty. Rows without a site count as one more site. Ids may be null or shared, the work on a text is linear in
     its length, and an empty table gives an empty one.
     """
     lines = store(line_occurrences(docs, id_column, text_column, site_column), "lines")
-    shared = store(widespread_lines(lines, min_sites, sketch_bits).select("line_hash"), "boilerplate")
-    cuts = lookup_join(lines, shared, ["line_hash"], "left_semi").groupBy(*ROW_KEY)
-    cuts = cuts.agg(F.collect_set("line_number").alias("cut"))
+
+    def where_widespread(occurrences: DataFrame, counted: DataFrame) -> DataFrame:
+        hashes = store(widespread_lines(counted, min_sites, sketch_bits).select("line_hash"), "boilerplate")
+        return lookup_join(occurrences, hashes, ["line_hash"], "left_semi")
+
+    shared = where_widespread(lines, counted=lines)
+    if spare_copies:
+        shared = store(shared, "shared-lines")
+        copies = store(_mostly_shared(lines, shared), "copies")
+        shared = where_widespread(shared, counted=lookup_join(shared, copies, ROW_KEY, "left_anti"))
+    cuts = shared.groupBy(*ROW_KEY).agg(F.collect_set("line_number").alias("cut"))
 
     keyed = docs.select(*row_key(id_column, text_column), F.struct("*").alias("row"))
     text, cut, own_lines = F.col("row")[text_column], F.col("cut"), F.col("lines")
@@ -51,14 +64,18 @@ def remove_boilerplate(
 
 
 def line_occurrences(docs: DataFrame, id_column: str, text_column: str, site_column: str) -> DataFrame:
-    """A narrow row for each line that is not blank: its document's key, ``site``, ``line_number`` and ``line_hash``."""
+    """Each line that is not blank as its document's key, ``site``, ``line_number``, ``line_hash`` and ``bytes``."""
+
+    def described(line: Column) -> Column:
+        return F.struct(F.xxhash64(line).alias("line_hash"), F.octet_length(line).cast("bigint").alias("bytes"))
+
     keyed = docs.select(*row_key(id_column, text_column), F.col(site_column).alias("site"), F.col(text_column))
     trimmed = F.transform(_lines(F.col("text")), lambda line: F.btrim(line, F.lit(_BLANKS)))
-    hashes = F.transform(trimmed, lambda line: F.when(line != "", F.xxhash64(line)))
     return (
         keyed.toDF(*ROW_KEY, "site", "text")
-        .select(*ROW_KEY, "site", F.posexplode(hashes).alias("line_number", "line_hash"))
-        .where("line_hash is not null")
+        .select(*ROW_KEY, "site", F.posexplode(F.transform(trimmed, described)).alias("line_number", "line"))
+        .select(*ROW_KEY, "site", "line_number", "line.*")
+        .where("bytes > 0")
     )
 
 
@@ -88,5 +105,11 @@ def widespread_lines(lines: DataFrame, min_sites: int, sketch_bits: int = 10) ->
     return counted.unionByName(estimated.where(~is_near).withColumn("exact", F.lit(False)))
 
 
+def _mostly_shared(lines: DataFrame, shared: DataFrame) -> DataFrame:
+    """The key of each document whose ``shared`` lines hold over half the bytes of all its ``lines``."""
+    signed = lines.select(*ROW_KEY, "bytes").union(shared.select(*ROW_KEY, -2 * F.col("bytes")))
+    return signed.groupBy(*ROW_KEY).agg(F.sum("bytes").alias("balance")).where("balance < 0").select(*ROW_KEY)
+
+
 def _lines(text: Column) -> Column:
     return F.split(text, "\n")

@@ -1,11 +1,13 @@
 """Removing lines by the number of sites that share them."""
 
 import random
+from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from taplake.llm.boilerplate import remove_boilerplate, widespread_lines
-from tests.llm.support import odd_texts, table
+from tests.llm.support import odd_texts, prose, table
 from tests.support import assert_rows
 
 SCHEMA = "doc_id bigint, text string, source string"
@@ -29,6 +31,37 @@ def test_lines_go_by_sites_and_not_by_occurrences(spark):
     assert_rows(found, [(case[0], *case[2:], "extra") for case in cases])
 
 
+def test_a_reprinted_article_can_be_spared_and_still_loses_its_footer(spark):
+    article = f"{prose(1)}\n\n{prose(2)}"
+    bodies = {site: [prose(site), article, f"{article}\nNote by {site}", ""] for site in "abc"}
+    cases = [(n, f"{body}\nFooter", site, body) for site in bodies for n, body in enumerate(bodies[site])]
+    cases += [*cases[:2] * 3, *((key, text, "a", text) for key, text in odd_texts())]
+    cleaned = remove_boilerplate(table(spark, [case[:3] for case in cases], SCHEMA), min_sites=3, spare_copies=True)
+    assert_rows(cleaned.select("doc_id", "source", "text"), [(case[0], *case[2:]) for case in cases])
+
+
+@pytest.mark.parametrize("spare_copies", [False, True])
+def test_removal_matches_brute_force(spark, spare_copies):
+    def widespread(pages):
+        spread = Counter(line for line, _ in {(line, site) for lines, site in pages for line in lines})
+        return {line for line, sites in spread.items() if sites >= 4}
+
+    def is_copy(lines):
+        return 2 * sum(len(line) for line in lines if line in shared) > sum(map(len, lines))
+
+    dice, pool = random.Random(2), [prose(n, 2 + n % 9) for n in range(600)]
+    weights = [1 / (rank + 5) for rank in range(len(pool))]
+    pages = [(dice.choices(pool, weights, k=dice.randint(1, 6)), dice.choice("abcdefgh")) for _ in range(300)]
+    shared = widespread(pages)
+    beside_own_content = widespread([page for page in pages if not is_copy(page[0])])
+    assert set() < beside_own_content < shared
+
+    cut = beside_own_content if spare_copies else shared
+    docs = table(spark, [(n, "\n".join(lines), site) for n, (lines, site) in enumerate(pages)], SCHEMA)
+    expected = [(n, "\n".join(line for line in lines if line not in cut)) for n, (lines, _) in enumerate(pages)]
+    assert_rows(remove_boilerplate(docs, min_sites=4, spare_copies=spare_copies).select("doc_id", "text"), expected)
+
+
 def test_lines_near_the_threshold_are_counted_exactly_though_the_sketch_is_coarse(spark):
     dice, spreads = random.Random(1), [5, *range(190, 211), 900]
     rows = [(sites, str(site)) for sites in spreads for site in dice.sample(range(10**6), sites) * 2]
