@@ -27,8 +27,12 @@ def without_toxic_documents(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def without_boilerplate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut the lines that ten or more sources share. All rows stay, and those that were cut get a new ``n_chars``."""
-    cleaned = remove_boilerplate(docs.select("doc_id", "text", "source", F.struct("*").alias("row")), min_sites=10)
+    """Cut the lines that ten or more sources share. All rows stay, and those that were cut get a new ``n_chars``.
+
+    A reprinted article keeps its own lines, so that the next stage can keep one copy of it.
+    """
+    rows = docs.select("doc_id", "text", "source", F.struct("*").alias("row"))
+    cleaned = remove_boilerplate(rows, min_sites=10, spare_copies=True)
     n_chars = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("row.n_chars"))
     rewritten = F.col("row").withField("text", F.col("text")).withField("n_chars", n_chars)
     return cleaned.select(rewritten.alias("row")).select("row.*")
