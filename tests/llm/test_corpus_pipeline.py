@@ -7,7 +7,7 @@ from taplake.llm.corpus import CORPUS_TABLES
 from tests.llm.support import odd_texts, prose, table, write_corpus
 from tests.support import assert_rows, data_files
 
-FOOTER, ITEM = "All rights are made up.", prose(77, 40)
+FOOTER, ITEM, ARTICLE = "All rights are made up.", prose(77, 40), f"{prose(78)}\n{prose(79)}"
 
 
 @pytest.fixture(scope="module")
@@ -15,6 +15,7 @@ def folders(spark, tmp_path_factory):
     texts = {n: f"{prose(n)} {'blorgwit' * (n % 4 == 0)}\n{FOOTER}" for n in range(40)}
     texts |= {50: texts[1].removesuffix(FOOTER), 51: prose(51, 2_000), 52: f"{prose(51, 2_000)} ka"}
     texts |= {60: f"{prose(60)} {ITEM}", 61: f"{prose(61, 20)} Blorgwits"}
+    texts |= dict.fromkeys(range(70, 85), f"{ARTICLE}\n{FOOTER}")
     rows = [(n, text, "north", f"site {n % 20}", len(text)) for n, text in texts.items()] + odd_texts(9_000)
     labels = [(n, 1, int(n % 4 == 0)) for n in range(40)]
     data_dir = write_corpus(tmp_path_factory.mktemp("corpus"), labels=labels, benchmark=[(1, ITEM)])
@@ -27,7 +28,7 @@ def folders(spark, tmp_path_factory):
 def test_each_stage_drops_its_own_kind_of_document(spark, folders):
     data_dir, work_dir = folders
     before = spark.read.parquet(f"{data_dir}/documents.parquet")
-    dropped = [[*range(0, 40, 4), 61], [], [50, 52, 901, 902, 904, None], [60]]
+    dropped = [[*range(0, 40, 4), 61], [], [50, 52, *range(71, 85), 901, 902, 904, None], [60]]
     for (name, _), expected in zip(corpus_pipeline.STAGES, dropped):
         after = spark.read.parquet(f"{work_dir}/{name}")
         assert after.dtypes == before.dtypes
@@ -38,6 +39,11 @@ def test_each_stage_drops_its_own_kind_of_document(spark, folders):
     assert_rows(first_pieces.select("doc_id"), map(tuple, before.select("doc_id").collect()))
 
 
+def test_one_copy_of_an_article_on_many_sites_is_left_to_pack(spark, folders):
+    kept = spark.read.parquet(f"{folders[1]}/benchmark_decontamination")
+    assert_rows(kept.where("doc_id between 70 and 84").select("doc_id", "text"), [(70, ARTICLE)])
+
+
 def test_finished_stages_are_not_run_again(spark, folders):
     files = data_files(folders[1])
     assert not corpus_pipeline.run(spark, *folders).isEmpty()
