@@ -3,6 +3,9 @@
 A service at ``URL`` declares its total at ``URL/meta`` and serves 50 records at ``URL?page=N``. The
 requests are rows of a DataFrame and are made on the executors. A directory shifts between requests, so
 answers are stored as soon as they arrive and everything else is computed from the stored copy.
+
+A task is one connection. A long pull goes in waves of one task per connection, each stored before the next begins,
+so a task that is lost repeats only its own part of one wave.
 """
 
 import math
@@ -21,7 +24,7 @@ from taplake.functions.records import SERVED_RECORD, typed_fields
 from taplake.operators.ordering import with_position
 from taplake.operators.skew import number_rows
 from taplake.schema import PAGE_SIZE
-from taplake.sources.api_logs import declared_total, page_length
+from taplake.sources.api_logs import METADATA_PAGE, declared_total, page_length
 from taplake.sources.scratch import materialize, temporary_path
 from taplake.sources.storage import constant_table
 from taplake.sources.transport import ANSWER, Client, HttpTransport, RequestFailed, Transport
@@ -29,6 +32,8 @@ from taplake.sources.transport import ANSWER, Client, HttpTransport, RequestFail
 # An extract's id is its date, then its attempt, then its feed's place in that day's list.
 _ATTEMPT_BITS, _FEED_BITS = 6, 34
 
+REQUESTS_PER_TASK = 5_000
+
 
 @dataclass(frozen=True)
 class PullPolicy:
@@ -39,19 +44,27 @@ class PullPolicy:
         attempts: How often a feed is tried. A directory shifts, so every attempt starts over from the metadata.
         delay_seconds: The pause before each further attempt.
         connections: The most requests to have open at once; by default one per core.
+        requests_per_task: About how many requests a task makes, and so how many are repeated if it is lost.
     """
 
     connect: Callable[[int], Transport] = lambda attempt: HttpTransport()
     attempts: int = 3
     delay_seconds: float = 5
     connections: int | None = None
+    requests_per_task: int = REQUESTS_PER_TASK
 
     def __post_init__(self) -> None:
         if not 0 < self.attempts < 1 << _ATTEMPT_BITS:
             raise ValueError(f"attempts must be from 1 to {(1 << _ATTEMPT_BITS) - 1}")
 
 
-def read_paged(spark: SparkSession, url: str, client: Client = Client(), connections: int | None = None) -> DataFrame:
+def read_paged(
+    spark: SparkSession,
+    url: str,
+    client: Client = Client(),
+    connections: int | None = None,
+    requests_per_task: int = REQUESTS_PER_TASK,
+) -> DataFrame:
     """Every record of one service, with its ``page`` and its ``ordinal`` in the page.
 
     At most ``connections`` requests are open at once; the default is one per core. A request that
@@ -60,13 +73,15 @@ def read_paged(spark: SparkSession, url: str, client: Client = Client(), connect
     accept_repeated_keys(spark)
     page_count = math.ceil(_ask_total(spark, url, client) / PAGE_SIZE)
     tasks = max(1, min(page_count, connections or spark.sparkContext.defaultParallelism))
-    pages = spark.range(1, page_count + 1, 1, tasks).select(F.col("id").cast("int").alias("page"))
-    answers = _fetch(pages.withColumn("url", _page_url(F.lit(url))), client, must_succeed=True)
     not_an_array = F.raise_error(F.format_string("%s answered status 200 without a JSON array", "url"))
-    elements = answers.select("page", F.posexplode(F.coalesce(served_elements("body")["json"], not_an_array)))
+    each_element = F.posexplode(F.coalesce(served_elements("body")["json"], not_an_array))
+    line = F.format_string('{"page":%d,"place":%d,"record":%s}', "page", "pos", "col")
+    folder, wave_pages = temporary_path(spark, "records"), tasks * requests_per_task
+    for done in range(0, max(1, page_count), wave_pages):
+        pages = spark.range(done, min(done + wave_pages, page_count), 1, tasks).selectExpr("int(id + 1) as page")
+        answers = _fetch(pages.withColumn("url", _page_url(F.lit(url))), client, must_succeed=True)
+        answers.select("page", each_element).select(line).write.mode("append").text(folder)
     # Only Spark's file reader gives a number in a text field the digits that it was served with.
-    folder = temporary_path(spark, "records")
-    elements.select(F.format_string('{"page":%d,"place":%d,"record":%s}', "page", "pos", "col")).write.text(folder)
     records = spark.read.json(folder, f"page int, place int, record {SERVED_RECORD}")
     return records.select("page", (F.col("place") + 1).alias("ordinal"), *typed_fields("record"))
 
@@ -82,7 +97,7 @@ def pull_feeds(feeds: DataFrame, run_date: date, policy: PullPolicy = PullPolicy
     for attempt in range(1, policy.attempts + 1):
         first_id = ((run_date.toordinal() << _ATTEMPT_BITS) + attempt) << _FEED_BITS
         services = pending.withColumn("extract_id", first_id + F.col("place"))
-        logs.append(_pull_once(services, run_date, Client(policy.connect(attempt), retries=0), policy.connections))
+        logs.append(_pull_once(services, run_date, partial(_ask, Client(policy.connect(attempt), retries=0), policy)))
         if attempt == policy.attempts:
             break
         pending = materialize(services.join(_failures(*logs[-1]), "extract_id", "left_semi"), "failed-feeds")
@@ -94,14 +109,10 @@ def pull_feeds(feeds: DataFrame, run_date: date, policy: PullPolicy = PullPolicy
 
 
 def _pull_once(
-    services: DataFrame, run_date: date, client: Client, connections: int | None
+    services: DataFrame, run_date: date, ask: Callable[[DataFrame], DataFrame]
 ) -> tuple[DataFrame, DataFrame]:
-    def ask(requests: DataFrame) -> DataFrame:
-        # In order of address, a small service gets one connection and a large one several.
-        tasks = connections or requests.sparkSession.sparkContext.defaultParallelism
-        return materialize(_fetch(requests.repartitionByRange(tasks, "url").sortWithinPartitions("url"), client), "log")
-
-    metadata = ask(services.withColumns({"service": F.col("url"), "url": F.concat("url", F.lit("/meta"))}))
+    first_requests = {"service": F.col("url"), "page": F.lit(METADATA_PAGE), "url": F.concat("url", F.lit("/meta"))}
+    metadata = ask(services.withColumns(first_requests))
     extracts = metadata.select(
         "extract_id",
         "feed_id",
@@ -117,6 +128,21 @@ def _pull_once(
     return extracts, ask(requests).drop("url")
 
 
+def _ask(client: Client, policy: PullPolicy, requests: DataFrame) -> DataFrame:
+    """Requests with their stored answers. Neighbouring pages share a wave, so that they are asked for close in time."""
+    spark = requests.sparkSession
+    tasks = policy.connections or spark.sparkContext.defaultParallelism
+    wave_requests = tasks * policy.requests_per_task
+    waves = max(1, math.ceil(requests.count() / wave_requests))
+    wave = F.pmod(F.hash("extract_id") + F.floor(F.col("page") / wave_requests), F.lit(waves))
+    folder = temporary_path(spark, "log")
+    for number in range(waves):
+        # In order of address, a small service gets one connection and a large one several.
+        in_order = requests.where(wave == number).repartitionByRange(tasks, "url").sortWithinPartitions("url")
+        _fetch(in_order, client).write.mode("append").parquet(folder)
+    return spark.read.schema(_answered(requests)).parquet(folder)
+
+
 def _failures(extracts: DataFrame, pages: DataFrame) -> DataFrame:
     """The ``extract_id`` of every request that failed."""
     failed = extracts.where(declared_total().isNull()), pages.where(page_length().isNull())
@@ -138,4 +164,8 @@ def _page_url(service: Column) -> Column:
 
 def _fetch(requests: DataFrame, client: Client, must_succeed: bool = False) -> DataFrame:
     answer = partial(client.answer_batches, must_succeed=must_succeed)
-    return requests.mapInArrow(answer, f"{requests.schema.toDDL()}, {ANSWER}")
+    return requests.mapInArrow(answer, _answered(requests))
+
+
+def _answered(requests: DataFrame) -> str:
+    return f"{requests.schema.toDDL()}, {ANSWER}"

@@ -7,12 +7,13 @@ import urllib.request
 from collections import Counter
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from py4j.protocol import Py4JJavaError
 
 from taplake.plans.daily import log_pulls, run_feeds
 from taplake.sources.api_logs import request_outcomes
-from taplake.sources.paged import PullPolicy, read_paged
+from taplake.sources.paged import PullPolicy, pull_feeds, read_paged
 from taplake.sources.transport import Client, HttpTransport, RequestFailed
 from tests.support import assert_rows, data_files, day, frame, passing_records, record
 
@@ -81,6 +82,20 @@ def test_numbers_in_text_fields_are_read_as_served(spark):
     assert_rows(read_paged(spark, "test://a", client).select("ordinal", "phone"), [(1, "12345678.90"), (2, None)])
 
 
+def test_a_long_pull_is_cut_into_tasks_that_have_little_to_repeat(spark):
+    def names_the_task(url):
+        if url.endswith("/meta"):
+            return 200, json.dumps({"total": 50 * 14})
+        return 200, json.dumps([{"name": str(TaskContext.get().taskAttemptId())}])
+
+    read = read_paged(spark, "test://a", Client(names_the_task), connections=2, requests_per_task=3)
+    policy = PullPolicy(lambda attempt: names_the_task, connections=2, requests_per_task=3)
+    _, pulled = pull_feeds(frame(spark, [(1, "test://a")], "feed_id bigint, url string"), day(1), policy)
+    for requests in (read.select("page", "name"), pulled.select("page", "body")):
+        pages, tasks = zip(*requests.collect())
+        assert sorted(pages) == list(range(1, 15)) and max(Counter(tasks).values()) <= 3
+
+
 def policy_for(services, *failures_per_attempt):
     transports = [client_for(services, failures).transport for failures in failures_per_attempt]
     return PullPolicy(lambda attempt: transports[attempt - 1], delay_seconds=0, connections=2)
