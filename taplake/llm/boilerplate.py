@@ -48,7 +48,8 @@ def remove_boilerplate(
         shared = store(shared, "shared-lines")
         copies = store(_mostly_shared(lines, shared), "copies")
         shared = where_widespread(shared, counted=lookup_join(shared, copies, ROW_KEY, "left_anti"))
-    cuts = shared.groupBy(*ROW_KEY).agg(F.collect_set("line_number").alias("cut"))
+    # Stored, the cuts have a known size, and the texts are shuffled to meet them only if that is large.
+    cuts = store(shared.groupBy(*ROW_KEY).agg(F.collect_set("line_number").alias("cut")), "cuts")
 
     keyed = docs.select(*row_key(id_column, text_column), F.struct("*").alias("row"))
     text, cut, own_lines = F.col("row")[text_column], F.col("cut"), F.col("lines")
