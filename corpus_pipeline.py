@@ -31,7 +31,8 @@ def without_boilerplate(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
     A reprinted article keeps its own lines, so that the next stage can keep one copy of it.
     """
-    rows = docs.select("doc_id", "text", "source", F.struct("*").alias("row"))
+    without_text = F.struct("*").withField("text", F.lit(""))
+    rows = docs.select("doc_id", "text", "source", without_text.alias("row"))
     cleaned = remove_boilerplate(rows, min_sites=10, spare_copies=True)
     n_chars = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("row.n_chars"))
     rewritten = F.col("row").withField("text", F.col("text")).withField("n_chars", n_chars)
