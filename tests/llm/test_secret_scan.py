@@ -20,7 +20,7 @@ ASSIGNMENT = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?
 def known_spans(text):
     forms = [("assign", f"(?ai){ASSIGNMENT}", 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, pattern, group, least in forms
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -98,6 +98,19 @@ def test_the_report_counts_and_digests_the_known_forms(spark, sample_dir):
     assert_rows(secret_report(spark, sample_dir).drop("spans", "n_tested", "n_random"), expected)
 
 
+def test_an_assignment_spans_its_name_but_is_measured_by_its_value(spark, tmp_path):
+    (key,) = random_tokens("base62", 32, 1)
+    cases = {
+        f'\U0001f37a Token = "{"ab12" * 6}"': "assign:2:35,hex:11:35",
+        "password=short passwd:madeup": "assign:15:28",
+        f"api_key={key}": "assign:0:40",
+    }
+    table(spark, list(enumerate(cases))).write.parquet(str(tmp_path / "documents.parquet"))
+    assert_rows(secret_report(spark, str(tmp_path)).select("doc_id", "n_assign", "spans", "base_sha256"), [
+        (n, 1, spans, hashlib.sha256(spans.encode()).hexdigest()) for n, spans in enumerate(cases.values())
+    ])
+
+
 def test_a_rate_must_be_a_share(spark):
     with pytest.raises(ValueError, match="false_discovery_rate"):
         find_secrets(table(spark, []), false_discovery_rate=5)
