@@ -1,19 +1,21 @@
 """Streaming jobs over landed rows."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from taplake.functions.codes import code_of
 from taplake.functions.records import clean_country
+from taplake.operators.sieve import sift
 from taplake.operators.skew import lookup_join
 from taplake.operators.snapshots import latest_rows
 from taplake.operators.star import apply_moves, count_moves
 from taplake.plans.gold import COUNT, gold_group
-from taplake.plans.listings import snapshots_by_id
 from taplake.schema import BREWERY_TYPES, FEED_KEY, GOLD, VALUE_FIELDS, record_ddl
 from taplake.sources.storage import VersionedTable
-from taplake.streaming.job import StreamJob, UpsertTable, first_sightings, held
+from taplake.streaming.job import StreamJob, UpsertTable, first_sightings, held, measured
 
 FAULTS = ("null_ids", "null_names", "repeated_ids", "unknown_types", "missing_types")
 SALTS_PER_ID = 1_024
@@ -22,8 +24,9 @@ SALTS_PER_ID = 1_024
 class BronzeUpsert(StreamJob):
     """Keeps one bronze row per feed and id, with late snapshots, corrections and soft deletes.
 
-    A status depends only on the feed's two latest dates, so each row stores the id's two latest
-    sightings. A batch revisits just the feeds that it has rows of, and writes just the rows that change.
+    A status depends only on the feed's two latest dates, so each row stores the id's latest sighting and that
+    on the earlier of these dates. A batch finds such rows from their keys before it shuffles any record, revisits
+    just the feeds that it has rows of, and writes just the rows that change.
     """
 
     def start(self, landing: DataFrame) -> StreamingQuery:
@@ -43,49 +46,68 @@ class BronzeUpsert(StreamJob):
         return self._upsert_table("bronze", schema, FEED_KEY, bucket_by="feed_id")
 
     def _upsert(self, batch: DataFrame, batch_id: int) -> None:
-        sighting = F.struct("snapshot_date", "row_id", F.struct(*VALUE_FIELDS).alias("record"))
-        arrived = (
-            snapshots_by_id(batch, ["feed_id", "snapshot_date"], [sighting.alias("sighting")])
-            .groupBy(*FEED_KEY)
-            .agg(_two_latest("sighting").alias("arrivals"))
-        )
-        stored = self._bronze.read(before=batch_id, matching=batch)
-        sightings = F.array_compact(F.concat(F.array("latest", "previous"), F.coalesce("arrivals", F.array())))
-        newest = F.col("sightings")[0]
-        on_earlier_dates = F.filter("sightings", lambda other: other["snapshot_date"] < newest["snapshot_date"])
-        merged = (
-            arrived.join(stored, list(FEED_KEY), "full_outer")
-            .withColumn("sightings", F.sort_array(sightings, asc=False))
-            .select(
-                "feed_id", "id", newest.alias("latest"), F.get(on_earlier_dates, 0).alias("previous"),
-                F.when(F.col("arrivals").isNull(), F.col("status")).alias("standing_status"),
-            )
-        )
-        with held(merged):
-            changed = _with_status(merged).where("status is distinct from standing_status")
-            self._bronze.upsert(changed.select(*stored.columns), batch_id)
+        with measured(_latest_dates(batch, ["feed_id"], "feed_dates")) as batch_feeds:
+            stored = self._bronze.read(before=batch_id, matching=batch_feeds)
+            merged = _merge_sightings(stored, _arrivals(batch, batch_feeds))
+            seen = merged.select("feed_id", F.explode(_own_dates()).alias("snapshot_date"))
+            with held(merged), measured(_latest_dates(seen, ["feed_id"], "feed_dates")) as feeds:
+                self._bronze.upsert(_changed_rows(merged, feeds).select(*stored.columns), batch_id)
+
+
+def _latest_dates(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """Each key's two latest snapshot dates, the later first, as column ``name``."""
+    return rows.groupBy(*keys).agg(F.slice(F.sort_array(F.collect_set("snapshot_date"), asc=False), 1, 2).alias(name))
 
 
-def _two_latest(column: str) -> Column:
-    """The aggregate for the two greatest values of a group that has one row per date."""
-    return F.slice(F.sort_array(F.collect_list(column), asc=False), 1, 2)
+def _own_dates() -> Column:
+    return F.array("latest.snapshot_date", "previous.snapshot_date")
 
 
-def _with_status(rows: DataFrame) -> DataFrame:
-    """Judge the rows of whole feeds by each feed's two latest dates."""
-    own_dates = F.array("latest.snapshot_date", "previous.snapshot_date")
-    feeds = (
-        rows.select("feed_id", F.explode(own_dates).alias("day"))
-        .distinct()
-        .groupBy("feed_id")
-        .agg(_two_latest("day").alias("feed_dates"))
+def _arrivals(batch: DataFrame, feeds: DataFrame) -> DataFrame:
+    """Per feed and id, the latest sighting in a batch and that on the feed's second latest date in it.
+
+    A feed's two latest dates only move forward, so no other row of the batch can ever decide a record or a status.
+    """
+    day, day_before = F.col("snapshot_date"), F.get("feed_dates", 1)
+    deciding = F.filter("id_dates", lambda own, place: (place == 0) | (own == day_before))
+    ids = lookup_join(_latest_dates(batch, FEED_KEY, "id_dates"), feeds, ["feed_id"])
+    rows, _ = sift(batch, ids.withColumn("snapshot_date", F.explode(deciding)), [*FEED_KEY, "snapshot_date"])
+    sighting = F.struct(day, "row_id", F.struct(*VALUE_FIELDS).alias("record"))
+    arrivals = F.array(F.max(sighting), F.max(F.when(day == day_before, sighting)))
+    return lookup_join(rows, feeds, ["feed_id"]).groupBy(*FEED_KEY).agg(arrivals.alias("arrivals"))
+
+
+def _merge_sightings(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """Each id's sightings on its two latest dates, whether they are new, and the status that it had."""
+    sightings = F.array_compact(F.concat(F.array("latest", "previous"), F.coalesce("arrivals", F.array())))
+    newest = F.col("sightings")[0]
+    earlier = F.get(F.filter("sightings", lambda other: other["snapshot_date"] < newest["snapshot_date"]), 0)
+    return (
+        arrived.join(stored, list(FEED_KEY), "full_outer")
+        .withColumn("sightings", F.sort_array(sightings, asc=False))
+        .select(
+            "feed_id", "id", newest.alias("latest"), earlier.alias("previous"),
+            (~newest.eqNullSafe(F.col("latest"))).alias("latest_is_new"),
+            (~earlier.eqNullSafe(F.col("previous"))).alias("previous_is_new"),
+            F.col("status").alias("standing_status"),
+        )
     )
+
+
+def _changed_rows(merged: DataFrame, feeds: DataFrame) -> DataFrame:
+    """Judge the rows of whole feeds by each feed's two latest dates, and keep those that must be stored anew."""
+    on_both_dates = (_own_dates() == F.col("feed_dates")).eqNullSafe(True)
     status = (
-        F.when(F.col("latest.snapshot_date") < F.col("feed_dates")[0], "deleted")
-        .when((own_dates == F.col("feed_dates")) & (F.col("latest.record") != F.col("previous.record")), "updated")
+        F.when(F.col("latest.snapshot_date") < F.get("feed_dates", 0), "deleted")
+        .when(on_both_dates & (F.col("latest.record") != F.col("previous.record")), "updated")
         .otherwise("ok")
     )
-    return lookup_join(rows, feeds, ["feed_id"]).withColumn("status", status)
+    has_news = F.col("latest_is_new") | (F.col("previous_is_new") & on_both_dates)
+    return (
+        lookup_join(merged, feeds, ["feed_id"])
+        .where(has_news | ~status.eqNullSafe(F.col("standing_status")))
+        .withColumns({"status": status, "previous": F.when(on_both_dates, F.col("previous"))})
+    )
 
 
 class GoldCounts(StreamJob):

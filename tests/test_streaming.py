@@ -108,6 +108,17 @@ def test_bronze_follows_late_snapshots_corrections_and_deletes(make_job):
     assert statuses(*corrections) == {"a": ("New", "updated"), "b": ("Back", "ok"), **other_feed}
 
 
+def test_late_rows_that_decide_nothing_are_not_stored(make_job):
+    job = make_job(BronzeUpsert)
+    stream = Deliveries(job, ["landing_records"])
+    stream.deliver([row(1, 4, "a", name="Old"), row(2, 5, "a"), row(3, 5, "b"), row(4, 5, "c")])
+    late = [row(5, 1, "a"), row(6, 3, "b"), row(7, 4, "c", name="Old"), row(8, 1, "gone"), row(9, 2, "gone")]
+    assert_rows(stream.deliver(late).select("id", "last_seen", "status"), [
+        ("a", day(5), "updated"), ("b", day(5), "ok"), ("c", day(5), "updated"), ("gone", day(2), "deleted"),
+    ])
+    assert_rows(job.spark.read.parquet(f"{job.folder}/bronze/changes/batch=1").select("id"), [("c",), ("gone",)])
+
+
 def test_a_batch_of_one_feed_reads_and_compacts_only_its_bucket(make_job):
     job = make_job(BronzeUpsert)
     stream = Deliveries(job, ["landing_records"])
