@@ -13,6 +13,9 @@ from taplake.schema import BREWERY_TYPES, COORDINATES, RECORD_FIELDS, VALUE_FIEL
 # The schema by which JSON records are parsed. Coordinates come as numbers or as strings.
 SERVED_RECORD = f"struct<{record_ddl(coordinate_type='variant')}>"
 
+# Of a SHA-256, enough that no two ids or records of any lake share a digest by chance.
+SHORT_DIGEST_BYTES = 16
+
 
 def typed_fields(served: str) -> list[Column | str]:
     """The record fields of a ``SERVED_RECORD`` column, with the coordinates as doubles."""
@@ -35,6 +38,16 @@ def record_digest() -> Column:
     ])
 
 
+def short_record_digest() -> Column:
+    """The start of ``record_digest``, for jobs that shuffle little else."""
+    return F.substring(record_digest(), 1, SHORT_DIGEST_BYTES)
+
+
+def id_digest() -> Column:
+    """A digest that stands for the id in a shuffle, however long the id is; null for a null id."""
+    return F.substring(F.unhex(F.sha2("id", 256)), 1, SHORT_DIGEST_BYTES)
+
+
 def clean_country() -> Column:
     """The country as bronze and the later layers hold it."""
     return strip_leading("country").alias("country")

@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from taplake.sources.scratch import materialize
+
 # 8 MB of bits. With a million wanted keys about one other row in 1,000 gets through, and with ten million one in 16.
 SIEVE_WORDS = 1 << 20
 
@@ -28,6 +30,30 @@ def sift(
     return probed.where(may_match).drop(*sieve.columns), probed.where(~may_match).drop(*sieve.columns)
 
 
+def with_labels(
+    tables: Sequence[DataFrame], labelled: DataFrame, key: str, labels: Sequence[str], words: int = SIEVE_WORDS // 2
+) -> list[DataFrame]:
+    """Give the rows of some tables the ``label`` of their key without shuffling them; null where it is in doubt.
+
+    ``labelled`` must hold every non-null key of the tables, with the same type and with one of ``labels``. There is a
+    sieve for each label, and a key that passes only one of them has that label for certain. Equal keys are in doubt
+    in all the tables or in none.
+    """
+    word, bits = _word_and_bits([key], words)
+    masks = {label: f"_mask_{number}" for number, label in enumerate(labels)}
+    each_mask = (F.bit_or(F.when(F.col("label") == label, bits)).alias(mask) for label, mask in masks.items())
+    sieves = materialize(labelled.groupBy(word.alias("_word")).agg(*each_mask), "sieves")
+    passes = {label: F.expr(f"({mask} & _bits) <=> _bits") for label, mask in masks.items()}
+    is_certain = F.col(key).isNotNull() & (sum(passed.cast("int") for passed in passes.values()) == 1)
+    found = F.when(is_certain, F.coalesce(*(F.when(passed, label) for label, passed in passes.items())))
+    return [
+        rows.withColumns({"_word": word, "_bits": bits})
+        .join(F.broadcast(sieves), "_word", "left")
+        .select(*rows.columns, found.alias("label"))
+        for rows in tables
+    ]
+
+
 def _word_and_bits(keys: Sequence[Column | str], words: int) -> tuple[Column, Column]:
     hashed = F.xxhash64(*keys)
     places = (F.shiftright(hashed, 6 * number).bitwiseAND(63).cast("int") for number in range(_BITS_PER_KEY))

@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taplake.functions.dates import date_literal
-from taplake.functions.records import clean_country, is_listed
-from taplake.operators.diff import change_counts, change_summary, merge_snapshot
+from taplake.functions.records import clean_country, id_digest, is_listed, short_record_digest
+from taplake.operators.diff import CHANGE_TYPES, change_counts, change_summary, merge_snapshot
 from taplake.operators.history import track
+from taplake.operators.sieve import with_labels
 from taplake.operators.snapshots import Calendar, all_dates, last_date, on_date
 from taplake.plans.lake import UNDATED, Lake
 from taplake.plans.listings import mark_superseded, on_feed_dates, snapshot, snapshots_by_id
@@ -30,14 +31,36 @@ def merge_with_baseline(lake: Lake, baseline: DataFrame, landing: DataFrame, run
 
     Also stores the day's change counts, and the rows that were left out for a null or repeated id.
     """
-    landed = on_date(landing, run_date)
+    old, new, settled = _merge_digests(baseline, on_date(landing, run_date))
 
     def write_bronze() -> None:
-        merged = merge_snapshot(snapshot(baseline), snapshot(landed), ["id"])
+        merged = merge_snapshot(snapshot(old), snapshot(new), ["id"]).unionByName(settled)
         lake["bronze"].write(merged.withColumn("country", clean_country()), run_date)
         lake["change_notices"].write(change_summary(lake["bronze"].read(run_date)), run_date)
 
-    concurrently(lake.spark, write_bronze, partial(_report_dropped_rows, lake, baseline, landed, run_date))
+    concurrently(lake.spark, write_bronze, partial(_report_dropped_rows, lake, old, new, run_date))
+
+
+def _merge_digests(baseline: DataFrame, landed: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Merge the digests of two sides, and bring the outcome to the records instead of shuffling those.
+
+    Returns the rows of either side that must still be merged whole, mostly for a repeated id, with those of null ids,
+    and then the merged rows of all other ids.
+    """
+    sides = [rows.select("row_id", *RECORD_FIELDS, id_digest().alias("id_digest")) for rows in (baseline, landed)]
+    outline = F.max(short_record_digest()).alias("digest"), F.count("*").alias("copies")
+    old, new = (rows.where(F.col("id").isNotNull()).groupBy("id_digest").agg(*outline) for rows in sides)
+    merged = merge_snapshot(old.withColumn("old_copies", F.col("copies")), new, ["id_digest"], carry=["old_copies"])
+    outcome = F.when(F.greatest("copies", "old_copies") > 1, "repeated").otherwise(F.col("change_type"))
+    outcomes = [*CHANGE_TYPES, "unchanged", "repeated"]
+    old, new = with_labels(sides, merged.withColumn("label", outcome), "id_digest", outcomes)
+
+    label = F.col("label")
+    is_open = F.coalesce(label, F.lit("repeated")) == "repeated"
+    status = F.when(label.isin("updated", "deleted"), label).otherwise("ok")
+    settled = new.where(~is_open).union(old.where(label == "deleted"))
+    settled = settled.select(*RECORD_FIELDS, status.alias("status"), label.alias("change_type"))
+    return old.where(is_open), new.where(is_open), settled
 
 
 def _report_dropped_rows(lake: Lake, baseline: DataFrame, landed: DataFrame, run_date: date) -> None:

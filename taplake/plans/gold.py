@@ -38,8 +38,13 @@ def write_gold(
 
 
 def publish_gold(lake: Lake, run_date: date, include_deleted: bool = True) -> None:
-    """Write a date's gold from the lake's own silver, in which two feeds may list the same id."""
-    fact, addresses = (lake[name].read(run_date).fillna({"feed_id": 0}) for name in ("fact", "address_dim"))
+    """Write a date's gold from the lake's own silver, in which two feeds may list the same id.
+
+    No key repeats there, so each table is partitioned by it first, once for both the counting and the join.
+    """
+    fact, addresses = (
+        lake[name].read(run_date).fillna({"feed_id": 0}).repartition(*FEED_KEY) for name in ("fact", "address_dim")
+    )
     write_gold(lake, fact if include_deleted else fact.where(is_listed()), addresses, run_date, FEED_KEY)
 
 

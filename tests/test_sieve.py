@@ -13,3 +13,12 @@ def test_sifting_keeps_every_wanted_row_and_puts_each_row_in_one_part(spark, wor
     candidates, others = map(bag, sieve.sift(rows, wanted, ["key"], words))
     assert bag(rows.where("payload < 100")) <= candidates and len(candidates) <= most
     assert candidates + others == bag(rows)
+
+
+@pytest.mark.parametrize(("words", "most_in_doubt"), [(sieve.SIEVE_WORDS, 5), (32, 1_500)])
+def test_a_label_is_right_or_missing(spark, words, most_in_doubt):
+    rows = spark.range(2_000).selectExpr("nullif(id, 0) as key", "string(nullif(id, 0) % 3) as expected")
+    (labelled,) = sieve.with_labels([rows], rows.dropna().toDF("key", "label"), "key", ["0", "1", "2"], words)
+    found = labelled.collect()
+    assert len(found) == 2_000 and all(row.label in (None, row.expected) for row in found)
+    assert sum(row.label is None for row in found) <= most_in_doubt
