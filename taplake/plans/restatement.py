@@ -1,7 +1,8 @@
 """A bronze for every date, and redoing a past date once its late rows have come.
 
 Each date's bronze holds every id seen so far, so a correction reaches all later dates. They are worked out together,
-in one shuffle by id, instead of one merge after another.
+in one shuffle of digests by id, instead of one merge after another. A record is then fetched once for all the dates
+on which it stays the same.
 """
 
 from collections.abc import Sequence
@@ -11,24 +12,27 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from taplake.functions.dates import date_literal
-from taplake.functions.records import is_listed, landed_late, record_digest
+from taplake.functions.records import id_digest, is_listed, landed_late, short_record_digest
 from taplake.operators.diff import change_counts
 from taplake.operators.history import track
-from taplake.operators.snapshots import Calendar, all_dates
+from taplake.operators.sieve import sift
+from taplake.operators.snapshots import Calendar, all_dates, latest_rows
 from taplake.plans.bronze import with_clean_country
 from taplake.plans.lake import Lake
 from taplake.plans.listings import snapshots_by_id
-from taplake.schema import RECORD_FIELDS, VALUE_FIELDS
+from taplake.schema import RECORD_FIELDS
 from taplake.sources.scratch import materialize
 from taplake.sources.storage import constant_table
 from taplake.sources.tables import read_table
 
-_KEY = ["run_date", "id"]
+_KEY = ["run_date", "id_digest"]
+_AS_SERVED = ["served_country", "digest"]
 
 
 def store_daily_bronze(lake: Lake, landing: DataFrame, dates: Sequence[date]) -> None:
     """Store the bronze and the change counts of some consecutive dates, going on from the stored date before them."""
-    lake["bronze"].write_many(_rolled_forward(lake, landing, dates), dates)
+    sightings, outlines = _rolled_forward(lake, landing, dates)
+    lake["bronze"].write_many(_with_records(outlines, sightings), dates)
     _recount(lake, dates)
 
 
@@ -44,20 +48,23 @@ def restate_bronze(landing: DataFrame, run_date: date, lake_dir: str) -> DataFra
     dates = sorted(day for day in {*bronze.versions(), *all_dates(landing)} if day >= run_date)
 
     def stored() -> DataFrame:
-        return _outline(bronze.read_all().where(F.col("run_date") >= date_literal(run_date)))
-
-    before = materialize(stored(), "bronze-before")
-    wanted = materialize(_rolled_forward(lake, landing, dates), "bronze")
-    on_one_side = before.union(_outline(wanted)).groupBy(*before.columns).count().where("count = 1")
-    if differing := all_dates(on_one_side, "run_date"):
-        bronze.write_many(wanted.where(F.col("run_date").isin(differing)), differing)
+        return bronze.read_all().where(F.col("run_date") >= date_literal(run_date)).withColumn("id_digest", id_digest())
+
+    sightings, wanted = _rolled_forward(lake, landing, dates)
+    differences = materialize(_on_one_side(_outline(stored()), wanted.drop("step")), "bronze-differences")
+    if differing := all_dates(differences, "run_date"):
+        renewed = _with_records(sift(wanted, differences, _KEY)[0], sightings)
+        kept = sift(stored(), differences, _KEY)[1].select(*renewed.columns)
+        bronze.write_many(renewed.union(kept).where(F.col("run_date").isin(differing)), differing)
     _recount(lake, dates)
 
+    before, due = differences.where("was_stored"), differences.where("not was_stored").select(*_KEY)
+    after = _outline(sift(stored(), due, _KEY)[0], "id").join(due.hint("merge"), _KEY, "left_semi")
     was = before.select(*_KEY, F.col("status").alias("status_before"), F.col("digest").alias("digest_before"))
-    record_changed = ~F.col("digest").eqNullSafe(F.col("digest_before"))
+    record_changed = (~F.col("digest").eqNullSafe(F.col("digest_before"))).alias("record_changed")
     return (
-        stored().join(was, _KEY, "left")
-        .select(*_KEY, "status_before", F.col("status").alias("status_after"), record_changed.alias("record_changed"))
+        after.join(was.hint("merge"), _KEY, "left")
+        .select("run_date", "id", "status_before", F.col("status").alias("status_after"), record_changed)
         .where("record_changed or status_before != status_after")
     )
 
@@ -76,8 +83,11 @@ def bronze_restatement(spark: SparkSession, data_dir: str, lake_dir: str | None
     return restate_bronze(landing.where(is_visible), redone, lake.root)
 
 
-def _rolled_forward(lake: Lake, landing: DataFrame, dates: Sequence[date]) -> DataFrame:
-    """The bronze rows of the dates. Stored rows enter as step 0 if they are live and as step -1 if not."""
+def _rolled_forward(lake: Lake, landing: DataFrame, dates: Sequence[date]) -> tuple[DataFrame, DataFrame]:
+    """The rows that the dates' bronze is made from, and each bronze row's outline with the ``step`` of its record.
+
+    Stored rows enter as step 0 if they are live and as step -1 if not.
+    """
     first, calendar = min(dates, default=date.max), Calendar.of(_date_table(lake, dates), "run_date")
     earlier = lake["bronze"].read_latest(before=first).withColumns({
         "country": F.coalesce("served_country", "country"),
@@ -85,20 +95,49 @@ def _rolled_forward(lake: Lake, landing: DataFrame, dates: Sequence[date]) -> Da
         "row_id": F.lit(0),
     })
     later = calendar.with_step(landing.where(F.col("snapshot_date") >= date_literal(first)))
-    appearances = snapshots_by_id(later.unionByName(earlier, allowMissingColumns=True), ["step"], VALUE_FIELDS)
+    sightings = later.unionByName(earlier, allowMissingColumns=True)
+    digested = with_clean_country(sightings).withColumns({"id": id_digest(), "digest": short_record_digest()})
+    appearances = snapshots_by_id(digested, ["step"], _AS_SERVED)
 
     step, at, kind = F.col("step"), F.col("at"), F.col("change_type")
-    next_step = F.lead(step, default=len(dates) + 1).over(Window.partitionBy("id").orderBy(step))
-    return (
-        track(appearances, ["id"], VALUE_FIELDS)
-        .withColumns({"since": F.greatest(step, F.lit(1)), "until": next_step - 1})
+    by_step = Window.partitionBy("id").orderBy(step)
+    next_step = F.lead(step, default=len(dates) + 1).over(by_step)
+    record_step = F.max(F.when(~F.col("previous").eqNullSafe(F.col("current")), step)).over(by_step)
+    outlines = (
+        track(appearances, ["id"], _AS_SERVED)
+        .withColumns({"since": F.greatest(step, F.lit(1)), "until": next_step - 1, "record_step": record_step})
         .where("since <= until")
-        .select(*RECORD_FIELDS, step, kind, F.explode(F.sequence("since", "until")).alias("at"))
+        .withColumn("at", F.explode(F.sequence("since", "until")))
         .withColumn("change_type", F.when(at == step, kind).when(at == step + 1, "deleted").otherwise("unchanged"))
         .withColumn("status", F.when(at > step, "deleted").when(kind == "updated", "updated").otherwise("ok"))
         .transform(calendar.with_dates, run_date="at")
-        .drop("step", "at")
-        .transform(with_clean_country)
+        .withColumnRenamed("id", "id_digest")
+        .select(*_KEY, "status", "change_type", *_AS_SERVED, F.col("record_step").alias("step"))
+    )
+    return sightings, materialize(outlines, "bronze-outlines")
+
+
+def _with_records(outlines: DataFrame, sightings: DataFrame) -> DataFrame:
+    """The whole bronze rows of some outlines. These are far larger than their files, so they must not be broadcast."""
+    source, day = ["id_digest", "step"], F.struct("change_type", "status", "run_date")
+    candidates, _ = sift(sightings.withColumn("id_digest", id_digest()), outlines, source)
+    records = latest_rows(candidates.select(*source, "row_id", *RECORD_FIELDS), source)
+    days = outlines.groupBy(*source).agg(F.collect_list(day).alias("days"))
+    return with_clean_country(records.join(days.hint("merge"), source).select(*RECORD_FIELDS, F.inline("days")))
+
+
+def _on_one_side(stored: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The outlines that only one of two tables has, and whether each ``was_stored``.
+
+    They are shuffled by id, whose rows are much alike and so compress well together.
+    """
+    sides = stored.withColumn("was_stored", F.lit(True)).unionByName(wanted.withColumn("was_stored", F.lit(False)))
+    return (
+        sides.repartition("id_digest")
+        .groupBy(*stored.columns)
+        .agg(F.count("*").alias("count"), F.some("was_stored").alias("was_stored"))
+        .where("count = 1")
+        .drop("count")
     )
 
 
@@ -111,9 +150,9 @@ def _recount(lake: Lake, dates: Sequence[date]) -> None:
         notices.write_many(every_date.groupBy("run_date").agg(*change_counts()), stale)
 
 
-def _outline(bronze: DataFrame) -> DataFrame:
+def _outline(bronze: DataFrame, *more: str) -> DataFrame:
     """All that tells two bronze rows apart, in few bytes."""
-    return bronze.select(*_KEY, "status", "change_type", "served_country", record_digest().alias("digest"))
+    return bronze.select(*_KEY, "status", "change_type", "served_country", short_record_digest().alias("digest"), *more)
 
 
 def _date_table(lake: Lake, dates: Sequence[date]) -> DataFrame:

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from taplake.operators.skew import hot_values, lookup_join, many_to_many_join
-from taplake.plans import bronze, changes, explore, gold, history, landing, quality, silver, source_health
+from taplake.operators.snapshots import all_dates
+from taplake.plans import bronze, changes, explore, gold, history, landing, quality, restatement, silver, source_health
 from taplake.session import session_settings
 from taplake.sources.tables import read_table
 from tests.support import day, executed_plan, plan_nodes, plans_run_by
@@ -80,6 +81,13 @@ def test_whole_records_are_read_only_for_the_chosen_dates(spark, odd_dir, job):
     assert wide and all(re.search(r"(In|EqualTo)\(snapshot_date, ?\[?2025", scan) for scan in wide)
 
 
+def test_daily_bronze_follows_ids_through_the_dates_without_their_records(spark, odd_dir, lake):
+    rows = read_table(spark, odd_dir, "landing_records")
+    plans = plans_run_by(spark, lambda: restatement.store_daily_bronze(lake, rows, all_dates(rows)))
+    windows = [node for plan in plans for node in plan_nodes(plan, "Window") if "lead(" in node]
+    assert windows and not any("phone#" in node for node in windows)
+
+
 def test_a_report_reads_only_its_columns(spark, sample_dir):
     plan = executed_plan(gold.gold_type_matrix(spark, sample_dir))
     assert re.findall("ReadSchema: (.*)", plan) == ["struct<brewery_type:string,country:string>"]
