@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from taplake.operators.sieve import sift
 from taplake.operators.skew import lookup_join
 from taplake.operators.snapshots import Calendar, all_dates, latest_rows, latest_series
 from taplake.schema import VALUE_FIELDS
@@ -49,9 +50,15 @@ def repeated_ids(rows: DataFrame, per: Sequence[str]) -> DataFrame:
 
 
 def mark_superseded(rows: DataFrame, per: Sequence[str]) -> DataFrame:
-    """Add ``superseded``: whether a later row has the same non-null id within the group of ``per``."""
-    marked = lookup_join(rows, repeated_ids(rows, per), [*per, "id"], "left")
-    return marked.withColumn("superseded", (F.col("row_id") < F.col("last_row")).eqNullSafe(True)).drop("last_row")
+    """Add ``superseded``: whether a later row has the same non-null id within the group of ``per``.
+
+    Only the rows whose id may be repeated are joined, so the others are neither shuffled nor sorted.
+    """
+    keys, repeated = [*per, "id"], repeated_ids(rows, per)
+    doubtful, single = sift(rows, repeated, keys)
+    is_superseded = (F.col("row_id") < F.col("last_row")).eqNullSafe(True)
+    marked = lookup_join(doubtful, repeated, keys, "left").withColumn("superseded", is_superseded).drop("last_row")
+    return marked.unionByName(single.withColumn("superseded", F.lit(False)))
 
 
 def _listed(rows: DataFrame, per: Sequence[str], values: Sequence[Column | str]) -> DataFrame:

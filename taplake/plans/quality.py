@@ -93,7 +93,7 @@ def record_quarantine(spark: SparkSession, data_dir: str, lake_dir: str | None =
     reasons = F.concat_ws(",", *(F.when(applies, reason) for reason, applies in faults.items()))
     judged = mark_superseded(landing, ["snapshot_date"]).select(*landing.columns, reasons.alias("reasons"))
     quarantined = replace_table(judged.where("reasons != ''"), lake.path("landing/quarantined"))
-    accepted = landing.join(quarantined.select("row_id"), "row_id", "left_anti")
+    accepted = judged.where("reasons = ''").drop("reasons")
     replace_table(accepted, lake.path("landing/accepted"), "snapshot_date", rebalance=False)
     return quarantined.select("row_id", "feed_id", "snapshot_date", "id", "reasons")
 

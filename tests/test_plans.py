@@ -88,6 +88,12 @@ def test_daily_bronze_follows_ids_through_the_dates_without_their_records(spark,
     assert windows and not any("phone#" in node for node in windows)
 
 
+def test_quarantine_sorts_whole_rows_only_to_look_up_ids_that_may_be_repeated(spark, odd_dir):
+    plans = plans_run_by(spark, lambda: quality.record_quarantine(spark, odd_dir))
+    sorts = [(plan, node) for plan in plans for node in plan_nodes(plan, "Sort") if "phone#" in node]
+    assert sorts and all("isnull(id#" in node and "bit_or(" in plan for plan, node in sorts)
+
+
 def test_a_report_reads_only_its_columns(spark, sample_dir):
     plan = executed_plan(gold.gold_type_matrix(spark, sample_dir))
     assert re.findall("ReadSchema: (.*)", plan) == ["struct<brewery_type:string,country:string>"]
