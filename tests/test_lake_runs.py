@@ -1,5 +1,6 @@
 """Jobs that store tables: what they leave in the lake, and what reruns, stops and restarts do to it."""
 
+import gzip
 import json
 from functools import partial
 from pathlib import Path
@@ -250,10 +251,18 @@ def test_reloading_a_day_adds_its_late_rows_and_writes_nulls_out(spark, tmp_path
 
     landing.reload_day(frame(spark, rows, "landing_records"), folder, day(2))
     assert data_files(f"{folder}/snapshot_date={day(1)}") == first_day
-    stored = [json.loads(line) for path in data_files(folder) for line in path.read_text().splitlines()]
+    texts = [gzip.decompress(path.read_bytes()) for path in data_files(folder)]
+    stored = [json.loads(line) for text in texts for line in text.splitlines()]
     assert sorted((line["id"], line["phone"]) for line in stored) == [("a", None), ("a", None), ("late", None)]
 
 
+def test_loaded_and_reloaded_days_take_a_fraction_of_their_json_text(spark, tmp_path, lake):
+    records = passing_records(500)
+    data_dir = write_tables(tmp_path / "in", landing_records=landed(records, records))
+    assert_rows(landing.landing_day_replace(spark, data_dir, lake.root).select("records"), [(500,), (500,)])
+    assert sum(path.stat().st_size for path in data_files(lake.root)) < len(json.dumps(2 * records)) / 4
+
+
 def test_every_row_is_either_accepted_or_quarantined_unchanged(spark, odd_dir, lake):
     for _ in range(2):
         quality.record_quarantine(spark, odd_dir, lake.root)
